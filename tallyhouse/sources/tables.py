@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from tallyhouse.sources.folders import Folder
+
 # By default a file stream ignores files a week older than the newest one that it has seen.
 ANY_AGE = "365000d"
 
@@ -74,9 +76,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A bronze layer is a data folder too, whose tables have no suffix."""
+    bronze = f"{data_dir}/{name}"
+    return bronze if Folder(spark, bronze).exists() else table_path(data_dir, name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(_locate(spark, data_dir, name))
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -87,4 +95,4 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A raw table's folder as a stream: each Parquet file is read once, whenever it arrives."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(_locate(spark, data_dir, name))

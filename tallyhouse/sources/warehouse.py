@@ -46,7 +46,8 @@ class Warehouse:
         stamped = rows.selectExpr("*", f"current_timestamp() AS {stamp}") if stamp else rows
         writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.path(layer, name), partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(rows.schema).parquet(self.path(layer, name))
+        stored = self.spark.read.schema(rows.schema).parquet(self.path(layer, name))
+        return stored.select(*rows.columns) if partition_by else stored
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a job's findings whole in the ``reports`` layer, and log their first rows."""

@@ -35,9 +35,10 @@ def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 class StreamJob(ABC):
-    """Transforms a stream of raw rows and applies each micro-batch to stored tables."""
+    """Transforms a stream of the raw table ``source`` and applies each micro-batch to stored tables."""
 
     name: str
+    source = "raw_order_lines"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse

@@ -23,6 +23,7 @@ class RiskWatchlist(StreamJob):
     """
 
     name = "risk_watchlist"
+    source = "subscriber_updates"
 
     def __init__(self, warehouse: Warehouse, slices: int | None = None):
         super().__init__(warehouse)

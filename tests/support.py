@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.operators.cleaning import clean_sales, clean_subscribers
 from tallyhouse.sources.tables import SCHEMAS, SUBSCRIBER_COLUMNS, table_path
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def sample_data(size: str) -> str:
@@ -131,3 +132,27 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted)
+
+
+def land(landing: Path, feed: str, name: str, text: str) -> Path:
+    """Put a file with exactly this text into a landing folder."""
+    path = landing / feed / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return path
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*args, **kwargs):
+    raise Stop
+
+
+def forget_last_commit(warehouse: Warehouse, job: str) -> None:
+    """Leave a test's checkpoint as if the job had been killed just after writing its last batch."""
+    commits = Path(warehouse.checkpoint(job)) / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
