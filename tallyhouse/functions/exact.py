@@ -49,7 +49,7 @@ def ratio(numerator: str, denominator: str, factor: int = 1) -> str:
     Dividing wide decimals rounds to six places, and rounding that again can cross a half cent.
     Cutting the quotient off after the third place first leaves one rounding only.
     """
-    scaled = f"(CAST({numerator} AS DECIMAL(38, 4)) * {1000 * factor})"
+    scaled = f"try_multiply(try_cast({numerator} AS DECIMAL(38, 4)), {1000 * factor})"
     return money(f"try_divide({scaled} - try_mod({scaled}, {denominator}), {denominator}) * 0.001")
 
 

@@ -40,3 +40,9 @@ def all_filled(*texts: str) -> str:
 def slug(text: str) -> str:
     """Text as part of a dimension key: upper case, with underscores for spaces."""
     return f"replace(upper({text}), ' ', '_')"
+
+
+def fingerprint(texts: Iterable[str]) -> str:
+    """A SHA-256 digest of several texts. Each follows its length, so null, empty and shifted text all differ."""
+    parts = ", ".join(f"string(coalesce(octet_length({text}), -1)), {text}" for text in texts)
+    return f"unhex(sha2(concat_ws(',', {parts}), 256))"

@@ -88,11 +88,11 @@ class CurrentSales:
 
     def merge(self, raw_lines: DataFrame) -> None:
         """Apply a batch of whole loads: rows of one ``loaded_at`` must come together. Order and repeats do not matter."""
-        newest = clean_sales(latest_lines(raw_lines), keep=["loaded_at"])
-        stored = project(self.table.read(), "row_id", stored_at="loaded_at", stored_slice=self.table.slice_by)
-        newer = newest.join(stored, "row_id", "left").where("coalesce(loaded_at > stored_at, true)")
+        stored = project(self.table.read(), line="row_id", stored_at="loaded_at", stored_slice=self.table.slice_by)
+        newer = latest_lines(raw_lines).join(stored, "line", "left").where("coalesce(loaded_at > stored_at, true)")
+        changes = clean_sales(newer, keep=["loaded_at", "stored_slice"])
         steps = {
-            "lines": lambda: self.table.upsert(newer, former_slice="stored_slice"),
+            "lines": lambda: self.table.upsert(changes, former_slice="stored_slice"),
             "rejects": lambda: self.rejects.upsert(raw_lines.where(is_blank("row_id"))),
         }
         run_together(raw_lines.sparkSession, steps)

@@ -18,7 +18,7 @@ def fit_churn(examples: DataFrame, numbers: tuple[str, ...] = NUMBERS) -> Scorec
     """Learn from the rows whose ``label`` is known, using demographics, services, billing and these numbers."""
     labelled = extend(examples.where("label IS NOT NULL"), weight="1D")
     terms = label_terms(labelled, SUBSCRIBER_ATTRIBUTES) + number_terms(labelled, numbers)
-    return fit_scorecard(labelled, terms, penalty=50)
+    return fit_scorecard(labelled, terms)
 
 
 def score_subscribers(subscribers: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def fit_hazard(examples: DataFrame) -> Scorecard:
     last_stage = f"greatest({', '.join(f'if(tenure >= {start}, {start}, 0)' for start in _STAGE_STARTS)})"
     trials = ", ".join([*stays, f"({last_stage}, 1, 1D * label)"])
     months = project(known, "* EXCEPT (label)", f"inline(array({trials})) AS (stage, label, weight)")
-    return fit_scorecard(months.where("weight > 0"), [*terms, *_STAGE_TERMS.values()], penalty=10)
+    return fit_scorecard(months.where("weight > 0"), [*terms, *_STAGE_TERMS.values()])
 
 
 def predict_lifetime_value(subscribers: DataFrame, horizon_months: int = 60) -> DataFrame:

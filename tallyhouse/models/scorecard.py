@@ -4,14 +4,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import literal
 from tallyhouse.operators.frames import summarize
 from tallyhouse.operators.profiling import distinct_values, per_column
+from tallyhouse.sources.scratch import cached
 
 # A rarer value says too little to get a weight of its own. This also bounds an attribute to 200 terms.
 MIN_SHARE = 0.005
@@ -69,11 +70,12 @@ def number_terms(rows: DataFrame, attributes: Sequence[str]) -> list[Term]:
     return terms
 
 
-def fit_scorecard(examples: DataFrame, terms: Sequence[Term], penalty: float) -> Scorecard:
+def fit_scorecard(examples: DataFrame, terms: Sequence[Term], penalty: float = 5.0) -> Scorecard:
     """Fit on ``examples`` with a 0 or 1 ``label`` and a ``weight``.
 
-    The ridge ``penalty`` is fixed against the summed loss, so it fades as the examples grow. Without
-    both outcomes there is nothing to tell apart, and every row gets the smoothed overall rate.
+    With so few terms, reweighted least squares needs a handful of passes where a gradient method needs
+    dozens. The ridge ``penalty`` is fixed against the summed loss, so it fades as the examples grow.
+    Without both outcomes there is nothing to tell apart, and every row gets the smoothed overall rate.
     """
     seen, events = summarize(
         examples, seen="coalesce(sum(weight), 0D)", events="coalesce(sum(weight * label), 0D)"
@@ -82,7 +84,11 @@ def fit_scorecard(examples: DataFrame, terms: Sequence[Term], penalty: float) ->
         return Scorecard(math.log((events + 0.5) / (seen - events + 0.5)), {})
 
     features = array_to_vector(F.expr(f"array({', '.join(term.sql for term in terms)})")).alias("features")
-    regression = LogisticRegression(weightCol="weight", regParam=penalty / seen, tol=1e-5, maxIter=100)
-    model = regression.fit(examples.select("label", "weight", features))
+    information = events * (1 - events / seen)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=penalty / information, tol=0.01
+    )
+    with cached(examples.select("label", "weight", features)) as vectors:
+        model = regression.fit(vectors)
     weights = dict(zip(terms, model.coefficients.toArray().tolist()))
     return Scorecard(model.intercept + sum(weight * term.typical for term, weight in weights.items()), weights)

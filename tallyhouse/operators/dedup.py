@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.cleaning import require_key
-from tallyhouse.operators.frames import extend, project, stack, summarize
+from tallyhouse.operators.frames import project, stack, summarize
 from tallyhouse.sources.tables import ORDER_LINE_COLUMNS, SUBSCRIBER_COLUMNS
 
 
@@ -33,12 +33,12 @@ def deduplicate_subscribers(raw: DataFrame) -> DataFrame:
 
 
 def latest_lines(raw: DataFrame) -> DataFrame:
-    """The last loaded raw version of each line that has a row id. Outer spaces of the id do not matter."""
+    """The last loaded raw version of each ``line``, which is a row id without its outer spaces."""
     versions = project(require_key(raw, "row_id"), *ORDER_LINE_COLUMNS, "loaded_at", line="trim(row_id)")
-    return deduplicate(versions, ["line"], ["loaded_at"]).drop("line")
+    return deduplicate(versions, ["line"], ["loaded_at"])
 
 
 def deduplicate_sales(raw: DataFrame) -> DataFrame:
     """The latest version of each order line. Rows without a row id cannot be matched, so each of them stays."""
-    unmatched = project(raw.where(is_blank("row_id")), *ORDER_LINE_COLUMNS, "loaded_at")
-    return stack([latest_lines(raw), extend(unmatched, appearance_count="1L")])
+    unmatched = project(raw.where(is_blank("row_id")), *ORDER_LINE_COLUMNS, "loaded_at", appearance_count="1L")
+    return stack([latest_lines(raw).drop("line"), unmatched])

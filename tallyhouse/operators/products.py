@@ -71,6 +71,30 @@ def discount_profitability(lines: DataFrame) -> DataFrame:
     return extend(levels, profit_at_or_above=money(deeper))
 
 
+def price_volume_split(lines: DataFrame) -> DataFrame:
+    """Each product's change in revenue on the calendar year before, split into seats sold and price per seat.
+
+    The volume effect values the change in seats at the earlier year's price, and the price effect is the
+    rest. Both are null unless seats were sold that year. Spellings that share a key are one product.
+    """
+    sold = computed_once(dated_lines(lines, "product_name"), "sales_amount", "quantity")
+    keyed = extend(sold, year="year(order_date)", product_key=rules.product_key("product_name"))
+    years = summarize(
+        keyed.where("sales_amount IS NOT NULL AND quantity IS NOT NULL"),
+        ["year", "product_key"],
+        seats="try_cast(sum(CAST(quantity AS DECIMAL(28, 0))) AS BIGINT)",
+        revenue=REVENUE,
+    )
+    year_before = "OVER (PARTITION BY product_key ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    compared = extend(years, prior_seats=f"max(seats) {year_before}", prior_revenue=f"max(revenue) {year_before}")
+    at_prior_price = ratio("seats * prior_revenue", "greatest(prior_seats, 0)")
+    return extend(
+        compared,
+        volume_effect=money(f"{at_prior_price} - prior_revenue"),
+        price_effect=money(f"revenue - {at_prior_price}"),
+    )
+
+
 def lines_with_margin(lines: DataFrame) -> DataFrame:
     """The lines of a named product whose margin is a real one: positive sales and a known profit."""
     parsed = computed_once(lines.where(all_filled("product_name")), "sales_amount", "profit_margin_pct")

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.exact import from_cents, total_cents
+from tallyhouse.functions.exact import from_cents, percent, total_cents
+from tallyhouse.functions.periods import month_start
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.cleaning import clean_sales
+from tallyhouse.operators.dedup import deduplicate_sales
 from tallyhouse.operators.frames import computed_once, extend, project, stack, summarize
 from tallyhouse.operators.star import HAS_PLACE
 
@@ -31,9 +33,9 @@ def split_by_quality(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw order lines as the accepted ones, cleaned, and the others, raw, with the ``reasons`` that they failed for."""
     lines = clean_sales(extend(raw, as_loaded="struct(*)"), keep=["loaded_at", "as_loaded"])
     failures = ", ".join(f"if({failed}, '{reason}', NULL)" for reason, failed in LINE_CHECKS.items())
-    checked = computed_once(extend(lines, reasons=f"concat_ws(',', {failures})"), "reasons")
-    accepted = checked.where("reasons = ''").drop("as_loaded", "reasons")
-    return accepted, project(checked.where("reasons != ''"), "as_loaded.*", "reasons")
+    checked = extend(lines, reasons=f"concat_ws(',', {failures})")
+    accepted = computed_once(checked, "reasons").where("reasons = ''").drop("as_loaded", "reasons")
+    return accepted, project(checked.where(" OR ".join(LINE_CHECKS.values())), "as_loaded.*", "reasons")
 
 
 def reconcile_kpi_revenue(lines: DataFrame) -> DataFrame:
@@ -57,6 +59,29 @@ def reconcile_kpi_revenue(lines: DataFrame) -> DataFrame:
     return project(summarize(cells, requirements=f"array({rows})"), "inline(requirements)")
 
 
+def repeated_line_impact(raw: DataFrame) -> DataFrame:
+    """Per order month, how far re-sent and corrected raw lines inflate the revenue that the KPIs report.
+
+    ``reported`` counts every row, as the KPIs do, and ``current`` only the latest version of each line.
+    A correction that changes the date takes its line to the new month; lines without one are a null month.
+    """
+
+    def per_month(lines: DataFrame, view: str) -> DataFrame:
+        months = extend(clean_sales(lines), month_start=month_start("order_date"))
+        return summarize(months, ["month_start"], **{f"{view}_lines": "count(*)", view: total_cents("sales_amount")})
+
+    views = stack([per_month(raw, "reported"), per_month(deduplicate_sales(raw), "current")])
+    sums = {name: f"coalesce(sum({name}), 0)" for name in ("reported_lines", "current_lines", "reported", "current")}
+    return project(
+        summarize(views, ["month_start"], **sums),
+        "* EXCEPT (reported, current)",
+        reported_revenue=from_cents("reported"),
+        current_revenue=from_cents("current"),
+        overstated_revenue=from_cents("reported - current"),
+        overstated_pct=percent("reported - current", "current"),
+    )
+
+
 def check_relationship(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """One row on a foreign key: its nulls, its orphans, and the keys that a join would multiply.
 

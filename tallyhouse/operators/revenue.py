@@ -97,7 +97,7 @@ def top_customers(lines: DataFrame, count: int = 10) -> DataFrame:
     leaders = project(customer_leaders(lines, count), **{f"leader_{name}": name for name in _CUSTOMER})
     same_customer = F.expr(" AND ".join(f"{name} <=> leader_{name}" for name in _CUSTOMER))
     customers = summarize(
-        lines.join(leaders, same_customer, "left_semi"),
+        lines.join(F.broadcast(leaders), same_customer, "left_semi"),
         _CUSTOMER,
         total_orders=ORDERS,
         total_revenue=REVENUE,

@@ -4,9 +4,11 @@ An update is a whole new record. Any update beats the base record; among updates
 ``changed_at`` wins, then the highest ``update_id``. Arrival order and repeats therefore play no part.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.exact import cents, from_cents, percent
+from tallyhouse.functions.exact import cents, from_cents, percent, ratio
 from tallyhouse.functions.periods import utc_month_start
 from tallyhouse.operators.cleaning import clean_subscribers
 from tallyhouse.operators.dedup import deduplicate, deduplicate_subscribers
@@ -85,9 +87,11 @@ def recurring_revenue_movements(raw: DataFrame, updates: DataFrame) -> DataFrame
     ).orderBy("month_start")
 
 
-def subscriber_history(raw: DataFrame, updates: DataFrame, heavy_key_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
-    """Each subscriber's versions of plan, price and churn status, valid from one change until the next."""
-    records = project(_all_records(raw, updates), "customer_id", *RECENCY, terms=f"struct({', '.join(TRACKED)})")
+def subscriber_history(
+    raw: DataFrame, updates: DataFrame, heavy_key_rows: int = HEAVY_KEY_ROWS, tracked: Sequence[str] = TRACKED
+) -> DataFrame:
+    """Each subscriber's versions of the ``tracked`` columns, valid from one change until the next."""
+    records = project(_all_records(raw, updates), "customer_id", *RECENCY, terms=f"struct({', '.join(tracked)})")
     heavy = heavy_keys(updates, "customerid", heavy_key_rows)
     return project(
         by_key_weight(records, "customer_id", heavy, _versions),
@@ -106,3 +110,16 @@ def _versions(records: DataFrame, walker: Walker) -> DataFrame:
     compared = walker(instants, Walk(keys, order, previous={"earlier_terms": "terms"}))
     changes = compared.where("NOT terms <=> earlier_terms").drop("earlier_terms")
     return walker(changes, Walk(keys, order, running={"version": "1"}, following={"valid_to": "changed_at"}))
+
+
+def subscriber_win_backs(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each UTC month, how often an active subscriber left, how often they have come back since, and how soon."""
+    spells = subscriber_history(raw, updates, tracked=["is_churned"]).where("is_churned = 1 AND version > 1")
+    return summarize(
+        extend(spells, month_start=utc_month_start("valid_from")),
+        ["month_start"],
+        departures="count(*)",
+        won_back="count(valid_to)",
+        win_back_pct=percent("count(valid_to)", "count(*)"),
+        avg_days_away=ratio("sum(unix_seconds(valid_to) - unix_seconds(valid_from))", "86400 * count(valid_to)"),
+    )

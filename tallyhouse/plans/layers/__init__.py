@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs import gold, merges, publish, silver
 from tallyhouse.operators import star, subscriptions
 from tallyhouse.operators.frames import project
+from tallyhouse.operators.profiling import count_combinations
 from tallyhouse.plans.inputs import lines, raw_lines, raw_subscribers, raw_updates, subscribers
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -22,6 +23,12 @@ def clean_sales(spark: SparkSession, data_dir: str, location: str | None = None)
     return Warehouse(spark, location).replace("silver", "clean_sales", lines(spark, data_dir))
 
 
+def sales_by_year(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Replace a copy of the clean lines that is partitioned by order year, and count each partition's rows."""
+    stored = Warehouse(spark, location).replace("silver", "sales_by_year", lines(spark, data_dir), ["order_year"])
+    return count_combinations(stored, ["order_year"])
+
+
 def dim_customer(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replace the dimension of subscribers."""
     return Warehouse(spark, location).replace("gold", "dim_customer", star.dim_customer(subscribers(spark, data_dir)))

@@ -35,3 +35,8 @@ def gold_tier_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of products that are often on one order."""
     return bundles.frequent_product_bundles(lines(spark, data_dir))
+
+
+def price_volume_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each product's yearly growth came from more seats or from a better price."""
+    return products.price_volume_split(lines(spark, data_dir))

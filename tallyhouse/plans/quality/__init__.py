@@ -78,3 +78,8 @@ def deduplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber update once, with the number of times that it was delivered."""
     return dedup.deduplicate(raw_updates(spark, data_dir), ["update_id"], ["changed_at"])
+
+
+def repeated_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's reported revenue comes from re-sent lines and superseded versions."""
+    return quality.repeated_line_impact(raw_lines(spark, data_dir))

@@ -39,3 +39,8 @@ def risk_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def recurring_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in recurring revenue, split into gains, price changes and churn."""
     return subscriptions.recurring_revenue_movements(raw_subscribers(spark, data_dir), raw_updates(spark, data_dir))
+
+
+def subscriber_win_backs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's leavers have come back, and after how long."""
+    return subscriptions.subscriber_win_backs(raw_subscribers(spark, data_dir), raw_updates(spark, data_dir))

@@ -25,11 +25,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
-    def count(self) -> int:
-        """The number of the folder's entries."""
-        return len(self._entries())
+    def last_name(self) -> str | None:
+        """The greatest of those names, found without fetching the others from the JVM."""
+        in_order = self._files.globStatus(self._child("*"))
+        return in_order[-1].getPath().getName() if in_order else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -50,8 +52,5 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
-    def _entries(self):
-        return self._files.listStatus(self._path) if self.exists() else []
-
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)

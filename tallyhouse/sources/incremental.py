@@ -41,7 +41,7 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of completed changes; 0 for a table that does not exist yet."""
-        return self._versions.count()
+        return int((self._versions.last_name() or "0").removesuffix(".json"))
 
     def live_paths(self) -> list[str]:
         """The folders that hold the current rows."""
@@ -74,7 +74,7 @@ class KeyedTable:
 
     def _describe(self, version: int) -> dict:
         """A version's slicing, and the write that holds each of its slices."""
-        return json.loads(self._versions.read_text(f"{version}.json")) if version else {"slices": {}}
+        return json.loads(self._versions.read_text(f"{version:012}.json")) if version else {"slices": {}}
 
     def _paths(self, slices: dict[str, str]) -> list[str]:
         return [f"{self.path}/{write}/slice={name}" for name, write in sorted(slices.items())]
@@ -86,7 +86,7 @@ class KeyedTable:
         names = Folder(self.spark, f"{self.path}/{write}").names()
         written = {name.removeprefix("slice="): write for name in names if name.startswith("slice=")}
         description = {"slice_by": self.slice_by, "slices": kept | written}
-        self._folder.publish_text(f"_versions/{version}.json", json.dumps(description))
+        self._folder.publish_text(f"_versions/{version:012}.json", json.dumps(description))
 
 
 class BatchTable:

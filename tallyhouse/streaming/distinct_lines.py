@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.parsing import to_day
 from tallyhouse.functions.periods import quarter_code
+from tallyhouse.functions.text import fingerprint
 from tallyhouse.operators.frames import extend, project
 from tallyhouse.sources.incremental import BatchTable
 from tallyhouse.sources.tables import ORDER_LINE_COLUMNS, text_schema
@@ -30,7 +31,7 @@ class DistinctLines(StreamJob):
         return project(raw, *ORDER_LINE_COLUMNS)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        lines = extend(rows, digest="unhex(sha2(to_json(array(*)), 256))", quarter=quarter_code(to_day("order_date")))
+        lines = extend(rows, digest=fingerprint(ORDER_LINE_COLUMNS), quarter=quarter_code(to_day("order_date")))
         self.table.append_unseen(batch, lines, ["digest"])
 
     def read(self) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.warehouse import Warehouse
 
-# State grows with the customers, so it is kept off the heap, and only its changes are checkpointed.
-_STATE_SETTINGS = {
+# State grows with the customers, so by default it is kept off the heap, and only its changes are checkpointed.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -63,8 +63,10 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(raw).writeStream.outputMode("update").foreachBatch(self.write).trigger(**trigger)
-        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with _settings(raw.sparkSession, _STATE_SETTINGS | partitions):
+        settings = {key: raw.sparkSession.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _settings(raw.sparkSession, settings):
             return writer.start(checkpointLocation=self.warehouse.checkpoint(self.name))
 
     def catch_up(self, raw: DataFrame, state_partitions: int | None = None) -> DataFrame:
