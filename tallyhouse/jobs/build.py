@@ -5,12 +5,16 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.exact import money, total
 from tallyhouse.jobs.bronze import load_new_files
 from tallyhouse.jobs.concurrency import replace_tables
-from tallyhouse.jobs.gold import build_gold, verify_facts
+from tallyhouse.jobs.gold import FACT_SOURCES, build_gold, verify_conserved
 from tallyhouse.jobs.publish import kpis
 from tallyhouse.jobs.silver import build_silver
+from tallyhouse.operators.cleaning import require_key
 from tallyhouse.operators.frames import stack, summarize
+from tallyhouse.operators.profiling import table_row_counts
 from tallyhouse.sources.warehouse import Warehouse
 
+_CLEAN_SOURCES = {"clean_subscribers": "raw_subscribers", "clean_sales": "raw_order_lines"}
+
 # The amount that must survive each step from a clean table to its fact.
 _CONTROL_AMOUNTS = {
     "clean_sales": "sales_amount",
@@ -24,10 +28,12 @@ def build_warehouse(warehouse: Warehouse, landing: str, multi_line: bool = True)
     """Load new files, rebuild every later layer from the stored one before it, and return each table's size and total.
 
     Bronze only ever gains files that it has not seen and the rest is replaced in full, so running
-    again, after a stop or not, gives the same tables. Raises ``LayerMismatch`` if a fact is incomplete.
+    again, after a stop or not, gives the same tables. Raises ``LayerMismatch`` if a layer lost rows.
     """
     bronze = load_new_files(warehouse, landing, multi_line)
     silver = build_silver(warehouse, bronze["raw_subscribers"], bronze["raw_order_lines"])
+    kept = bronze | {"raw_subscribers": require_key(bronze["raw_subscribers"], "customerid")}
+    verify_conserved(table_row_counts(kept | silver), _CLEAN_SOURCES)
     gold = build_gold(warehouse, silver)
     results = replace_tables(warehouse, "kpi", kpis(silver, gold))
 
@@ -43,5 +49,5 @@ def build_warehouse(warehouse: Warehouse, landing: str, multi_line: bool = True)
         for name, rows in tables.items()
     )
     summary = warehouse.report("warehouse_tables", sizes.hint("rebalance"))
-    verify_facts(summary.drop("layer"))
+    verify_conserved(summary.drop("layer"), FACT_SOURCES)
     return summary

@@ -28,4 +28,5 @@ def replace_tables(warehouse: Warehouse, layer: str, tables: Mapping[str, DataFr
 
 def store_reports(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store and log several reports and return them as stored."""
-    return run_together(warehouse.spark, {name: partial(warehouse.report, name, rows) for name, rows in reports.items()})
+    steps = {name: partial(warehouse.report, name, rows) for name, rows in reports.items()}
+    return run_together(warehouse.spark, steps)

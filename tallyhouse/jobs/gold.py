@@ -33,10 +33,11 @@ GOLD_TABLES = {
     "fact_churn": GoldTable(star.fact_churn, "clean_subscribers", "churn_key"),
 }
 STARS = {"fact_revenue": ("dim_product", "dim_geography", "dim_date"), "fact_churn": ("dim_customer",)}
+FACT_SOURCES = {fact: GOLD_TABLES[fact].source for fact in STARS}
 
 
 class LayerMismatch(RuntimeError):
-    """A fact does not hold the rows or the amounts of its clean table."""
+    """A table does not hold the rows or the amounts of the one that it was built from."""
 
 
 def derive_gold(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -57,7 +58,7 @@ def read_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
 def refresh_gold(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> DataFrame:
     """Replace and verify the gold tables, report their headline figures, and return each one's rows and keys."""
     gold = build_gold(warehouse, silver)
-    verify_facts(table_row_counts({**silver, **{fact: gold[fact] for fact in STARS}}))
+    verify_conserved(table_row_counts({**silver, **{fact: gold[fact] for fact in STARS}}), FACT_SOURCES)
     sizes = {
         name: summarize(gold[name], row_count="count(*)", distinct_keys=f"count(DISTINCT {table.key})")
         for name, table in GOLD_TABLES.items()
@@ -70,16 +71,15 @@ def refresh_gold(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> DataF
     return store_reports(warehouse, reports)["gold_tables"]
 
 
-def verify_facts(measures: DataFrame) -> None:
-    """Raise unless each fact agrees with its clean table in all ``measures``, which has one row per ``table_name``."""
+def verify_conserved(measures: DataFrame, sources: Mapping[str, str]) -> None:
+    """Raise unless each table agrees with its source in all ``measures``, which has one row per ``table_name``."""
     measured = {}
     for row in measures.collect():
         values = row.asDict()
         measured[values.pop("table_name")] = values
-    for fact in STARS:
-        source = GOLD_TABLES[fact].source
-        if measured[fact] != measured[source]:
-            raise LayerMismatch(f"{fact} has {measured[fact]}, but {source} has {measured[source]}")
+    for table, source in sources.items():
+        if measured[table] != measured[source]:
+            raise LayerMismatch(f"{table} has {measured[table]}, but {source} has {measured[source]}")
 
 
 def check_relationships(gold: Mapping[str, DataFrame]) -> DataFrame:

@@ -87,7 +87,7 @@ class CurrentSales:
         self.rejects = KeyedTable(spark, rejects, SCHEMAS["raw_order_lines"], ["loaded_at"], load_year)
 
     def merge(self, raw_lines: DataFrame) -> None:
-        """Apply a batch of whole loads: rows of one ``loaded_at`` must come together. Order and repeats do not matter."""
+        """Apply a batch, in any order and any number of times. Rows of one ``loaded_at`` must come together."""
         stored = project(self.table.read(), line="row_id", stored_at="loaded_at", stored_slice=self.table.slice_by)
         newer = latest_lines(raw_lines).join(stored, "line", "left").where("coalesce(loaded_at > stored_at, true)")
         changes = clean_sales(newer, keep=["loaded_at", "stored_slice"])

@@ -28,7 +28,7 @@ def kpis(silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> dict
 
 
 def publish_views(spark: SparkSession, silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> DataFrame:
-    """Create or replace a session view for each gold table and KPI, and return the row count that SQL gives for each."""
+    """Create or replace a session view for each gold table and KPI, and count each view's rows through SQL."""
     counts = []
     for kind, views in {"table": gold, "kpi": kpis(silver, gold)}.items():
         for name, rows in views.items():

@@ -34,11 +34,9 @@ def holdout_quality(scored: DataFrame) -> DataFrame:
 
     Probabilities are compared at four decimals, which bounds the curve at 10,001 points; ties count half.
     """
-    scores = project(
-        scored.where("is_holdout AND label IS NOT NULL"),
-        "label",
-        "stack(2, 'churn_probability', round(churn_probability, 4), 'risk_score', risk_score / 100) AS (ranking, score)",
-    )
+    rankings = {"churn_probability": "round(churn_probability, 4)", "risk_score": "risk_score / 100"}
+    held_out = project(scored.where("is_holdout AND label IS NOT NULL"), "label", **rankings)
+    scores = held_out.unpivot("label", list(rankings), "ranking", "score")
     steps = summarize(scores, ["ranking", "score"], churned="sum(label)", stayed="sum(1 - label)")
     outranked = "sum(stayed) OVER (PARTITION BY ranking ORDER BY score) - stayed / 2"
     return summarize(
@@ -51,12 +49,13 @@ def holdout_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def reason_codes(subscribers: DataFrame, count: int = 3) -> DataFrame:
+def reason_codes(subscribers: DataFrame, count: int = 3, min_effect: float = 0.05) -> DataFrame:
     """For each active subscriber, the attributes that raise their churn probability most, strongest first.
 
     ``probability_increase`` is what the probability would fall by if that attribute alone were typical.
-    An attribute that lowers it is no reason, so a subscriber may have fewer than ``count``. The billed
-    total is left out: as tenure times price, it would only blur those two.
+    A reason must add ``min_effect`` to the log-odds, so a subscriber may have fewer than ``count``; one
+    without any gets a single row with no attribute. The billed total is left out: as tenure times
+    price, it would only blur those two.
     """
     numbers = ("tenure_months", "monthly_charges")
     examples = project(subscribers, "customer_id", "is_churned", *SUBSCRIBER_ATTRIBUTES, *numbers, label=CHURN_LABEL)
@@ -68,17 +67,18 @@ def reason_codes(subscribers: DataFrame, count: int = 3) -> DataFrame:
     reasons = ", ".join(
         f"struct({name}_effect AS effect, '{name}' AS attribute, CAST({name} AS STRING) AS value)" for name in effects
     )
+    material = f"filter(array({reasons}), reason -> reason.effect >= {min_effect})"
     strongest = project(
         weighed,
         "customer_id",
-        f"posexplode(slice(sort_array(array({reasons}), false), 1, {count})) AS (position, reason)",
+        f"posexplode_outer(slice(sort_array({material}, false), 1, {count})) AS (position, reason)",
         log_odds=" + ".join([literal(model.baseline), *(f"{name}_effect" for name in effects)]),
     )
     return project(
-        strongest.where("reason.effect > 0"),
+        strongest,
         "customer_id",
         churn_probability=probability("log_odds"),
-        reason_rank="position + 1",
+        reason_rank="coalesce(position, 0) + 1",
         attribute="reason.attribute",
         attribute_value="reason.value",
         log_odds_increase="reason.effect",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import computed_once, extend, project, summarize
+from tallyhouse.operators.frames import computed_once, extend, summarize
 from tallyhouse.operators.products import lines_with_margin
 
 _NOISE = 1e-9
@@ -13,7 +13,7 @@ def discount_margin_fit(lines: DataFrame) -> DataFrame:
 
     A product sold at a single rate has no line, and one whose margins are all equal has no ``r_squared``.
     """
-    points = project(lines_with_margin(lines), "product_name", rate="double(discount_rate)", margin="double(profit_margin_pct)")
+    points = extend(lines_with_margin(lines), rate="double(discount_rate)", margin="double(profit_margin_pct)")
 
     def fitted(aggregate: str, defined: str = "true") -> str:
         value = f"{aggregate}(margin, rate)"

@@ -12,8 +12,11 @@ from tallyhouse.operators.cleaning import dated_lines
 from tallyhouse.operators.frames import extend, project, summarize
 from tallyhouse.sources.scratch import materialize
 
-HORIZON = 6
-_YEARS = 3
+HORIZON_MONTHS = 6
+HISTORY_MONTHS = 36
+
+# What a month brings beyond this many times the region's median month is taken as a one-off.
+ONE_OFF_FACTOR = 4
 
 
 def forecast_revenue(lines: DataFrame) -> DataFrame:
@@ -24,50 +27,51 @@ def forecast_revenue(lines: DataFrame) -> DataFrame:
     dated = extend(dated_lines(lines, "region"), month="12 * year(order_date) + month(order_date) - 1")
     months = materialize(summarize(dated, ["region", "month"], sales=total_cents("sales_amount")), "months")
     latest = summarize(months, latest="coalesce(max(month), 0)").first()["latest"]
+    origins = f"stack(2, 'backtest', {latest - HORIZON_MONTHS}, 'future', {latest}) AS (kind, origin)"
 
-    origins = f"stack(2, 'backtest', {latest - HORIZON}, 'future', {latest}) AS (kind, origin)"
-    aged = extend(project(months, "*", origins), age="origin - month")
-    recent = f"FILTER (WHERE age < {12 * _YEARS})"
-    histories = summarize(
-        aged,
-        ["region", "kind", "origin"],
-        by_age=f"map_from_entries(collect_list(struct(age, sales)) {recent})",
-        span=f"greatest(max(age) {recent} + 1, 1)",
-    )
+    next_year = "(last_year + coalesce(try_divide(last_year - first_year, years - 1), 0))"
+    own_share = _seasonal_share("same_months", "all_months")
+    everywhere = "OVER (PARTITION BY kind, ahead)"
+    common_share = _seasonal_share(f"sum(same_months) {everywhere}", f"sum(all_months) {everywhere}")
+    forecast = f"if(years > 0, {next_year} * ({own_share} + {common_share}) / 2, last_year / span)"
     return project(
-        _extrapolate(extend(histories, ahead=f"explode(sequence(1, {HORIZON}))", years="CAST(span DIV 12 AS INT)")),
+        _evidence(project(months, "*", origins)),
         "region",
         month_start="make_date((origin + ahead) DIV 12, (origin + ahead) % 12 + 1, 1)",
         kind="kind",
-        actual_revenue=from_cents("if(kind = 'backtest', coalesce(try_element_at(by_age, -ahead), 0), NULL)"),
-        forecast_revenue="forecast / 100",
-        baseline_revenue="last_year / 12 / 100",
+        actual_revenue=from_cents("if(kind = 'backtest', actual, NULL)"),
+        forecast_revenue=f"greatest({forecast}, 0) / 100",
+        baseline_revenue="baseline / 100",
     )
 
 
-def _sales_at(ages: str) -> str:
-    """The revenue in cents of the months that lie these numbers of months before the origin."""
-    return f"aggregate({ages}, 0D, (so_far, age) -> so_far + coalesce(try_element_at(by_age, age), 0))"
-
+def _evidence(months: DataFrame) -> DataFrame:
+    """For each region, origin and month ``ahead``, the sums in cents that its forecast is made from.
 
-def _extrapolate(targets: DataFrame) -> DataFrame:
-    """Add the ``forecast`` in cents to one row per region, origin and month ``ahead``."""
-    whole_years = "sequence(0, greatest(years, 1) - 1)"
-    sums = extend(
-        targets,
-        last_year=_sales_at("sequence(0, 11)"),
-        first_year=_sales_at("sequence(12 * greatest(years, 1) - 12, 12 * greatest(years, 1) - 1)"),
-        all_months=f"if(years > 0, {_sales_at('sequence(0, 12 * years - 1)')}, 0)",
-        same_months=f"if(years > 0, {_sales_at(f'transform({whole_years}, year -> 12 * year + 12 - ahead)')}, 0)",
+    ``span`` counts the region's months of history, and ``years`` the whole years among them.
+    """
+    is_history = f"age BETWEEN 0 AND {HISTORY_MONTHS - 1}"
+    series = "OVER (PARTITION BY region, kind)"
+    history = extend(
+        extend(months, age="origin - month"),
+        span=f"coalesce(max(if({is_history}, age, NULL)) {series}, 0) + 1",
+        usual=f"least(sales, {ONE_OFF_FACTOR} * median(if({is_history} AND sales > 0, sales, NULL)) {series})",
+    )
+    in_whole_years = "age BETWEEN 0 AND 12 * years - 1"
+    return summarize(
+        extend(history, years="span DIV 12", ahead=f"explode(sequence(1, {HORIZON_MONTHS}))"),
+        ["region", "kind", "origin", "span", "years", "ahead"],
+        actual="sum(if(age = -ahead, sales, 0))",
+        baseline="sum(if(age BETWEEN 0 AND 11, sales, 0)) / 12",
+        last_year="sum(if(age BETWEEN 0 AND 11, usual, 0))",
+        first_year=f"sum(if({in_whole_years} AND age DIV 12 = years - 1, usual, 0))",
+        all_months=f"sum(if({in_whole_years}, usual, 0))",
+        same_months=f"sum(if({in_whole_years} AND (age + ahead) % 12 = 0, usual, 0))",
     )
-    everywhere = "OVER (PARTITION BY kind, ahead)"
 
-    def share(part: str, whole: str) -> str:
-        return f"if({whole} > 0, least(greatest({part} / {whole}, 0), 1), 1 / 12)"
 
-    own, common = share("same_months", "all_months"), share(f"sum(same_months) {everywhere}", f"sum(all_months) {everywhere}")
-    next_year = "last_year + coalesce(try_divide(last_year - first_year, years - 1), 0)"
-    return extend(sums, forecast=f"greatest(if(years > 0, ({next_year}) * ({own} + {common}) / 2, last_year / span), 0D)")
+def _seasonal_share(same_months: str, all_months: str) -> str:
+    return f"if({all_months} > 0, least(greatest({same_months} / {all_months}, 0), 1), 1 / 12)"
 
 
 def backtest_error(forecasts: DataFrame) -> DataFrame:

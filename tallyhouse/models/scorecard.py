@@ -62,7 +62,7 @@ def label_terms(rows: DataFrame, attributes: Sequence[str]) -> list[Term]:
 
 def number_terms(rows: DataFrame, attributes: Sequence[str]) -> list[Term]:
     """A straight and a logarithmic term for each number. Outliers are clipped, and a missing number is the median."""
-    spread = "percentile_approx(CAST({0} AS DOUBLE), array(0.005, 0.5, 0.995), 2000)"
+    spread = "percentile_approx(CAST({0} AS DOUBLE), array(0.01, 0.5, 0.99), 500)"
     terms = []
     for name, (low, median, high) in per_column(rows, attributes, spread=spread).where("spread IS NOT NULL").collect():
         value = f"least(greatest(coalesce(CAST({name} AS DOUBLE), {literal(median)}), {literal(low)}), {literal(high)})"

@@ -8,7 +8,7 @@ never worse than the bands that it is to replace, and needs no random seed.
 from pyspark.sql import DataFrame, Row
 
 from tallyhouse.functions import rules
-from tallyhouse.functions.text import first_match, literal
+from tallyhouse.functions.text import literal
 from tallyhouse.operators.frames import extend, project, summarize
 from tallyhouse.operators.profiling import per_column
 from tallyhouse.sources.scratch import materialize
@@ -16,7 +16,7 @@ from tallyhouse.sources.scratch import materialize
 SEGMENTS = 4
 _AXES = {"tenure": "tenure_months", "price": "monthly_charges", "billed": "total_charges"}
 _IS_POINT = " AND ".join(f"{column} IS NOT NULL" for column in _AXES.values())
-_TENURE_BANDS = first_match([(f"tenure_months {test}", band) for band, test in enumerate(rules.TENURE_SEGMENTS.tests)], 3)
+_TENURE_BANDS = rules.Bands(dict(zip(rules.TENURE_SEGMENTS.tests, range(1, SEGMENTS))), 0).of("tenure_months")
 _QUADRANTS = "2 * CAST(tenure > 0 AS INT) + CAST(price > 0 AS INT)"
 
 

@@ -71,7 +71,8 @@ def high_risk_watchlist(subscribers: DataFrame, count: int = 20) -> DataFrame:
         "customer_ltv",
         "churn_flag",
     ]
-    at_risk = project(with_churn_measures(subscribers).where(ACTIVE_AT_HIGH_RISK), *shown, risk_score=rules.risk_score())
+    candidates = with_churn_measures(subscribers).where(ACTIVE_AT_HIGH_RISK)
+    at_risk = project(candidates, *shown, risk_score=rules.risk_score())
     return at_risk.orderBy(F.desc("risk_score"), F.desc("monthly_charges"), *map(F.asc_nulls_last, shown)).limit(count)
 
 

@@ -15,7 +15,8 @@ from tallyhouse.functions.text import first_match, literal
 from tallyhouse.operators.frames import extend, project, stack, summarize
 from tallyhouse.operators.revenue import PROFIT, REVENUE
 
-_FILTERS = ("order_year", "region", "product_category", "segment")
+# Each filter with what it adds to ``rolled_up``. All but the category may have any number of values.
+_FILTERS = {"order_year": 8, "region": 4, "product_category": 2, "segment": 1}
 _OPEN_FILTERS = ("order_year", "region", "segment")
 _CATEGORIES = dict.fromkeys([*rules.CATEGORY_KEYWORDS.values(), rules.OTHER_CATEGORY])
 _CATEGORY_BITS = {category: 1 << position for position, category in enumerate(_CATEGORIES)}
@@ -50,40 +51,48 @@ def _sums(lines: DataFrame) -> DataFrame:
         "margins": "count(profit_margin_pct)",
     }
     rolled = [F.expr(f"sum({name}) AS {name}") for name in measures]
-    cells = summarize(lines, _FILTERS, **measures)
+    cells = summarize(lines, list(_FILTERS), **measures)
     return cells.cube(*_FILTERS).agg(F.expr("CAST(grouping_id() AS INT) AS rolled_up"), *rolled)
 
 
 def _distinct_ids(lines: DataFrame) -> DataFrame:
-    """Counts of orders and of customers that add up to the distinct count of each cell."""
+    """Numbers of orders and of customers that add up to the distinct counts of each cell."""
+    choices = ", ".join(f"({literal(name)}, {bit})" for name, bit in _CATEGORY_BITS.items())
+    any_category = f"(NULL, {sum(_CATEGORY_BITS.values())})"
+    categories = f"inline(array({choices}, {any_category})) AS (product_category, bit)"
+    return project(
+        project(_roll_up(_pooled_ids(lines)), "*", categories).where("bought & bit != 0"),
+        *_FILTERS,
+        "is_order",
+        "ids",
+        rolled_up=f"level + if(product_category IS NULL, {_FILTERS['product_category']}, 0)",
+    )
+
+
+def _pooled_ids(lines: DataFrame) -> DataFrame:
+    """Per year, region and segment, how many ``ids`` have ``bought`` each set of categories.
+
+    An id that also occurs in another year, region or segment keeps its own row, under ``spread_id``.
+    """
     bit = first_match([(f"product_category = {literal(name)}", bit) for name, bit in _CATEGORY_BITS.items()], 0)
-    ids = project(
-        extend(lines, bit=bit), *_OPEN_FILTERS, "bit", "stack(2, true, order_id, false, customer_id) AS (is_order, id)"
-    ).where("id IS NOT NULL")
+    both_kinds = "stack(2, true, order_id, false, customer_id) AS (is_order, id)"
+    ids = project(extend(lines, bit=bit), *_OPEN_FILTERS, "bit", both_kinds).where("id IS NOT NULL")
     places = summarize(ids, ["is_order", "id", *_OPEN_FILTERS], bought="bit_or(bit)")
     spread = extend(places, spread_id="if(count(*) OVER (PARTITION BY id, is_order) > 1, id, NULL)")
-    pooled = summarize(spread, ["is_order", "spread_id", *_OPEN_FILTERS, "bought"], ids="count(*)")
+    return summarize(spread, ["is_order", "spread_id", *_OPEN_FILTERS, "bought"], ids="count(*)")
+
 
+def _roll_up(pooled: DataFrame) -> DataFrame:
+    """The same counts at each ``level`` of year, region and segment. Pools add up; a spread id counts once."""
+    levels = ", ".join(str(level) for level in range(16) if not level & _FILTERS["product_category"])
     rolled = project(
-        extend(pooled, level="explode(array(0, 1, 4, 5, 8, 9, 12, 13))"),
-        "* EXCEPT (order_year, region, segment)",
-        order_year="if(level & 8 = 0, order_year, NULL)",
-        region="if(level & 4 = 0, region, NULL)",
-        segment="if(level & 1 = 0, segment, NULL)",
+        extend(pooled, level=f"explode(array({levels}))"),
+        f"* EXCEPT ({', '.join(_OPEN_FILTERS)})",
+        **{name: f"if(level & {_FILTERS[name]} = 0, {name}, NULL)" for name in _OPEN_FILTERS},
         pool="if(spread_id IS NULL, bought, NULL)",
     )
     cell = ["is_order", "level", *_OPEN_FILTERS]
     once_each = summarize(
         rolled, [*cell, "spread_id", "pool"], bought="bit_or(bought)", ids="if(spread_id IS NULL, sum(ids), 1)"
     )
-    counted = summarize(once_each, [*cell, "bought"], ids="sum(ids)")
-
-    choices = ", ".join(f"({literal(name)}, {bit})" for name, bit in _CATEGORY_BITS.items())
-    by_category = project(counted, "*", f"inline(array({choices}, (NULL, -1))) AS (product_category, bit)")
-    return project(
-        by_category.where("bought & bit != 0"),
-        *_FILTERS,
-        "is_order",
-        "ids",
-        rolled_up="level + if(product_category IS NULL, 2, 0)",
-    )
+    return summarize(once_each, [*cell, "bought"], ids="sum(ids)")

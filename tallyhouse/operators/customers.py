@@ -79,8 +79,9 @@ def customer_revenue_bridge(lines: DataFrame) -> DataFrame:
 
 def customer_cohort_retention(lines: DataFrame) -> DataFrame:
     """For the customers who first ordered in each month, how many order in each later month, and for how much."""
-    customer_months = extend(_sales_per_period(lines, month_start("order_date")), cohort_month=f"min(period) {_IN_TIME}")
-    cells = summarize(customer_months, ["cohort_month", "period"], active_customers="count(*)", sales="sum(sales)")
+    customer_months = _sales_per_period(lines, month_start("order_date"))
+    cohorts = extend(customer_months, cohort_month=f"min(period) {_IN_TIME}")
+    cells = summarize(cohorts, ["cohort_month", "period"], active_customers="count(*)", sales="sum(sales)")
     sized = extend(cells, cohort_size="first(active_customers) OVER (PARTITION BY cohort_month ORDER BY period)")
     return project(
         sized,

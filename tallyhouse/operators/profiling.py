@@ -11,14 +11,14 @@ from tallyhouse.operators.frames import extend, project, stack, summarize
 _WHOLE_DIGITS = 18
 
 
-def per_column(rows: DataFrame, columns: Sequence[str], **measures: str) -> DataFrame:
-    """One row per ``column_name``, from one scan. In each aggregate, ``{0}`` stands for the column."""
+def per_column(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **measures: str) -> DataFrame:
+    """One row per ``column_name`` (and group of ``by``), from one scan. In an aggregate, ``{0}`` is the column."""
 
     def profile(column: str) -> str:
         fields = ", ".join(f"{sql.format(column)} AS {name}" for name, sql in measures.items())
         return f"struct({literal(column)} AS column_name, {fields})"
 
-    return project(summarize(rows, profiles=f"array({', '.join(map(profile, columns))})"), "inline(profiles)")
+    return project(summarize(rows, by, profiles=f"array({', '.join(map(profile, columns))})"), "inline(profiles)")
 
 
 def per_table(reports: Mapping[str, DataFrame]) -> DataFrame:

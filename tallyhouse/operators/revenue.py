@@ -153,9 +153,8 @@ def trailing_revenue(lines: DataFrame) -> DataFrame:
     stays = extend(
         customer_days, leaves=f"least({next_order}, date_add(order_date, 30))", known="if(customer_id != '', 1, 0)"
     )
-    steps = project(
-        stays, "region", "stack(2, order_date, true, sales, known, leaves, false, 0L, -known) AS (day, sold, sales, step)"
-    )
+    entering, leaving = "order_date, true, sales, known", "leaves, false, 0L, -known"
+    steps = project(stays, "region", f"stack(2, {entering}, {leaving}) AS (day, sold, sales, step)")
     days = summarize(steps, ["region", "day"], sold="bool_or(sold)", sales="sum(sales)", step="sum(step)")
 
     def last_days(span: int) -> str:
@@ -178,7 +177,10 @@ def trailing_revenue(lines: DataFrame) -> DataFrame:
 def late_revenue_restatement(lines: DataFrame) -> DataFrame:
     """How each order month's reported revenue grew with every month of loads. The lines must carry ``loaded_at``."""
     by_month = project(
-        dated_lines(lines), "sales_amount", order_month=month_start("order_date"), load_month=utc_month_start("loaded_at")
+        dated_lines(lines),
+        "sales_amount",
+        order_month=month_start("order_date"),
+        load_month=utc_month_start("loaded_at"),
     )
     loads = summarize(by_month, ["order_month", "load_month"], line_count="count(*)", added=total_cents("sales_amount"))
     reported = "sum(added) OVER (PARTITION BY order_month ORDER BY load_month)"

@@ -82,7 +82,7 @@ def _boxed(value: str) -> str:
 
 
 def _handovers(blocked: DataFrame, walk: Walk) -> DataFrame:
-    """What each piece of a key gets from its other pieces. A cut splits one key, so there are at most two rows a block."""
+    """What each piece of a key gets from its other pieces. A cut splits one key, so this is two rows a cut at most."""
     position = f"struct({', '.join(walk.order)})"
     pieces = summarize(
         blocked,

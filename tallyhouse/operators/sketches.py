@@ -1,4 +1,8 @@
-"""Estimates from summaries of bounded size. Every row is read, and only the summaries are shuffled."""
+"""Estimates from summaries of bounded size. Every row is read, and only the summaries are shuffled.
+
+Each scanning task sends one sketch per group, and a large table has hundreds of thousands of tasks.
+Their sketches are therefore merged in two steps: within a fixed number of lanes, then across the lanes.
+"""
 
 from collections.abc import Sequence
 
@@ -6,75 +10,100 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.exact import cents, from_cents
 from tallyhouse.operators.cleaning import dated_lines
-from tallyhouse.operators.frames import extend, project, summarize
+from tallyhouse.operators.frames import extend, project, stack, summarize
 from tallyhouse.operators.profiling import per_column
 
+_LANES = 512
+
 # 2^14 HyperLogLog registers: a standard error of 0.8% from at most 16 kB.
 _REGISTER_BITS = 14
 
+# The size parameter of a KLL sketch: a rank error below 0.1% from about 100 kB.
+_QUANTILE_SIZE = 4096
+
+
+def _with_lane(rows: DataFrame) -> DataFrame:
+    return extend(rows, lane=f"spark_partition_id() % {_LANES}")
+
 
 def _distinct_sketch(text: str) -> str:
     """Aggregate: a HyperLogLog sketch of the values. Like null, empty text is left out."""
     return f"hll_sketch_agg(CAST({text} AS BINARY), {_REGISTER_BITS})"
 
 
+def _merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return summarize(
+        summaries,
+        keys,
+        line_count="sum(line_count)",
+        customers="hll_union_agg(customers)",
+        orders="hll_union_agg(orders)",
+    )
+
+
 def monthly_summaries(lines: DataFrame) -> DataFrame:
     """For each region and month, its number of lines and a sketch each of its customers and orders."""
-    return summarize(
-        extend(dated_lines(lines, "region"), year="year(order_date)", month="month(order_date)"),
-        ["region", "year", "month"],
+    keys = ["region", "year", "month"]
+    lanes = summarize(
+        _with_lane(extend(dated_lines(lines, "region"), year="year(order_date)", month="month(order_date)")),
+        [*keys, "lane"],
         line_count="count(*)",
         customers=_distinct_sketch("customer_id"),
         orders=_distinct_sketch("order_id"),
     )
+    return _merge_summaries(lanes, keys)
 
 
 def unique_customers(summaries: DataFrame) -> DataFrame:
     """Distinct customers and orders per region by month, by year and in 'all', from ``monthly_summaries`` alone."""
     periods = "array(format_string('%04d-%02d', year, month), format_string('%04d', year), 'all')"
-    return summarize(
-        extend(summaries, period=f"explode({periods})"),
-        ["region", "period"],
-        line_count="sum(line_count)",
-        approx_customers="hll_sketch_estimate(hll_union_agg(customers))",
-        approx_orders="hll_sketch_estimate(hll_union_agg(orders))",
+    return project(
+        _merge_summaries(extend(summaries, period=f"explode({periods})"), ["region", "period"]),
+        "* EXCEPT (customers, orders)",
+        approx_customers="hll_sketch_estimate(customers)",
+        approx_orders="hll_sketch_estimate(orders)",
     )
 
 
-def deal_size_quantiles(
-    lines: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 90, 99), accuracy: int = 2000
-) -> DataFrame:
-    """Percentiles of sales and margin per product category: real values, within 1/``accuracy`` of the true rank."""
-    values = project(
-        lines, "product_category", sales_amount=cents("sales_amount"), profit_margin_pct=cents("profit_margin_pct")
-    ).unpivot("product_category", ["sales_amount", "profit_margin_pct"], "measure", "value")
+def deal_size_quantiles(lines: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 90, 99)) -> DataFrame:
+    """Percentiles of sales and margin per product category. Each is a value that occurs, close to the true rank."""
+    measures = ["sales_amount", "profit_margin_pct"]
+    in_cents = project(lines, "product_category", **{name: cents(name) for name in measures})
+    keys = ["product_category", "measure"]
+    lanes = summarize(
+        _with_lane(in_cents.unpivot("product_category", measures, "measure", "value")),
+        [*keys, "lane"],
+        filled="count(value)",
+        sketch=f"kll_sketch_agg_bigint(value, {_QUANTILE_SIZE})",
+    )
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     spreads = summarize(
-        values,
-        ["product_category", "measure"],
-        value_count="count(value)",
-        found=f"percentile_approx(value, array({fractions}), {accuracy})",
+        lanes.where("filled > 0"),
+        keys,
+        value_count="sum(filled)",
+        found=f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(sketch, {_QUANTILE_SIZE}), array({fractions}))",
     )
     each = f"explode(map_from_arrays(array({', '.join(map(str, percentiles))}), found)) AS (percentile, value)"
-    return project(
-        project(spreads, "*", each),
-        "product_category",
-        "measure",
-        "percentile",
-        "value_count",
-        approx_value=from_cents("value"),
-    )
+    return project(project(spreads, "*", each), *keys, "percentile", "value_count", approx_value=from_cents("value"))
 
 
 def column_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each text column's filled rows, blanks and longest value, exactly, and an estimate of its distinct values."""
-    return per_column(
-        rows,
-        columns,
-        non_null_count="count({0})",
-        blank_count="count_if(trim({0}) = '')",
-        max_length="max(length({0}))",
-        approx_distinct=f"hll_sketch_estimate({_distinct_sketch('{0}')}) + least(count_if({{0}} = ''), 1)",
+    measures = {
+        "filled": "count({0})",
+        "blanks": "count_if(trim({0}) = '')",
+        "longest": "max(length({0}))",
+        "sketch": f"hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {_REGISTER_BITS})",
+    }
+    lanes = per_column(_with_lane(rows), columns, by=["lane"], **measures)
+    zeros = per_column(rows.limit(0), columns, **measures)
+    return summarize(
+        stack([lanes, zeros]),
+        ["column_name"],
+        non_null_count="sum(filled)",
+        blank_count="sum(blanks)",
+        max_length="max(longest)",
+        approx_distinct="hll_sketch_estimate(hll_union_agg(sketch))",
     )
 
 
@@ -85,6 +114,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     whatever their order, so a cut at three quarters separates the two kinds.
     """
     candidates, counters = int(2 / share) + 1, int(20 / share)
-    sketched = per_column(rows, columns, all_rows="count(*)", top=f"approx_top_k({{0}}, {candidates}, {counters})")
-    values = project(sketched, "column_name", "all_rows", "inline(top) AS (raw_value, approx_count)")
+    sketch = f"approx_top_k_accumulate({{0}}, {counters})"
+    lanes = per_column(_with_lane(rows), columns, by=["lane"], lane_rows="count(*)", sketch=sketch)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})"
+    merged = summarize(lanes, ["column_name"], all_rows="sum(lane_rows)", top=top)
+    values = project(merged, "column_name", "all_rows", "inline(top) AS (raw_value, approx_count)")
     return values.where(f"raw_value IS NOT NULL AND approx_count >= {0.75 * share}D * all_rows").drop("all_rows")

@@ -6,4 +6,5 @@ WITH active AS (
     FROM customer_lines
     GROUP BY customer_id, order_year
 )
-SELECT * FROM active FULL JOIN (SELECT customer_id, year + 1 AS year, sales AS before FROM active) USING (customer_id, year)
+SELECT * FROM active
+FULL JOIN (SELECT customer_id, year + 1 AS year, sales AS before FROM active) USING (customer_id, year)

@@ -7,7 +7,8 @@ WITH loads AS (
     WHERE order_date IS NOT NULL
     GROUP BY 1, 2
 ), running AS (
-    SELECT *, (sum(added_revenue) OVER (PARTITION BY order_month ORDER BY load_month))::DECIMAL(18, 2) AS reported_revenue,
+    SELECT *,
+        (sum(added_revenue) OVER (PARTITION BY order_month ORDER BY load_month))::DECIMAL(18, 2) AS reported_revenue,
         sum(added_revenue) OVER (PARTITION BY order_month) AS whole
     FROM loads
 )

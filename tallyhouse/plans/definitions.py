@@ -14,8 +14,8 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def sql_definitions(more_folders: Iterable[Path] = ()) -> dict[str, str]:
     """One self-contained statement over the raw tables for each ``.sql`` file here or in ``more_folders``, by name."""
-    folders = [Path(__file__).parent, *more_folders]
-    texts = {path.stem: path.read_text(encoding="utf-8") for folder in folders for path in sorted(folder.rglob("*.sql"))}
+    files = [path for folder in (Path(__file__).parent, *more_folders) for path in sorted(folder.rglob("*.sql"))]
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in files}
 
     def needed(name: str) -> list[str]:
         used = [direct for listed in _USES.findall(texts[name]) for direct in listed.split(", ")]

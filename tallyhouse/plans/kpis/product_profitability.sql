@@ -5,7 +5,8 @@ SELECT product_category, product_name, product_tier, count(*) AS total_transacti
     avg(profit_margin_pct)::DECIMAL(38, 9)::DECIMAL(18, 2) AS avg_margin_pct,
     avg(sales_amount)::DECIMAL(38, 9)::DECIMAL(18, 2) AS avg_deal_size,
     avg(100 * discount_rate)::DECIMAL(38, 9)::DECIMAL(18, 2) AS avg_discount_pct,
-    (rank() OVER (PARTITION BY product_category ORDER BY total_revenue DESC NULLS LAST))::INT AS revenue_rank_in_category,
+    (rank() OVER (PARTITION BY product_category ORDER BY total_revenue DESC NULLS LAST))::INT
+        AS revenue_rank_in_category,
     ['Unprofitable', 'Low Margin', 'Healthy', 'High Margin'][
         4 - len(list_filter([0, 10, 25], lambda top: sum(profit_margin_pct) < top * count(profit_margin_pct)))
     ] AS profitability_flag

@@ -1,6 +1,7 @@
 -- uses: clean_sales
 WITH years AS (
-    SELECT order_year AS year, count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+    SELECT order_year AS year,
+        count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
         sum(sales_amount)::DECIMAL(18, 2) AS annual_revenue,
         sum(profit_amount)::DECIMAL(18, 2) AS annual_profit,
         avg(profit_margin_pct)::DECIMAL(38, 9)::DECIMAL(18, 2) AS avg_margin_pct,

@@ -1,6 +1,7 @@
 -- uses: subscriber_records
 WITH instants AS (
-    SELECT *, to_json([contract_type, internet_service, payment_method, monthly_charges::TEXT, is_churned::TEXT]) AS terms
+    SELECT *,
+        to_json([contract_type, internet_service, payment_method, monthly_charges::TEXT, is_churned::TEXT]) AS terms
     FROM subscriber_records
     WHERE source != 'extract'
     QUALIFY row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY update_id DESC) = 1

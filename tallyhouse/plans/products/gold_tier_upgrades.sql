@@ -11,7 +11,8 @@ WITH buyers AS (
 SELECT product_family, count(*) FILTER (gold_first) AS gold_first_customers,
     count(*) FILTER (NOT gold_first) AS standard_first_customers,
     count(gold) FILTER (NOT gold_first) AS upgraded_customers,
-    (100 * upgraded_customers / nullif(standard_first_customers, 0))::DECIMAL(38, 9)::DECIMAL(18, 2) AS upgrade_rate_pct,
+    (100 * upgraded_customers / nullif(standard_first_customers, 0))::DECIMAL(38, 9)::DECIMAL(18, 2)
+        AS upgrade_rate_pct,
     (avg(gold - standard) FILTER (NOT gold_first))::DECIMAL(38, 9)::DECIMAL(18, 2) AS avg_days_to_upgrade
 FROM buyers
 GROUP BY product_family

@@ -1,7 +1,8 @@
 -- uses: clean_sales
 WITH leaks AS (
     SELECT region, subregion, customer_id, product_name, count(*) AS line_count,
-        coalesce(sum(sales_amount), 0)::DECIMAL(18, 2) AS total_revenue, sum(profit_amount)::DECIMAL(18, 2) AS total_profit
+        coalesce(sum(sales_amount), 0)::DECIMAL(18, 2) AS total_revenue,
+        sum(profit_amount)::DECIMAL(18, 2) AS total_profit
     FROM clean_sales
     WHERE region != '' AND subregion != '' AND customer_id != '' AND product_name != ''
     GROUP BY ALL

@@ -15,7 +15,8 @@ WITH used (dimension, key) AS (
     VALUES ('dim_product', 'fact_revenue'), ('dim_geography', 'fact_revenue'), ('dim_date', 'fact_revenue'),
         ('dim_customer', 'fact_churn')
 ), findings AS (
-    SELECT links.dimension, fact_table, count(used.dimension) AS fact_rows, fact_rows - count(used.key) AS null_key_rows,
+    SELECT links.dimension, fact_table, count(used.dimension) AS fact_rows,
+        fact_rows - count(used.key) AS null_key_rows,
         count(used.key) FILTER (times IS NULL) AS orphan_rows,
         (SELECT count(*) FROM defined WHERE defined.dimension = links.dimension AND times > 1) AS duplicated_keys,
         count(*) FILTER (times > 1) AS ambiguous_rows

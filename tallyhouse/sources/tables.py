@@ -78,8 +78,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
     """A bronze layer is a data folder too, whose tables have no suffix."""
-    bronze = f"{data_dir}/{name}"
-    return bronze if Folder(spark, bronze).exists() else table_path(data_dir, name)
+    path = table_path(data_dir, name)
+    return path if Folder(spark, path).exists() else f"{data_dir}/{name}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -32,7 +32,7 @@ class RiskWatchlist(StreamJob):
         self.table = KeyedTable(self.spark, warehouse.path("live", self.name), schema, ["customer_id"], slice_by)
 
     def start_from(self, raw_subscribers: DataFrame) -> None:
-        """List those who qualify in the base extract, unless the list exists already. Call it before the first start."""
+        """List those who qualify in the base extract, unless the list exists. Call it before the first start."""
         if not self.table.version():
             self.table.replace(self._base_entries(raw_subscribers))
 

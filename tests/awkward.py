@@ -23,7 +23,10 @@ _LINE_VALUES = {
     "customer_id": [*_MISSING, "it's ${x}\\", "😀", "ﬀ", *["1000"] * 12, *map(str, range(20))],
     "industry": [*_MISSING, "Retail", "Retail", "Mining"],
     "segment": [None, "", "Small", "Large"],
-    "product": [*_MISSING, "Chat", "chat", "Chat - Gold", "chat - gold ", "Chat -Gold", "Storage Analytics", "Refinance"],
+    "product": [
+        *_MISSING,
+        *("Chat", "chat", "Chat - Gold", "chat - gold ", "Chat -Gold", "Storage Analytics", "Refinance"),
+    ],
     "sales": [*_UNREADABLE, "1e9", *["0", "0.004", "-5", "99.995", "100", "1000", "\t1.2E+03\n", "+33.335", ".5"] * 3],
     "quantity": [*_UNREADABLE, *["1", "2.5", "-2.5", "9223372036854775807", "9223372036854775808"] * 4],
     "discount": [*_UNREADABLE, *["0", "0.2", ".33335", "5.", "-0.1"] * 5],

@@ -27,7 +27,8 @@ def subscribers(spark):
         ("u6", "0", "Two year", "No", "20.00", " ", "No"),
         ("u7", "abc", "Month-to-month", "DSL", None, None, None),
     ]
-    return subscribers_of(spark, [*(subscriber(**dict(zip(columns, row))) for row in rows), subscriber(" "), subscriber(None)])
+    without_id = [subscriber(" "), subscriber(None)]
+    return subscribers_of(spark, [subscriber(**dict(zip(columns, row))) for row in rows] + without_id)
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,8 @@ def lines(spark):
 
 def test_subscriber_segments_and_measures(subscribers):
     measured = star.with_churn_measures(subscribers)
-    assert values(measured, "split(tenure_segment, ' ')[0]") == ["0-12", "0-12", "13-24", "25-48", "25-48", "0-12", "48+"]
+    tenure_bands = values(measured, "split(tenure_segment, ' ')[0]")
+    assert tenure_bands == ["0-12", "0-12", "13-24", "25-48", "25-48", "0-12", "48+"]
     assert values(measured, "left(customer_value_segment, 1)") == list("HHMLHLH")
     assert values(measured, "left(churn_risk_segment, 1)") == list("HMMLLLL")
     assert values(measured, "lost_annual_revenue") == [0, 780, 0, 0, 774, 0, 0]
@@ -104,7 +106,8 @@ def test_ties_share_a_rank_and_names_decide_at_the_edge(spark):
 
 def test_profitability_reads_the_unrounded_mean_margin(spark):
     lines = lines_of(spark, [line(profit="-0.01"), line(profit="0"), line(profit="0")])
-    assert values(products.product_profitability(lines), "avg_margin_pct", "profitability_flag") == [(0, "Unprofitable")]
+    report = products.product_profitability(lines)
+    assert values(report, "avg_margin_pct", "profitability_flag") == [(0, "Unprofitable")]
 
 
 def test_shared_dimension_keys_multiply_nothing_and_are_reported(spark):

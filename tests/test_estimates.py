@@ -8,16 +8,20 @@ import pytest
 
 from tallyhouse.plans import estimates
 from tallyhouse.plans.definitions import sql_definitions
-from tallyhouse.sources.tables import ORDER_LINE_COLUMNS, table_path
+from tallyhouse.sources.tables import ORDER_LINE_COLUMNS, SCHEMAS, read_table, table_path
 from tests.awkward import awkward_tables
 from tests.support import run_sql, sample_data, values, write_data
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
-def folder(request, tmp_path_factory):
-    if request.param == "sample":
-        return sample_data("sf0.01")
-    return write_data(tmp_path_factory.mktemp("awkward"), awkward_tables())
+def folder(request, spark, tmp_path_factory):
+    """The sample is spread over several files, so that the sketches of several tasks are merged."""
+    target = tmp_path_factory.mktemp(request.param)
+    if request.param == "awkward":
+        return write_data(target, awkward_tables())
+    for name in SCHEMAS:
+        read_table(spark, sample_data("sf0.01"), name).repartition(4).write.parquet(table_path(str(target), name))
+    return str(target)
 
 
 @pytest.fixture(scope="module")

@@ -52,7 +52,8 @@ def test_whole_numbers_are_rounded_once(spark):
 
 def test_only_real_days_as_month_day_year_are_dates(spark):
     readable = {"1/4/2020": date(2020, 1, 4), " 02/29/2020  ": date(2020, 2, 29), "10/10/1582": date(1582, 10, 10)}
-    others = [None, "", "2/29/2021", "13/1/2020", "0/1/2020", "1/4/20", "1/4/20200", "2020-01-04", "1/4/2020\n", "1/1/0000"]
+    impossible = ["2/29/2021", "13/1/2020", "0/1/2020", "1/1/0000"]
+    others = [*impossible, None, "", "1/4/20", "1/4/20200", "2020-01-04", "1/4/2020\n"]
     found = evaluate(spark, parsing.to_day("raw"), raw=[*readable, *others])
     assert found == [*readable.values(), *[None] * len(others)]
 
@@ -95,7 +96,9 @@ def test_utc_month_ignores_the_session_time_zone(spark):
     assert evaluate(spark, periods.utc_month_start("instant"), instant=instants) == months
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "${spark.app.name}", "a\nb\t\\u0041 %_ 😀", "", None, -3, 1e-20])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash\\", "${spark.app.name}", "a\nb\t\\u0041 %_ 😀", "", None, -3, 1e-20]
+)
 def test_literal_round_trip(spark, value):
     assert values(spark.range(1), text.literal(value)) == [value]
 
@@ -109,4 +112,5 @@ def test_rules_take_other_thresholds_and_keywords(spark):
         "Talk",
         "Other",
     ]
-    assert evaluate(spark, rules.record_flag("1", "profit", high_loss_below=-5), profit=[-5, -6]) == ["NORMAL", "HIGH_LOSS"]
+    flag = rules.record_flag("1", "profit", high_loss_below=-5)
+    assert evaluate(spark, flag, profit=[-5, -6]) == ["NORMAL", "HIGH_LOSS"]

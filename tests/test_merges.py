@@ -9,7 +9,10 @@ from tests.support import Stop, at, line, raw_table, stop, subscriber, update, v
 
 def test_a_late_or_repeated_update_never_displaces_a_newer_record(spark, warehouse):
     base = raw_table(spark, "raw_subscribers", [subscriber("kept"), subscriber("changed")])
-    newer = [update(1, "2024-03-01", "changed", monthlycharges=None), update(2, "2024-03-01", "new", monthlycharges="1")]
+    newer = [
+        update(1, "2024-03-01", "changed", monthlycharges=None),
+        update(2, "2024-03-01", "new", monthlycharges="1"),
+    ]
     later = [update(3, "2024-02-01", "changed", monthlycharges="9"), update(4, "2024-03-01", "new", monthlycharges="2")]
     for slices, batch in enumerate([newer, later, newer], start=3):
         current = CurrentSubscribers(warehouse, slices)
@@ -32,7 +35,8 @@ def test_a_correction_that_changes_month_leaves_no_old_version(spark, warehouse,
     current = CurrentSales(warehouse)
     for batch in [*batches, JANUARY]:
         current.merge(raw_table(spark, "raw_order_lines", batch))
-    assert sorted(values(current.read(), "row_id", "order_year", "sales_amount")) == [("1", None, None), ("2", 2021, 100)]
+    stored = values(current.read(), "row_id", "order_year", "sales_amount")
+    assert sorted(stored) == [("1", None, None), ("2", 2021, 100)]
     assert current.rejects.read().count() == 2
 
 

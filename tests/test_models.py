@@ -38,8 +38,8 @@ def voucher_users_leave(count: int) -> list[dict]:
     rows = []
     for number in range(count):
         method = dice.choice(["Card", "Card", "it's a voucher"])
-        left = dice.random() < (0.1 if method == "Card" else 0.6)
-        rows.append(subscriber(f"s{number}", paymentmethod=method, partner=dice.choice("YN"), churn="Yes" if left else "No"))
+        left = "Yes" if dice.random() < (0.1 if method == "Card" else 0.6) else "No"
+        rows.append(subscriber(f"s{number}", paymentmethod=method, partner=dice.choice("YN"), churn=left))
     return rows
 
 
@@ -67,6 +67,7 @@ def test_the_planted_cause_is_the_first_reason(spark):
     assert sorted(values(strong, "customer_id", "reason_rank", "attribute", "attribute_value")) == [
         (name, 1, "payment_method", "it's a voucher") for name in sorted(active)
     ]
+    assert set(values(reasons, "customer_id")) == {row["customerid"] for row in rows if row["churn"] == "No"}
 
 
 def test_predicted_lifetimes_recover_known_monthly_churn(spark):
@@ -121,7 +122,8 @@ def test_forecast_beats_the_flat_baseline(spark, warehouse):
 
 
 def test_forecast_repeats_a_steady_season_and_its_backtest_sees_no_later_lines(spark):
-    steady = [line(order_date=f"{month}/1/{year}", sales=str(month)) for year in range(2020, 2024) for month in range(1, 13)]
+    months = [(year, month) for year in range(2020, 2024) for month in range(1, 13)]
+    steady = [line(order_date=f"{month}/1/{year}", sales=str(month)) for year, month in months]
     odd = [line(order_date="1/1/1970", sales="9999"), line(order_date="12/5/2023", sales="988")]
     newcomers = [line(region="New", order_date="12/1/2023"), line(region="Refunds", order_date="3/1/2023", sales="-9")]
     rows = forecast.forecast_revenue(lines_of(spark, steady + odd + newcomers)).toPandas().sort_values("month_start")
@@ -146,7 +148,8 @@ def test_offers_are_new_to_the_customer_and_beat_the_most_bought(spark, warehous
         (later if row["order_year"] == latest else owned)[row["customer_id"]].add(row["product_key"])
     buyers = Counter(product for products in owned.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = sum(len(later[name].intersection([p for p in popular if p not in has][:3])) for name, has in owned.items())
+    most_bought = {name: [product for product in popular if product not in has][:3] for name, has in owned.items()}
+    baseline = sum(len(later[name].intersection(offered)) for name, offered in most_bought.items())
 
     offers = values(predictions.product_recommendations(spark, folder, warehouse.location))
     assert sorted(row[:2] for row in offers) == sorted(

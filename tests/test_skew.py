@@ -55,8 +55,8 @@ def test_subscriber_history_is_the_same_for_heavy_accounts(spark, small_blocks,
 def test_long_chains_and_large_stars_are_resolved_in_few_passes(spark, monkeypatch):
     chain = [(f"chain {number:04}", f"chain {number + 1:04}") for number in range(500)]
     star = [(f"star {number}", "star centre") for number in range(500)]
-    others = [("ring 1", "ring 2"), ("ring 2", "ring 3"), ("ring 3", "ring 1"), ("ring 2", "ring 1"), ("alone", "alone")]
-    links = spark.createDataFrame(pa.table(list(zip(*chain, *star, *others)), names=["a", "b"]))
+    ring = [("ring 1", "ring 2"), ("ring 2", "ring 3"), ("ring 3", "ring 1"), ("ring 2", "ring 1")]
+    links = spark.createDataFrame(pa.table(list(zip(*chain, *star, *ring, ("alone", "alone"))), names=["a", "b"]))
     passes, contract = [], graph._contract
     monkeypatch.setattr(graph, "_contract", lambda *frames: passes.append(1) or contract(*frames))
 

@@ -62,7 +62,8 @@ def test_monthly_revenue_equals_the_batch_trend(spark, run_twice):
 
 def test_only_exact_copies_are_dropped(spark, run_twice):
     first = [line(), line(), line(city=None), line(row_id=None, order_date=None)]
-    others = [row | {"loaded_at": at("2030-01-01")} for row in first] + [line(city=""), line(city="null"), line(sales="1")]
+    sent_again = [row | {"loaded_at": at("2030-01-01")} for row in first]
+    others = [*sent_again, line(city=""), line(city="null"), line(sales="1")]
     distinct = raw_table(spark, "raw_order_lines", first + others).drop("loaded_at").distinct()
     assert_same_rows(run_twice(DistinctLines, first, others).read(), distinct)
 

@@ -26,7 +26,8 @@ from tests.support import (
 
 
 def csv_text(feed: Feed, *rows: dict) -> str:
-    return "\n".join(",".join(fields) for fields in [feed.columns, *([row[name] for name in feed.columns] for row in rows)])
+    records = [[row[name] for name in feed.columns] for row in rows]
+    return "\n".join(",".join(fields) for fields in [feed.columns, *records])
 
 
 @pytest.fixture
@@ -88,8 +89,8 @@ def test_refresh_leaves_nothing_of_earlier_contents(spark, warehouse):
 
 
 def test_a_partitioned_table_is_replaced_in_full(spark, warehouse):
-    warehouse.replace("gold", "numbers", spark.range(4).selectExpr("id % 2 AS odd", "id"), partition_by=["odd"])
-    stored = warehouse.replace("gold", "numbers", spark.range(2, 3).selectExpr("id % 2 AS odd", "id"), partition_by=["odd"])
+    for numbers in (spark.range(4), spark.range(2, 3)):
+        stored = warehouse.replace("gold", "numbers", numbers.selectExpr("id % 2 AS odd", "id"), partition_by=["odd"])
     assert values(stored) == [(0, 2)]
 
 
