@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.jobs.concurrency import run_together, store_reports
 from tallyhouse.operators.frames import stack, summarize
 from tallyhouse.operators.profiling import preview_rows, table_row_counts
+from tallyhouse.session import stream_settings
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.landing import FEEDS, Feed, stream_feed
 from tallyhouse.sources.tables import text_schema
@@ -30,7 +31,9 @@ def append_new_files(warehouse: Warehouse, landing: str, feed: Feed, multi_line:
     if Folder(spark, f"{landing}/{feed.folder}").exists():
         records = stream_feed(spark, landing, feed, multi_line).selectExpr("*", "current_timestamp() AS loaded_at")
         load = records.writeStream.option("checkpointLocation", warehouse.checkpoint(feed.table))
-        load.trigger(availableNow=True).start(table, format="parquet").awaitTermination()
+        with stream_settings(spark):
+            running = load.trigger(availableNow=True).start(table, format="parquet")
+        running.awaitTermination()
     return read_bronze(warehouse, feed)
 
 

@@ -94,10 +94,10 @@ def top_customers(lines: DataFrame, count: int = 10) -> DataFrame:
     The leaders are picked by revenue alone, so that only their lines are parsed in full and only
     their orders are shuffled for the distinct count.
     """
-    leaders = project(customer_leaders(lines, count), **{f"leader_{name}": name for name in _CUSTOMER})
-    same_customer = F.expr(" AND ".join(f"{name} <=> leader_{name}" for name in _CUSTOMER))
+    customer = f"struct({', '.join(_CUSTOMER)})"
+    leaders = summarize(customer_leaders(lines, count), leaders=f"collect_list({customer})").scalar()
     customers = summarize(
-        lines.join(F.broadcast(leaders), same_customer, "left_semi"),
+        lines.where(F.array_contains(leaders, F.expr(customer))),
         _CUSTOMER,
         total_orders=ORDERS,
         total_revenue=REVENUE,

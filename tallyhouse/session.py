@@ -1,9 +1,14 @@
-"""A Spark session for the command line. The library itself works with any session that it is given."""
+"""Session settings. The library works with any session that it is given, and leaves its settings as they were."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STARTING_A_STREAM = threading.Lock()
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. Under ``spark-submit``, leave ``master`` and the sizing to its options."""
@@ -12,7 +17,35 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.session.timeZone": "UTC",
             # Split a hot key's join partition even where that costs a further shuffle.
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # With one session there is nothing to isolate, and streams can then share its compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def stream_settings(spark: SparkSession, state_partitions: int | None = None) -> Iterator[None]:
+    """Defaults for a stream that starts inside the block and keeps its own copy of them. The session's choices win."""
+    defaults = {
+        # Spark would otherwise spend a task on looking up each file of a batch.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # State grows with the customers, so it is kept off the heap, and only its changes are checkpointed.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    }
+    required = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with _STARTING_A_STREAM:
+        before = {key: spark.conf.get(key, None) for key in defaults | required}
+        changed = {key: value for key, value in defaults.items() if before[key] is None} | required
+        try:
+            for key, value in changed.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key in changed:
+                if before[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before[key])

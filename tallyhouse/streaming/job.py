@@ -1,38 +1,13 @@
 """What all streaming jobs share: a checkpoint in the warehouse, a trigger and a place for state."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import stream_settings
 from tallyhouse.sources.warehouse import Warehouse
 
-# State grows with the customers, so by default it is kept off the heap, and only its changes are checkpointed.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Session settings for the length of a block. A stream started in it keeps its own copy of them."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
 
 class StreamJob(ABC):
     """Transforms a stream of the raw table ``source`` and applies each micro-batch to stored tables."""
@@ -63,10 +38,7 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(raw).writeStream.outputMode("update").foreachBatch(self.write).trigger(**trigger)
-        settings = {key: raw.sparkSession.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        with _settings(raw.sparkSession, settings):
+        with stream_settings(raw.sparkSession, state_partitions):
             return writer.start(checkpointLocation=self.warehouse.checkpoint(self.name))
 
     def catch_up(self, raw: DataFrame, state_partitions: int | None = None) -> DataFrame:
