@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.build import build_warehouse
 from tallyhouse.jobs.gold import read_gold
-from tallyhouse.jobs.publish import publish_views
+from tallyhouse.jobs.publish import publish_views, register_layers
 from tallyhouse.jobs.silver import read_silver
 from tallyhouse.plans.catalog import named_queries
 from tallyhouse.session import build_session
@@ -41,6 +41,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
+    register_layers(warehouse)
     publish_views(spark, read_silver(warehouse), read_gold(warehouse))
     return spark.sql(args.statement)
 
@@ -69,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     files = command("files", _files, "list the files of a landing folder")
     build = command("build", _build, "load new files and rebuild silver, gold and the KPIs")
     run = command("run", _run, "run a named query on a folder of raw tables")
-    sql = command("sql", _sql, "run SQL on the gold tables and KPIs of a warehouse")
+    sql = command("sql", _sql, "run SQL on the layers and KPIs of a warehouse")
     stream = command("stream", _stream, "keep a live table current from a raw table's arriving files")
 
     for options in (files, build):

@@ -19,14 +19,20 @@ from tallyhouse.sources.warehouse import Warehouse
 
 
 def read_bronze(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """A feed's stored records, each with its ``file_name`` and ``loaded_at``."""
+    """A feed's stored records, each with its ``file_name`` and ``loaded_at``; none before the first load."""
     schema = text_schema([*feed.columns, "file_name"]).add("loaded_at", "timestamp")
-    return warehouse.spark.read.schema(schema).parquet(warehouse.path("bronze", feed.table))
+    reader, table = warehouse.spark.read.schema(schema), warehouse.path("bronze", feed.table)
+    return reader.parquet(table) if Folder(warehouse.spark, table).exists() else reader.parquet()
 
 
 def append_new_files(warehouse: Warehouse, landing: str, feed: Feed, multi_line: bool = True) -> DataFrame:
-    """Create the feed's table if it is missing, append the files not loaded before, and return all its rows."""
+    """Create the feed's table if it is missing, append the files not loaded before, and return all its rows.
+
+    A feed may have no subfolder yet, but a missing landing folder is a mistake.
+    """
     spark, table = warehouse.spark, warehouse.path("bronze", feed.table)
+    if not Folder(spark, landing).exists():
+        raise FileNotFoundError(f"There is no landing folder at {landing}")
     Folder(spark, table).create()
     if Folder(spark, f"{landing}/{feed.folder}").exists():
         records = stream_feed(spark, landing, feed, multi_line).selectExpr("*", "current_timestamp() AS loaded_at")

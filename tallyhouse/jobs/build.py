@@ -50,4 +50,4 @@ def build_warehouse(warehouse: Warehouse, landing: str, multi_line: bool = True)
     )
     summary = warehouse.report("warehouse_tables", sizes.hint("rebalance"))
     verify_conserved(summary.drop("layer"), FACT_SOURCES)
-    return summary
+    return summary.orderBy("layer", "table_name")

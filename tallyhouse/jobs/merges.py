@@ -6,7 +6,7 @@ applied. A repeated batch or a late, older record therefore changes nothing.
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.periods import month_code
+from tallyhouse.functions.periods import month_code, quarter_code, utc_month_start
 from tallyhouse.functions.text import is_blank
 from tallyhouse.jobs.concurrency import run_together
 from tallyhouse.operators.cleaning import clean_sales
@@ -83,8 +83,8 @@ class CurrentSales:
         schema = clean_sales(empty_table(spark, "raw_order_lines"), keep=["loaded_at"]).schema
         lines, rejects = warehouse.path("silver", "current_sales"), warehouse.path("silver", "rejected_sales")
         self.table = KeyedTable(spark, lines, schema, ["row_id"], month_code("order_date"))
-        load_year = "unix_seconds(loaded_at) DIV (365 * 86400)"
-        self.rejects = KeyedTable(spark, rejects, SCHEMAS["raw_order_lines"], ["loaded_at"], load_year)
+        load_quarter = quarter_code(utc_month_start("loaded_at"))
+        self.rejects = KeyedTable(spark, rejects, SCHEMAS["raw_order_lines"], ["loaded_at"], load_quarter)
 
     def merge(self, raw_lines: DataFrame) -> None:
         """Apply a batch, in any order and any number of times. Rows of one ``loaded_at`` must come together."""

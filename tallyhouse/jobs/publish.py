@@ -1,10 +1,15 @@
-"""The gold tables and the eight KPIs under stable names, for SQL and dashboard users."""
+"""Stored tables and the eight KPIs under stable names, for SQL and dashboard users."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.bronze import read_bronze
+from tallyhouse.jobs.gold import GOLD_TABLES
+from tallyhouse.jobs.silver import SILVER_TABLES
 from tallyhouse.operators import churn, products, revenue
+from tallyhouse.sources.landing import FEEDS
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def kpis(silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -35,3 +40,11 @@ def publish_views(spark: SparkSession, silver: Mapping[str, DataFrame], gold: Ma
             rows.createOrReplaceTempView(name)
             counts.append(f"SELECT '{name}' AS view_name, '{kind}' AS kind, count(*) AS row_count FROM {name}")
     return spark.sql(" UNION ALL ".join(counts))
+
+
+def register_layers(warehouse: Warehouse, prefix: str = "") -> None:
+    """Enter a built warehouse in the catalog, one database a layer. Bronze tables without a file yet are left out."""
+    bronze = [feed.table for feed in FEEDS.values() if read_bronze(warehouse, feed).inputFiles()]
+    for layer, names in {"bronze": bronze, "silver": SILVER_TABLES, "gold": GOLD_TABLES}.items():
+        for name in names:
+            warehouse.register(layer, name, prefix)

@@ -12,6 +12,8 @@ from tallyhouse.operators.products import tier_category_sales
 from tallyhouse.operators.quality import record_flag_counts, split_by_quality
 from tallyhouse.sources.warehouse import Warehouse
 
+SILVER_TABLES = ("clean_subscribers", "clean_sales")
+
 # The raw columns that the reports cannot do without, and those that the business rules compare with fixed words.
 CRITICAL_SUBSCRIBER_COLUMNS = ("customerid", "monthlycharges", "totalcharges", "churn", "tenuremonths")
 CRITICAL_LINE_COLUMNS = ("order_id", "sales", "profit")
@@ -48,7 +50,7 @@ def build_silver(warehouse: Warehouse, raw_subscribers: DataFrame, raw_lines: Da
 
 def read_silver(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Both stored clean tables by name."""
-    return {name: warehouse.read("silver", name) for name in ("clean_subscribers", "clean_sales")}
+    return {name: warehouse.read("silver", name) for name in SILVER_TABLES}
 
 
 def refresh_silver(warehouse: Warehouse, raw_subscribers: DataFrame, raw_lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """One cleaning step or business rule at a time: each input that occurs, what it becomes and on how many rows.
 
-These are for reviewing a rule against real data, before and after a threshold or a keyword changes.
+These show what a rule does to real data, before and after a threshold or a keyword changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.fs as pa_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.text import literal
@@ -72,24 +74,19 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
     Spark's own file sources pass over empty and hidden files, which are just the ones to notice before
     a load. So tasks list the subfolders, side by side, and no file is opened.
     """
-    root = Folder(spark, landing)
-    uri = root.arrow_uri()
+    uri = Folder(spark, landing).arrow_uri()
 
-    def list_entries(batches):
-        import pyarrow as pa
-        from pyarrow import fs
-
-        files, base = fs.FileSystem.from_uri(uri)
-        schema = pa.schema({"file_name": pa.string(), "feed": pa.string(), "size_bytes": pa.int64()})
+    def open_folders(batches):
+        """Replace each folder, which is a row without a size, by the root's entries or by a feed's files."""
+        files, root = pa_fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for name in batch["name"].to_pylist():
-                entry = files.get_file_info(f"{base}/{name}")
-                feed = None if entry.is_file else name
-                found = [entry] if entry.is_file else files.get_file_info(fs.FileSelector(entry.path, recursive=True))
-                rows = [{"file_name": f.base_name, "feed": feed, "size_bytes": f.size} for f in found if f.is_file]
-                yield pa.RecordBatch.from_pylist(rows, schema)
-
-    names = root.names()
-    tasks = spark.range(len(names), numPartitions=max(1, min(len(names), spark.sparkContext.defaultParallelism)))
-    entries = tasks.selectExpr(f"CAST(array({', '.join(map(literal, names))}) AS ARRAY<STRING>)[id] AS name")
-    return entries.mapInArrow(list_entries, "file_name STRING, feed STRING, size_bytes BIGINT")
+            yield batch.filter(batch["size_bytes"].is_valid())
+            for feed in batch.filter(batch["size_bytes"].is_null())["file_name"].to_pylist():
+                selector = pa_fs.FileSelector(f"{root}/{feed}", recursive=True) if feed else pa_fs.FileSelector(root)
+                entries = [entry for entry in files.get_file_info(selector) if entry.is_file or not feed]
+                rows = [{"file_name": entry.base_name, "feed": feed, "size_bytes": entry.size} for entry in entries]
+                yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+    top = spark.sql("SELECT string(NULL) AS file_name, string(NULL) AS feed, bigint(NULL) AS size_bytes")
+    feeds = top.mapInArrow(open_folders, top.schema).repartition(len(FEEDS) + 1)
+    return feeds.mapInArrow(open_folders, top.schema)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.text import literal
 from tallyhouse.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,15 @@ class Warehouse:
         stored = self.spark.read.schema(rows.schema).parquet(self.path(layer, name))
         return stored.select(*rows.columns) if partition_by else stored
 
+    def register(self, layer: str, name: str, prefix: str = "") -> None:
+        """Let SQL read a stored table as ``<prefix><layer>.<name>``, in every session that shares the catalog.
+
+        The entry is a view of the table's folder, so it follows each refresh and owns no files.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {literal(self.path('catalog', layer))}")
+        folder = self.path(layer, name).replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{layer}.{name} AS SELECT * FROM parquet.`{folder}`")
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a job's findings whole in the ``reports`` layer, and log their first rows."""
         stored = self.replace("reports", name, rows)

@@ -22,5 +22,8 @@ def test_a_built_warehouse_answers_sql_and_feeds_a_stream(warehouse, tmp_path, c
     assert "fact_revenue" in capsys.readouterr().out
     main(["sql", "--warehouse", warehouse.location, "SELECT 2 * annual_revenue FROM yearly_performance"])
     assert "2469.00" in capsys.readouterr().out
+    layers = "SELECT concat(file_name, '=', sales_amount) FROM bronze.raw_order_lines JOIN gold.fact_revenue"
+    main(["sql", "--warehouse", warehouse.location, f"{layers} USING (order_id)"])
+    assert "a.csv=1234.50" in capsys.readouterr().out
     main(["stream", "monthly_revenue", "--data", f"{warehouse.location}/bronze", "--warehouse", warehouse.location])
     assert "1234.50" in capsys.readouterr().out

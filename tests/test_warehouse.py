@@ -55,7 +55,12 @@ def test_each_file_is_loaded_once_whatever_its_age(warehouse, landing):
     ]
 
 
-def test_a_load_stopped_before_its_checkpoint_doubles_nothing(warehouse, landing, tmp_path):
+def test_a_mistyped_landing_folder_is_an_error(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="landign"):
+        build.build_warehouse(warehouse, str(tmp_path / "landign"))
+
+
+def test_a_load_stopped_before_its_checkpoint_doubles_nothing(warehouse, landing):
     bronze.append_new_files(warehouse, str(landing), ORDERS)
     forget_last_commit(warehouse, ORDERS.table)
     assert bronze.append_new_files(warehouse, str(landing), ORDERS).count() == 2
