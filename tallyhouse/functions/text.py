@@ -15,6 +15,11 @@ def literal(value: Label) -> str:
     return f"{float(value)!r}D" if isinstance(value, float) else str(value)
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def is_one_of(value: str, choices: Iterable[Label]) -> str:
     """Whether the value is among the choices; false for null and without choices."""
     listed = ", ".join(map(literal, choices))

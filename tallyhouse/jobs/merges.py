@@ -58,6 +58,8 @@ class CurrentSubscribers:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of raw updates. Batches may come in any order and any number of times."""
+        if not self.table.version():
+            raise RuntimeError("Store the base extract with start_from before merging updates")
         newest = deduplicate(project(update_records(updates), *self._COLUMNS, *RECENCY), ["customer_id"], RECENCY)
         recency = f"struct({', '.join(RECENCY)})"
         stored = project(self.table.read(), "customer_id", stored_recency=recency, stored_origin="origin")

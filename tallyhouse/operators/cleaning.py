@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import rules
 from tallyhouse.functions.parsing import to_day, to_decimal, to_money, to_whole
-from tallyhouse.functions.text import all_filled, is_blank
+from tallyhouse.functions.text import all_filled, is_blank, quoted
 from tallyhouse.operators.frames import computed_once, extend, project
 
 
 def require_key(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key is neither null nor only spaces."""
-    return rows.where(f"NOT {is_blank(key)}")
+    return rows.where(f"NOT {is_blank(quoted(key))}")
 
 
 def _flag(text: str) -> str:
     return f"upper(trim({text}))"
 
 
-def clean_subscribers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_subscribers(
+    raw: DataFrame,
+    keep: Sequence[str] = (),
+    tenure_segments: rules.Bands = rules.TENURE_SEGMENTS,
+    value_segments: rules.Bands = rules.VALUE_SEGMENTS,
+) -> DataFrame:
     """One typed row per raw subscriber row that has an id; repeats stay. ``keep`` carries input columns along.
 
     The id is left as it came. The value segment reads the raw charge rounded to a whole number, so
@@ -55,14 +60,19 @@ def clean_subscribers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         total_charges=to_money("totalcharges"),
         churn_flag="churn_flag",
         is_churned=rules.is_churned("churn_flag"),
-        tenure_segment=rules.TENURE_SEGMENTS.of("tenure_months"),
-        customer_value_segment=rules.VALUE_SEGMENTS.of("whole_charge"),
+        tenure_segment=tenure_segments.of("tenure_months"),
+        customer_value_segment=value_segments.of("whole_charge"),
         record_quality="'VALID'",
         **{name: name for name in keep},
     )
 
 
-def clean_sales(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_sales(
+    raw: DataFrame,
+    keep: Sequence[str] = (),
+    revenue_tiers: rules.Bands = rules.REVENUE_TIERS,
+    high_loss_below: int = rules.HIGH_LOSS_BELOW,
+) -> DataFrame:
     """One typed row per raw order line; repeats and flagged lines stay. ``keep`` carries input columns along."""
     parsed = extend(
         raw,
@@ -98,8 +108,8 @@ def clean_sales(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         discount_rate=to_decimal("discount", 10, 4),
         profit_amount="profit_amount",
         profit_margin_pct=rules.profit_margin("profit_amount", "sales_amount"),
-        revenue_tier=rules.REVENUE_TIERS.of("sales_amount"),
-        record_flag=rules.record_flag("sales_amount", "profit_amount"),
+        revenue_tier=revenue_tiers.of("sales_amount"),
+        record_flag=rules.record_flag("sales_amount", "profit_amount", high_loss_below),
         **{name: name for name in keep},
     )
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.text import is_blank
+from tallyhouse.functions.text import is_blank, quoted
 from tallyhouse.operators.cleaning import require_key
 from tallyhouse.operators.frames import project, stack, summarize
 from tallyhouse.sources.tables import ORDER_LINE_COLUMNS, SUBSCRIBER_COLUMNS
@@ -20,9 +20,9 @@ def deduplicate(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     Rows compare by ``order_by`` and then by their other columns in order, null lowest, so the result
     does not depend on the order of the input.
     """
-    compared = dict.fromkeys([*order_by, *(name for name in rows.columns if name not in keys)])
+    compared = dict.fromkeys(map(quoted, [*order_by, *(name for name in rows.columns if name not in keys)]))
     winners = summarize(rows, keys, _winner=f"max(struct({', '.join(compared)}))", appearance_count="count(*)")
-    columns = [name if name in keys else f"_winner.{name}" for name in rows.columns]
+    columns = [quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns]
     return project(winners, *columns, "appearance_count")
 
 

@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import quoted
+
 
 def _named(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{sql} AS `{name}`" for name, sql in expressions.items()]
+    return [f"{sql} AS {quoted(name)}" for name, sql in expressions.items()]
 
 
 def project(rows: DataFrame, /, *kept: str, **derived: str) -> DataFrame:
@@ -25,7 +27,7 @@ def summarize(rows: DataFrame, keys: Sequence[str] = (), /, **measures: str) ->
     """One row of aggregates per key; without keys, always exactly one row."""
     if not keys:
         return project(rows, **measures)
-    return rows.groupBy(*keys).agg(*map(F.expr, _named(measures)))
+    return rows.groupBy(*map(quoted, keys)).agg(*map(F.expr, _named(measures)))
 
 
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
@@ -34,7 +36,7 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     Spark would copy a parsed column's whole expression into the filter, and so parse every row twice
     for a condition that no scan can use. It pushes nothing through a generator.
     """
-    listed = ", ".join(columns)
+    listed = ", ".join(map(quoted, columns))
     return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
 
 
@@ -46,4 +48,4 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(*parts: DataFrame) -> DataFrame:
     """One row from parts of at most one row each; an empty part gives nulls."""
     stacked = stack(parts)
-    return summarize(stacked, **{name: f"max({name})" for name in stacked.columns})
+    return summarize(stacked, **{name: f"max({quoted(name)})" for name in stacked.columns})

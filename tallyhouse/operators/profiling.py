@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.parsing import to_day, to_whole
-from tallyhouse.functions.text import literal
+from tallyhouse.functions.text import literal, quoted
 from tallyhouse.operators.frames import extend, project, stack, summarize
 
 _WHOLE_DIGITS = 18
@@ -15,7 +15,7 @@ def per_column(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
     """One row per ``column_name`` (and group of ``by``), from one scan. In an aggregate, ``{0}`` is the column."""
 
     def profile(column: str) -> str:
-        fields = ", ".join(f"{sql.format(column)} AS {name}" for name, sql in measures.items())
+        fields = ", ".join(f"{sql.format(quoted(column))} AS {name}" for name, sql in measures.items())
         return f"struct({literal(column)} AS column_name, {fields})"
 
     return project(summarize(rows, by, profiles=f"array({', '.join(map(profile, columns))})"), "inline(profiles)")
@@ -33,7 +33,7 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def preview_rows(rows: DataFrame, count: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
     """A table's first rows; any rows, without an order."""
-    return (rows.orderBy(*order_by) if order_by else rows).limit(count)
+    return (rows.orderBy(*map(quoted, order_by)) if order_by else rows).limit(count)
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,30 +61,29 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each value of each column with its number of rows, from one scan."""
-    values = rows.unpivot([], list(columns), "column_name", "raw_value")
+    values = rows.unpivot([], list(map(quoted, columns)), "column_name", "raw_value")
     return count_combinations(values, ["column_name", "raw_value"])
 
 
 def unparseable_numbers(rows: DataFrame, column: str) -> DataFrame:
     """The values of a column that cannot be read as a number, null included, with their numbers of rows."""
-    return count_combinations(rows.where(f"{to_whole(column, _WHOLE_DIGITS)} IS NULL"), [column])
+    return count_combinations(rows.where(f"{to_whole(quoted(column), _WHOLE_DIGITS)} IS NULL"), [column])
 
 
 def date_spellings(rows: DataFrame, column: str) -> DataFrame:
     """Each text in a date column with its length, its number of rows and whether it reads as a date."""
-    spellings = count_combinations(rows, [column])
-    return project(
-        spellings, column, f"length({column}) AS date_length", "row_count", is_readable=f"{to_day(column)} IS NOT NULL"
-    )
+    text = quoted(column)
+    measures = f"length({text}) AS date_length", "row_count", f"{to_day(text)} IS NOT NULL AS is_readable"
+    return project(count_combinations(rows, [column]), text, *measures)
 
 
 def numeric_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row with the least, greatest and mean of each column's readable values, rounded to whole numbers first."""
-    numbers = project(rows, **{column: to_whole(column, _WHOLE_DIGITS) for column in columns})
-    measures = {}
-    for column in columns:
-        measures[f"min_{column}"] = f"min({column})"
-        measures[f"max_{column}"] = f"max({column})"
-        exact_sum = f"sum(CAST({column} AS DECIMAL(28, 0)))"
-        measures[f"avg_{column}"] = f"try_divide(CAST({exact_sum} AS DOUBLE), count({column}))"
+    numbers = project(rows, **{column: to_whole(quoted(column), _WHOLE_DIGITS) for column in columns})
+    aggregates = {
+        "min": "min({0})",
+        "max": "max({0})",
+        "avg": "try_divide(double(sum(CAST({0} AS DECIMAL(28, 0)))), count({0}))",
+    }
+    measures = {f"{kind}_{name}": sql.format(quoted(name)) for name in columns for kind, sql in aggregates.items()}
     return summarize(numbers, **measures)

@@ -24,8 +24,19 @@ ORDERS = Feed("orders", "raw_order_lines", ORDER_LINE_COLUMNS)
 SUBSCRIBERS = Feed("subscribers", "raw_subscribers", SUBSCRIBER_COLUMNS)
 FEEDS = {feed.folder: feed for feed in (ORDERS, SUBSCRIBERS)}
 
-# The header is skipped, not matched. Short records are padded and long ones cut; "" inside quotes is one quote.
-_CSV = {"header": True, "mode": "PERMISSIVE", "escape": '"', "lineSep": "\n"}
+_CSV = {
+    # The header is skipped, not matched. Short records are padded and long ones cut; "" inside quotes is one quote.
+    "header": True,
+    "mode": "PERMISSIVE",
+    "maxColumns": 250_000,
+    "escape": '"',
+    "lineSep": "\n",
+    # Without this, one name like "orders [1].csv" makes a stream read every file of its batch twice.
+    "recursiveFileLookup": True,
+    # Uploads have no checksum files, and on a mounted folder the search for one fails if the name holds a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def read_feed(spark: SparkSession, landing: str, feed: Feed, multi_line: bool = True) -> DataFrame:

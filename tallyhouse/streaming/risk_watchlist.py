@@ -32,11 +32,13 @@ class RiskWatchlist(StreamJob):
         self.table = KeyedTable(self.spark, warehouse.path("live", self.name), schema, ["customer_id"], slice_by)
 
     def start_from(self, raw_subscribers: DataFrame) -> None:
-        """List those who qualify in the base extract, unless the list exists. Call it before the first start."""
+        """List those who qualify in the base extract, unless the list exists."""
         if not self.table.version():
             self.table.replace(self._base_entries(raw_subscribers))
 
     def transform(self, raw: DataFrame) -> DataFrame:
+        if not self.table.version():
+            raise RuntimeError("List the base extract with start_from before streaming updates")
         return summarize(update_records(raw), ["customer_id"], entry=latest(_ENTRY))
 
     def write(self, rows: DataFrame, batch: int) -> None:

@@ -49,7 +49,7 @@ _FILES = {
     "empty.csv": "",
     "header only.csv": "\ufeffa,b\r\n",
     "ragged+100%.csv": 'a,b\n1,"x,\ny"\n\n' + "," * 18 + "\n" + "," * 20 + "\n" + "v," * 30 + '\n \n""',
-    "copy é.csv": 'a\r\n"say ""hi""",5" disk,back\\,"\\"\r\n\r\n"a\r\nb",NULL, \r\n',
+    "copy [é] 10:00.csv": 'a\r\n"say ""hi""",5" disk,back\\,"\\"\r\n\r\n"a\r\nb",NULL, \r\n',
     "original.csv": 'a\r\n"say ""hi""",5" disk,back\\,"\\"\r\n\r\n"a\r\nb",NULL, \r\n',
 }
 

@@ -26,6 +26,11 @@ def test_a_late_or_repeated_update_never_displaces_a_newer_record(spark, warehou
     ]
 
 
+def test_updates_cannot_come_before_the_base_extract(spark, warehouse):
+    with pytest.raises(RuntimeError, match="start_from"):
+        CurrentSubscribers(warehouse).merge(raw_table(spark, "subscriber_updates", [update(1, "2024-03-01")]))
+
+
 JANUARY = [line(row_id="1"), line(row_id=None), line(row_id=None), line(row_id="2", order_date="6/1/2021")]
 CORRECTION = [line(row_id=" 1", order_date="someday", sales=None, loaded_at=at("2022-02-01"))]
 

@@ -55,6 +55,14 @@ def test_each_file_is_loaded_once_whatever_its_age(warehouse, landing):
     ]
 
 
+def test_unusual_file_names_load_once_each(warehouse, tmp_path):
+    names = ["plain", "orders [1].csv", "{a,b}*?.csv", "back\\slash.csv", "10:00.csv", "a=1 #%20+é.csv"]
+    for name in names:
+        land(tmp_path / "landing", "orders", name, "header\n1\n")
+    stored = bronze.append_new_files(warehouse, str(tmp_path / "landing"), ORDERS)
+    assert sorted(values(stored, "file_name")) == sorted(names)
+
+
 def test_a_mistyped_landing_folder_is_an_error(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError, match="landign"):
         build.build_warehouse(warehouse, str(tmp_path / "landign"))
