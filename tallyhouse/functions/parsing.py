@@ -3,7 +3,7 @@
 _DIGITS = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 
 # Spark's cast alone would accept non-ASCII digits and control characters, and it stalls or fails on
-# an exponent in the millions, so only text of this shape reaches it.
+# an exponent in the millions.
 _NUMBER = rf"^\s*+{_DIGITS}(?:[eE][+-]?+0*\d{{1,4}})?\s*+\z"
 
 # Zero at any scale, though the cast cannot tell: a zero with a large exponent, or a vanishingly small number.
@@ -13,11 +13,15 @@ _MONTH_DAY_YEAR = r"^ *+\d\d?+/\d\d?+/(?!0000)\d{4} *+\z"
 
 
 def to_decimal(text: str, precision: int, scale: int) -> str:
-    """Decimal text (sign, exponent and outer white space allowed), rounded half away from zero."""
-    return (
-        f"coalesce(try_cast(if({text} RLIKE r'{_NUMBER}', {text}, NULL) AS DECIMAL({precision}, {scale})),"
-        f" if({text} RLIKE r'{_VANISHING}', CAST(0 AS DECIMAL({precision}, {scale})), NULL))"
-    )
+    """Decimal text (sign, exponent and outer white space allowed), rounded half away from zero.
+
+    Nearly all text is a plain number and skips the patterns, which cost more than the cast. With an
+    exponent appended, ASCII text that starts with a visible character casts only if it is one.
+    """
+    kind = f"DECIMAL({precision}, {scale})"
+    plain = f"if({text} >= '+' AND length({text}) = octet_length({text}), concat({text}, 'e0'), NULL)"
+    checked = f"CASE WHEN {text} RLIKE r'{_VANISHING}' THEN '0' WHEN {text} RLIKE r'{_NUMBER}' THEN {text} END"
+    return f"coalesce(try_cast({plain} AS {kind}), try_cast({checked} AS {kind}))"
 
 
 def to_money(text: str) -> str:

@@ -27,7 +27,7 @@ def frequent_product_bundles(lines: DataFrame, min_support: float = 0.005, min_o
     baskets = summarize(marked, ["order_id"], items="collect_set(if(lines IS NULL, NULL, product_name))")
     # Half an order below the threshold, so that rounding cannot move it.
     miner = FPGrowth(minSupport=min((needed - 0.5) / max(orders, 1), 1.0))
-    found = miner.fit(baskets).freqItemsets.where(f"freq >= {needed}")
+    found = miner.fit(materialize(baskets.drop("order_id"), "baskets")).freqItemsets.where(f"freq >= {needed}")
     sets = materialize(project(found, products="sort_array(items)", order_count="freq"), "product-sets")
 
     singles = project(sets.where("size(products) = 1"), member="products[0]", own_count="order_count")

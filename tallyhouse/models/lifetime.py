@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.exact import money
 from tallyhouse.functions.text import literal
 from tallyhouse.models.churn import CHURN_LABEL
-from tallyhouse.models.scorecard import Scorecard, Term, fit_scorecard, label_terms, number_terms, probability
-from tallyhouse.operators.frames import extend, project
+from tallyhouse.models.scorecard import Scorecard, Term, fit_scorecard, label_terms, number_terms
+from tallyhouse.operators.frames import computed_once, extend, project
 from tallyhouse.operators.star import SUBSCRIBER_ATTRIBUTES, with_churn_measures
 from tallyhouse.sources.scratch import materialize
 
@@ -49,34 +49,29 @@ def predict_lifetime_value(subscribers: DataFrame, horizon_months: int = 60) ->
     examples = materialize(examples, "examples")
     model = fit_hazard(examples)
 
-    active = project(
-        examples.where("is_churned = 0"),
-        *shown,
-        now="coalesce(tenure, 0)",
-        own_log_odds=model.log_odds(without="stage"),
-        present="1D",
-        months="0D",
-    )
-    for start, end in _STAGES:
-        effect = literal(model.weights.get(_STAGE_TERMS[start], 0.0))
-        span = f"greatest(least({end}, now + {horizon_months}) - greatest({start}, now), 0)"
-        active = _live_through(active, f"own_log_odds + {effect}", span)
+    active = extend(examples.where("is_churned = 0"), log_odds=model.log_odds(without="stage"))
+    revenue = money("outlook.months * monthly_charges")
     return project(
-        active,
+        extend(computed_once(active, "log_odds"), outlook=_outlook(model, horizon_months)),
         *shown,
-        expected_remaining_months="months",
-        horizon_survival="present",
-        expected_future_revenue=money("months * monthly_charges"),
-        predicted_ltv=money(f"customer_ltv + {money('months * monthly_charges')}"),
+        expected_remaining_months="outlook.months",
+        horizon_survival="outlook.present",
+        expected_future_revenue=revenue,
+        predicted_ltv=money(f"customer_ltv + {revenue}"),
     )
 
 
-def _live_through(active: DataFrame, log_odds: str, span: str) -> DataFrame:
-    """Advance the chance of being ``present`` and the expected ``months`` by one stage, as a geometric series."""
-    stage = extend(active, odds=f"exp({log_odds})", stays=f"pow(1 - {probability(log_odds)}, {span})")
-    return project(
-        stage,
-        "* EXCEPT (odds, stays, present, months)",
-        present="present * stays",
-        months="months + present * (1 - stays) / odds",
-    )
+def _outlook(model: Scorecard, horizon_months: int) -> str:
+    """The expected ``months`` within the horizon and the chance of being ``present`` at its end.
+
+    Within a stage the monthly odds of leaving are constant, so its months add up as a geometric series.
+    """
+    effects = {start: literal(model.weights.get(term, 0.0)) for start, term in _STAGE_TERMS.items()}
+    stages = ", ".join(f"({start} AS start, {end} AS stop, {effects[start]} AS effect)" for start, end in _STAGES)
+    now = "coalesce(tenure, 0)"
+    span = f"greatest(least(stage.stop, {now} + {horizon_months}) - greatest(stage.start, {now}), 0)"
+    odds = "exp(log_odds + stage.effect)"
+    ahead = f"transform(array({stages}), stage -> ({odds} AS odds, pow(1 + {odds}, -{span}) AS stays))"
+    months = "so_far.months + so_far.present * (1 - stage.stays) / stage.odds"
+    step = f"(so_far, stage) -> ({months} AS months, so_far.present * stage.stays AS present)"
+    return f"aggregate({ahead}, (0D AS months, 1D AS present), {step})"

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.fs as pa_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.text import literal
+from tallyhouse.functions.text import first_match
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import ANY_AGE, ORDER_LINE_COLUMNS, SUBSCRIBER_COLUMNS, text_schema
 
@@ -65,18 +65,18 @@ def _records(parsed: DataFrame, feed: Feed) -> DataFrame:
     Left to detect line ends itself, the parser would rewrite those inside quotes and misread a file
     that mixes LF and CRLF.
     """
-
-    def is_last(position: int) -> str:
-        return f"coalesce({', '.join([*feed.columns[position + 1 :], 'NULL'])}) IS NULL"
-
-    fields = [
-        rf"if(endswith({name}, '\r') AND {is_last(position)}, nullif(left({name}, length({name}) - 1), ''), {name})"
-        f" AS {name}"
-        for position, name in enumerate(feed.columns)
-    ]
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    is_empty_line = rf"{feed.columns[0]} <=> '\r' AND {is_last(0)}"
-    return parsed.where(f"NOT ({is_empty_line})").selectExpr(*fields, file_name)
+    backwards = feed.columns[::-1]
+    records = parsed.selectExpr(
+        "*",
+        f"{first_match([(f'{name} IS NOT NULL', feed.columns.index(name)) for name in backwards], -1)} AS last_filled",
+        f"coalesce({', '.join(backwards)}) AS last_text",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    )
+    without_cr = r"if(endswith(last_text, '\r'), nullif(left(last_text, length(last_text) - 1), ''), last_text)"
+    is_empty_line = rf"{feed.columns[0]} <=> '\r' AND last_filled = 0"
+    ended = records.where(f"NOT ({is_empty_line})").selectExpr("*", f"{without_cr} AS last_field")
+    fields = [f"if(last_filled = {index}, last_field, {name}) AS {name}" for index, name in enumerate(feed.columns)]
+    return ended.selectExpr(*fields, "file_name")
 
 
 def list_files(spark: SparkSession, landing: str) -> DataFrame:

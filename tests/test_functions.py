@@ -1,6 +1,8 @@
 """Parsing and exact arithmetic at their edges. The corrupted texts are made up for the test."""
 
+import itertools
 import random
+import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -45,6 +47,17 @@ def test_unreadable_and_oversized_money_is_null(spark):
     assert set(evaluate(spark, parsing.to_money("raw"), raw=unreadable + not_ascii + oversized)) == {None}
 
 
+def test_any_short_text_is_read_as_the_grammar_says(spark):
+    grammar = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
+    texts = ["".join(letters) for size in range(6) for letters in itertools.product("05.+-e \x01d５", repeat=size)]
+
+    def expected(raw: str) -> Decimal | None:
+        number = Decimal(raw) if grammar.fullmatch(raw) else None
+        return rounded(number, Decimal(1)) if number is not None and abs(number) < 10**8 else None
+
+    assert evaluate(spark, parsing.to_money("raw"), raw=texts) == list(map(expected, texts))
+
+
 def test_whole_numbers_are_rounded_once(spark):
     cases = {"34.5": 35, "34.495": 34, "-0.5": -1, str(2**63 - 1): 2**63 - 1, str(2**63): None}
     assert evaluate(spark, parsing.to_whole("raw"), raw=list(cases)) == list(cases.values())

@@ -5,9 +5,19 @@ import re
 import pytest
 
 from tallyhouse.operators import star
+from tallyhouse.operators.quality import split_by_quality
 from tallyhouse.plans import inputs
 from tallyhouse.plans.catalog import named_queries
-from tests.support import sample_data
+from tallyhouse.sources.landing import SUBSCRIBERS, read_feed
+from tests.support import land, sample_data
+
+# The JVM interprets a method of more bytes than this.
+LARGEST_COMPILED_METHOD = 8000
+
+
+def method_size(single_stage: str) -> int:
+    (size,) = re.findall(r"maxMethodCodeSize:(\d+)", single_stage)
+    return int(size)
 
 
 @pytest.fixture
@@ -29,9 +39,14 @@ def test_cleaning_and_facts_are_one_compiled_stage(spark, explain, clean, fact):
     rows = clean(spark, sample_data("sf0.001"))
     for table in (rows, fact(rows)):
         assert not re.search("Exchange|Join|Python", explain(table))
-        # The JVM interprets a method of more than 8,000 bytes instead of compiling it.
-        (method_size,) = re.findall(r"maxMethodCodeSize:(\d+)", explain(table, "codegen"))
-        assert int(method_size) < 8000
+        assert method_size(explain(table, "codegen")) < LARGEST_COMPILED_METHOD
+
+
+def test_loading_and_quarantine_are_compiled(spark, explain, tmp_path):
+    land(tmp_path, "subscribers", "a.csv", "header")
+    raw = inputs.raw_lines(spark, sample_data("sf0.001"))
+    for table in (read_feed(spark, str(tmp_path), SUBSCRIBERS), *split_by_quality(raw)):
+        assert method_size(explain(table, "codegen")) < LARGEST_COMPILED_METHOD
 
 
 def test_a_kpi_reads_only_its_columns_and_parses_dates_once(plan_of):
