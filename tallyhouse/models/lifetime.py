@@ -26,10 +26,11 @@ def fit_hazard(examples: DataFrame) -> Scorecard:
     """Learn the monthly chance of leaving from the rows with a known ``label`` and ``tenure``."""
     known = examples.where("label IS NOT NULL AND tenure IS NOT NULL")
     terms = label_terms(known, SUBSCRIBER_ATTRIBUTES) + number_terms(known, ["monthly_charges"])
-    stays = [f"({start}, 0, CAST(least(tenure, {end}) - {start} AS DOUBLE))" for start, end in _STAGES]
-    last_stage = f"greatest({', '.join(f'if(tenure >= {start}, {start}, 0)' for start in _STAGE_STARTS)})"
-    trials = ", ".join([*stays, f"({last_stage}, 1, 1D * label)"])
-    months = project(known, "* EXCEPT (label)", f"inline(array({trials})) AS (stage, label, weight)")
+    stages = ", ".join(map(str, _STAGES))
+    reached = project(known, "*", f"inline(array({stages})) AS (stage, stop)").where("tenure >= stage")
+    trials = extend(reached, left_here="if(tenure < stop, label, 0)", stayed="least(tenure, stop) - stage")
+    weight = "double(stayed + left_here)"
+    months = project(trials, "* EXCEPT (label)", label=f"try_divide(left_here, {weight})", weight=weight)
     return fit_scorecard(months.where("weight > 0"), [*terms, *_STAGE_TERMS.values()])
 
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -53,11 +54,12 @@ def probability(log_odds: str) -> str:
 
 
 def label_terms(rows: DataFrame, attributes: Sequence[str]) -> list[Term]:
-    """An indicator for each common value of each text attribute. Rare and unseen values match none."""
+    """An indicator for each common value of each text attribute but the commonest, which rare values are taken for."""
     size = rows.count()
     common = distinct_values(rows, attributes).where(f"row_count >= {literal(MIN_SHARE * size)}").collect()
     terms = [Term(name, f"CAST({name} <=> {literal(value)} AS DOUBLE)", count / size) for name, value, count in common]
-    return sorted(terms, key=lambda term: term.sql)
+    terms.sort(key=lambda term: (term.attribute, -term.typical, term.sql))
+    return [term for _, own in groupby(terms, key=lambda term: term.attribute) for term in list(own)[1:]]
 
 
 def number_terms(rows: DataFrame, attributes: Sequence[str]) -> list[Term]:
@@ -71,24 +73,20 @@ def number_terms(rows: DataFrame, attributes: Sequence[str]) -> list[Term]:
 
 
 def fit_scorecard(examples: DataFrame, terms: Sequence[Term], penalty: float = 5.0) -> Scorecard:
-    """Fit on ``examples`` with a 0 or 1 ``label`` and a ``weight``.
+    """Fit on ``examples`` that each stand for ``weight`` trials, of which the share ``label`` were events.
 
     With so few terms, reweighted least squares needs a handful of passes where a gradient method needs
     dozens. The ridge ``penalty`` is fixed against the summed loss, so it fades as the examples grow.
     Without both outcomes there is nothing to tell apart, and every row gets the smoothed overall rate.
     """
-    seen, events = summarize(
-        examples, seen="coalesce(sum(weight), 0D)", events="coalesce(sum(weight * label), 0D)"
-    ).first()
-    if not terms or not 0 < events < seen:
-        return Scorecard(math.log((events + 0.5) / (seen - events + 0.5)), {})
-
-    features = array_to_vector(F.expr(f"array({', '.join(term.sql for term in terms)})")).alias("features")
-    information = events * (1 - events / seen)
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=penalty / information, tol=0.01
-    )
-    with cached(examples.select("label", "weight", features)) as vectors:
+    inputs = f"CAST(array({', '.join(term.sql for term in terms)}) AS ARRAY<DOUBLE>)"
+    with cached(examples.select("label", "weight", array_to_vector(F.expr(inputs)).alias("features"))) as vectors:
+        totals = summarize(vectors, seen="coalesce(sum(weight), 0D)", events="coalesce(sum(weight * label), 0D)")
+        seen, events = totals.first()
+        if not terms or not 0 < events < seen:
+            return Scorecard(math.log((events + 0.5) / (seen - events + 0.5)), {})
+        ridge = penalty / (events * (1 - events / seen))
+        regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=ridge, tol=0.01)
         model = regression.fit(vectors)
     weights = dict(zip(terms, model.coefficients.toArray().tolist()))
     return Scorecard(model.intercept + sum(weight * term.typical for term, weight in weights.items()), weights)
