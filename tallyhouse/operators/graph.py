@@ -39,6 +39,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct edges between different leaders."""
-    ends = edges.join(leaders, "node").join(project(leaders, neighbour="node", other="leader"), "neighbour")
-    return project(ends.where("leader != other"), node="leader", neighbour="other").distinct()
+    """The distinct edges between different leaders. Renaming one end at a time folds a hub's edges before they meet."""
+    halfway = project(edges.join(leaders, "node"), node="neighbour", other="leader").distinct()
+    renamed = project(halfway.join(leaders, "node"), node="leader", neighbour="other")
+    return renamed.where("node != neighbour").distinct()
