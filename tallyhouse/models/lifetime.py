@@ -21,6 +21,9 @@ _STAGES = tuple(zip(_STAGE_STARTS, (*_STAGE_STARTS[1:], 1_000_000)))
 _STAGE_TERMS = {start: Term("stage", f"CAST(stage = {start} AS DOUBLE)", 0.0) for start in _STAGE_STARTS}
 _PLAUSIBLE_TENURE = "if(tenure_months BETWEEN 0 AND 1200, tenure_months, NULL)"
 
+# Log-odds beyond this mean certainty, and would only overflow.
+_CERTAIN = 20
+
 
 def fit_hazard(examples: DataFrame) -> Scorecard:
     """Learn the monthly chance of leaving from the rows with a known ``label`` and ``tenure``."""
@@ -71,8 +74,8 @@ def _outlook(model: Scorecard, horizon_months: int) -> str:
     stages = ", ".join(f"({start} AS start, {end} AS stop, {effects[start]} AS effect)" for start, end in _STAGES)
     now = "coalesce(tenure, 0)"
     span = f"greatest(least(stage.stop, {now} + {horizon_months}) - greatest(stage.start, {now}), 0)"
-    odds = "exp(log_odds + stage.effect)"
-    ahead = f"transform(array({stages}), stage -> ({odds} AS odds, pow(1 + {odds}, -{span}) AS stays))"
-    months = "so_far.months + so_far.present * (1 - stage.stays) / stage.odds"
-    step = f"(so_far, stage) -> ({months} AS months, so_far.present * stage.stays AS present)"
+    odds = f"exp(least(greatest(log_odds + stage.effect, -{_CERTAIN}), {_CERTAIN}))"
+    ahead = f"transform(array({stages}), stage -> ({odds} AS odds, -expm1(-{span} * log1p({odds})) AS leaves))"
+    months = "so_far.months + so_far.present * stage.leaves / stage.odds"
+    step = f"(so_far, stage) -> ({months} AS months, so_far.present * (1 - stage.leaves) AS present)"
     return f"aggregate({ahead}, (0D AS months, 1D AS present), {step})"

@@ -74,7 +74,8 @@ def _pooled_ids(lines: DataFrame) -> DataFrame:
 
     An id that also occurs in another year, region or segment keeps its own row, under ``spread_id``.
     """
-    bit = first_match([(f"product_category = {literal(name)}", bit) for name, bit in _CATEGORY_BITS.items()], 0)
+    bit = first_match([(f"product_category = {literal(name)}", bit) for name, bit in _CATEGORY_BITS.items()], None)
+    bit = f"coalesce({bit}, raise_error(concat('Not a category of the current rules: ', product_category)))"
     both_kinds = "stack(2, true, order_id, false, customer_id) AS (is_order, id)"
     ids = project(extend(lines, bit=bit), *_OPEN_FILTERS, "bit", both_kinds).where("id IS NOT NULL")
     places = summarize(ids, ["is_order", "id", *_OPEN_FILTERS], bought="bit_or(bit)")

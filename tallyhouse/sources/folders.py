@@ -20,6 +20,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -66,9 +66,10 @@ def _records(parsed: DataFrame, feed: Feed) -> DataFrame:
     that mixes LF and CRLF.
     """
     backwards = feed.columns[::-1]
+    last_filled = first_match([(f"{name} IS NOT NULL", feed.columns.index(name)) for name in backwards], -1)
     records = parsed.selectExpr(
         "*",
-        f"{first_match([(f'{name} IS NOT NULL', feed.columns.index(name)) for name in backwards], -1)} AS last_filled",
+        f"{last_filled} AS last_filled",
         f"coalesce({', '.join(backwards)}) AS last_text",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
     )

@@ -93,6 +93,8 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """A raw table's folder as a stream: each Parquet file is read once, whenever it arrives."""
+    """A raw table as a stream: each of its Parquet files is read once, whenever it arrives."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-    return reader.parquet(_locate(spark, data_dir, name))
+    path = _locate(spark, data_dir, name)
+    # A file stream accepts a lone file only in the form of a pattern.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}") if Folder(spark, path).is_file() else path)

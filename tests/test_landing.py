@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from tallyhouse.jobs.bronze import append_new_files
 from tallyhouse.operators.file_audit import audit_files
 from tallyhouse.sources.landing import ORDERS, list_files, read_feed
 from tests.support import at, land, raw_table, values
@@ -33,13 +34,13 @@ def random_file(dice: random.Random) -> tuple[str, list[list[str]]]:
     return text + dice.choice(["", *line_ends]), records
 
 
-def test_any_well_formed_file_is_read_back_and_audited_exactly(spark, tmp_path):
+def test_any_well_formed_file_is_read_back_and_audited_exactly(spark, warehouse, tmp_path):
     dice = random.Random(3)
     files = {f"f {number}+%.csv": random_file(dice) for number in range(150)}
     for name, (text, _) in files.items():
         land(tmp_path, "orders", name, text)
     expected = Counter((*padded(*record), name) for name, (_, records) in files.items() for record in records)
-    assert Counter(values(read_feed(spark, str(tmp_path), ORDERS))) == expected
+    assert Counter(values(append_new_files(warehouse, str(tmp_path), ORDERS).drop("loaded_at"))) == expected
 
     rows = [
         {"file_name": name, "feed": "orders", "landed_at": at("2024-01-01"), "file_text": text}

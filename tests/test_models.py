@@ -59,6 +59,19 @@ def test_one_outcome_alone_gives_a_flat_probability(spark):
     assert 0 < probability < 0.1
 
 
+@pytest.mark.parametrize("count", [3, 40])
+def test_perfectly_separable_subscribers_get_finite_predictions(spark, count):
+    rows = [
+        subscriber(f"s{number}", monthlycharges=str(number**3), tenuremonths="0" if number < 2 else "30")
+        | {"churn": "Yes" if number < 2 else "No"}
+        for number in range(count)
+    ]
+    people = subscribers_of(spark, rows)
+    assert all(0 <= chance <= 1 for chance in values(churn.score_subscribers(people), "churn_probability"))
+    months = values(lifetime.predict_lifetime_value(people), "expected_remaining_months")
+    assert all(0 <= expected <= 60 for expected in months)
+
+
 def test_the_planted_cause_is_the_first_reason(spark):
     rows = voucher_users_leave(1500)
     reasons = churn.reason_codes(subscribers_of(spark, rows))

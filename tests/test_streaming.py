@@ -24,6 +24,7 @@ from tests.support import (
     subscriber,
     update,
     values,
+    write_data,
 )
 
 LINES = awkward_tables()["raw_order_lines"]
@@ -60,6 +61,11 @@ def test_monthly_revenue_equals_the_batch_trend(spark, run_twice):
     assert_same_rows(months, revenue.monthly_revenue_trend(lines_of(spark, LINES)).select(*months.columns))
 
 
+def test_a_table_of_one_file_can_be_streamed(spark, warehouse, tmp_path):
+    stream = stream_table(spark, write_data(tmp_path, {"raw_order_lines": [line(), line()]}), "raw_order_lines")
+    assert values(MonthlyRevenue(warehouse).catch_up(stream)) == [(2022, 1, 2, 1, 200, 20, 10)]
+
+
 def test_only_exact_copies_are_dropped(spark, run_twice):
     first = [line(), line(), line(city=None), line(row_id=None, order_date=None)]
     sent_again = [row | {"loaded_at": at("2030-01-01")} for row in first]
