@@ -78,6 +78,12 @@ def test_line_labels(lines):
     ]
 
 
+def test_keys_use_full_unicode_upper_case_and_only_spaces_are_trimmed(spark):
+    names = {" Große Café ": "PROD-GROSSE_CAFÉ", "\tChat\xa0": "PROD-\tCHAT\xa0"}
+    lines = lines_of(spark, [line(product=name) for name in names])
+    assert values(star.fact_revenue(lines), "product_key") == list(names.values())
+
+
 def test_growth_is_against_the_previous_month_present(lines):
     trend = revenue.monthly_revenue_trend(lines)
     assert values(trend, "month_name", "mom_growth_pct") == [("Jan", None), ("Feb", 0), ("Apr", 900), ("May", None)]

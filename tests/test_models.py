@@ -150,6 +150,12 @@ def test_forecast_repeats_a_steady_season_and_its_backtest_sees_no_later_lines(s
     assert list(rows[rows.region == "New"].forecast_revenue) == [0] * 6 + [100] * 6
 
 
+def test_a_one_off_deal_does_not_become_a_season(spark):
+    flat = [line(order_date=f"{month}/1/{year}") for year in range(2020, 2024) for month in range(1, 13)]
+    lines = lines_of(spark, [*flat, line(order_date="3/3/2023", sales="1000000")])
+    assert max(values(forecast.forecast_revenue(lines), "forecast_revenue")) < 300
+
+
 def test_offers_are_new_to_the_customer_and_beat_the_most_bought(spark, warehouse):
     folder = sample_data("sf0.01")
     usable = "customer_id != '' AND product_name != '' AND order_date IS NOT NULL"

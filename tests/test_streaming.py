@@ -66,6 +66,20 @@ def test_a_table_of_one_file_can_be_streamed(spark, warehouse, tmp_path):
     assert values(MonthlyRevenue(warehouse).catch_up(stream)) == [(2022, 1, 2, 1, 200, 20, 10)]
 
 
+def test_a_running_stream_restates_a_month_for_a_late_line(spark, warehouse, tmp_path):
+    inbox, job = table_path(str(tmp_path), "raw_order_lines"), MonthlyRevenue(warehouse)
+    raw_table(spark, "raw_order_lines", [line()]).write.parquet(inbox)
+    running = job.start(stream_table(spark, str(tmp_path), "raw_order_lines"), every="1 second")
+    try:
+        running.processAllAvailable()
+        assert values(job.read(), "total_orders", "monthly_revenue") == [(1, 100)]
+        raw_table(spark, "raw_order_lines", [line(loaded_at=at("2025-01-01"))]).write.mode("append").parquet(inbox)
+        running.processAllAvailable()
+        assert values(job.read(), "total_orders", "monthly_revenue") == [(1, 200)]
+    finally:
+        running.stop()
+
+
 def test_only_exact_copies_are_dropped(spark, run_twice):
     first = [line(), line(), line(city=None), line(row_id=None, order_date=None)]
     sent_again = [row | {"loaded_at": at("2030-01-01")} for row in first]

@@ -1,6 +1,7 @@
 """The stored layers: loading each file once, replacing tables in full, and running again after a stop."""
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
@@ -141,3 +142,9 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second
     assert first.startswith(shared) and second.startswith(shared)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
