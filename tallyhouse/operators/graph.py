@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.frames import project, summarize
@@ -13,17 +15,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     whatever the graph's shape. A chain of any length therefore takes a logarithmic number of ever
     smaller passes. Each is stored, so a lost executor costs one step at most.
     """
+    no_edges, merges = shrink(links)
+    return follow_leaders(merges or [project(no_edges, "node", leader="node")])
+
+
+def shrink(links: DataFrame, until_edges: int = 0) -> tuple[DataFrame, list[DataFrame]]:
+    """Contract a graph until so few edges are left. Returns them, both ways, and each pass's ``node`` and ``leader``."""
     both_ways = project(links.where("a != b"), "stack(2, a, b, b, a) AS (node, neighbour)")
     edges = materialize(both_ways, "edges")
     merges = []
-    while not edges.isEmpty():
+    while edges.count() > until_edges:
         merges.append(materialize(_leaders(edges, seed=len(merges)), "leaders"))
         edges = materialize(_contract(edges, merges[-1]), "edges")
+    return edges, merges
+
 
-    if not merges:
-        return project(edges, "node", component="node")
-    labels = merges.pop()
-    for earlier in reversed(merges):
+def follow_leaders(merges: Sequence[DataFrame]) -> DataFrame:
+    """For each ``node`` of the first pass, the ``component``: the leader that it ends up with after the last."""
+    labels = merges[-1]
+    for earlier in reversed(merges[:-1]):
         later = project(labels, leader="node", final="leader")
         labels = project(earlier.join(later, "leader", "left"), "node", leader="coalesce(final, leader)")
     return project(labels, "node", component="leader")

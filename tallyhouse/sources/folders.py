@@ -13,9 +13,13 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's absolute address."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def arrow_uri(self) -> str:
         """The absolute address by which a task can reach the folder through PyArrow."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+        return self.uri().replace("s3a://", "s3://", 1)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -43,12 +47,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Fails if it exists."""
         draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._files.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._files.mkdirs(target.getParent())

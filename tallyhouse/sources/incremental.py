@@ -86,7 +86,7 @@ class KeyedTable:
         names = Folder(self.spark, f"{self.path}/{write}").names()
         written = {name.removeprefix("slice="): write for name in names if name.startswith("slice=")}
         description = {"slice_by": self.slice_by, "slices": kept | written}
-        self._folder.publish_text(f"_versions/{version:012}.json", json.dumps(description))
+        self._folder.publish(f"_versions/{version:012}.json", json.dumps(description).encode())
 
 
 class BatchTable:

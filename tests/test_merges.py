@@ -56,7 +56,7 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, warehouse):
 def test_a_merge_stopped_before_its_commit_changes_nothing(spark, warehouse, monkeypatch):
     CurrentSales(warehouse).merge(raw_table(spark, "raw_order_lines", JANUARY))
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Folder, "publish_text", stop)
+        patch.setattr(Folder, "publish", stop)
         CurrentSales(warehouse).merge(raw_table(spark, "raw_order_lines", CORRECTION))
     assert values(CurrentSales(warehouse).read(), "sales_amount") == [100, 100]
 
@@ -66,9 +66,9 @@ def test_a_merge_stopped_before_its_commit_changes_nothing(spark, warehouse, mon
 
 def test_a_version_cannot_be_published_twice(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.publish_text("1.json", "first")
+    folder.publish("1.json", "first")
     with pytest.raises(FileExistsError):
-        folder.publish_text("1.json", "second")
+        folder.publish("1.json", "second")
     assert folder.read_text("1.json") == "first"
 
 
