@@ -1,12 +1,19 @@
 """Intermediate results that survive the loss of any executor."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = threading.Lock()
+_running_writes: Counter[SparkSession] = Counter()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses, in the shared folder that ``spark.checkpoint.dir`` names.
@@ -18,8 +25,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write")
-        shared = tempfile.mkdtemp(prefix="tallyhouse-")
-        context.setCheckpointDir(shared)
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/tallyhouse-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -31,7 +37,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    with _shuffle_files_released(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -43,3 +50,31 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="tallyhouse-")
+
+
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files as it ends, not at some later garbage collection.
+
+    Nothing reads them again, and a job of many steps would otherwise hold the shuffles of all its steps at once.
+    A session's own choice is respected.
+    """
+    with _CHANGING_SETTINGS:
+        ours = _running_writes[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if ours:
+            _running_writes[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        with _CHANGING_SETTINGS:
+            if ours:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
