@@ -5,9 +5,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.llm.joins import salted_join
 from tallyhouse.llm.tasks import Batches, map_batches
+from tallyhouse.operators.frames import summarize
 from tallyhouse.operators.graph import follow_leaders, shrink
+from tallyhouse.sources.scratch import materialize
 
 # The most edges that one task holds at a time.
 TASK_EDGES = 1_000_000
@@ -36,6 +40,19 @@ def components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     return follow_leaders([*merges, map_batches(remainder.coalesce(1), forests, "node long, leader long")])
 
 
+def first_of_components(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``nodes`` that are not alone, with ``first`` replaced by the smallest one in their component.
+
+    Each ``node`` stands for a number of equal ``copies``, of which ``first`` is the earliest by some order.
+    ``labels`` is a result of ``components``.
+    """
+    members = nodes.join(labels, "node", "left").where("copies > 1 OR component IS NOT NULL")
+    members = materialize(members.withColumn("component", F.coalesce("component", "node")), "members")
+    firsts = materialize(summarize(members, ["component"], first="min(first)", copies="count(*)"), "firsts")
+    joined = salted_join(members.drop("first").withColumnRenamed("copies", "_copies"), firsts, "component", "node")
+    return joined.drop("component", "copies").withColumnRenamed("_copies", "copies")
+
+
 def label_nodes(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of the edges ``a``-``b``, and the smallest node that each can reach, by hooking and pointer jumping."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)

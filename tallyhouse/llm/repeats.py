@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.banding import TILE_SETS, Banding, clusters, collisions
+from tallyhouse.llm.components import first_of_components
 from tallyhouse.llm.hashed_words import HashedWords
 from tallyhouse.llm.joins import salted_join
 from tallyhouse.llm.spans import replaced
@@ -165,13 +166,9 @@ def _first_windows(details: DataFrame) -> DataFrame:
 
 def _later_paragraphs(paragraphs: DataFrame, distinct: DataFrame, clustered: DataFrame) -> DataFrame:
     """The first word of each paragraph that is not the first of its cluster."""
-    members = distinct.join(project(clustered, digest="node", label="component"), "digest", "left")
-    members = members.where("copies > 1 OR label IS NOT NULL")
-    members = project(members, "digest", own_first="first", own_copies="copies", cluster="coalesce(label, digest)")
-    members = materialize(members, "repeated-paragraphs")
-    firsts = materialize(summarize(members, ["cluster"], first="min(own_first)", copies="count(*)"), "cluster-firsts")
-    kept = project(salted_join(members, firsts, "cluster", "digest"), "digest", "first", copies="own_copies")
-    repeated = salted_join(paragraphs, materialize(kept, "kept-paragraphs"), "digest", "rank, variant, word")
+    firsts = first_of_components(project(distinct, "first", "copies", node="digest"), clustered)
+    firsts = materialize(firsts.withColumnRenamed("node", "digest"), "first-paragraphs")
+    repeated = salted_join(paragraphs, firsts, "digest", "rank, variant, word")
     return project(repeated.where("struct(rank, variant, word) != first"), *_PLACE, item="word")
 
 

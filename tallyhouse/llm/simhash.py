@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.components import components
+from tallyhouse.llm.components import components, first_of_components
 from tallyhouse.llm.expressions import indexes, let, words
 from tallyhouse.llm.joins import broadcast_if_small, salted_join
 from tallyhouse.llm.pigeonhole import BITS, near_pairs
@@ -80,10 +80,6 @@ def _first_of_groups(rows: DataFrame, order: str, distance: int) -> DataFrame:
     """For each ``fingerprint`` in a group of several rows, its own ``copies`` and the group's ``first`` by an order."""
     distinct = summarize(rows, ["fingerprint"], first=f"min({order})", copies="count(*)")
     distinct = materialize(distinct, "distinct-fingerprints")
-    linked = project(components(near_pairs(distinct, distance)), "component", fingerprint="node")
-    members = distinct.join(linked, "fingerprint", "left").where("copies > 1 OR component IS NOT NULL")
-    members = project(members, "fingerprint", "first", "copies", component="coalesce(component, fingerprint)")
-    members = materialize(members, "grouped-fingerprints")
-    firsts = materialize(summarize(members, ["component"], first="min(first)", copies="count(*)"), "group-firsts")
-    groups = salted_join(project(members, "fingerprint", "component", own="copies"), firsts, "component", "fingerprint")
-    return materialize(project(groups, "fingerprint", "first", copies="own"), "fingerprint-groups")
+    labels = components(near_pairs(distinct, distance))
+    groups = first_of_components(distinct.withColumnRenamed("fingerprint", "node"), labels)
+    return materialize(groups.withColumnRenamed("node", "fingerprint"), "fingerprint-groups")

@@ -19,11 +19,10 @@ def matches(text: str, kind: str, pattern: str) -> str:
 
 
 def uncovered(spans: str) -> str:
-    """The spans by start, each cut to the part that no earlier one covers, without those of which nothing is left."""
+    """The spans by start, without those that lie within another. Of equal ones the first in the list stays."""
     keyed = f"transform({spans}, (_span, _at) -> struct(_span.start, -_span.end AS reach, _at AS rank, _span AS span))"
-    clipped = "struct(_span.kind, greatest(_span.start, get(_covered, _at - 1)) AS start, _span.end, _span.replacement)"
     return let(
-        f"filter(transform(_ordered, (_span, _at) -> {clipped}), _span -> _span.start < _span.end)",
+        "filter(_ordered, (_span, _at) -> _at = 0 OR _span.end > _covered[_at - 1])",
         _ordered=f"sort_array({keyed}).span",
         _covered=running("_ordered.end", "greatest({}, {})"),
     )

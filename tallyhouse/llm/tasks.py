@@ -35,9 +35,9 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
     return rows.mapInArrow(typed, parsed)
 
 
-def id_and_text(documents: DataFrame, *more: str) -> DataFrame:
-    """``doc_id``, ``text`` with null made empty, and any further expressions."""
-    return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text", *more)
+def id_and_text(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with null made empty and broken characters replaced."""
+    return documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
 
 
 def runs_of(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:
