@@ -1,0 +1,111 @@
+"""Scanning texts for credentials: by fixed patterns, and by formats inferred from labelled examples.
+
+What the patterns find labels the examples, so a key that is assigned to ``token`` in some documents is also
+recognised where one like it stands alone.
+"""
+
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.text import literal
+from tallyhouse.llm.automata import BOUNDARY, Automaton, chain_automaton, infer_automaton
+from tallyhouse.llm.expressions import let
+from tallyhouse.llm.spans import matches, uncovered
+from tallyhouse.llm.tasks import lists_of, offsets_of
+from tallyhouse.operators.frames import computed_once, project, summarize
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.shipping import ship_library
+
+_SYMBOL, _OUTER_SYMBOL = "[A-Za-z0-9+/_.=-]", "[A-Za-z0-9+/_=-]"
+_ASSIGNMENT = rf"(?i)(?:password|passwd|secret|token|api_?key)[\x22\x27]?\x20*[:=]\x20*[\x22\x27]?({_SYMBOL}+)"
+PATTERNS = {"assign": _ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
+INFERRED = "inferred"
+_SHORTEST_ASSIGNED = 6
+_CREDENTIAL = f"if(_span.kind = 'assign', regexp_extract(_span.value, r'{_ASSIGNMENT}', 1), _span.value)"
+
+
+@dataclass(frozen=True)
+class Inference:
+    """Each format is learned from at most ``max_examples`` distinct credentials of up to ``max_example_length``.
+
+    Every run of ``least_length`` or more credential symbols is a candidate. It is reported if the logarithm of its
+    likelihood under some format exceeds that under the corpus's other candidates by ``least_log_odds``.
+    """
+
+    max_examples: int = 1000
+    max_example_length: int = 256
+    significance: float = 0.001
+    least_length: int = 16
+    least_log_odds: float = 10.0
+
+
+def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, settings: Inference = Inference()) -> DataFrame:
+    """One row per row: ``doc_id`` and its ``spans``, each a ``kind``, ``start``, ``end`` and best fitting ``format``.
+
+    Spans are in code points, by start and then in the order of ``PATTERNS``; that of an assignment begins with its
+    keyword. ``labelled`` adds known credentials as ``format`` and ``credential``, of which nulls are ignored. Of
+    equally likely formats the first by name wins, and without any example only the patterns apply.
+
+    A null or empty text has no spans, and texts are read whole. Repeated rows get equal results, a null id is passed
+    on, other columns are ignored, and no rows give no rows. What is found passes through the scratch folder, which
+    therefore needs the same protection as the corpus.
+    """
+    found = materialize(_patterns_and_candidates(documents, settings), "secret-candidates")
+    examples = project(found, f"inline(transform(spans, _span -> struct(_span.kind, {_CREDENTIAL}))) AS (format, credential)")
+    if labelled is not None:
+        examples = examples.union(labelled.select("format", "credential"))
+    formats, ordinary = learn_formats(examples, settings), _background(found)
+
+    def best_format(candidate: str) -> str | None:
+        likelihoods = {name: automaton.log_likelihood(candidate) for name, automaton in formats.items()}
+        best = max(likelihoods, key=likelihoods.get, default=None)
+        bar = ordinary.log_likelihood(candidate) + settings.least_log_odds
+        return best if formats and likelihoods[best] >= bar else None
+
+    def best_formats(candidates: pa.Array) -> pa.Array:
+        names = pa.array(map(best_format, candidates.flatten().to_pylist()), pa.string())
+        return lists_of(offsets_of(candidates.value_lengths().to_numpy()), names)
+
+    ship_library(documents.sparkSession)
+    scored = found.withColumn("formats", F.arrow_udf(best_formats, "array<string>")("candidates.value"))
+
+    def listed(spans: str, rank: str, format_name: str) -> str:
+        span = f"struct(_span.kind, _span.start, _span.end, {format_name} AS format)"
+        return f"transform({spans}, (_span, _at) -> struct(_span.start, {rank} AS rank, {span} AS span))"
+
+    both = f"concat({listed('spans', '_at', '_span.kind')}, {listed('candidates', 'size(spans)', 'formats[_at]')})"
+    return project(scored, "doc_id", spans=f"sort_array(filter({both}, _entry -> _entry.span.format IS NOT NULL)).span")
+
+
+def learn_formats(examples: DataFrame, settings: Inference = Inference()) -> dict[str, Automaton]:
+    """An automaton for each of the few values of ``format``, from those of its credentials that hash lowest."""
+    spelled = rf"credential RLIKE r'\A{_SYMBOL}{{1,{settings.max_example_length}}}\z'"
+    usable = materialize(examples.where(f"format IS NOT NULL AND {spelled}").distinct(), "labelled-credentials")
+
+    def learn(name: str) -> Automaton:
+        own = usable.where(f"format = {literal(name)}").orderBy(F.xxhash64("credential"))
+        return infer_automaton((row.credential for row in own.take(settings.max_examples)), settings.significance)
+
+    return {name: learn(name) for name in sorted(row.format for row in usable.select("format").distinct().collect())}
+
+
+def _patterns_and_candidates(documents: DataFrame, settings: Inference) -> DataFrame:
+    """The ``spans`` that the patterns find, and the ``candidates`` that lie in none of these."""
+    text = "coalesce(text, '')"
+    matched = f"concat({', '.join(matches(text, kind, pattern) for kind, pattern in PATTERNS.items())})"
+    runs = matches(text, INFERRED, f"{_OUTER_SYMBOL}{_SYMBOL}{{{settings.least_length - 2},}}{_OUTER_SYMBOL}")
+    spans = f"filter({matched}, _span -> length({_CREDENTIAL}) >= {_SHORTEST_ASSIGNED})"
+    found = computed_once(project(documents, "doc_id", spans=spans, runs=runs), "spans", "runs")
+    outside = f"filter({uncovered('concat(spans, runs)')}, _span -> _span.kind = '{INFERRED}')"
+    return project(found, "doc_id", "spans", candidates=f"if(size(spans) = 0, runs, {outside})")
+
+
+def _background(found: DataFrame) -> Automaton:
+    """What candidates look like in general, from the adjacent symbols of all of them: a few thousand counts."""
+    pairs = "transform(sequence(1, length(_bytes) - 1), _at -> string(substring(_bytes, _at, 2)))"
+    framed = let(pairs, _bytes=f"binary(concat('{BOUNDARY}', value, '{BOUNDARY}'))")
+    adjacent = project(project(found, value="explode(candidates.value)"), pair=f"explode({framed})")
+    return chain_automaton(dict(summarize(adjacent, ["pair"], uses="count(*)").collect()))
