@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.llm.embeddings import embedding_groups
+from tallyhouse.llm.encoding import build_lexicon, encode_documents
+from tallyhouse.llm.identifiers import identifier_spans
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.repeats import cut_repeats
 from tallyhouse.llm.sanitising import sanitise
+from tallyhouse.llm.secrets import PATTERNS, scan_secrets
 from tallyhouse.llm.simhash import simhash_groups
-from tallyhouse.llm.spans import span_list
-from tallyhouse.operators.frames import project
+from tallyhouse.llm.spans import span_list, uncovered
+from tallyhouse.llm.token_counts import apply_edits, count_tokens
+from tallyhouse.operators.frames import extend, project
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import table_path
 
 
@@ -21,17 +27,46 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_corpus(spark, data_dir))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials, found by patterns and by the formats of what the patterns find."""
+    return _span_report(scan_secrets(read_corpus(spark, data_dir)), *PATTERNS)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near copies."""
     groups = simhash_groups(read_corpus(spark, data_dir))
     return project(groups, "doc_id", fingerprint="format_string('%016x', fingerprint)", component_id="component_id")
 
 
+def token_counts_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens as it stands, and once its personal identifiers are masked."""
+    counted = materialize(count_tokens(read_corpus(spark, data_dir)), "token-trees")
+    edited = apply_edits(extend(counted, edits=uncovered(identifier_spans("text"))))
+    return project(edited, "doc_id", "tokens_before AS n_tokens", "n_tokens AS n_tokens_masked", "reencoded_chars")
+
+
+def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of their ids and of the text decoded from them."""
+    documents = read_corpus(spark, data_dir)
+    return project(
+        encode_documents(documents, build_lexicon(documents), with_decoded=True),
+        "doc_id",
+        n_tokens="bigint(size(ids))",
+        ids_sha256="sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256)",
+        decoded_sha256="sha2(decoded, 256)",
+    )
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal identifiers, and the terms that would give them away."""
     return _span_report(sanitise(read_corpus(spark, data_dir)), "email", "ip", "card", "phone")
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near copies under its label, and the first vector of its group."""
+    return embedding_groups(read_corpus(spark, data_dir, "embeddings"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return piece_manifest(pack_documents(read_corpus(spark, data_dir)))
