@@ -1,9 +1,10 @@
 """Probabilistic automata for the formats of credentials, inferred by ALERGIA (Carrasco and Oncina, 1994)."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from math import log, sqrt
+from itertools import product
+from math import exp, log, sqrt
 from string import ascii_lowercase, ascii_uppercase, digits
 
 # Stands for the end of a string, and for the beginning in a count of adjacent symbols.
@@ -29,6 +30,35 @@ class Automaton:
             total += weight
         return total
 
+    def length_probabilities(self, longest: int) -> list[float]:
+        """The probability that a string has each length from 0 on."""
+        reached, ending = Counter({0: 1.0}), []
+        for _ in range(longest + 1):
+            ending.append(sum(mass * exp(self.steps[state][BOUNDARY][0]) for state, mass in reached.items()))
+            before, reached = reached, Counter()
+            for (state, mass), symbol in product(before.items(), SYMBOLS.removesuffix(BOUNDARY)):
+                weight, target = self.steps[state][symbol]
+                reached[target] += mass * exp(weight)
+        return ending
+
+
+class Format:
+    """An inferred automaton with the lengths of its examples, which merging a random body into a loop forgets.
+
+    A new length is as likely as the examples' lengths are to occur only once (Good and Turing's estimate).
+    """
+
+    def __init__(self, examples: Sequence[str], significance: float):
+        self._automaton = infer_automaton(examples, significance)
+        lengths = Counter(map(len, examples))
+        novel = (list(lengths.values()).count(1) + 1) / (len(examples) + 1)
+        own = self._automaton.length_probabilities(max(lengths))
+        self._new_length = log(novel)
+        self._lengths = {n: log(novel + (1 - novel) * seen / len(examples) / own[n]) for n, seen in lengths.items()}
+
+    def log_likelihood(self, string: str) -> float:
+        return self._automaton.log_likelihood(string) + self._lengths.get(len(string), self._new_length)
+
 
 @dataclass(eq=False)
 class _State:
@@ -61,10 +91,14 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Aut
 
 
 def chain_automaton(pair_counts: Mapping[str, int]) -> Automaton:
-    """The automaton whose state is the last symbol, from counts of adjacent symbols."""
+    """The automaton whose state is the last symbol. Each count is raised by one, so that it memorises no rare string."""
     states = BOUNDARY + SYMBOLS.removesuffix(BOUNDARY)
-    weights = [_log_probabilities(Counter({s: pair_counts.get(last + s, 0) for s in SYMBOLS})) for last in states]
-    return Automaton([{symbol: (own[symbol], states.index(symbol)) for symbol in SYMBOLS} for own in weights])
+
+    def steps(last: str) -> dict[str, tuple[float, int]]:
+        counts = Counter({symbol: pair_counts.get(last + symbol, 0) + 1 for symbol in states})
+        return {symbol: (log(counts[symbol] / counts.total()), state) for state, symbol in enumerate(states)}
+
+    return Automaton([steps(last) for last in states])
 
 
 def _prefix_tree(examples: Iterable[str]) -> _State:

@@ -4,6 +4,8 @@ What the patterns find labels the examples, so a key that is assigned to ``token
 recognised where one like it stands alone.
 """
 
+from collections import Counter
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import literal
-from tallyhouse.llm.automata import BOUNDARY, Automaton, chain_automaton, infer_automaton
+from tallyhouse.llm.automata import BOUNDARY, Format, chain_automaton
 from tallyhouse.llm.expressions import let
 from tallyhouse.llm.spans import matches, uncovered
 from tallyhouse.llm.tasks import lists_of, offsets_of
@@ -53,24 +55,20 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, settin
     on, other columns are ignored, and no rows give no rows. What is found passes through the scratch folder, which
     therefore needs the same protection as the corpus.
     """
+    ship_library(documents.sparkSession)
     found = materialize(_patterns_and_candidates(documents, settings), "secret-candidates")
-    examples = project(found, f"inline(transform(spans, _span -> struct(_span.kind, {_CREDENTIAL}))) AS (format, credential)")
+    examples = project(project(found, _span="explode(spans)"), format="_span.kind", credential=_CREDENTIAL)
     if labelled is not None:
         examples = examples.union(labelled.select("format", "credential"))
-    formats, ordinary = learn_formats(examples, settings), _background(found)
+    formats = learn_formats(examples, settings)
 
-    def best_format(candidate: str) -> str | None:
-        likelihoods = {name: automaton.log_likelihood(candidate) for name, automaton in formats.items()}
-        best = max(likelihoods, key=likelihoods.get, default=None)
-        bar = ordinary.log_likelihood(candidate) + settings.least_log_odds
-        return best if formats and likelihoods[best] >= bar else None
-
-    def best_formats(candidates: pa.Array) -> pa.Array:
-        names = pa.array(map(best_format, candidates.flatten().to_pylist()), pa.string())
-        return lists_of(offsets_of(candidates.value_lengths().to_numpy()), names)
-
-    ship_library(documents.sparkSession)
-    scored = found.withColumn("formats", F.arrow_udf(best_formats, "array<string>")("candidates.value"))
+    # Credentials among the candidates would make their like look ordinary, so a first scoring takes them out.
+    candidates = project(found, "candidates.value")
+    all_pairs = _adjacent_symbols(candidates)
+    suspected = candidates.withColumn("formats", _scorer(formats, all_pairs, settings.least_log_odds / 2)("value"))
+    suspects = project(suspected, value="filter(value, (_value, _at) -> formats[_at] IS NOT NULL)")
+    score = _scorer(formats, all_pairs - _adjacent_symbols(suspects), settings.least_log_odds)
+    scored = found.withColumn("formats", score("candidates.value"))
 
     def listed(spans: str, rank: str, format_name: str) -> str:
         span = f"struct(_span.kind, _span.start, _span.end, {format_name} AS format)"
@@ -80,14 +78,14 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, settin
     return project(scored, "doc_id", spans=f"sort_array(filter({both}, _entry -> _entry.span.format IS NOT NULL)).span")
 
 
-def learn_formats(examples: DataFrame, settings: Inference = Inference()) -> dict[str, Automaton]:
-    """An automaton for each of the few values of ``format``, from those of its credentials that hash lowest."""
+def learn_formats(examples: DataFrame, settings: Inference = Inference()) -> dict[str, Format]:
+    """A model for each of the few values of ``format``, from those of its credentials that hash lowest."""
     spelled = rf"credential RLIKE r'\A{_SYMBOL}{{1,{settings.max_example_length}}}\z'"
     usable = materialize(examples.where(f"format IS NOT NULL AND {spelled}").distinct(), "labelled-credentials")
 
-    def learn(name: str) -> Automaton:
+    def learn(name: str) -> Format:
         own = usable.where(f"format = {literal(name)}").orderBy(F.xxhash64("credential"))
-        return infer_automaton((row.credential for row in own.take(settings.max_examples)), settings.significance)
+        return Format([row.credential for row in own.take(settings.max_examples)], settings.significance)
 
     return {name: learn(name) for name in sorted(row.format for row in usable.select("format").distinct().collect())}
 
@@ -103,9 +101,25 @@ def _patterns_and_candidates(documents: DataFrame, settings: Inference) -> DataF
     return project(found, "doc_id", "spans", candidates=f"if(size(spans) = 0, runs, {outside})")
 
 
-def _background(found: DataFrame) -> Automaton:
-    """What candidates look like in general, from the adjacent symbols of all of them: a few thousand counts."""
+def _adjacent_symbols(candidates: DataFrame) -> Counter[str]:
+    """How often each symbol follows each other in the lists ``value``: a few thousand counts at most."""
     pairs = "transform(sequence(1, length(_bytes) - 1), _at -> string(substring(_bytes, _at, 2)))"
     framed = let(pairs, _bytes=f"binary(concat('{BOUNDARY}', value, '{BOUNDARY}'))")
-    adjacent = project(project(found, value="explode(candidates.value)"), pair=f"explode({framed})")
-    return chain_automaton(dict(summarize(adjacent, ["pair"], uses="count(*)").collect()))
+    adjacent = project(project(candidates, value="explode(value)"), pair=f"explode({framed})")
+    return Counter(dict(summarize(adjacent, ["pair"], uses="count(*)").collect()))
+
+
+def _scorer(formats: Mapping[str, Format], ordinary_pairs: Counter[str], least_log_odds: float) -> Callable:
+    """A column function that gives each of a list of candidates its most likely format, or null if it is ordinary."""
+    ordinary = chain_automaton(ordinary_pairs)
+
+    def best_format(candidate: str) -> str | None:
+        likelihoods = {name: automaton.log_likelihood(candidate) for name, automaton in formats.items()}
+        best = max(likelihoods, key=likelihoods.get, default=None)
+        return best if formats and likelihoods[best] - ordinary.log_likelihood(candidate) >= least_log_odds else None
+
+    def best_formats(candidates: pa.Array) -> pa.Array:
+        names = pa.array(map(best_format, candidates.flatten().to_pylist()), pa.string())
+        return lists_of(offsets_of(candidates.value_lengths().to_numpy()), names)
+
+    return F.arrow_udf(best_formats, "array<string>")
