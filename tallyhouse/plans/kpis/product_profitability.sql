@@ -7,9 +7,12 @@ SELECT product_category, product_name, product_tier, count(*) AS total_transacti
     avg(100 * discount_rate)::DECIMAL(38, 9)::DECIMAL(18, 2) AS avg_discount_pct,
     (rank() OVER (PARTITION BY product_category ORDER BY total_revenue DESC NULLS LAST))::INT
         AS revenue_rank_in_category,
-    ['Unprofitable', 'Low Margin', 'Healthy', 'High Margin'][
-        4 - len(list_filter([0, 10, 25], lambda top: sum(profit_margin_pct) < top * count(profit_margin_pct)))
-    ] AS profitability_flag
+    CASE
+        WHEN sum(profit_margin_pct) < 0 THEN 'Unprofitable'
+        WHEN sum(profit_margin_pct) < 10 * count(profit_margin_pct) THEN 'Low Margin'
+        WHEN sum(profit_margin_pct) < 25 * count(profit_margin_pct) THEN 'Healthy'
+        ELSE 'High Margin'
+    END AS profitability_flag
 FROM clean_sales
 WHERE product_name IS NOT NULL
 GROUP BY product_category, product_name, product_tier

@@ -22,17 +22,26 @@ SELECT
     product AS product_name,
     license AS license_type,
     if(suffix(upper(product), ' - GOLD'), 'Gold', 'Standard') AS product_tier,
-    coalesce(list_filter(
-        [['MARKETING', 'Marketing'], ['STORAGE', 'Infrastructure'], ['DATABASE', 'Infrastructure'],
-         ['ANALYTICS', 'Analytics'], ['FINANCE', 'Finance'], ['SUPPORT', 'Support'], ['CONNECTOR', 'Integration']],
-        lambda rule: contains(upper(product), rule[1]))[1][2], 'Other') AS product_category,
+    CASE
+        WHEN contains(upper(product), 'MARKETING') THEN 'Marketing'
+        WHEN contains(upper(product), 'STORAGE') OR contains(upper(product), 'DATABASE') THEN 'Infrastructure'
+        WHEN contains(upper(product), 'ANALYTICS') THEN 'Analytics'
+        WHEN contains(upper(product), 'FINANCE') THEN 'Finance'
+        WHEN contains(upper(product), 'SUPPORT') THEN 'Support'
+        WHEN contains(upper(product), 'CONNECTOR') THEN 'Integration'
+        ELSE 'Other'
+    END AS product_category,
     try_cast(number_sales AS DECIMAL(10, 2)) AS sales_amount,
     try_cast(try_cast(number_quantity AS DECIMAL(38, 0)) AS BIGINT) AS quantity,
     try_cast(number_discount AS DECIMAL(10, 4)) AS discount_rate,
     try_cast(number_profit AS DECIMAL(10, 2)) AS profit_amount,
     if(sales_amount > 0, 100 * profit_amount / sales_amount, 0)::DECIMAL(38, 9)::DECIMAL(18, 2) AS profit_margin_pct,
-    if(sales_amount = 0, 'Free/Zero',
-        ['Low', 'Medium', 'High'][3 - len(list_filter([100, 1000], lambda top: sales_amount < top))]) AS revenue_tier,
+    CASE
+        WHEN sales_amount = 0 THEN 'Free/Zero'
+        WHEN sales_amount < 100 THEN 'Low'
+        WHEN sales_amount < 1000 THEN 'Medium'
+        ELSE 'High'
+    END AS revenue_tier,
     if(sales_amount = 0, 'ZERO_SALES', if(profit_amount < -1000, 'HIGH_LOSS', 'NORMAL')) AS record_flag,
     raw, loaded_at, is_latest
 FROM dated

@@ -34,11 +34,17 @@ SELECT
     try_cast(number_totalcharges AS DECIMAL(10, 2)) AS total_charges,
     upper(trim(churn, ' ')) AS churn_flag,
     if(churn_flag = 'YES', 1, 0) AS is_churned,
-    ['0-12 Months', '13-24 Months', '25-48 Months', '48+ Months'][
-        4 - len(list_filter([12, 24, 48], lambda top: tenure_months <= top))] AS tenure_segment,
-    ['Low Value', 'Mid Value', 'High Value'][
-        3 - len(list_filter([35, 65], lambda top: try_cast(number_monthlycharges AS DECIMAL(38, 0)) < top))
-    ] AS customer_value_segment,
+    CASE
+        WHEN tenure_months <= 12 THEN '0-12 Months'
+        WHEN tenure_months <= 24 THEN '13-24 Months'
+        WHEN tenure_months <= 48 THEN '25-48 Months'
+        ELSE '48+ Months'
+    END AS tenure_segment,
+    CASE
+        WHEN try_cast(number_monthlycharges AS DECIMAL(38, 0)) < 35 THEN 'Low Value'
+        WHEN try_cast(number_monthlycharges AS DECIMAL(38, 0)) < 65 THEN 'Mid Value'
+        ELSE 'High Value'
+    END AS customer_value_segment,
     'VALID' AS record_quality,
     (12 * monthly_charges)::DECIMAL(18, 2) AS annual_revenue,
     if(is_churned = 1, annual_revenue, 0) AS lost_annual_revenue,
