@@ -124,9 +124,10 @@ def churn_drivers(subscribers: DataFrame) -> DataFrame:
         churned_count=CHURNED,
         lost="sum(lost)",
     )
-    everyone = summarize(subscribers, everyone=f"struct(count(*) AS customers, {CHURNED} AS churned)").scalar()
+    whole = "OVER (PARTITION BY attribute)"
+    everyone = f"struct(sum(customer_count) {whole} AS customers, sum(churned_count) {whole} AS churned)"
     return project(
-        values.withColumn("everyone", everyone),
+        extend(values, everyone=everyone),
         "* EXCEPT (lost, everyone)",
         churn_rate_pct=percent("churned_count", "customer_count"),
         lift=ratio("1BD * churned_count * everyone.customers", "1BD * customer_count * everyone.churned"),

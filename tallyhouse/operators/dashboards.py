@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions import rules
-from tallyhouse.functions.exact import percent, ratio
+from tallyhouse.functions.exact import cents, from_cents, percent, ratio
 from tallyhouse.operators.churn import CHURN_RATE, CHURNED, LOST_REVENUE
-from tallyhouse.operators.frames import project, side_by_side, summarize
-from tallyhouse.operators.products import DISCOUNT, product_measures
-from tallyhouse.operators.revenue import CUSTOMERS, MARGIN, PROFIT, REVENUE, customer_leaders
+from tallyhouse.operators.frames import extend, project, side_by_side, summarize
+from tallyhouse.operators.products import product_measures
+from tallyhouse.operators.revenue import CUSTOMER, CUSTOMERS, MARGIN, PROFIT, REVENUE, customer_leaders
 from tallyhouse.operators.star import HAS_PLACE, with_churn_measures
+from tallyhouse.sources.scratch import materialize
 
 
 def executive_summary(lines: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -42,36 +43,45 @@ def retention_summary(subscribers: DataFrame) -> DataFrame:
 
 def _best_product(measure: str) -> str:
     """Aggregate: the name and value of the highest measure; the smallest name wins a tie."""
-    return f"min(struct(-{measure}, product_name, {measure} AS value)) FILTER (WHERE {measure} IS NOT NULL)"
+    candidates = f"FILTER (WHERE product_name IS NOT NULL AND {measure} IS NOT NULL)"
+    return f"min(struct(-{measure}, product_name, {measure} AS value)) {candidates}"
 
 
 def product_summary(lines: DataFrame) -> DataFrame:
     """The best seller, the best margin, the number of unprofitable products and the mean discount of all lines."""
     best = summarize(
-        product_measures(lines),
+        product_measures(lines, discounts="sum(discount_rate)", discounted="count(discount_rate)"),
         seller=_best_product("total_revenue"),
         earner=_best_product("avg_margin_pct"),
-        unprofitable="count_if(profitability_flag = 'Unprofitable')",
+        unprofitable="count_if(product_name IS NOT NULL AND profitability_flag = 'Unprofitable')",
+        discount=percent("sum(discounts)", "sum(discounted)"),
     )
-    products = project(
+    return project(
         best,
         top_product="seller.product_name",
         top_product_revenue="seller.value",
         best_margin_product="earner.product_name",
         best_margin_pct="earner.value",
         unprofitable_products="unprofitable",
+        avg_discount_pct="discount",
     )
-    return side_by_side(products, summarize(lines, avg_discount_pct=DISCOUNT))
 
 
 def customer_geography_summary(lines: DataFrame) -> DataFrame:
     """The top customer, revenue per customer, total profit and the number of subregions that lose money."""
+    cells = summarize(
+        extend(lines, place=f"if({HAS_PLACE}, struct(region, subregion), NULL)"),
+        [*CUSTOMER, "place"],
+        sales=f"sum({cents('sales_amount')})",
+        profit=f"sum({cents('profit_amount')})",
+    )
+    cells, revenue, profit = materialize(cells, "customer-places"), from_cents("sum(sales)"), from_cents("sum(profit)")
     leader = project(
-        customer_leaders(lines, 1),
+        customer_leaders(cells, 1, revenue),
         top_customer_name="customer_name",
         top_customer_id="customer_id",
         top_customer_revenue="total_revenue",
     )
-    totals = summarize(lines, revenue_per_customer=ratio(REVENUE, CUSTOMERS), total_profit=PROFIT)
-    subregions = summarize(lines.where(HAS_PLACE), ["region", "subregion"], profit=PROFIT)
+    totals = summarize(cells, revenue_per_customer=ratio(revenue, CUSTOMERS), total_profit=profit)
+    subregions = summarize(cells.where("place IS NOT NULL"), ["place"], profit="sum(profit)")
     return side_by_side(leader, totals, summarize(subregions, loss_subregions="count_if(profit < 0)"))

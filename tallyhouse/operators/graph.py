@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def shrink(links: DataFrame, until_edges: int = 0) -> tuple[DataFrame, list[DataFrame]]:
-    """Contract a graph until so few edges are left. Returns them, both ways, and each pass's ``node`` and ``leader``."""
+    """Contract a graph to at most so many edges. Returns them, both ways, and each pass's ``node`` and ``leader``."""
     both_ways = project(links.where("a != b"), "stack(2, a, b, b, a) AS (node, neighbour)")
     edges = materialize(both_ways, "edges")
     merges = []

@@ -15,10 +15,10 @@ from tallyhouse.sources.scratch import materialize
 DISCOUNT = percent("sum(discount_rate)", "count(discount_rate)")
 
 
-def product_measures(lines: DataFrame) -> DataFrame:
-    """Each named product's totals and means. The profitability flag reads the mean margin before rounding."""
+def product_measures(lines: DataFrame, **more: str) -> DataFrame:
+    """Each product's totals, means and ``more``. The profitability flag reads the mean margin before rounding."""
     products = summarize(
-        lines.where("product_name IS NOT NULL"),
+        lines,
         ["product_name"],
         total_transactions="count(*)",
         total_revenue=REVENUE,
@@ -27,6 +27,7 @@ def product_measures(lines: DataFrame) -> DataFrame:
         avg_deal_size=mean("sales_amount"),
         avg_discount_pct=DISCOUNT,
         margin=f"try_divide({total('profit_margin_pct')}, count(profit_margin_pct))",
+        **more,
     )
     return project(
         products,
@@ -41,7 +42,7 @@ def product_measures(lines: DataFrame) -> DataFrame:
 def product_profitability(lines: DataFrame) -> DataFrame:
     """Each product's margin, discount, revenue rank in its category and profitability flag, highest revenue first."""
     return project(
-        product_measures(lines),
+        product_measures(lines.where("product_name IS NOT NULL")),
         "* EXCEPT (profitability_flag)",
         "rank() OVER (PARTITION BY product_category ORDER BY total_revenue DESC) AS revenue_rank_in_category",
         "profitability_flag",

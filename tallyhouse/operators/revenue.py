@@ -22,7 +22,7 @@ REVENUE = total("sales_amount")
 PROFIT = total("profit_amount")
 MARGIN = mean("profit_margin_pct")
 
-_CUSTOMER = ("customer_name", "customer_id", "segment", "industry")
+CUSTOMER = ("customer_name", "customer_id", "segment", "industry")
 
 
 def monthly_revenue_trend(lines: DataFrame) -> DataFrame:
@@ -82,10 +82,10 @@ def revenue_by_region(lines: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_revenue"), "region", "subregion")
 
 
-def customer_leaders(lines: DataFrame, count: int) -> DataFrame:
+def customer_leaders(lines: DataFrame, count: int, revenue: str = REVENUE) -> DataFrame:
     """The customers with the most revenue. One that changed name, segment or industry competes under each."""
-    customers = summarize(lines, _CUSTOMER, total_revenue=REVENUE)
-    return customers.orderBy(F.desc("total_revenue"), *map(F.asc_nulls_last, _CUSTOMER)).limit(count)
+    customers = summarize(lines, CUSTOMER, total_revenue=revenue)
+    return customers.orderBy(F.desc("total_revenue"), *map(F.asc_nulls_last, CUSTOMER)).limit(count)
 
 
 def top_customers(lines: DataFrame, count: int = 10) -> DataFrame:
@@ -94,11 +94,11 @@ def top_customers(lines: DataFrame, count: int = 10) -> DataFrame:
     The leaders are picked by revenue alone, so that only their lines are parsed in full and only
     their orders are shuffled for the distinct count.
     """
-    customer = f"struct({', '.join(_CUSTOMER)})"
+    customer = f"struct({', '.join(CUSTOMER)})"
     leaders = summarize(customer_leaders(lines, count), leaders=f"collect_list({customer})").scalar()
     customers = summarize(
         lines.where(F.array_contains(leaders, F.expr(customer))),
-        _CUSTOMER,
+        CUSTOMER,
         total_orders=ORDERS,
         total_revenue=REVENUE,
         total_profit=PROFIT,
@@ -110,7 +110,7 @@ def top_customers(lines: DataFrame, count: int = 10) -> DataFrame:
         customers,
         customer_lifespan_months=months_apart("first_order_date", "last_order_date"),
         revenue_rank="rank() OVER (ORDER BY total_revenue DESC)",
-    ).orderBy("revenue_rank", *map(F.asc_nulls_last, _CUSTOMER))
+    ).orderBy("revenue_rank", *map(F.asc_nulls_last, CUSTOMER))
 
 
 def revenue_totals(lines: DataFrame) -> DataFrame:

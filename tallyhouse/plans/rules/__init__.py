@@ -1,6 +1,7 @@
 """One cleaning step or business rule at a time: each input that occurs, what it becomes and on how many rows.
 
-These show what a rule does to real data, before and after a threshold or a keyword changes.
+These show what a rule does to real data, before and after a threshold or a keyword changes. A rule on several
+amounts has nearly as many inputs as there are rows, so it is shown row by row, without a shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,8 +71,8 @@ def product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The margin for each pair of sales and profit."""
-    return count_combinations(lines(spark, data_dir), ["sales_amount", "profit_amount", "profit_margin_pct"])
+    """Each line's margin, beside its sales and profit."""
+    return lines(spark, data_dir).select("row_id", "sales_amount", "profit_amount", "profit_margin_pct")
 
 
 def revenue_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +81,8 @@ def revenue_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality flag for each pair of sales and profit."""
-    return count_combinations(lines(spark, data_dir), ["sales_amount", "profit_amount", "record_flag"])
+    """Each line's quality flag, beside its sales and profit."""
+    return lines(spark, data_dir).select("row_id", "sales_amount", "profit_amount", "record_flag")
 
 
 def annualized_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +92,12 @@ def annualized_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lifetime value to date for each price, tenure, billed total and status."""
+    """Each subscriber's lifetime value to date, beside their price, tenure, billed total and status."""
     columns = ["monthly_charges", "tenure_months", "total_charges", "is_churned", "customer_ltv"]
-    return count_combinations(with_churn_measures(subscribers(spark, data_dir)), columns)
+    return with_churn_measures(subscribers(spark, data_dir)).select("customer_id", *columns)
 
 
 def churn_risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk segment for each contract type, tenure and price."""
+    """Each subscriber's risk segment, beside their contract type, tenure and price."""
     columns = ["contract_type", "tenure_months", "monthly_charges", "churn_risk_segment"]
-    return count_combinations(with_churn_measures(subscribers(spark, data_dir)), columns)
+    return with_churn_measures(subscribers(spark, data_dir)).select("customer_id", *columns)

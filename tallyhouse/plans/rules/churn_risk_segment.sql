@@ -1,5 +1,4 @@
 -- uses: subscriber_records
-SELECT contract_type, tenure_months, monthly_charges, churn_risk_segment, count(*) AS row_count
+SELECT customer_id, contract_type, tenure_months, monthly_charges, churn_risk_segment
 FROM subscriber_records
 WHERE source = 'extract'
-GROUP BY ALL

@@ -1,5 +1,4 @@
 -- uses: subscriber_records
-SELECT monthly_charges, tenure_months, total_charges, is_churned, customer_ltv, count(*) AS row_count
+SELECT customer_id, monthly_charges, tenure_months, total_charges, is_churned, customer_ltv
 FROM subscriber_records
 WHERE source = 'extract'
-GROUP BY ALL

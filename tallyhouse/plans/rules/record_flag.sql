@@ -1,2 +1,2 @@
 -- uses: clean_sales
-SELECT sales_amount, profit_amount, record_flag, count(*) AS row_count FROM clean_sales GROUP BY ALL
+SELECT row_id, sales_amount, profit_amount, record_flag FROM clean_sales
