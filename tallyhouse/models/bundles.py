@@ -1,34 +1,24 @@
-"""Sets of products that are often ordered together, mined with MLlib's parallel FP-growth."""
+"""Sets of products that are often ordered together, counted level by level over folded baskets."""
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.text import all_filled
-from tallyhouse.operators.frames import extend, project, summarize
+from tallyhouse.operators.frames import extend, project, stack, summarize
 from tallyhouse.sources.scratch import materialize
 
 
 def frequent_product_bundles(lines: DataFrame, min_support: float = 0.005, min_orders: int = 5) -> DataFrame:
     """Each set of two or more products that is on at least ``min_support`` of all orders, and on ``min_orders``.
 
-    ``lift`` says how much more often the set occurs than if its members were bought independently. A
-    product on too few lines cannot be in any such set. Leaving those out first bounds the largest
-    basket by the mean lines per order over ``min_support``, whatever the catalogue's size.
+    ``lift`` says how much more often the set occurs than if its members were bought independently.
     """
     items = project(lines.where(all_filled("order_id", "product_name")), "order_id", "product_name")
     orders = summarize(items, orders="count(DISTINCT order_id)").first()["orders"]
     needed = max(math.ceil(Fraction(str(min_support)) * orders), min_orders)
-
-    common = summarize(items, ["product_name"], lines="count(*)").where(f"lines >= {needed}")
-    marked = items.join(materialize(common, "products"), "product_name", "left")
-    baskets = summarize(marked, ["order_id"], items="collect_set(if(lines IS NULL, NULL, product_name))")
-    # Half an order below the threshold, so that rounding cannot move it.
-    miner = FPGrowth(minSupport=min((needed - 0.5) / max(orders, 1), 1.0))
-    found = miner.fit(materialize(baskets.drop("order_id"), "baskets")).freqItemsets.where(f"freq >= {needed}")
-    sets = materialize(project(found, products="sort_array(items)", order_count="freq"), "product-sets")
+    sets = _frequent_sets(_baskets(items, needed), needed)
 
     singles = project(sets.where("size(products) = 1"), member="products[0]", own_count="order_count")
     members = extend(sets.where("size(products) > 1"), member="explode(products)").join(singles, "member")
@@ -42,3 +32,36 @@ def frequent_product_bundles(lines: DataFrame, min_support: float = 0.005, min_o
         support=f"order_count / {orders}",
         lift=f"order_count / {orders} / by_chance",
     )
+
+
+def _baskets(items: DataFrame, needed: int) -> DataFrame:
+    """Each sorted ``basket`` with the number of ``orders`` that have it.
+
+    A product on too few lines cannot be in any frequent set. Leaving those out bounds the largest basket
+    by the mean lines per order over the least support, whatever the catalogue's size.
+    """
+    common = summarize(items, ["product_name"], lines="count(*)").where(f"lines >= {needed}")
+    marked = items.join(materialize(common, "products"), "product_name", "left")
+    baskets = summarize(marked, ["order_id"], basket="sort_array(collect_set(if(lines IS NULL, NULL, product_name)))")
+    return materialize(summarize(baskets, ["basket"], orders="count(*)"), "baskets")
+
+
+def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """Each set of ``products`` on that many orders. A set grows by the products that follow it in a basket.
+
+    Only frequent sets grow, and baskets with the same set and the same rest fold into one row. All counting is
+    partial aggregation by set, so it spreads over the cluster however few the products are.
+    """
+    growing, levels = project(baskets, "orders", products="slice(basket, 1, 0)", rest="basket"), []
+    while not levels or not growing.isEmpty():
+        longer = project(
+            project(growing, "*", "posexplode(rest) AS (position, next)"),
+            "orders",
+            products="array_append(products, next)",
+            rest="slice(rest, position + 2, size(rest))",
+        )
+        frequent = summarize(longer, ["products"], order_count="sum(orders)").where(f"order_count >= {needed}")
+        levels.append(materialize(frequent, "product-sets"))
+        extendable = longer.where("size(rest) > 0").join(levels[-1], "products", "left_semi")
+        growing = materialize(summarize(extendable, ["products", "rest"], orders="sum(orders)"), "growing-sets")
+    return stack(levels)
