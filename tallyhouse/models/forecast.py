@@ -1,8 +1,9 @@
 """Each region's monthly revenue for the next six months: a yearly total with its trend, spread by season.
 
-The model looks at the three years before its origin, so stray old dates play no part, and it reads a
-month without lines as no revenue. A region's seasonal shares are averaged with those of all regions,
-which steadies small ones. With less than a year of history the forecast is the region's mean month.
+The model uses a region's whole history, each year weighing less than the next, and reads a month without
+lines as no revenue. Dates that are followed by over a year without lines are strays, and play no part. A
+region's seasonal shares are averaged with those of all regions, which steadies small ones. With less than
+a year of history the forecast is the region's mean month.
 """
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,12 @@ from tallyhouse.operators.frames import extend, project, summarize
 from tallyhouse.sources.scratch import materialize
 
 HORIZON_MONTHS = 6
-HISTORY_MONTHS = 36
+YEARLY_DECAY = 0.7
+LONGEST_GAP_MONTHS = 12
 
 # What a month brings beyond this many times the region's median month is taken as a one-off.
 ONE_OFF_FACTOR = 4
+_SERIES = "PARTITION BY region, kind"
 
 
 def forecast_revenue(lines: DataFrame) -> DataFrame:
@@ -29,11 +32,11 @@ def forecast_revenue(lines: DataFrame) -> DataFrame:
     latest = summarize(months, latest="coalesce(max(month), 0)").first()["latest"]
     origins = f"stack(2, 'backtest', {latest - HORIZON_MONTHS}, 'future', {latest}) AS (kind, origin)"
 
-    next_year = "(last_year + coalesce(try_divide(last_year - first_year, years - 1), 0))"
+    next_year = "(last_year + yearly_growth)"
     own_share = _seasonal_share("same_months", "all_months")
     everywhere = "OVER (PARTITION BY kind, ahead)"
     common_share = _seasonal_share(f"sum(same_months) {everywhere}", f"sum(all_months) {everywhere}")
-    forecast = f"if(years > 0, {next_year} * ({own_share} + {common_share}) / 2, last_year / span)"
+    forecast = f"if(span >= 12, {next_year} * ({own_share} + {common_share}) / 2, last_year / span)"
     return project(
         _evidence(project(months, "*", origins)),
         "region",
@@ -48,28 +51,49 @@ def forecast_revenue(lines: DataFrame) -> DataFrame:
 def _evidence(months: DataFrame) -> DataFrame:
     """For each region, origin and month ``ahead``, the sums in cents that its forecast is made from.
 
-    ``span`` counts the region's months of history, and ``years`` the whole years among them.
+    ``span`` counts the region's months of history. ``same_months`` is the weighted revenue of that calendar month, and
+    ``all_months`` that of the years around those months.
     """
-    is_history = f"age BETWEEN 0 AND {HISTORY_MONTHS - 1}"
-    series = "OVER (PARTITION BY region, kind)"
-    history = extend(
-        extend(months, age="origin - month"),
-        span=f"coalesce(max(if({is_history}, age, NULL)) {series}, 0) + 1",
-        usual=f"least(sales, {ONE_OFF_FACTOR} * median(if({is_history} AND sales > 0, sales, NULL)) {series})",
+    aged = extend(months, age="origin - month")
+    newer = f"coalesce(lag(if(age >= 0, age, NULL)) OVER ({_SERIES} ORDER BY age), age)"
+    strays_from = f"min(if(gap > {LONGEST_GAP_MONTHS}, age, NULL)) OVER ({_SERIES})"
+    marked = extend(extend(aged, gap=f"age - {newer} - 1"), is_stray=f"age >= {strays_from}")
+    one_off = f"{ONE_OFF_FACTOR} * median(if(age >= 0 AND sales > 0, sales, NULL)) OVER ({_SERIES})"
+    history = extend(_without_gaps(marked.where("is_stray IS NOT TRUE")), usual=f"least(sales, {one_off})")
+
+    # Years are counted back from the origin. The oldest, if it is not whole, is filled up with the months after it.
+    own_year = f"sum(usual) OVER ({_SERIES}, floor(age / 12))"
+    oldest_year = f"sum(if(age >= greatest(span - 12, 0), usual, 0)) OVER ({_SERIES})"
+    weighed = extend(
+        history,
+        weight=f"if(age >= 0 AND span >= 12, pow({YEARLY_DECAY}, age DIV 12), 0)",
+        year_total=f"if(age DIV 12 < span DIV 12, {own_year}, {oldest_year})",
+        growth=f"usual - lead(usual, 12) OVER ({_SERIES} ORDER BY age)",
     )
-    in_whole_years = "age BETWEEN 0 AND 12 * years - 1"
     return summarize(
-        extend(history, years="span DIV 12", ahead=f"explode(sequence(1, {HORIZON_MONTHS}))"),
-        ["region", "kind", "origin", "span", "years", "ahead"],
+        extend(weighed, ahead=f"explode(sequence(1, {HORIZON_MONTHS}))"),
+        ["region", "kind", "origin", "span", "ahead"],
         actual="sum(if(age = -ahead, sales, 0))",
         baseline="sum(if(age BETWEEN 0 AND 11, sales, 0)) / 12",
         last_year="sum(if(age BETWEEN 0 AND 11, usual, 0))",
-        first_year=f"sum(if({in_whole_years} AND age DIV 12 = years - 1, usual, 0))",
-        all_months=f"sum(if({in_whole_years}, usual, 0))",
-        same_months=f"sum(if({in_whole_years} AND (age + ahead) % 12 = 0, usual, 0))",
+        yearly_growth="12 * coalesce(sum(weight * growth), 0) / greatest(sum(nvl2(growth, weight, 0)), 12)",
+        all_months="sum(if((age + ahead) % 12 = 0, weight * year_total, 0))",
+        same_months="sum(if((age + ahead) % 12 = 0, weight * usual, 0))",
     )
 
 
+def _without_gaps(months: DataFrame) -> DataFrame:
+    """A row for every ``age`` from the end of the horizon back to the series' first month."""
+    series = summarize(
+        months,
+        ["region", "kind", "origin"],
+        span="greatest(max(age), 0) + 1",
+        sold="map_from_entries(collect_list(struct(age, sales)))",
+    )
+    every_age = extend(series, age=f"explode(sequence(-{HORIZON_MONTHS}, span - 1))")
+    return project(every_age, "* EXCEPT (sold)", sales="coalesce(sold[age], 0)")
+
+
 def _seasonal_share(same_months: str, all_months: str) -> str:
     return f"if({all_months} > 0, least(greatest({same_months} / {all_months}, 0), 1), 1 / 12)"
 
