@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import rules
 from tallyhouse.functions.text import literal
-from tallyhouse.models.scorecard import Scorecard, fit_scorecard, label_terms, number_terms, probability
+from tallyhouse.models.scorecard import Labels, Scorecard, fit_scorecard, number_terms, probability
 from tallyhouse.operators.frames import extend, project, summarize
 from tallyhouse.operators.star import SUBSCRIBER_ATTRIBUTES
 from tallyhouse.sources.scratch import materialize
@@ -17,32 +17,37 @@ _HELD_OUT = "pmod(xxhash64(customer_id), 5) = 0"
 def fit_churn(examples: DataFrame, numbers: tuple[str, ...] = NUMBERS) -> Scorecard:
     """Learn from the rows whose ``label`` is known, using demographics, services, billing and these numbers."""
     labelled = extend(examples.where("label IS NOT NULL"), weight="1D")
-    terms = label_terms(labelled, SUBSCRIBER_ATTRIBUTES) + number_terms(labelled, numbers)
-    return fit_scorecard(labelled, terms)
+    return fit_scorecard(labelled, Labels.of(labelled, SUBSCRIBER_ATTRIBUTES), number_terms(labelled, numbers))
 
 
 def score_subscribers(subscribers: DataFrame) -> DataFrame:
     """Every subscriber's churn probability, from a model that never saw the fifth of them marked ``is_holdout``."""
+    return train_and_score(subscribers)[1]
+
+
+def train_and_score(subscribers: DataFrame) -> tuple[Scorecard, DataFrame]:
+    """The model behind ``score_subscribers``, and that result."""
     marks = {"label": CHURN_LABEL, "risk_score": rules.risk_score(), "is_holdout": _HELD_OUT}
     examples = materialize(project(subscribers, "customer_id", *SUBSCRIBER_ATTRIBUTES, *NUMBERS, **marks), "examples")
     model = fit_churn(examples.where("NOT is_holdout"))
-    return project(examples, "customer_id", *marks, churn_probability=probability(model.log_odds()))
+    chance = probability(model.log_odds())
+    return model, project(model.labels.coded(examples), "customer_id", *marks, churn_probability=chance)
 
 
-def holdout_quality(scored: DataFrame) -> DataFrame:
-    """The area under the ROC curve of the model and of the rule-based score, on the labelled held-out rows.
+def ranking_quality(scored: DataFrame) -> DataFrame:
+    """The area under the ROC curve of the model and of the rule-based score, on the labelled rows.
 
     Probabilities are compared at four decimals, which bounds the curve at 10,001 points; ties count half.
     """
     rankings = {"churn_probability": "round(churn_probability, 4)", "risk_score": "risk_score / 100"}
-    held_out = project(scored.where("is_holdout AND label IS NOT NULL"), "label", **rankings)
-    scores = held_out.unpivot("label", list(rankings), "ranking", "score")
+    labelled = project(scored.where("label IS NOT NULL"), "label", **rankings)
+    scores = labelled.unpivot("label", list(rankings), "ranking", "score")
     steps = summarize(scores, ["ranking", "score"], churned="sum(label)", stayed="sum(1 - label)")
     outranked = "sum(stayed) OVER (PARTITION BY ranking ORDER BY score) - stayed / 2"
     return summarize(
         extend(steps, outranked=outranked),
         ["ranking"],
-        holdout_rows="sum(churned + stayed)",
+        labelled_rows="sum(churned + stayed)",
         area_under_roc="try_divide(sum(churned * outranked), 1D * sum(churned) * sum(stayed))",
         mean_score="sum(score * (churned + stayed)) / sum(churned + stayed)",
         churn_rate="sum(churned) / sum(churned + stayed)",
@@ -63,9 +68,11 @@ def reason_codes(subscribers: DataFrame, count: int = 3, min_effect: float = 0.0
     model = fit_churn(examples, numbers)
 
     effects = dict.fromkeys([*SUBSCRIBER_ATTRIBUTES, *numbers], "0D") | model.contributions()
-    weighed = extend(examples.where("is_churned = 0"), **{f"{name}_effect": sql for name, sql in effects.items()})
+    active = model.labels.coded(examples.where("is_churned = 0"))
+    weighed = extend(active, **{f"{name}_effect": sql for name, sql in effects.items()})
     reasons = ", ".join(
-        f"struct({name}_effect AS effect, '{name}' AS attribute, CAST({name} AS STRING) AS value)" for name in effects
+        f"struct({name}_effect AS effect, '{name}' AS attribute, {model.labels.weighed_as(name)} AS value)"
+        for name in effects
     )
     material = f"filter(array({reasons}), reason -> reason.effect >= {min_effect})"
     strongest = project(

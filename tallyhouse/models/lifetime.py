@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.exact import money
 from tallyhouse.functions.text import literal
 from tallyhouse.models.churn import CHURN_LABEL
-from tallyhouse.models.scorecard import Scorecard, Term, fit_scorecard, label_terms, number_terms
+from tallyhouse.models.scorecard import Labels, Scorecard, Term, fit_scorecard, number_terms
 from tallyhouse.operators.frames import computed_once, extend, project
 from tallyhouse.operators.star import SUBSCRIBER_ATTRIBUTES, with_churn_measures
 from tallyhouse.sources.scratch import materialize
@@ -28,13 +28,13 @@ _CERTAIN = 20
 def fit_hazard(examples: DataFrame) -> Scorecard:
     """Learn the monthly chance of leaving from the rows with a known ``label`` and ``tenure``."""
     known = examples.where("label IS NOT NULL AND tenure IS NOT NULL")
-    terms = label_terms(known, SUBSCRIBER_ATTRIBUTES) + number_terms(known, ["monthly_charges"])
+    labels, terms = Labels.of(known, SUBSCRIBER_ATTRIBUTES), number_terms(known, ["monthly_charges"])
     stages = ", ".join(map(str, _STAGES))
     reached = project(known, "*", f"inline(array({stages})) AS (stage, stop)").where("tenure >= stage")
     trials = extend(reached, left_here="if(tenure < stop, label, 0)", stayed="least(tenure, stop) - stage")
     weight = "double(stayed + left_here)"
     months = project(trials, "* EXCEPT (label)", label=f"try_divide(left_here, {weight})", weight=weight)
-    return fit_scorecard(months.where("weight > 0"), [*terms, *_STAGE_TERMS.values()])
+    return fit_scorecard(months.where("weight > 0"), labels, [*terms, *_STAGE_TERMS.values()])
 
 
 def predict_lifetime_value(subscribers: DataFrame, horizon_months: int = 60) -> DataFrame:
@@ -53,7 +53,7 @@ def predict_lifetime_value(subscribers: DataFrame, horizon_months: int = 60) ->
     examples = materialize(examples, "examples")
     model = fit_hazard(examples)
 
-    active = extend(examples.where("is_churned = 0"), log_odds=model.log_odds(without="stage"))
+    active = extend(model.labels.coded(examples.where("is_churned = 0")), log_odds=model.log_odds(without="stage"))
     revenue = money("outlook.months * monthly_charges")
     return project(
         extend(computed_once(active, "log_odds"), outlook=_outlook(model, horizon_months)),

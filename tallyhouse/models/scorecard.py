@@ -1,9 +1,10 @@
 """Logistic regression whose log-odds split into one contribution per attribute, as plain SQL."""
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import groupby
+from dataclasses import asdict, astuple, dataclass
+from string import whitespace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -11,12 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import literal
-from tallyhouse.operators.frames import summarize
+from tallyhouse.operators.frames import computed_once, extend, project, summarize
 from tallyhouse.operators.profiling import distinct_values, per_column
 from tallyhouse.sources.scratch import cached
 
-# A rarer value says too little to get a weight of its own. This also bounds an attribute to 200 terms.
-MIN_SHARE = 0.005
+# A value needs so many examples for a weight of its own.
+LEAST_EXAMPLES = 20
+# The regression takes 4,096 inputs. Of an attribute with more values than this, the least frequent count as rare.
+MOST_VALUES = 200
+# The two pools. Their capitals set them apart from all values, which are compared in lower case.
+MISSING, RARE = "(Missing)", "(Rare value)"
+_POOLED_CODES = {MISSING: -1, RARE: 0}
 
 
 @dataclass(frozen=True)
@@ -28,13 +34,78 @@ class Term:
     typical: float
 
 
+@dataclass(frozen=True)
+class Labels:
+    """For each text attribute, the number of examples of each of its values. Case and outer white space are ignored.
+
+    Missing values have a weight of their own, and rare or unseen ones share another. Both start from the typical
+    row, so neither is ever given the effect of some other value.
+    """
+
+    examples: dict[str, dict[str, int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, attributes: Sequence[str]) -> "Labels":
+        def pooled(counts: DataFrame, is_rare: str) -> DataFrame:
+            value = f"if(raw_value != '{MISSING}' AND {is_rare}, '{RARE}', raw_value)"
+            renamed = project(counts, "column_name", "row_count", raw_value=value)
+            return summarize(renamed, ["column_name", "raw_value"], row_count="sum(row_count)")
+
+        folded = project(rows, **{name: f"coalesce({_folded(name)}, '{MISSING}')" for name in attributes})
+        frequent = pooled(distinct_values(folded, attributes), f"row_count < {LEAST_EXAMPLES}")
+        place = "row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, raw_value)"
+        examples: dict[str, dict[str, int]] = {name: {} for name in attributes}
+        for name, value, count in sorted(pooled(frequent, f"{place} > {MOST_VALUES}").collect()):
+            examples[name][value] = count
+        return cls(examples)
+
+    def coded(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``<attribute>_code`` columns that the terms read: known values count from 1."""
+        codes = {}
+        for name in self.examples:
+            known = f"array({', '.join(map(literal, self._known(name)))})"
+            codes[f"{name}_code"] = f"coalesce(array_position({known}, {_folded(name)}), {_POOLED_CODES[MISSING]})"
+        return computed_once(extend(rows, **codes), *codes)
+
+    def terms(self) -> list[Term]:
+        """An indicator for each value and pool that tells examples apart. In a pool, the values' are their shares."""
+        terms = []
+        for name, own in self.examples.items():
+            known = self._known(name)
+            for code, count in enumerate(known.values() if len(known) > 1 else [], 1):
+                share = count / sum(known.values())
+                terms.append(Term(name, f"if({name}_code > 0, double({name}_code = {code}), {literal(share)})", share))
+            pools = [code for pool, code in _POOLED_CODES.items() if pool in own and len(own) > 1]
+            terms += [Term(name, f"double({name}_code = {code})", 0.0) for code in pools]
+        return terms
+
+    def weighed_as(self, name: str) -> str:
+        """What the model took an attribute of a coded row for: its own value, or the pool that it fell in."""
+        pools = " ".join(f"WHEN {code} THEN {literal(pool)}" for pool, code in _POOLED_CODES.items())
+        return f"CASE {name}_code {pools} ELSE {name} END" if name in self.examples else f"string({name})"
+
+    def _known(self, name: str) -> dict[str, int]:
+        return {value: count for value, count in self.examples[name].items() if value not in _POOLED_CODES}
+
+
 @dataclass(frozen=True)
 class Scorecard:
-    """A fitted model: the log-odds of a typical row, and a weight for each term."""
+    """A fitted model: the log-odds of a typical row, and a weight for each term of rows that ``labels`` has coded."""
 
+    labels: Labels
     baseline: float
     weights: dict[Term, float]
 
+    def to_json(self) -> str:
+        weights = [(astuple(term), weight) for term, weight in self.weights.items()]
+        return json.dumps({"labels": asdict(self.labels), "baseline": self.baseline, "weights": weights})
+
+    @classmethod
+    def from_json(cls, text: str) -> "Scorecard":
+        stored = json.loads(text)
+        weights = {Term(*term): weight for term, weight in stored["weights"]}
+        return cls(Labels(**stored["labels"]), stored["baseline"], weights)
+
     def contributions(self) -> dict[str, str]:
         """For each attribute, how far it moves a row's log-odds from the baseline."""
         parts: dict[str, list[str]] = {}
@@ -53,40 +124,37 @@ def probability(log_odds: str) -> str:
     return f"(1 / (1 + exp(-({log_odds}))))"
 
 
-def label_terms(rows: DataFrame, attributes: Sequence[str]) -> list[Term]:
-    """An indicator for each common value of each text attribute but the commonest, which rare values are taken for."""
-    size = rows.count()
-    common = distinct_values(rows, attributes).where(f"row_count >= {literal(MIN_SHARE * size)}").collect()
-    terms = [Term(name, f"CAST({name} <=> {literal(value)} AS DOUBLE)", count / size) for name, value, count in common]
-    terms.sort(key=lambda term: (term.attribute, -term.typical, term.sql))
-    return [term for _, own in groupby(terms, key=lambda term: term.attribute) for term in list(own)[1:]]
+def _folded(label: str) -> str:
+    return f"nullif(lower(btrim({label}, {literal(whitespace + chr(0xA0))})), '')"
 
 
 def number_terms(rows: DataFrame, attributes: Sequence[str]) -> list[Term]:
     """A straight and a logarithmic term for each number. Outliers are clipped, and a missing number is the median."""
     spread = "percentile_approx(CAST({0} AS DOUBLE), array(0.01, 0.5, 0.99), 500)"
-    terms = []
-    for name, (low, median, high) in per_column(rows, attributes, spread=spread).where("spread IS NOT NULL").collect():
+    varying, terms = per_column(rows, attributes, spread=spread).where("spread[0] < spread[2]"), []
+    for name, (low, median, high) in varying.collect():
         value = f"least(greatest(coalesce(CAST({name} AS DOUBLE), {literal(median)}), {literal(low)}), {literal(high)})"
         terms += [Term(name, value, median), Term(name, f"log1p({value} - {literal(low)})", math.log1p(median - low))]
     return terms
 
 
-def fit_scorecard(examples: DataFrame, terms: Sequence[Term], penalty: float = 5.0) -> Scorecard:
+def fit_scorecard(examples: DataFrame, labels: Labels, more_terms: Sequence[Term], penalty: float = 5.0) -> Scorecard:
     """Fit on ``examples`` that each stand for ``weight`` trials, of which the share ``label`` were events.
 
     With so few terms, reweighted least squares needs a handful of passes where a gradient method needs
     dozens. The ridge ``penalty`` is fixed against the summed loss, so it fades as the examples grow.
     Without both outcomes there is nothing to tell apart, and every row gets the smoothed overall rate.
     """
+    examples, terms = labels.coded(examples), [*labels.terms(), *more_terms]
     inputs = f"CAST(array({', '.join(term.sql for term in terms)}) AS ARRAY<DOUBLE>)"
     with cached(examples.select("label", "weight", array_to_vector(F.expr(inputs)).alias("features"))) as vectors:
         totals = summarize(vectors, seen="coalesce(sum(weight), 0D)", events="coalesce(sum(weight * label), 0D)")
         seen, events = totals.first()
         if not terms or not 0 < events < seen:
-            return Scorecard(math.log((events + 0.5) / (seen - events + 0.5)), {})
+            return Scorecard(labels, math.log((events + 0.5) / (seen - events + 0.5)), {})
         ridge = penalty / (events * (1 - events / seen))
         regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=ridge, tol=0.01)
         model = regression.fit(vectors)
     weights = dict(zip(terms, model.coefficients.toArray().tolist()))
-    return Scorecard(model.intercept + sum(weight * term.typical for term, weight in weights.items()), weights)
+    baseline = model.intercept + sum(weight * term.typical for term, weight in weights.items())
+    return Scorecard(labels, baseline, weights)

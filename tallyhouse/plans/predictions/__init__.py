@@ -16,7 +16,7 @@ def _unique_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every subscriber's learned churn probability, compared with the rule-based score on held-out subscribers."""
     scored = churn.score_subscribers(_unique_subscribers(spark, data_dir))
-    Warehouse(spark, location).report("churn_model_quality", churn.holdout_quality(scored))
+    Warehouse(spark, location).report("churn_model_quality", churn.ranking_quality(scored.where("is_holdout")))
     return scored
 
 
