@@ -1,4 +1,4 @@
-"""The command line: build the warehouse, run a named query, query stored tables with SQL, or run a stream."""
+"""The command line: build or audit the warehouse, run a named query, query stored tables with SQL, or run a stream."""
 
 import argparse
 import inspect
@@ -7,13 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.audit import audit_warehouse
 from tallyhouse.jobs.build import build_warehouse
-from tallyhouse.jobs.gold import read_gold
-from tallyhouse.jobs.publish import publish_views, register_layers
-from tallyhouse.jobs.silver import read_silver
+from tallyhouse.jobs.joinable import BY_KEY
+from tallyhouse.jobs.publish import publish, publish_views, register_layers
+from tallyhouse.jobs.scoring import score_new_files, store_churn_model
 from tallyhouse.plans.catalog import named_queries
 from tallyhouse.session import build_session
 from tallyhouse.sources.landing import list_files
+from tallyhouse.sources.scratch import temporary_results
 from tallyhouse.sources.tables import read_table, stream_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.distinct_lines import DistinctLines
@@ -33,6 +35,18 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return build_warehouse(Warehouse(spark, args.warehouse), args.landing, multi_line=not args.split_files)
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return audit_warehouse(Warehouse(spark, args.warehouse))
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return store_churn_model(Warehouse(spark, args.warehouse), read_table(spark, args.data, "raw_subscribers"))
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return score_new_files(Warehouse(spark, args.warehouse), args.landing)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = named_queries()[args.name]
     stores_tables = "location" in inspect.signature(query).parameters
@@ -42,7 +56,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     register_layers(warehouse)
-    publish_views(spark, read_silver(warehouse), read_gold(warehouse))
+    publish_views(warehouse)
+    publish(warehouse, "gold", [name for name in BY_KEY.values() if warehouse.has("gold", name)])
     return spark.sql(args.statement)
 
 
@@ -69,17 +84,20 @@ def _parser() -> argparse.ArgumentParser:
 
     files = command("files", _files, "list the files of a landing folder")
     build = command("build", _build, "load new files and rebuild silver, gold and the KPIs")
+    audit = command("audit", _audit, "compare each stored layer with the one before it")
+    train = command("train", _train, "train the churn model and store it")
+    score = command("score", _score, "score the subscribers of new files with the stored churn model")
     run = command("run", _run, "run a named query on a folder of raw tables")
     sql = command("sql", _sql, "run SQL on the layers and KPIs of a warehouse")
     stream = command("stream", _stream, "keep a live table current from a raw table's arriving files")
 
-    for options in (files, build):
+    for options in (files, build, score):
         options.add_argument("--landing", required=True, help="folder with the subfolders orders and subscribers")
-    for options in (run, stream):
+    for options in (train, run, stream):
         options.add_argument("--data", required=True, help="folder of raw Parquet tables, such as a bronze layer")
-    for options in (build, run, sql, stream):
+    for options in (build, audit, train, score, run, sql, stream):
         options.add_argument("--warehouse", required=options is not run, help="location of the stored tables")
-    build.add_argument("--split-files", action="store_true", help="split large files; no field may hold a line break")
+    build.add_argument("--split-files", action="store_true", help="spread each large file over many tasks")
     run.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see the list command")
     sql.add_argument("statement")
     stream.add_argument("name", choices=sorted(STREAMS))
@@ -96,8 +114,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    result = args.action(build_session(args.master), args)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    spark = build_session(args.master)
+    with temporary_results(spark):
+        result = args.action(spark, args)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.rows, truncate=False)

@@ -19,13 +19,3 @@ def months_apart(earlier: str, later: str) -> str:
 def quarter_label(day: str) -> str:
     """A date's quarter, like 'Q3-2022'."""
     return f"concat('Q', quarter({day}), '-', year({day}))"
-
-
-def month_code(day: str) -> str:
-    """A date's month as a number like 202203, and 0 without a date: a name for a partition."""
-    return f"coalesce(year({day}) * 100 + month({day}), 0)"
-
-
-def quarter_code(day: str) -> str:
-    """A date's quarter as a number like 20221, and 0 without a date: a name for a partition."""
-    return f"coalesce(year({day}) * 10 + quarter({day}), 0)"

@@ -1,46 +1,32 @@
-"""Landed CSV files to the all-text bronze tables, each file exactly once.
-
-A load is a file stream that runs until it has caught up. Its checkpoint remembers the files and its
-sink commits their rows atomically, so a rerun or a restart neither loses nor doubles a record.
-"""
+"""Landed CSV files to the all-text bronze tables, each file exactly once."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs.concurrency import run_together, store_reports
-from tallyhouse.operators.frames import stack, summarize
+from tallyhouse.operators.frames import extend, stack, summarize
 from tallyhouse.operators.profiling import preview_rows, table_row_counts
-from tallyhouse.session import stream_settings
-from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.landing import FEEDS, Feed, stream_feed
+from tallyhouse.sources.landing import FEEDS, Feed, LoadedTable
 from tallyhouse.sources.tables import text_schema
 from tallyhouse.sources.warehouse import Warehouse
 
 
+def bronze_table(warehouse: Warehouse, feed: Feed) -> LoadedTable:
+    schema = text_schema([*feed.columns, "file_name"]).add("loaded_at", "timestamp")
+    return LoadedTable(warehouse.spark, warehouse.path("bronze", feed.table), schema)
+
+
 def read_bronze(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """A feed's stored records, each with its ``file_name`` and ``loaded_at``; none before the first load."""
-    schema = text_schema([*feed.columns, "file_name"]).add("loaded_at", "timestamp")
-    reader, table = warehouse.spark.read.schema(schema), warehouse.path("bronze", feed.table)
-    return reader.parquet(table) if Folder(warehouse.spark, table).exists() else reader.parquet()
+    return bronze_table(warehouse, feed).read()
 
 
 def append_new_files(warehouse: Warehouse, landing: str, feed: Feed, multi_line: bool = True) -> DataFrame:
-    """Create the feed's table if it is missing, append the files not loaded before, and return all its rows.
-
-    A feed may have no subfolder yet, but a missing landing folder is a mistake.
-    """
-    spark, table = warehouse.spark, warehouse.path("bronze", feed.table)
-    if not Folder(spark, landing).exists():
-        raise FileNotFoundError(f"There is no landing folder at {landing}")
-    Folder(spark, table).create()
-    if Folder(spark, f"{landing}/{feed.folder}").exists():
-        records = stream_feed(spark, landing, feed, multi_line).selectExpr("*", "current_timestamp() AS loaded_at")
-        load = records.writeStream.option("checkpointLocation", warehouse.checkpoint(feed.table))
-        with stream_settings(spark):
-            running = load.trigger(availableNow=True).start(table, format="parquet")
-        running.awaitTermination()
-    return read_bronze(warehouse, feed)
+    """Create the feed's table if it is missing, append the files not loaded before, and return all its rows."""
+    table = bronze_table(warehouse, feed)
+    table.load_new_files(landing, feed, lambda records: extend(records, loaded_at="current_timestamp()"), multi_line)
+    return table.read()
 
 
 def load_feed(warehouse: Warehouse, landing: str, feed: Feed, multi_line: bool = True) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.exact import money, total
 from tallyhouse.jobs.bronze import load_new_files
-from tallyhouse.jobs.concurrency import replace_tables
-from tallyhouse.jobs.gold import FACT_SOURCES, build_gold, verify_conserved
-from tallyhouse.jobs.publish import kpis
+from tallyhouse.jobs.gold import CONTROL_AMOUNTS, FACT_SOURCES, build_gold, verify_conserved
+from tallyhouse.jobs.joinable import BY_KEY, build_joinable_dimensions
+from tallyhouse.jobs.kpis import read_kpis
 from tallyhouse.jobs.silver import build_silver
 from tallyhouse.operators.cleaning import require_key
 from tallyhouse.operators.frames import stack, summarize
@@ -15,13 +15,22 @@ from tallyhouse.sources.warehouse import Warehouse
 
 _CLEAN_SOURCES = {"clean_subscribers": "raw_subscribers", "clean_sales": "raw_order_lines"}
 
-# The amount that must survive each step from a clean table to its fact.
-_CONTROL_AMOUNTS = {
-    "clean_sales": "sales_amount",
-    "fact_revenue": "sales_amount",
-    "clean_subscribers": "monthly_charges",
-    "fact_churn": "monthly_charges",
-}
+
+def refresh_warehouse(
+    warehouse: Warehouse, raw_subscribers: DataFrame, raw_lines: DataFrame
+) -> dict[str, dict[str, DataFrame]]:
+    """Rebuild silver, gold and the KPIs from the raw tables, and return the stored tables by layer and name.
+
+    The warehouse may be in use: each table shows all its old rows until all its new ones are written. If a step
+    fails, its error is raised, and the next refresh needs no repair. Raises ``LayerMismatch`` if silver lost rows.
+    """
+    silver = build_silver(warehouse, raw_subscribers, raw_lines)
+    kept = {"raw_subscribers": require_key(raw_subscribers, "customerid"), "raw_order_lines": raw_lines}
+    verify_conserved(table_row_counts(kept | silver), _CLEAN_SOURCES)
+    gold = build_gold(warehouse, silver, with_kpis=True)
+    if warehouse.has("gold", *BY_KEY.values()):
+        build_joinable_dimensions(warehouse, raw_subscribers)
+    return {"silver": silver, "gold": gold, "kpi": read_kpis(warehouse)}
 
 
 def build_warehouse(warehouse: Warehouse, landing: str, multi_line: bool = True) -> DataFrame:
@@ -31,21 +40,16 @@ def build_warehouse(warehouse: Warehouse, landing: str, multi_line: bool = True)
     again, after a stop or not, gives the same tables. Raises ``LayerMismatch`` if a layer lost rows.
     """
     bronze = load_new_files(warehouse, landing, multi_line)
-    silver = build_silver(warehouse, bronze["raw_subscribers"], bronze["raw_order_lines"])
-    kept = bronze | {"raw_subscribers": require_key(bronze["raw_subscribers"], "customerid")}
-    verify_conserved(table_row_counts(kept | silver), _CLEAN_SOURCES)
-    gold = build_gold(warehouse, silver)
-    results = replace_tables(warehouse, "kpi", kpis(silver, gold))
-
+    layers = {"bronze": bronze} | refresh_warehouse(warehouse, bronze["raw_subscribers"], bronze["raw_order_lines"])
     sizes = stack(
         summarize(
             rows,
             layer=f"'{layer}'",
             table_name=f"'{name}'",
             row_count="count(*)",
-            amount_total=total(_CONTROL_AMOUNTS[name]) if name in _CONTROL_AMOUNTS else money("NULL"),
+            amount_total=total(CONTROL_AMOUNTS[name]) if name in CONTROL_AMOUNTS else money("NULL"),
         )
-        for layer, tables in {"bronze": bronze, "silver": silver, "gold": gold, "kpi": results}.items()
+        for layer, tables in layers.items()
         for name, rows in tables.items()
     )
     summary = warehouse.report("warehouse_tables", sizes.hint("rebalance"))

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs.concurrency import replace_tables, store_reports
+from tallyhouse.jobs.kpis import KPIS, store_kpis
 from tallyhouse.operators import star
 from tallyhouse.operators.churn import risk_distribution
 from tallyhouse.operators.frames import project, stack, summarize
 from tallyhouse.operators.profiling import per_table, table_row_counts
-from tallyhouse.operators.quality import check_relationship
+from tallyhouse.operators.quality import check_foreign_keys
 from tallyhouse.operators.revenue import revenue_totals
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -34,6 +35,13 @@ GOLD_TABLES = {
 }
 STARS = {"fact_revenue": ("dim_product", "dim_geography", "dim_date"), "fact_churn": ("dim_customer",)}
 FACT_SOURCES = {fact: GOLD_TABLES[fact].source for fact in STARS}
+# The amount that must survive each step from a clean table to its fact.
+CONTROL_AMOUNTS = {
+    "clean_sales": "sales_amount",
+    "fact_revenue": "sales_amount",
+    "clean_subscribers": "monthly_charges",
+    "fact_churn": "monthly_charges",
+}
 
 
 class LayerMismatch(RuntimeError):
@@ -45,14 +53,12 @@ def derive_gold(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: table.build(silver[table.source]) for name, table in GOLD_TABLES.items()}
 
 
-def build_gold(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace the six gold tables and return them as stored, by name."""
-    return replace_tables(warehouse, "gold", derive_gold(silver))
-
-
-def read_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The six stored gold tables by name."""
-    return {name: warehouse.read("gold", name) for name in GOLD_TABLES}
+def build_gold(warehouse: Warehouse, silver: Mapping[str, DataFrame], with_kpis: bool = False) -> dict[str, DataFrame]:
+    """Replace the six gold tables and return them as stored, by name. KPIs that are stored already are kept in step."""
+    gold = replace_tables(warehouse, "gold", derive_gold(silver))
+    if with_kpis or warehouse.has("kpi", *KPIS):
+        store_kpis(warehouse, silver, gold)
+    return gold
 
 
 def refresh_gold(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,19 +84,18 @@ def verify_conserved(measures: DataFrame, sources: Mapping[str, str]) -> None:
         values = row.asDict()
         measured[values.pop("table_name")] = values
     for table, source in sources.items():
-        if measured[table] != measured[source]:
-            raise LayerMismatch(f"{table} has {measured[table]}, but {source} has {measured[source]}")
+        if measured.get(table) != measured.get(source):
+            raise LayerMismatch(f"{table} has {measured.get(table)}, but {source} has {measured.get(source)}")
 
 
 def check_relationships(gold: Mapping[str, DataFrame]) -> DataFrame:
     """One row of findings for each dimension and the fact that refers to it."""
     return stack(
         project(
-            check_relationship(gold[fact], gold[dimension], GOLD_TABLES[dimension].key),
-            f"'{dimension}' AS dimension",
+            check_foreign_keys(gold[fact], {name: (gold[name], GOLD_TABLES[name].key) for name in dimensions}),
+            "dimension",
             f"'{fact}' AS fact_table",
-            "*",
+            "* EXCEPT (dimension)",
         )
         for fact, dimensions in STARS.items()
-        for dimension in dimensions
     )

@@ -1,20 +1,20 @@
 """Stored tables of current records, kept up to date batch by batch instead of by a full rebuild.
 
-A batch is reduced to its latest record per key, and only those newer than the stored record are
-applied. A repeated batch or a late, older record therefore changes nothing.
+A batch is reduced to its latest record per key and appended, without a look at the stored rows. Which
+version of a key counts is decided by the versions alone, so a repeated batch or a late, older record
+changes nothing.
 """
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.periods import month_code, quarter_code, utc_month_start
 from tallyhouse.functions.text import is_blank
 from tallyhouse.jobs.concurrency import run_together
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.operators.dedup import deduplicate, latest_lines
 from tallyhouse.operators.frames import extend, project, summarize
-from tallyhouse.operators.subscriptions import RECENCY, base_records, update_records
-from tallyhouse.sources.incremental import KeyedTable, hash_slices
-from tallyhouse.sources.tables import SCHEMAS, empty_table
+from tallyhouse.operators.subscriptions import RECENCY, base_records, latest, update_records
+from tallyhouse.sources.incremental import BatchTable, KeyedTable
+from tallyhouse.sources.tables import ORDER_LINE_COLUMNS, SCHEMAS, empty_table
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -45,59 +45,70 @@ class CurrentSubscribers:
         "churn_risk_segment",
     )
 
-    def __init__(self, warehouse: Warehouse, slices: int | None = None):
-        spark = warehouse.spark
+    def __init__(self, warehouse: Warehouse):
+        spark, path = warehouse.spark, warehouse.path("silver", "current_subscribers")
         schema = self._base_rows(empty_table(spark, "raw_subscribers")).schema
-        path = warehouse.path("silver", "current_subscribers")
-        self.table = KeyedTable(spark, path, schema, ["customer_id"], hash_slices(spark, "customer_id", slices))
+        self.table = KeyedTable(spark, path, schema, ["customer_id"], self._latest)
 
     def start_from(self, raw_subscribers: DataFrame) -> None:
         """Store the base extract, unless the table exists already."""
-        if not self.table.version():
+        if not self.table.commit().version:
             self.table.replace(self._base_rows(raw_subscribers))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of raw updates. Batches may come in any order and any number of times."""
-        if not self.table.version():
+        if not self.table.commit().version:
             raise RuntimeError("Store the base extract with start_from before merging updates")
-        newest = deduplicate(project(update_records(updates), *self._COLUMNS, *RECENCY), ["customer_id"], RECENCY)
-        recency = f"struct({', '.join(RECENCY)})"
-        stored = project(self.table.read(), "customer_id", stored_recency=recency, stored_origin="origin")
-        newer = newest.join(stored, "customer_id", "left").where(f"coalesce({recency} > stored_recency, true)")
-        self.table.upsert(extend(newer, origin="if(stored_origin IN ('unchanged', 'updated'), 'updated', 'inserted')"))
+        self.table.upsert(self._latest(extend(update_records(updates), in_extract="false")))
 
     def read(self) -> DataFrame:
-        return project(self.table.read(), *self._COLUMNS, last_update_id="update_id", origin="origin")
+        origin = "CASE WHEN update_id IS NULL THEN 'unchanged' WHEN in_extract THEN 'updated' ELSE 'inserted' END"
+        return project(self.table.read(), *self._COLUMNS, last_update_id="update_id", origin=origin)
 
     def _base_rows(self, raw_subscribers: DataFrame) -> DataFrame:
-        return project(base_records(raw_subscribers), *self._COLUMNS, *RECENCY, origin="'unchanged'")
+        return project(base_records(raw_subscribers), *self._COLUMNS, *RECENCY, in_extract="true")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        record = latest(f"struct({', '.join([*self._COLUMNS, *RECENCY])})")
+        winners = summarize(versions, ["customer_id"], record=record, in_extract="max(in_extract)")
+        return project(winners, "record.*", "in_extract")
 
 
 class CurrentSales:
-    """The silver table ``current_sales``: the latest version of each order line, clean, sliced by order month.
+    """The silver table ``current_sales``: the latest version of each order line, clean.
 
-    A daily load rewrites only the months that it adds to or moves a line out of. Raw rows without a
-    row id cannot be matched with their corrections, and are kept in ``rejected_sales``.
+    Each line keeps its raw text, which decides between versions of one load. Raw rows without a row id
+    cannot be matched with their corrections, and are kept in ``rejected_sales``.
     """
 
     def __init__(self, warehouse: Warehouse):
         spark = warehouse.spark
-        schema = clean_sales(empty_table(spark, "raw_order_lines"), keep=["loaded_at"]).schema
-        lines, rejects = warehouse.path("silver", "current_sales"), warehouse.path("silver", "rejected_sales")
-        self.table = KeyedTable(spark, lines, schema, ["row_id"], month_code("order_date"))
-        load_quarter = quarter_code(utc_month_start("loaded_at"))
-        self.rejects = KeyedTable(spark, rejects, SCHEMAS["raw_order_lines"], ["loaded_at"], load_quarter)
+        schema = self._versions(empty_table(spark, "raw_order_lines")).schema
+        self.table = KeyedTable(spark, warehouse.path("silver", "current_sales"), schema, ["row_id"], self._latest)
+        self.rejects = BatchTable(spark, warehouse.path("silver", "rejected_sales"), SCHEMAS["raw_order_lines"])
 
     def merge(self, raw_lines: DataFrame) -> None:
-        """Apply a batch, in any order and any number of times. Rows of one ``loaded_at`` must come together."""
-        stored = project(self.table.read(), line="row_id", stored_at="loaded_at", stored_slice=self.table.slice_by)
-        newer = latest_lines(raw_lines).join(stored, "line", "left").where("coalesce(loaded_at > stored_at, true)")
-        changes = clean_sales(newer, keep=["loaded_at", "stored_slice"])
+        """Apply a batch. Rows may be split into batches in any way, and these may come in any order and repeatedly."""
         steps = {
-            "lines": lambda: self.table.upsert(changes, former_slice="stored_slice"),
-            "rejects": lambda: self.rejects.upsert(raw_lines.where(is_blank("row_id"))),
+            "lines": lambda: self.table.upsert(self._versions(raw_lines)),
+            "rejects": lambda: self.rejects.append(self._batch_id(raw_lines), raw_lines.where(is_blank("row_id"))),
         }
         run_together(raw_lines.sparkSession, steps)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("raw")
+
+    @staticmethod
+    def _versions(raw_lines: DataFrame) -> DataFrame:
+        lines = extend(latest_lines(raw_lines), raw=f"struct({', '.join(ORDER_LINE_COLUMNS)})")
+        return clean_sales(lines, keep=["loaded_at", "raw"])
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        return deduplicate(versions, ["row_id"], ["loaded_at", "raw"])
+
+    @staticmethod
+    def _batch_id(raw_lines: DataFrame) -> str:
+        """A digest of the batch's rows in any order, by which a repeated batch finds its earlier rejects."""
+        cells = ", ".join(f"{name}, {name} IS NULL" for name in (*ORDER_LINE_COLUMNS, "loaded_at"))
+        return str(summarize(raw_lines, digest=f"sum(CAST(xxhash64({cells}) AS DECIMAL(20)))").first().digest or 0)

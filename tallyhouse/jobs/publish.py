@@ -1,50 +1,82 @@
-"""Stored tables and the eight KPIs under stable names, for SQL and dashboard users."""
+"""Stored tables and the eight KPIs under stable names, for SQL and dashboard users.
 
-from collections.abc import Mapping
+A view finds its table's current rows anew in every query. It therefore follows each refresh, also one
+that another application makes, and shows the old rows for as long as a refresh is under way.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.exact import money
+from tallyhouse.functions.text import literal, quoted
 from tallyhouse.jobs.bronze import read_bronze
 from tallyhouse.jobs.gold import GOLD_TABLES
+from tallyhouse.jobs.kpis import KPIS, REPORT_ORDER
 from tallyhouse.jobs.silver import SILVER_TABLES
-from tallyhouse.operators import churn, products, revenue
+from tallyhouse.operators.frames import summarize
+from tallyhouse.operators.profiling import per_table
 from tallyhouse.sources.landing import FEEDS
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import LOAD_STAMPS, Warehouse
 
+# A table's control amount is the first of these columns that it has.
+_AMOUNTS = (
+    "sales_amount",
+    "monthly_charges",
+    "monthly_revenue",
+    "total_revenue",
+    "annual_revenue",
+    "total_lost_revenue",
+    "total_ltv",
+)
 
-def kpis(silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The eight KPIs by name, over stored tables.
 
-    A product, place or subscriber key can stand on several dimension rows, and joining on it would count
-    a fact row once for each. KPIs that group by such attributes read them from the clean tables instead.
-    """
-    lines, subscribers = silver["clean_sales"], silver["clean_subscribers"]
-    fact = gold["fact_revenue"].withColumnRenamed("date_id", "order_date")
-    return {
-        "monthly_revenue_trend": revenue.monthly_revenue_trend(fact),
-        "revenue_by_region": revenue.revenue_by_region(lines),
-        "product_profitability": products.product_profitability(lines),
-        "top_customers": revenue.top_customers(fact),
-        "churn_by_contract": churn.churn_by_contract(subscribers),
-        "high_risk_watchlist": churn.high_risk_watchlist(subscribers),
-        "ltv_by_segment": churn.ltv_by_segment(subscribers),
-        "yearly_performance": revenue.yearly_performance(fact),
-    }
-
-
-def publish_views(spark: SparkSession, silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> DataFrame:
-    """Create or replace a session view for each gold table and KPI, and count each view's rows through SQL."""
-    counts = []
-    for kind, views in {"table": gold, "kpi": kpis(silver, gold)}.items():
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
-            counts.append(f"SELECT '{name}' AS view_name, '{kind}' AS kind, count(*) AS row_count FROM {name}")
-    return spark.sql(" UNION ALL ".join(counts))
+def publish(warehouse: Warehouse, layer: str, names: Iterable[str]) -> None:
+    """Create or replace a session view for each of these stored tables, under the table's name."""
+    for name in names:
+        rows = _query(warehouse, layer, name)
+        unstamped = f"SELECT * EXCEPT ({LOAD_STAMPS[layer]}) FROM ({rows})" if layer in LOAD_STAMPS else rows
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {unstamped}")
+
+
+def publish_views(warehouse: Warehouse) -> DataFrame:
+    """Publish the clean tables, the gold tables and the KPIs, and count the rows of the latter two through SQL."""
+    for layer, names in {"silver": SILVER_TABLES, "gold": GOLD_TABLES, "kpi": KPIS}.items():
+        publish(warehouse, layer, names)
+    kinds = dict.fromkeys(GOLD_TABLES, "table") | dict.fromkeys(KPIS, "kpi")
+    counts = (
+        f"SELECT '{name}' AS view_name, '{kind}' AS kind, count(*) AS row_count FROM {name}"
+        for name, kind in kinds.items()
+    )
+    return warehouse.spark.sql(" UNION ALL ".join(counts))
+
+
+def view_totals(spark: SparkSession) -> DataFrame:
+    """The rows and the control amount that each published name gives a SQL user."""
+
+    def totals(rows: DataFrame) -> DataFrame:
+        amount = next((f"sum({name})" for name in _AMOUNTS if name in rows.columns), "NULL")
+        return summarize(rows, row_count="count(*)", amount_total=money(amount))
+
+    names = (*SILVER_TABLES, *GOLD_TABLES, *KPIS)
+    return per_table({name: totals(spark.sql(f"SELECT * FROM {name}")) for name in names})
 
 
 def register_layers(warehouse: Warehouse, prefix: str = "") -> None:
-    """Enter a built warehouse in the catalog, one database a layer. Bronze tables without a file yet are left out."""
+    """Let every session that shares the catalog read the tables as ``<prefix><layer>.<name>``.
+
+    The entries are views, and own no files. Bronze tables without a load yet are left out.
+    """
     bronze = [feed.table for feed in FEEDS.values() if read_bronze(warehouse, feed).inputFiles()]
-    for layer, names in {"bronze": bronze, "silver": SILVER_TABLES, "gold": GOLD_TABLES}.items():
+    for layer, names in {"bronze": bronze, "silver": SILVER_TABLES, "gold": GOLD_TABLES, "kpi": KPIS}.items():
+        folder = literal(warehouse.path("catalog", layer))
+        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {folder}")
         for name in names:
-            warehouse.register(layer, name, prefix)
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{layer}.{name} AS {_query(warehouse, layer, name)}")
+
+
+def _query(warehouse: Warehouse, layer: str, name: str) -> str:
+    if layer == "bronze":
+        return f"SELECT * FROM parquet.{quoted(warehouse.path(layer, name))}"
+    rows = warehouse.table(layer, name).query()
+    return f"SELECT * EXCEPT ({REPORT_ORDER}) FROM ({rows}) ORDER BY {REPORT_ORDER}" if layer == "kpi" else rows

@@ -42,15 +42,14 @@ def raw_profile(raw_subscribers: DataFrame, raw_lines: DataFrame) -> dict[str, D
     }
 
 
-def build_silver(warehouse: Warehouse, raw_subscribers: DataFrame, raw_lines: DataFrame) -> dict[str, DataFrame]:
-    """Replace both clean tables and return them as stored, by name."""
-    tables = {"clean_subscribers": clean_subscribers(raw_subscribers), "clean_sales": clean_sales(raw_lines)}
-    return replace_tables(warehouse, "silver", tables)
+def derive_silver(raw_subscribers: DataFrame, raw_lines: DataFrame) -> dict[str, DataFrame]:
+    """Both clean tables by name, not yet stored."""
+    return {"clean_subscribers": clean_subscribers(raw_subscribers), "clean_sales": clean_sales(raw_lines)}
 
 
-def read_silver(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Both stored clean tables by name."""
-    return {name: warehouse.read("silver", name) for name in SILVER_TABLES}
+def build_silver(warehouse: Warehouse, raw_subscribers: DataFrame, raw_lines: DataFrame) -> dict[str, DataFrame]:
+    """Replace both clean tables and return them as stored, by name."""
+    return replace_tables(warehouse, "silver", derive_silver(raw_subscribers, raw_lines))
 
 
 def refresh_silver(warehouse: Warehouse, raw_subscribers: DataFrame, raw_lines: DataFrame) -> DataFrame:

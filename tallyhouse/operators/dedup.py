@@ -4,8 +4,10 @@ The winner is an aggregate, so every task reduces its own copies before the shuf
 holds a large share of the rows sends one row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.text import is_blank, quoted
@@ -26,6 +28,22 @@ def deduplicate(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     return project(winners, *columns, "appearance_count")
 
 
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key that the stream has not had before, however long ago.
+
+    Spark shuffles a stream's rows to their state as they are. So that a hot key does not flood one
+    task, each Arrow batch is first reduced to its distinct keys.
+    """
+
+    def distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(distinct_in_batch, stream.schema.toNullable()).dropDuplicates(list(keys))
+
+
 def deduplicate_subscribers(raw: DataFrame) -> DataFrame:
     """The last loaded raw record of each id. Ids compare exactly, and blank ones are dropped."""
     records = project(require_key(raw, "customerid"), *SUBSCRIBER_COLUMNS, "loaded_at")

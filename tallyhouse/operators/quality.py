@@ -1,5 +1,7 @@
 """Checks on order lines and on the stars. They report what is wrong and stop nothing."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.exact import from_cents, percent, total_cents
@@ -82,23 +84,29 @@ def repeated_line_impact(raw: DataFrame) -> DataFrame:
     )
 
 
-def check_relationship(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """One row on a foreign key: its nulls, its orphans, and the keys that a join would multiply.
+def check_foreign_keys(fact: DataFrame, dimensions: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """One row per named ``dimension`` and its key: the fact's nulls, its orphans, and keys that a join would multiply.
 
-    Both sides are counted per key in one aggregation. There is no join for a hot or repeated key to blow up.
+    The fact is read once, and all sides are counted per key in one aggregation. There is no join for a hot or
+    repeated key to blow up.
     """
-    sides = stack([project(fact, key, is_fact="true"), project(dimension, key, is_fact="false")])
-    keys = summarize(sides, [key], uses="count_if(is_fact)", definitions="count_if(NOT is_fact)")
-    duplicated = f"{key} IS NOT NULL AND definitions > 1"
+    used = ", ".join(f"('{name}' AS dimension, string({key}) AS key)" for name, (_, key) in dimensions.items())
+    sides = [project(fact, f"inline(array({used}))", is_fact="true")]
+    for name, (rows, key) in dimensions.items():
+        sides.append(project(rows, dimension=f"'{name}'", key=f"string({key})", is_fact="false"))
+        sides.append(fact.sparkSession.sql(f"VALUES ('{name}') AS even_if_empty(dimension)"))
+    keys = summarize(stack(sides), ["dimension", "key"], uses="count_if(is_fact)", definitions="count_if(NOT is_fact)")
+    duplicated = "key IS NOT NULL AND definitions > 1"
 
     def fact_rows(condition: str) -> str:
         return f"coalesce(sum(uses) FILTER (WHERE {condition}), 0)"
 
     findings = summarize(
         keys,
+        ["dimension"],
         fact_rows=fact_rows("true"),
-        null_key_rows=fact_rows(f"{key} IS NULL"),
-        orphan_rows=fact_rows(f"{key} IS NOT NULL AND definitions = 0"),
+        null_key_rows=fact_rows("key IS NULL"),
+        orphan_rows=fact_rows("key IS NOT NULL AND definitions = 0"),
         duplicated_keys=f"count_if({duplicated})",
         ambiguous_rows=fact_rows(duplicated),
     )

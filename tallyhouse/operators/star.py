@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import rules
 from tallyhouse.functions.periods import quarter_label
-from tallyhouse.operators.frames import extend, project
+from tallyhouse.operators.frames import extend, project, summarize
 
 SUBSCRIBER_ATTRIBUTES = (
     "gender",
@@ -30,6 +30,7 @@ SUBSCRIBER_ATTRIBUTES = (
     "streaming_movies",
 )
 SUBSCRIBER_SEGMENTS = ("tenure_segment", "customer_value_segment")
+PLACE = ("country", "region", "subregion", "city")
 
 # What a clean line needs to get a geography key and to count in the regional reports.
 HAS_PLACE = "(country IS NOT NULL AND city IS NOT NULL AND region IS NOT NULL)"
@@ -48,8 +49,27 @@ def dim_customer(subscribers: DataFrame) -> DataFrame:
 
 def dim_product(lines: DataFrame) -> DataFrame:
     """Each spelling of a product that was sold, with its key, tier and category."""
+    return _products(project(lines, "product_name").distinct())
+
+
+def usual_products(lines: DataFrame) -> DataFrame:
+    """For each key, the row of ``dim_product`` that is on the most lines."""
+    return _products(_commonest(lines, rules.product_key("product_name"), ("product_name",)))
+
+
+def dim_geography(lines: DataFrame) -> DataFrame:
+    """Each place of sale. Places that differ only in region, subregion or case share a key."""
+    return _places(project(lines, *PLACE).distinct())
+
+
+def usual_places(lines: DataFrame) -> DataFrame:
+    """For each key, the row of ``dim_geography`` that is on the most lines."""
+    return _places(_commonest(lines, rules.geography_key("country", "city"), PLACE))
+
+
+def _products(names: DataFrame) -> DataFrame:
     return project(
-        project(lines, "product_name").distinct(),
+        names,
         product_key=rules.product_key("product_name"),
         product_name="product_name",
         product_tier=rules.product_tier("product_name"),
@@ -57,10 +77,15 @@ def dim_product(lines: DataFrame) -> DataFrame:
     )
 
 
-def dim_geography(lines: DataFrame) -> DataFrame:
-    """Each place of sale. Places that differ only in region, subregion or case share a key."""
-    places = project(lines, "country", "region", "subregion", "city").distinct()
-    return project(places, f"{rules.geography_key('country', 'city')} AS geography_key", "*")
+def _places(places: DataFrame) -> DataFrame:
+    return project(places, f"{rules.geography_key('country', 'city')} AS geography_key", *PLACE)
+
+
+def _commonest(lines: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
+    """The most frequent values of the columns under each non-null key. A tie goes to the smallest, null lowest."""
+    spellings = extend(summarize(lines, columns, uses="count(*)"), key=key).where("key IS NOT NULL")
+    winners = summarize(spellings, ["key"], usual=f"min(struct(-uses AS rarity, {', '.join(columns)}))")
+    return project(winners, "usual.*")
 
 
 def dim_date(lines: DataFrame) -> DataFrame:

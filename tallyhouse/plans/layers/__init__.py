@@ -5,7 +5,7 @@ Each takes the ``location`` of the warehouse, and without one builds a new wareh
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import gold, merges, publish, silver
+from tallyhouse.jobs import gold, joinable, merges, publish, silver
 from tallyhouse.operators import star, subscriptions
 from tallyhouse.operators.frames import project
 from tallyhouse.operators.profiling import count_combinations
@@ -76,7 +76,16 @@ def publish_views(spark: SparkSession, data_dir: str, location: str | None = Non
     """Rebuild both stars and make them and the eight KPIs available to SQL by name."""
     warehouse = Warehouse(spark, location)
     clean = silver.build_silver(warehouse, raw_subscribers(spark, data_dir), raw_lines(spark, data_dir))
-    return publish.publish_views(spark, clean, gold.build_gold(warehouse, clean))
+    gold.build_gold(warehouse, clean, with_kpis=True)
+    return publish.publish_views(warehouse)
+
+
+def publish_joinable_star(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Rebuild both stars, publish dimensions with one row per key, and show that joins to them keep all totals."""
+    warehouse, people = Warehouse(spark, location), raw_subscribers(spark, data_dir)
+    gold.build_gold(warehouse, silver.build_silver(warehouse, people, raw_lines(spark, data_dir)))
+    joinable.build_joinable_dimensions(warehouse, people)
+    return joinable.publish_joinable_star(warehouse)
 
 
 def subscriber_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

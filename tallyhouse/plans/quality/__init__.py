@@ -2,15 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import gold, silver
+from tallyhouse.jobs import audit, gold, silver
 from tallyhouse.operators import churn, dedup, file_audit, products, profiling, quality, revenue, star
 from tallyhouse.plans.inputs import lines, raw_lines, raw_subscribers, raw_updates, subscribers
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def _clean_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {"clean_subscribers": subscribers(spark, data_dir), "clean_sales": lines(spark, data_dir)}
+def _all_tables(spark: SparkSession, data_dir: str, location: str | None) -> dict[str, DataFrame]:
+    """The tables of the warehouse at ``location`` as they are stored; without one, as a refresh would make them."""
+    if location:
+        return audit.stored_tables(Warehouse(spark, location))
+    raw = {"raw_subscribers": raw_subscribers(spark, data_dir), "raw_order_lines": raw_lines(spark, data_dir)}
+    clean = silver.derive_silver(*raw.values())
+    return raw | clean | gold.derive_gold(clean)
 
 
 def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,11 +23,9 @@ def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audit.audit_files(read_table(spark, data_dir, "landed_files"))
 
 
-def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows that each raw, clean and gold table holds after a refresh."""
-    raw = {"raw_subscribers": raw_subscribers(spark, data_dir), "raw_order_lines": raw_lines(spark, data_dir)}
-    clean = _clean_tables(spark, data_dir)
-    return profiling.table_row_counts(raw | clean | gold.derive_gold(clean))
+def table_row_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The rows of each raw, clean and gold table: as stored in a warehouse, or else as a refresh would leave them."""
+    return profiling.table_row_counts(_all_tables(spark, data_dir, location))
 
 
 def churn_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +53,9 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.risk_distribution(star.fact_churn(subscribers(spark, data_dir)))
 
 
-def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, orphaned and duplicated keys between each fact and its dimensions."""
-    return gold.check_relationships(gold.derive_gold(_clean_tables(spark, data_dir)))
+def check_relationships(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Null, orphaned and duplicated keys between each fact and its dimensions, in a warehouse if one is given."""
+    return gold.check_relationships(_all_tables(spark, data_dir, location))
 
 
 def reconcile_kpi_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

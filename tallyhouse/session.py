@@ -1,12 +1,15 @@
 """Session settings. The library works with any session that it is given, and leaves its settings as they were."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _STARTING_A_STREAM = threading.Lock()
+_CHANGING_DEFAULTS = threading.Lock()
+_blocks_using: Counter[tuple[SparkSession, str]] = Counter()
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -25,27 +28,47 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Settings that hold inside the block unless the session has chosen its own. Blocks may overlap in threads."""
+    with _CHANGING_DEFAULTS:
+        ours = [key for key in defaults if _blocks_using[spark, key] or spark.conf.get(key, None) is None]
+        for key in ours:
+            _blocks_using[spark, key] += 1
+            spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        with _CHANGING_DEFAULTS:
+            for key in ours:
+                _blocks_using[spark, key] -= 1
+                if not _blocks_using[spark, key]:
+                    del _blocks_using[spark, key]
+                    spark.conf.unset(key)
+
+
+def batched_file_lookup(spark: SparkSession) -> dict[str, int]:
+    """A default without which Spark spends a task on looking up each file of a list."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+
+
 @contextmanager
 def stream_settings(spark: SparkSession, state_partitions: int | None = None) -> Iterator[None]:
-    """Defaults for a stream that starts inside the block and keeps its own copy of them. The session's choices win."""
-    defaults = {
-        # Spark would otherwise spend a task on looking up each file of a batch.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        # State grows with the customers, so it is kept off the heap, and only its changes are checkpointed.
+    """Settings for a stream that starts inside the block and keeps its own copy of them."""
+    defaults = batched_file_lookup(spark) | {
+        # State grows with the data, so it is kept off the heap, and only its changes are checkpointed.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
     }
-    required = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
-    with _STARTING_A_STREAM:
-        before = {key: spark.conf.get(key, None) for key in defaults | required}
-        changed = {key: value for key, value in defaults.items() if before[key] is None} | required
+    partitions = "spark.sql.shuffle.partitions"
+    with _STARTING_A_STREAM, default_settings(spark, defaults):
+        before = spark.conf.get(partitions, None)
         try:
-            for key, value in changed.items():
-                spark.conf.set(key, value)
+            if state_partitions:
+                spark.conf.set(partitions, state_partitions)
             yield
         finally:
-            for key in changed:
-                if before[key] is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, before[key])
+            if before is None:
+                spark.conf.unset(partitions)
+            else:
+                spark.conf.set(partitions, before)

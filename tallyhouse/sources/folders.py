@@ -30,16 +30,15 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
-
-    def last_name(self) -> str | None:
-        """The greatest of those names, found without fetching the others from the JVM."""
-        in_order = self._files.globStatus(self._child("*"))
+    def last_name(self, pattern: str = "*") -> str | None:
+        """The greatest name among the matching entries, found without fetching the others from the JVM."""
+        in_order = self._files.globStatus(self._child(pattern))
         return in_order[-1].getPath().getName() if in_order else None
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -49,15 +48,24 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Fails if it exists."""
-        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft))
         try:
             stream.write(content)
         finally:
             stream.close()
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that nothing has yet."""
+        target = self._child(new_name)
         self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
+    def remove(self, name: str) -> None:
+        """Delete an entry with all that it holds."""
+        self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)

@@ -1,119 +1,151 @@
-"""Parquet tables that change batch by batch and stay whole if a job stops half-way. One job writes each."""
+"""Parquet tables that are replaced or changed batch by batch, and stay whole if a job stops. One job writes each."""
 
 import json
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.text import quoted
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import cached
 
+# So many runs of changes are merged into one longer run.
+_RUNS_PER_MERGE = 8
 
-def hash_slices(spark: SparkSession, key: str, slices: int | None = None) -> str:
-    """Even slices for a key without a natural order; by default one per core of the cluster."""
-    return f"pmod(xxhash64({key}), {slices or spark.sparkContext.defaultParallelism})"
 
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
 
-def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """An anti join in which null equals null. A key declared non-null compares plainly, which can save a shuffle."""
-    same = [f"{key} {'<=>' if schema[key].nullable else '='} _other_{key}" for key in keys]
-    renamed = others.selectExpr(*(f"{key} AS _other_{key}" for key in keys))
-    return rows.join(renamed, F.expr(" AND ".join(same)), "left_anti")
 
+@dataclass(frozen=True)
+class Commit:
+    """A table's state: the slot that it is in, that slot's size when written, and the batches of changes since."""
 
-class KeyedTable:
-    """One current row per key, kept in slices so that a change rewrites only the slices that it touches.
+    version: int = 0
+    slot: int = 1
+    base_bytes: int = 0
+    batches: int = 0
 
-    Plain Parquet has no atomic MERGE. New slices are therefore written beside the old ones, and count
-    from the moment that a small version file names them. Replaced slices stay on disk for running
-    readers; ``live_paths`` tells a retention job which data folders to keep.
+
+class ReplacedTable:
+    """A table that keeps its old rows until all the new ones are written.
+
+    Plain Parquet has no atomic replace. The table therefore has two folders, ``slot=0`` and ``slot=1``. New rows
+    overwrite the spare one, and count from the moment that a small commit file appears in it. Running readers can
+    finish on the old rows, and neither these nor a failed write's remains outlast the next replacement.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], slice_by: str):
-        """``slice_by`` is SQL that gives each row one of a few whole numbers. A table keeps the one it began with."""
-        self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
-        self._folder = Folder(spark, path)
-        self._versions = Folder(spark, f"{path}/_versions")
-        self.slice_by = self._describe(self.version()).get("slice_by", slice_by)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        self.spark, self.path, self.schema = spark, path, schema
 
-    def version(self) -> int:
-        """The number of completed changes; 0 for a table that does not exist yet."""
-        return int((self._versions.last_name() or "0").removesuffix(".json"))
+    def commit(self) -> Commit:
+        """The latest commit; version 0 for a table that does not exist yet."""
+        folders = [Folder(self.spark, f"{self._slot(slot)}/_commits") for slot in range(2)]
+        name, slot = max((folder.last_name() or "", slot) for slot, folder in enumerate(folders))
+        return Commit(**json.loads(folders[slot].read_text(name))) if name else Commit()
 
-    def live_paths(self) -> list[str]:
-        """The folders that hold the current rows."""
-        return self._paths(self._describe(self.version())["slices"])
+    def read(self) -> DataFrame:
+        """The current rows. A table that does not exist has none, if its schema is known."""
+        commit = self.commit()
+        if not commit.version and self.schema is None:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        return self._read(self._slot(commit.slot)) if commit.version else self._read()
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make these rows the whole table, and return them as stored."""
+        before = self.commit()
+        spare = 1 - before.slot
+        _overwrite(rows, self._slot(spare), partition_by)
+        self._publish(Commit(before.version + 1, spare, Folder(self.spark, self._slot(spare)).size()))
+        return self._read(self._slot(spare))
+
+    def query(self) -> str:
+        """SQL for the rows of the latest replacement at the time when it runs."""
+        commits = f"json.{quoted(f'{self.path}/slot=*/_commits/*')} WITH (ignoreMissingFiles = true)"
+        current = f"SELECT max_by(slot, version) FROM {commits}"
+        return f"SELECT * EXCEPT (slot) FROM parquet.{quoted(self.path)} WHERE slot = ({current})"
+
+    def _slot(self, slot: int) -> str:
+        return f"{self.path}/slot={slot}"
+
+    def _read(self, *paths: str) -> DataFrame:
+        return (self.spark.read if self.schema is None else self.spark.read.schema(self.schema)).parquet(*paths)
+
+    def _publish(self, commit: Commit) -> None:
+        name, content = f"_commits/{commit.version:012}.json", json.dumps(asdict(commit))
+        Folder(self.spark, self._slot(commit.slot)).publish(name, content.encode())
+
+
+class KeyedTable(ReplacedTable):
+    """One current row per key, at a cost per change that follows the batch and not the table.
+
+    A batch is appended beside the base rows, and ``resolve`` decides between a key's versions when they are read.
+    Small runs of batches are merged into longer ones, so their number stays logarithmic. The base is rewritten
+    only once the runs have outgrown it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame],
+    ):
+        """``resolve`` turns all versions of a key, in any order and with any repeats, into its current row or none."""
+        super().__init__(spark, path, schema)
+        self.keys, self.resolve = keys, resolve
 
     def read(self) -> DataFrame:
-        """The current rows; none if nothing was written yet."""
-        return self.spark.read.schema(self.schema).parquet(*self.live_paths())
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._commit(self.version() + 1, {}, rows)
-
-    def upsert(self, changes: DataFrame, keep: str = "true", former_slice: str = "NULL") -> None:
-        """Insert or replace the row of each key in ``changes``, and remove it where ``keep`` does not hold.
-
-        If a change can move a key to another slice, ``former_slice`` says where it has been so far.
-        """
-        version = self.version()
-        slices = self._describe(version)["slices"]
-        with cached(changes):
-            found = changes.selectExpr(f"explode(array({self.slice_by}, {former_slice}))").distinct()
-            touched = {str(row[0]) for row in found.collect() if row[0] is not None}
-            if not touched:
-                return
-            rewritten = {name: slices.pop(name) for name in touched & slices.keys()}
-            stored = self.spark.read.schema(self.schema).parquet(*self._paths(rewritten))
-            unchanged = _without_keys_of(stored, changes, self.keys, self.schema)
-            self._commit(version + 1, slices, unchanged.union(changes.where(keep).selectExpr(*self.schema.names)))
-
-    def _describe(self, version: int) -> dict:
-        """A version's slicing, and the write that holds each of its slices."""
-        return json.loads(self._versions.read_text(f"{version:012}.json")) if version else {"slices": {}}
-
-    def _paths(self, slices: dict[str, str]) -> list[str]:
-        return [f"{self.path}/{write}/slice={name}" for name, write in sorted(slices.items())]
-
-    def _commit(self, version: int, kept: dict[str, str], rows: DataFrame) -> None:
-        write = f"write-{version}-{uuid.uuid4().hex[:8]}"
-        sliced = rows.selectExpr(*self.schema.names, f"{self.slice_by} AS slice").hint("rebalance", "slice")
-        sliced.write.parquet(f"{self.path}/{write}", partitionBy="slice")
-        names = Folder(self.spark, f"{self.path}/{write}").names()
-        written = {name.removeprefix("slice="): write for name in names if name.startswith("slice=")}
-        description = {"slice_by": self.slice_by, "slices": kept | written}
-        self._folder.publish(f"_versions/{version:012}.json", json.dumps(description).encode())
+        """The current rows. While the changes are few, Spark broadcasts their keys and the base is not shuffled."""
+        commit = self.commit()
+        if not commit.batches:
+            return super().read()
+        base, changes = self._read(self._slot(commit.slot)), self._read(*self._runs(commit))
+        changed = changes.selectExpr(*(f"{key} AS _changed_{key}" for key in self.keys))
+        same_key = F.expr(" AND ".join(f"{key} <=> _changed_{key}" for key in self.keys))
+        resolved = self.resolve(base.join(changed, same_key, "left_semi").union(changes))
+        return base.join(changed, same_key, "left_anti").union(resolved.select(*self.schema.names))
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Add a batch of versions."""
+        before = self.commit()
+        after = replace(before, version=before.version + 1, batches=before.batches + 1)
+        merged = sorted(set(self._runs(before)) - set(self._runs(after)))
+        rows = changes.select(*self.schema.names)
+        _overwrite(rows.union(self._read(*merged)).hint("rebalance") if merged else rows, self._runs(after)[0])
+        self._publish(after)
+        if merged and Folder(self.spark, self._slot(after.slot)).size() > 2 * after.base_bytes:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all changes into a new base."""
+        self.replace(self.read())
+
+    def _runs(self, commit: Commit) -> list[str]:
+        """The folders of changes, newest first. Their lengths in batches are powers of the merge factor."""
+        runs, end, length = [], commit.batches, 1
+        while end:
+            if end % (length * _RUNS_PER_MERGE):
+                runs.append(f"{self._slot(commit.slot)}/_changes/to-{end}")
+                end -= length
+            else:
+                length *= _RUNS_PER_MERGE
+        return runs
 
 
 class BatchTable:
-    """An append-only table with one folder per micro-batch. A repeated batch replaces its own folder only."""
+    """An append-only table with one folder per batch. A repeated batch replaces its own folder only."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
-        """``partition_by`` names a column of a few whole numbers, never null, by which lookups skip other rows."""
-        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
         Folder(spark, path).create()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before one."""
-        rows = self.spark.read.schema(StructType(list(self.schema)).add("batch", "long")).parquet(self.path)
-        return (rows if before is None else rows.where(f"batch < {before}")).selectExpr(*self.schema.names)
-
-    def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows and return them as stored."""
-        folder = f"{self.path}/batch={batch}"
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(folder, partitionBy=self.partition_by)
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def append_unseen(self, batch: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Store one row for each key that no earlier batch holds. Equal keys must fall in the same partition."""
-        earlier = self.read(before=batch)
-        if self.partition_by:
-            present = [row[0] for row in rows.selectExpr(self.partition_by).distinct().collect()]
-            earlier = earlier.where(f"{self.partition_by} IN ({', '.join(map(str, present)) or 'NULL'})")
-        firsts = rows.selectExpr(*self.schema.names).dropDuplicates(list(keys))
-        return self.append(batch, _without_keys_of(firsts, earlier, keys, self.schema))
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
+    def append(self, batch: int | str, rows: DataFrame) -> None:
+        _overwrite(rows.select(*self.schema.names), f"{self.path}/batch={batch}")

@@ -1,14 +1,28 @@
 """The landing folder: one subfolder of uploaded CSV files per feed."""
 
+import logging
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
+from math import ceil
 
 import pyarrow as pa
 import pyarrow.fs as pa_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import first_match
+from tallyhouse.operators.frames import project, stack
+from tallyhouse.session import batched_file_lookup, default_settings
+from tallyhouse.sources import csv_text
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.tables import ANY_AGE, ORDER_LINE_COLUMNS, SUBSCRIBER_COLUMNS, text_schema
+from tallyhouse.sources.listing import list_tree
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import ORDER_LINE_COLUMNS, SUBSCRIBER_COLUMNS, text_schema
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -24,47 +38,132 @@ ORDERS = Feed("orders", "raw_order_lines", ORDER_LINE_COLUMNS)
 SUBSCRIBERS = Feed("subscribers", "raw_subscribers", SUBSCRIBER_COLUMNS)
 FEEDS = {feed.folder: feed for feed in (ORDERS, SUBSCRIBERS)}
 
+# A backlog is loaded so many files at a time, which bounds the names that Spark's reader is given at once.
+FILES_PER_LOAD = 100_000
+_RECORDS_PER_BATCH = 10_000
+# Spark's reader takes other paths for hidden files, archives, unfinished copies or patterns.
+_PLAIN_PATH = re.compile(r"(?:[^\W_][\w (),.+-]*/)*[^\W_][\w (),.+-]*\.(?:csv|txt)", re.IGNORECASE)
 _CSV = {
     # The header is skipped, not matched. Short records are padded and long ones cut; "" inside quotes is one quote.
     "header": True,
     "mode": "PERMISSIVE",
-    "maxColumns": 250_000,
+    "maxColumns": csv_text.REGULAR_FIELDS + 1,
     "escape": '"',
     "lineSep": "\n",
-    # Without this, one name like "orders [1].csv" makes a stream read every file of its batch twice.
-    "recursiveFileLookup": True,
-    # Uploads have no checksum files, and on a mounted folder the search for one fails if the name holds a colon.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
 }
 
 
-def read_feed(spark: SparkSession, landing: str, feed: Feed, multi_line: bool = True) -> DataFrame:
-    """All records of a feed as text, each with its ``file_name``. Empty fields are null.
+class LoadedTable:
+    """An append-only table that takes the records of each landed file exactly once.
 
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file. Turn it off for
-    very large files that have none. As everywhere in Spark, files named ``_*`` or ``.*`` are not data.
+    A load writes its rows, and the ledger of the files that they came from, into one hidden folder. Renaming that
+    folder commits both at once, so a rerun or a restart neither loses nor doubles a record.
     """
-    reader = spark.read.schema(text_schema(feed.columns)).options(multiLine=multi_line, **_CSV)
-    return _records(reader.csv(f"{landing}/{feed.folder}"), feed)
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._folder = Folder(spark, path)
+
+    def read(self) -> DataFrame:
+        """The rows of all loads; none before the first."""
+        paths = [self.path] if self._folder.exists() else []
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def load_new_files(
+        self,
+        landing: str,
+        feed: Feed,
+        transform: Callable[[DataFrame], DataFrame],
+        multi_line: bool = True,
+        files_per_load: int = FILES_PER_LOAD,
+    ) -> DataFrame:
+        """Append the transformed records of the feed's files that the ledger lacks, and return the added rows.
+
+        A file is known by its path below the feed. One that cannot be opened is logged and left for the next run.
+        ``multi_line=False`` lets Spark split large files; those with a line break inside quotes still load whole.
+        A feed may have no subfolder yet, but a missing landing folder is a mistake.
+        """
+        if not Folder(self.spark, landing).exists():
+            raise FileNotFoundError(f"There is no landing folder at {landing}")
+        self._folder.create()
+        source, added = f"{landing}/{feed.folder}", []
+        done = int((self._folder.last_name("load=*") or "0").removeprefix("load="))
+        for number, files in enumerate(self._backlog(source, done, multi_line, files_per_load), done + 1):
+            rows = transform(_read_files(files, source, feed, multi_line)).select(*self.schema.names)
+            rows.write.parquet(f"{self.path}/_pending", mode="overwrite")
+            files.select("path").write.parquet(f"{self.path}/_pending/_ledger")
+            self._folder.rename("_pending", f"load={number:09}")
+            added.append(f"{self.path}/load={number:09}")
+        return self.spark.read.schema(self.schema).parquet(*added)
+
+    def _backlog(self, source: str, loads: int, multi_line: bool, files_per_load: int) -> list[DataFrame]:
+        """The new files that can be read, in as many parts as their number needs."""
+        if not Folder(self.spark, source).exists():
+            return []
+        files = list_tree(self.spark, source).select("path")
+        if loads:
+            ledger = self.spark.read.schema("path string").parquet(f"{self.path}/load=*/_ledger/*.parquet")
+            files = files.join(ledger, "path", "left_anti")
+        seen, counts = Observation(), ("count(regular) AS readable", "count(error) AS failed", "min(error) AS error")
+        screened = materialize(_screened(files, source, multi_line).observe(seen, *map(F.expr, counts)), "new-files")
+        if seen.get.get("failed"):
+            log.warning("%(failed)d files could not be read and are left for the next load: %(error)s", seen.get)
+        parts = ceil(seen.get.get("readable", 0) / files_per_load)
+        return [screened.where(f"error IS NULL AND pmod(hash(path), {parts}) = {part}") for part in range(parts)]
 
 
-def stream_feed(
-    spark: SparkSession, landing: str, feed: Feed, multi_line: bool = True, files_per_batch: int = 100_000
-) -> DataFrame:
-    """The records of ``read_feed`` as a stream that takes each file name once, however old the file."""
-    reader = spark.readStream.schema(text_schema(feed.columns)).options(
-        multiLine=multi_line, fileNameOnly=True, maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch, **_CSV
+def list_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Every file under the landing folder with its feed (null outside a subfolder) and its size in bytes."""
+    return project(
+        list_tree(spark, landing),
+        file_name="substring_index(path, '/', -1)",
+        feed="if(contains(path, '/'), substring_index(path, '/', 1), NULL)",
+        size_bytes="size_bytes",
     )
-    return _records(reader.csv(f"{landing}/{feed.folder}"), feed)
 
 
-def _records(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """Take the CR of a CRLF line end off each record's last field.
+def _screened(files: DataFrame, source: str, multi_line: bool) -> DataFrame:
+    """For each ``path``, whether the file is ``regular`` enough for Spark's reader, or the ``error`` on reading it."""
+    spark = files.sparkSession
+    uri, is_pattern = Folder(spark, source).arrow_uri(), any(sign in source for sign in "[]{}*?\\")
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = pa_fs.FileSystem.from_uri(uri)
+
+        def verdict(path: str) -> dict:
+            try:
+                with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                    regular = csv_text.is_regular(stream.read, multi_line)
+            except OSError as error:
+                return {"path": path, "error": str(error)}
+            return {"path": path, "regular": regular and not is_pattern and bool(_PLAIN_PATH.fullmatch(path))}
+
+        schema = pa.schema({"path": pa.string(), "regular": pa.bool_(), "error": pa.string()})
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([verdict(path) for path in batch["path"].to_pylist()], schema)
+
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "path")
+    return spread.mapInArrow(screen, "path string, regular boolean, error string")
+
+
+def _read_files(files: DataFrame, source: str, feed: Feed, multi_line: bool) -> DataFrame:
+    """The records of one load's screened files as text, each with its ``file_name``. Empty fields are null."""
+    listed = files.select("path", "regular").collect()
+    regular = [f"{source}/{path}" for path, is_regular in listed if is_regular]
+    parts = [read_regular_files(files.sparkSession, regular, feed, multi_line)]
+    if len(regular) < len(listed):
+        parts.append(_parse_in_tasks(files.where("NOT regular").select("path"), source, feed))
+    return stack(parts)
+
+
+def read_regular_files(spark: SparkSession, paths: list[str], feed: Feed, multi_line: bool = True) -> DataFrame:
+    """Records through Spark's reader, with the CR of a CRLF line end taken off each record's last field.
 
     Left to detect line ends itself, the parser would rewrite those inside quotes and misread a file
     that mixes LF and CRLF.
     """
+    with default_settings(spark, batched_file_lookup(spark)):
+        parsed = spark.read.schema(text_schema(feed.columns)).options(multiLine=multi_line, **_CSV).csv(paths)
     backwards = feed.columns[::-1]
     last_filled = first_match([(f"{name} IS NOT NULL", feed.columns.index(name)) for name in backwards], -1)
     records = parsed.selectExpr(
@@ -80,25 +179,17 @@ def _records(parsed: DataFrame, feed: Feed) -> DataFrame:
     return ended.selectExpr(*fields, "file_name")
 
 
-def list_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Every file under the landing folder with its feed (null outside a subfolder) and its size in bytes.
+def _parse_in_tasks(files: DataFrame, source: str, feed: Feed) -> DataFrame:
+    uri, columns = Folder(files.sparkSession, source).arrow_uri(), [*feed.columns, "file_name"]
 
-    Spark's own file sources pass over empty and hidden files, which are just the ones to notice before
-    a load. So tasks list the subfolders, side by side, and no file is opened.
-    """
-    uri = Folder(spark, landing).arrow_uri()
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = pa_fs.FileSystem.from_uri(uri)
+        schema = pa.schema(dict.fromkeys(columns, pa.string()))
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                records = csv_text.records(stream.read, len(feed.columns))
+                while some := list(islice(records, _RECORDS_PER_BATCH)):
+                    names = [path.rpartition("/")[2]] * len(some)
+                    yield pa.RecordBatch.from_arrays([*zip(*some), names], schema=schema)
 
-    def open_folders(batches):
-        """Replace each folder, which is a row without a size, by the root's entries or by a feed's files."""
-        files, root = pa_fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            yield batch.filter(batch["size_bytes"].is_valid())
-            for feed in batch.filter(batch["size_bytes"].is_null())["file_name"].to_pylist():
-                selector = pa_fs.FileSelector(f"{root}/{feed}", recursive=True) if feed else pa_fs.FileSelector(root)
-                entries = [entry for entry in files.get_file_info(selector) if entry.is_file or not feed]
-                rows = [{"file_name": entry.base_name, "feed": feed, "size_bytes": entry.size} for entry in entries]
-                yield pa.RecordBatch.from_pylist(rows, batch.schema)
-
-    top = spark.sql("SELECT string(NULL) AS file_name, string(NULL) AS feed, bigint(NULL) AS size_bytes")
-    feeds = top.mapInArrow(open_folders, top.schema).repartition(len(FEEDS) + 1)
-    return feeds.mapInArrow(open_folders, top.schema)
+    return files.mapInArrow(parse, text_schema(columns))

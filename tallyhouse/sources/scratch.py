@@ -1,18 +1,21 @@
 """Intermediate results that survive the loss of any executor."""
 
 import tempfile
-import threading
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CHANGING_SETTINGS = threading.Lock()
-_running_writes: Counter[SparkSession] = Counter()
+from tallyhouse.session import default_settings
+from tallyhouse.sources.folders import Folder
+
+_WHILE_STORING = {
+    # Nothing reads a stored step's shuffle again. Left to garbage collection, a job would hold those of all its steps.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+}
+_recordings: dict[SparkSession, list[str]] = {}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -37,11 +40,27 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    with _shuffle_files_released(spark):
+    if spark in _recordings:
+        _recordings[spark].append(path)
+    with default_settings(spark, _WHILE_STORING):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``materialize`` stores for this session inside the block as it ends. Use the results before that."""
+    if spark in _recordings:
+        raise RuntimeError("This session's intermediate results are being recorded already")
+    _recordings[spark] = []
+    try:
+        yield
+    finally:
+        for path in _recordings.pop(spark):
+            parent, name = path.rsplit("/", 1)
+            Folder(spark, parent).remove(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the actions inside the block; lost parts are computed again."""
@@ -55,26 +74,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="tallyhouse-")
-
-
-@contextmanager
-def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files as it ends, not at some later garbage collection.
-
-    Nothing reads them again, and a job of many steps would otherwise hold the shuffles of all its steps at once.
-    A session's own choice is respected.
-    """
-    with _CHANGING_SETTINGS:
-        ours = _running_writes[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
-        if ours:
-            _running_writes[spark] += 1
-            spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        with _CHANGING_SETTINGS:
-            if ours:
-                _running_writes[spark] -= 1
-                if not _running_writes[spark]:
-                    del _running_writes[spark]
-                    spark.conf.unset(_SHUFFLE_CLEANUP)

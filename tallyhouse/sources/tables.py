@@ -76,15 +76,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A bronze layer is a data folder too, whose tables have no suffix."""
+def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict[str, bool]]:
+    """A table's path and reader options. A bronze layer is a data folder too: no suffix, and a subfolder per load."""
     path = table_path(data_dir, name)
-    return path if Folder(spark, path).exists() else f"{data_dir}/{name}"
+    return (path, {}) if Folder(spark, path).exists() else (f"{data_dir}/{name}", {"recursiveFileLookup": True})
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_locate(spark, data_dir, name))
+    path, options = _locate(spark, data_dir, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path, **options)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -95,6 +96,6 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A raw table as a stream: each of its Parquet files is read once, whenever it arrives."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-    path = _locate(spark, data_dir, name)
+    path, options = _locate(spark, data_dir, name)
     # A file stream accepts a lone file only in the form of a pattern.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}") if Folder(spark, path).is_file() else path)
+    return reader.parquet(table_path(data_dir, f"{{{name}}}") if Folder(spark, path).is_file() else path, **options)

@@ -1,11 +1,12 @@
-"""The warehouse: layers of plain Parquet tables under one location."""
+"""The warehouse: layers of Parquet tables under one location."""
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.text import literal
+from tallyhouse.sources.incremental import ReplacedTable
 from tallyhouse.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -18,8 +19,8 @@ LOGGED_ROWS = 20
 class Warehouse:
     """Tables at ``<location>/<layer>/<name>``; a layer comes into being with its first table.
 
-    The layers are ``bronze`` (raw text), ``silver`` (clean), ``gold`` (the stars), ``kpi``, ``live`` (kept by
-    streams) and ``reports``. Without a location, the warehouse is a new one in the shared scratch space.
+    The layers are ``bronze`` (raw text), ``silver`` (clean), ``gold`` (the stars), ``kpi``, ``live`` (kept batch by
+    batch), ``models`` and ``reports``. Without a location, the warehouse is a new one in the shared scratch space.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None):
@@ -33,32 +34,28 @@ class Warehouse:
         """Where a stream remembers its progress. It lies with the tables, as neither is of use without the other."""
         return self.path("checkpoints", job)
 
+    def table(self, layer: str, name: str, schema: StructType | None = None) -> ReplacedTable:
+        return ReplacedTable(self.spark, self.path(layer, name), schema)
+
+    def has(self, layer: str, *names: str) -> bool:
+        """Whether all these tables have been stored."""
+        return all(self.table(layer, name).commit().version for name in names)
+
     def read(self, layer: str, name: str, stamped: bool = False) -> DataFrame:
         """A stored table, with its load stamp only if ``stamped``."""
-        rows = self.spark.read.parquet(self.path(layer, name))
+        rows = self.table(layer, name).read()
         return rows if stamped else rows.drop(*LOAD_STAMPS.values())
 
     def replace(self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table in full and return the stored rows, without the load stamp.
 
-        A stop half-way leaves the table incomplete until the job is run again.
+        Readers see the old rows until all the new ones are there, also if the job stops half-way.
         """
         stamp = LOAD_STAMPS.get(layer)
         stamped = rows.selectExpr("*", f"current_timestamp() AS {stamp}") if stamp else rows
-        writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(layer, name), partitionBy=list(partition_by) or None)
-        stored = self.spark.read.schema(rows.schema).parquet(self.path(layer, name))
+        stored = self.table(layer, name, rows.schema).replace(stamped, partition_by)
         return stored.select(*rows.columns) if partition_by else stored
 
-    def register(self, layer: str, name: str, prefix: str = "") -> None:
-        """Let SQL read a stored table as ``<prefix><layer>.<name>``, in every session that shares the catalog.
-
-        The entry is a view of the table's folder, so it follows each refresh and owns no files.
-        """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {literal(self.path('catalog', layer))}")
-        folder = self.path(layer, name).replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{layer}.{name} AS SELECT * FROM parquet.`{folder}`")
-
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a job's findings whole in the ``reports`` layer, and log their first rows."""
         stored = self.replace("reports", name, rows)

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.parsing import to_day
-from tallyhouse.functions.periods import quarter_code
 from tallyhouse.functions.text import fingerprint
-from tallyhouse.operators.frames import extend, project
+from tallyhouse.operators.dedup import first_arrivals
+from tallyhouse.operators.frames import project
 from tallyhouse.sources.incremental import BatchTable
 from tallyhouse.sources.tables import ORDER_LINE_COLUMNS, text_schema
 from tallyhouse.sources.warehouse import Warehouse
@@ -15,24 +14,21 @@ from tallyhouse.streaming.job import StreamJob
 class DistinctLines(StreamJob):
     """Appends the first copy of each line. Copies are equal in all text columns, whenever they were loaded.
 
-    A copy may come at any time, so a state store would have to hold every line for ever. The output
-    table serves as that memory instead: a batch is reduced to its own distinct lines, inside each task
-    first, and then compared with the stored digests of the order quarters that it touches.
+    A copy may come at any time, so the state store keeps the digest of every line, without a watermark.
+    A batch looks up only its own digests, and never reads the stored lines.
     """
 
     name = "distinct_lines"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        schema = text_schema(ORDER_LINE_COLUMNS).add("digest", "binary", nullable=False).add("quarter", "integer")
-        self.table = BatchTable(self.spark, warehouse.path("live", self.name), schema, partition_by="quarter")
+        self.table = BatchTable(self.spark, warehouse.path("live", self.name), text_schema(ORDER_LINE_COLUMNS))
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return project(raw, *ORDER_LINE_COLUMNS)
+        return first_arrivals(project(raw, *ORDER_LINE_COLUMNS, digest=fingerprint(ORDER_LINE_COLUMNS)), ["digest"])
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        lines = extend(rows, digest=fingerprint(ORDER_LINE_COLUMNS), quarter=quarter_code(to_day("order_date")))
-        self.table.append_unseen(batch, lines, ["digest"])
+        self.table.append(batch, rows)
 
     def read(self) -> DataFrame:
-        return project(self.table.read(), *ORDER_LINE_COLUMNS)
+        return self.table.read()

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.exact import total
-from tallyhouse.functions.periods import month_start, quarter_code
+from tallyhouse.functions.periods import month_start
 from tallyhouse.operators.cleaning import clean_sales
-from tallyhouse.operators.frames import project, summarize
+from tallyhouse.operators.dedup import deduplicate
+from tallyhouse.operators.frames import extend, project, summarize
 from tallyhouse.sources.incremental import KeyedTable
 from tallyhouse.sources.tables import empty_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -24,9 +25,9 @@ class HighLossAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        schema = self.transform(empty_table(self.spark, "raw_order_lines")).schema
+        schema = extend(self.transform(empty_table(self.spark, "raw_order_lines")), batch="0L").schema
         path = warehouse.path("live", self.name)
-        self.table = KeyedTable(self.spark, path, schema, _ALERT, slice_by=quarter_code("order_month"))
+        self.table = KeyedTable(self.spark, path, schema, _ALERT, lambda rows: deduplicate(rows, _ALERT, ["batch"]))
 
     def transform(self, raw: DataFrame) -> DataFrame:
         lines = project(
@@ -46,7 +47,7 @@ class HighLossAlerts(StreamJob):
         ).where("high_loss_lines > 0")
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(rows)
+        self.table.upsert(extend(rows, batch=f"{batch}L"))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("batch")

@@ -4,30 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.exact import cents, from_cents, ratio
-from tallyhouse.functions.periods import month_start, quarter_code
+from tallyhouse.functions.periods import month_start
 from tallyhouse.operators.cleaning import clean_sales, dated_lines
-from tallyhouse.operators.frames import project, stack, summarize
-from tallyhouse.sources.incremental import BatchTable, KeyedTable
-from tallyhouse.sources.scratch import cached
+from tallyhouse.operators.dedup import first_arrivals
+from tallyhouse.operators.frames import extend, project, stack, summarize
+from tallyhouse.sources.incremental import ReplacedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import StreamJob
 
-# What a batch adds to a month. Amounts are in hundredths.
-_SUBTOTALS = {
-    "line_count": "count(*)",
-    "sales": "sum(sales)",
-    "profit": "sum(profit)",
-    "margin": "sum(margin)",
-    "margins": "count(margin)",
-}
-_RUNNING = (*_SUBTOTALS, "total_orders")
+# A month's running sums. Amounts are in hundredths.
+_RUNNING = ("line_count", "sales", "profit", "margin", "margins", "total_orders")
 
 
 class MonthlyRevenue(StreamJob):
     """Adds each batch to the totals of its lines' order months, which restates earlier months for late lines.
 
-    Orders are counted exactly. Those already counted lie in a table, of which a batch reads only the
-    quarters that it has lines in.
+    Orders are counted exactly. The state store knows those already counted in each month, so a batch
+    looks up only its own.
     """
 
     name = "monthly_revenue"
@@ -35,34 +28,31 @@ class MonthlyRevenue(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         months = StructType.fromDDL(", ".join(["month DATE", *(f"{name} BIGINT" for name in _RUNNING)]))
-        orders = StructType.fromDDL("month DATE NOT NULL, order_id STRING NOT NULL, quarter INT")
-        self.months = KeyedTable(self.spark, warehouse.path("live", self.name), months, ["month"], slice_by="0")
-        self.counted_orders = BatchTable(self.spark, warehouse.path("live", "counted_orders"), orders, "quarter")
+        self.months = ReplacedTable(self.spark, warehouse.path("live", self.name), months)
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return project(
-            dated_lines(clean_sales(raw)),
-            "order_id",
-            month=month_start("order_date"),
-            quarter=quarter_code("order_date"),
+        """What each line adds to its month, and one more row for each order that is new to the month."""
+        lines = extend(dated_lines(clean_sales(raw)), month=month_start("order_date"))
+        amounts = project(
+            lines,
+            "month",
+            line_count="1L",
             sales=cents("sales_amount"),
             profit=cents("profit_amount"),
             margin=cents("profit_margin_pct"),
+            margins="bigint(profit_margin_pct IS NOT NULL)",
+            total_orders="0L",
         )
+        orders = project(lines.where("order_id IS NOT NULL"), "month", "order_id")
+        return stack([amounts, project(first_arrivals(orders, orders.columns), "month", total_orders="1L")])
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Each batch makes one version of the months, which shows whether it has been added already."""
-        if self.months.version() > batch:
-            return
-        with cached(rows):
-            orders = rows.where("order_id IS NOT NULL")
-            new_orders = self.counted_orders.append_unseen(batch, orders, ["month", "order_id"])
-            parts = [
-                self.months.read(),
-                summarize(rows, ["month"], **_SUBTOTALS, total_orders="0L"),
-                summarize(new_orders, ["month"], total_orders="count(*)"),
-            ]
-            self.months.replace(summarize(stack(parts), ["month"], **{name: f"sum({name})" for name in _RUNNING}))
+        """Each batch makes one version of the months. One that was added already runs only to restore the state."""
+        if self.months.commit().version > batch:
+            rows.write.format("noop").mode("append").save()
+        else:
+            sums = {name: f"sum({name})" for name in _RUNNING}
+            self.months.replace(summarize(stack([rows, self.months.read()]), ["month"], **sums))
 
     def read(self) -> DataFrame:
         return project(

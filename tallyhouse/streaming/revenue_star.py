@@ -1,6 +1,7 @@
 """The revenue star, kept current from a stream of raw order lines."""
 
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +9,7 @@ from tallyhouse.jobs.concurrency import run_together
 from tallyhouse.operators import star
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.operators.frames import project
-from tallyhouse.sources.incremental import BatchTable
+from tallyhouse.sources.incremental import BatchTable, KeyedTable
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import empty_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -30,12 +31,11 @@ _FACT_COLUMNS = (
     "record_flag",
     "loaded_at",
 )
-_PLACE = ("country", "region", "subregion", "city")
 
 # Each dimension's builder, and the columns that tell its rows apart.
 _DIMENSIONS = {
     "dim_product": (star.dim_product, ("product_name",)),
-    "dim_geography": (star.dim_geography, _PLACE),
+    "dim_geography": (star.dim_geography, star.PLACE),
     "dim_date": (star.dim_date, ("date_id",)),
 }
 
@@ -48,25 +48,25 @@ class RevenueStar(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         lines = self.transform(empty_table(self.spark, "raw_order_lines"))
-        self.fact = self._table("fact_revenue", project(lines, *_FACT_COLUMNS))
-        self.dimensions = {name: self._table(name, build(lines)) for name, (build, _) in _DIMENSIONS.items()}
+        fact, distinct = project(lines, *_FACT_COLUMNS), methodcaller("distinct")
+        self.fact = BatchTable(self.spark, warehouse.path("live", "fact_revenue"), fact.schema)
+        self.dimensions = {
+            name: KeyedTable(self.spark, warehouse.path("live", name), build(lines).schema, keys, distinct)
+            for name, (build, keys) in _DIMENSIONS.items()
+        }
 
     def transform(self, raw: DataFrame) -> DataFrame:
         lines = star.with_dimension_keys(clean_sales(raw, keep=["loaded_at"]))
-        return project(lines, *_FACT_COLUMNS, "product_name", *_PLACE, "order_date")
+        return project(lines, *_FACT_COLUMNS, "product_name", *star.PLACE, "order_date")
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Dimensions go first, so that a reader never finds a fact whose key is missing."""
         with cached(rows):
             additions = {
-                name: partial(self.dimensions[name].append_unseen, batch, build(rows), keys)
-                for name, (build, keys) in _DIMENSIONS.items()
+                name: partial(self.dimensions[name].upsert, build(rows)) for name, (build, _) in _DIMENSIONS.items()
             }
             run_together(self.spark, additions)
-            self.fact.append(batch, project(rows, *_FACT_COLUMNS))
+            self.fact.append(batch, rows)
 
     def read(self) -> DataFrame:
         return self.fact.read()
-
-    def _table(self, name: str, like: DataFrame) -> BatchTable:
-        return BatchTable(self.spark, self.warehouse.path("live", name), like.schema)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions import rules
 from tallyhouse.operators.churn import ACTIVE_AT_HIGH_RISK
+from tallyhouse.operators.dedup import deduplicate
 from tallyhouse.operators.frames import project, summarize
 from tallyhouse.operators.subscriptions import base_records, latest, update_records
-from tallyhouse.sources.incremental import KeyedTable, hash_slices
+from tallyhouse.sources.incremental import KeyedTable
 from tallyhouse.sources.tables import empty_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import StreamJob
@@ -25,29 +26,32 @@ class RiskWatchlist(StreamJob):
     name = "risk_watchlist"
     source = "subscriber_updates"
 
-    def __init__(self, warehouse: Warehouse, slices: int | None = None):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         schema = self._base_entries(empty_table(self.spark, "raw_subscribers")).schema
-        slice_by = hash_slices(self.spark, "customer_id", slices)
-        self.table = KeyedTable(self.spark, warehouse.path("live", self.name), schema, ["customer_id"], slice_by)
+        self.table = KeyedTable(self.spark, warehouse.path("live", self.name), schema, ["customer_id"], self._listed)
 
     def start_from(self, raw_subscribers: DataFrame) -> None:
         """List those who qualify in the base extract, unless the list exists."""
-        if not self.table.version():
+        if not self.table.commit().version:
             self.table.replace(self._base_entries(raw_subscribers))
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        if not self.table.version():
+        if not self.table.commit().version:
             raise RuntimeError("List the base extract with start_from before streaming updates")
         return summarize(update_records(raw), ["customer_id"], entry=latest(_ENTRY))
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(project(rows, "customer_id", "entry.*", listed="entry IS NOT NULL"), keep="listed")
+        self.table.upsert(project(rows, "customer_id", "entry.*", listed="entry IS NOT NULL", batch=f"{batch}L"))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("listed", "batch")
 
     @staticmethod
     def _base_entries(raw_subscribers: DataFrame) -> DataFrame:
         entries = project(base_records(raw_subscribers).where(ACTIVE_AT_HIGH_RISK), "customer_id", entry=_ENTRY)
-        return project(entries, "customer_id", "entry.*")
+        return project(entries, "customer_id", "entry.*", listed="true", batch="-1L")
+
+    @staticmethod
+    def _listed(versions: DataFrame) -> DataFrame:
+        return deduplicate(versions, ["customer_id"], ["batch"]).where("listed")

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.operators.cleaning import clean_sales, clean_subscribers
+from tallyhouse.sources.landing import Feed
 from tallyhouse.sources.tables import SCHEMAS, SUBSCRIBER_COLUMNS, table_path
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def sample_data(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
@@ -134,6 +137,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got == tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted)
 
 
+def csv_text(feed: Feed, *rows: dict) -> str:
+    records = [[row[name] for name in feed.columns] for row in rows]
+    return "\n".join(",".join(fields) for fields in [feed.columns, *records])
+
+
 def land(landing: Path, feed: str, name: str, text: str) -> Path:
     """Put a file with exactly this text into a landing folder."""
     path = landing / feed / name
@@ -142,6 +150,11 @@ def land(landing: Path, feed: str, name: str, text: str) -> Path:
     return path
 
 
+def files_under(folder: str) -> dict[Path, tuple[int, int]]:
+    """The size and the time of writing of each Parquet file."""
+    return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in Path(folder).rglob("*.parquet")}
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

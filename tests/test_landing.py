@@ -2,13 +2,15 @@
 
 import random
 from collections import Counter
+from io import BytesIO
 
 import pytest
 
-from tallyhouse.jobs.bronze import append_new_files
+from tallyhouse.jobs.bronze import append_new_files, bronze_table
 from tallyhouse.operators.file_audit import audit_files
-from tallyhouse.sources.landing import ORDERS, list_files, read_feed
-from tests.support import at, land, raw_table, values
+from tallyhouse.sources import csv_text, landing, listing
+from tallyhouse.sources.landing import ORDERS, list_files
+from tests.support import at, files_under, land, raw_table, stop, values
 
 WIDTH = len(ORDERS.columns)
 
@@ -19,28 +21,35 @@ def padded(*fields) -> tuple:
 
 def random_file(dice: random.Random) -> tuple[str, list[list[str]]]:
     """A well-formed CSV text in a random style, and the records that it holds."""
-    pieces = ["a", " ", ",", '"', "\n", "\r\n", "\rx", "\\", "NULL", "é", "#", "\t", "😀"]
+    pieces = ["a", " ", ",", '"', "\n", "\r\n", "\\", "NULL", "é", "#", "\t", "😀"]
+    headers = ["a,b", "\ufeffRow Id", '"a","b"', ",,"]
+    if dice.random() < 0.4:
+        pieces += ["\r", "\rx", "\x00"]
+        headers += ["", "\ufeff", " ", '"never closed']
     line_ends = dice.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
-    text, records = dice.choice(["a,b", "\ufeffRow Id", '"a","b"', " ", ",,"]), []
+    text, records = dice.choice(headers), []
     for _ in range(dice.randint(0, 8)):
         width = dice.choice([1, 2, WIDTH - 1, WIDTH, WIDTH, WIDTH + 1])
         record = ["".join(dice.choices(pieces, k=dice.randint(0, 3))) for _ in range(width)]
         written = []
         for field in record:
-            must_quote = "," in field or "\n" in field or field.startswith('"') or record == [""]
+            must_quote = "," in field or "\n" in field or field[:1] == '"' or field[-1:] == "\r" or record == [""]
             written.append('"' + field.replace('"', '""') + '"' if must_quote or dice.random() < 0.2 else field)
         text += dice.choice(line_ends) * dice.randint(1, 2) + ",".join(written)
         records.append(record)
     return text + dice.choice(["", *line_ends]), records
 
 
-def test_any_well_formed_file_is_read_back_and_audited_exactly(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_any_well_formed_file_is_read_back_and_audited_exactly(spark, warehouse, tmp_path, multi_line):
     dice = random.Random(3)
-    files = {f"f {number}+%.csv": random_file(dice) for number in range(150)}
+    files = {f"f {number}+{dice.choice('éé %')}.csv": random_file(dice) for number in range(400)}
     for name, (text, _) in files.items():
         land(tmp_path, "orders", name, text)
     expected = Counter((*padded(*record), name) for name, (_, records) in files.items() for record in records)
-    assert Counter(values(append_new_files(warehouse, str(tmp_path), ORDERS).drop("loaded_at"))) == expected
+    for _ in range(2):
+        stored = append_new_files(warehouse, str(tmp_path), ORDERS, multi_line)
+        assert Counter(values(stored.drop("loaded_at"))) == expected
 
     rows = [
         {"file_name": name, "feed": "orders", "landed_at": at("2024-01-01"), "file_text": text}
@@ -55,28 +64,93 @@ def test_any_well_formed_file_is_read_back_and_audited_exactly(spark, warehouse,
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
-def test_ragged_records_and_repeated_headers_load(spark, tmp_path, multi_line):
+def test_ragged_records_and_repeated_headers_load(warehouse, tmp_path, multi_line):
     land(tmp_path, "orders", "a.csv", 'id,order\r\n1,"x,y"\r\n\r\nid,order\r\n,,\r\n' + "v," * 25 + "\r\n")
-    rows = read_feed(spark, str(tmp_path), ORDERS, multi_line).drop("file_name")
+    rows = append_new_files(warehouse, str(tmp_path), ORDERS, multi_line).drop("file_name", "loaded_at")
     assert values(rows) == [padded("1", "x,y"), padded("id", "order"), padded(), padded(*"v" * WIDTH)]
 
 
 @pytest.mark.parametrize("broken", ['"never closed,2\n3,4\n', '"closed" early,2\n"a"b"c\n'])
-def test_broken_quoting_stops_nothing(spark, tmp_path, broken):
+def test_broken_quoting_stops_nothing(warehouse, tmp_path, broken):
     land(tmp_path, "orders", "broken.csv", "header\nbefore\n" + broken)
     land(tmp_path, "orders", "sound.csv", "header\nsound\n")
-    assert {"before", "sound"} <= set(values(read_feed(spark, str(tmp_path), ORDERS), "row_id"))
+    assert {"before", "sound"} <= set(values(append_new_files(warehouse, str(tmp_path), ORDERS), "row_id"))
+
+
+def test_files_that_trip_spark_s_reader_load_whole(warehouse, tmp_path):
+    names = ["_u.csv", ".d.csv", "x._COPYING_", "plain.csv.gz", "_old/_spark_metadata", "again/plain.csv.gz"]
+    files = dict.fromkeys(names, ("h\n1,a\n", [["1", "a"]])) | {
+        "no header.csv": ("\n1,a\n2,b\n", [["1", "a"], ["2", "b"]]),
+        "only a mark.csv": ("\ufeff\n1,a\n", [["1", "a"]]),
+        "returns.csv": ('h\n1,"a\r"\n1,"a\r",,\r\n1,a\r,\n1,a\r', [["1", "a\r"]] * 4),
+        "wide.csv": ("h\n" + "v," * 300_000 + "\n2,b", [["v"] * WIDTH, ["2", "b"]]),
+        "long.csv": ('h\n"' + "line\n" * 600_000 + '",a', [["line\n" * 600_000, "a"]]),
+    }
+    for name, (text, _) in files.items():
+        land(tmp_path, "orders", name, text)
+    assert Counter(values(append_new_files(warehouse, str(tmp_path), ORDERS).drop("loaded_at"))) == Counter(
+        (*padded(*record), name.split("/")[-1]) for name, (_, records) in files.items() for record in records
+    )
+
+
+def test_ordinary_files_stay_on_spark_s_reader(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "_parse_in_tasks", stop)
+    for number, text in enumerate(["h", '\ufeff"h",i\r\n1,"a\r\n""b"""\r\n\r\n', 'h\n2,5" disk\n,,\n' * 100_000]):
+        land(tmp_path, "orders", f"Orders (copy {number}).CSV", text)
+    assert append_new_files(warehouse, str(tmp_path), ORDERS).count() == 300_000
+
+
+@pytest.mark.parametrize("step", [1, 2, 7])
+def test_parsing_does_not_depend_on_where_reads_end(step):
+    dice = random.Random(4)
+
+    def trickle(text: str) -> csv_text.Read:
+        stream = BytesIO(text.encode())
+        return lambda _: stream.read(step)
+
+    for text, records in (random_file(dice) for _ in range(200)):
+        assert list(map(tuple, csv_text.records(trickle(text), WIDTH))) == [padded(*record) for record in records]
+        assert csv_text.is_regular(trickle(text), True) == csv_text.is_regular(BytesIO(text.encode()).read, True)
+
+
+def test_an_unreadable_file_stops_nothing_and_is_loaded_once_it_can_be(warehouse, tmp_path, caplog):
+    land(tmp_path, "orders", "sound.csv", "h\n1")
+    # Reading a process's memory from its start is an I/O error, whoever runs the test.
+    (tmp_path / "orders" / "late.csv").symlink_to("/proc/self/mem")
+    assert values(append_new_files(warehouse, str(tmp_path), ORDERS), "row_id") == ["1"]
+    assert "1 files could not be read" in caplog.text
+    (tmp_path / "orders" / "late.csv").unlink()
+    land(tmp_path, "orders", "late.csv", "h\n2")
+    assert sorted(values(append_new_files(warehouse, str(tmp_path), ORDERS), "row_id")) == ["1", "2"]
+
+
+def test_a_backlog_is_loaded_in_bounded_parts(warehouse, tmp_path):
+    for number in range(12):
+        land(tmp_path, "orders", f"{number}.csv", f"h\n{number}")
+    table = bronze_table(warehouse, ORDERS)
+    table.load_new_files(str(tmp_path), ORDERS, lambda rows: rows.selectExpr("*", "now() loaded_at"), files_per_load=4)
+    assert sorted(values(table.read(), "int(row_id)")) == list(range(12))
+    assert len({path.parent for path in files_under(table.path) if path.parent.name != "_ledger"}) == 3
 
 
 def test_listing_shows_every_file_with_its_bytes(spark, tmp_path):
-    landing = tmp_path / "landing é"
-    land(landing, "orders", "empty.csv", "")
-    land(landing, "orders", "_hidden.csv", "\ufeff\r\n")
-    land(landing, "misc/old", "memo 100%.txt", "é")
-    land(landing, "", "stray.txt", "abc")
-    assert set(values(list_files(spark, str(landing)))) == {
+    folder = tmp_path / "landing é"
+    land(folder, "orders", "empty.csv", "")
+    land(folder, "orders", "_hidden.csv", "\ufeff\r\n")
+    land(folder, "misc/old", "memo 100%.txt", "é")
+    land(folder, "", "stray.txt", "abc")
+    assert set(values(list_files(spark, str(folder)))) == {
         ("empty.csv", "orders", 0),
         ("_hidden.csv", "orders", 5),
         ("memo 100%.txt", "misc", 2),
         ("stray.txt", None, 3),
     }
+
+
+def test_nested_folders_are_listed_by_several_tasks(spark, tmp_path):
+    paths = {f"orders/{month}/{day}.csv" for month in range(12) for day in range(3)}
+    for path in paths:
+        land(tmp_path, "", path, "")
+    listed = listing.list_tree(spark, str(tmp_path))
+    assert sorted(values(listed, "path")) == sorted(paths)
+    assert len(listed.inputFiles()) >= 2 + spark.sparkContext.defaultParallelism

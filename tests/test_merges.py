@@ -1,10 +1,16 @@
 """Merging batches into stored tables: in any order, any number of times, and after a stop."""
 
+from functools import partial
+from itertools import permutations
+
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.jobs.merges import CurrentSales, CurrentSubscribers, split_by_arrival
+from tallyhouse.operators.dedup import deduplicate
 from tallyhouse.sources.folders import Folder
-from tests.support import Stop, at, line, raw_table, stop, subscriber, update, values
+from tallyhouse.sources.incremental import KeyedTable
+from tests.support import Stop, at, files_under, line, raw_table, stop, subscriber, update, values
 
 
 def test_a_late_or_repeated_update_never_displaces_a_newer_record(spark, warehouse):
@@ -14,8 +20,8 @@ def test_a_late_or_repeated_update_never_displaces_a_newer_record(spark, warehou
         update(2, "2024-03-01", "new", monthlycharges="1"),
     ]
     later = [update(3, "2024-02-01", "changed", monthlycharges="9"), update(4, "2024-03-01", "new", monthlycharges="2")]
-    for slices, batch in enumerate([newer, later, newer], start=3):
-        current = CurrentSubscribers(warehouse, slices)
+    for batch in [newer, later, newer]:
+        current = CurrentSubscribers(warehouse)
         current.start_from(base)
         current.merge(raw_table(spark, "subscriber_updates", batch))
 
@@ -45,12 +51,47 @@ def test_a_correction_that_changes_month_leaves_no_old_version(spark, warehouse,
     assert current.rejects.read().count() == 2
 
 
-def test_a_merge_rewrites_only_the_months_that_it_touches(spark, warehouse):
+def test_a_merge_writes_only_its_own_rows(spark, warehouse):
+    people, sales = CurrentSubscribers(warehouse), CurrentSales(warehouse)
+    people.start_from(raw_table(spark, "raw_subscribers", [subscriber(f"s{number}") for number in range(5000)]))
+    sales.merge(raw_table(spark, "raw_order_lines", [line(row_id=str(number)) for number in range(5000)]))
+    before = files_under(warehouse.location)
+    people.merge(raw_table(spark, "subscriber_updates", [update(n, "2024-03-01", f"s{n}") for n in range(20)]))
+    sales.merge(raw_table(spark, "raw_order_lines", CORRECTION))
+
+    after = files_under(warehouse.location)
+    assert before.items() <= after.items()
+    assert sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys()) == 20 + len(CORRECTION)
+    assert dict(values(people.read().groupBy("origin").count())) == {"unchanged": 4980, "updated": 20}
+
+
+@pytest.mark.parametrize("amounts", list(permutations(["100", "200"])))
+def test_one_load_in_two_batches_has_one_winner_and_keeps_all_rejects(spark, warehouse, amounts):
     current = CurrentSales(warehouse)
-    current.merge(raw_table(spark, "raw_order_lines", JANUARY))
-    before = set(current.table.live_paths())
-    current.merge(raw_table(spark, "raw_order_lines", CORRECTION))
-    assert [path.rsplit("=")[-1] for path in before & set(current.table.live_paths())] == ["202106"]
+    for sales in amounts:
+        current.merge(raw_table(spark, "raw_order_lines", [line(sales=sales), line(row_id=" ")]))
+    assert values(current.read(), "sales_amount") == [200]
+    assert current.rejects.read().count() == 2
+
+
+def test_changes_are_merged_into_runs_and_then_the_base_and_do_not_pile_up(spark, tmp_path):
+    def versions(keys: int, batch: int):
+        return spark.range(0, keys, 1, 1).selectExpr("xxhash64(id) AS key", f"{batch} AS batch")
+
+    newest = partial(deduplicate, keys=["key"], order_by=["batch"])
+    table = KeyedTable(spark, str(tmp_path), versions(0, 0).schema, ["key"], newest)
+    table.replace(versions(20_000, 0))
+    for batch in range(1, 10):
+        table.upsert(versions(10 - batch, batch))
+    assert (table.commit().slot, len(table.read().inputFiles())) == (0, 3)
+    assert sorted(values(table.read().where("batch > 0"), "batch")) == list(range(1, 10))
+
+    sizes = []
+    for batch in range(10, 41):
+        table.upsert(versions(20_000, batch))
+        sizes.append(len(files_under(str(tmp_path))))
+    assert values(table.read(), "count(*)", "min(batch)") == [(20_000, 40)]
+    assert max(sizes[15:]) <= max(sizes[:15])
 
 
 def test_a_merge_stopped_before_its_commit_changes_nothing(spark, warehouse, monkeypatch):
@@ -66,9 +107,9 @@ def test_a_merge_stopped_before_its_commit_changes_nothing(spark, warehouse, mon
 
 def test_a_version_cannot_be_published_twice(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    folder.publish("1.json", "first")
+    folder.publish("1.json", b"first")
     with pytest.raises(FileExistsError):
-        folder.publish("1.json", "second")
+        folder.publish("1.json", b"second")
     assert folder.read_text("1.json") == "first"
 
 

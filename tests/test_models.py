@@ -7,11 +7,26 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyhouse.jobs import scoring
 from tallyhouse.models import churn, forecast, lifetime, recommendations, segments
 from tallyhouse.plans import predictions
 from tallyhouse.plans.definitions import sql_definitions
+from tallyhouse.sources.landing import SUBSCRIBERS
+from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import line, lines_of, run_sql, sample_data, subscriber, subscribers_of, values, write_data
+from tests.support import (
+    csv_text,
+    land,
+    line,
+    lines_of,
+    raw_table,
+    run_sql,
+    sample_data,
+    subscriber,
+    subscribers_of,
+    values,
+    write_data,
+)
 
 
 def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
@@ -83,6 +98,36 @@ def test_the_planted_cause_is_the_first_reason(spark):
     assert set(values(reasons, "customer_id")) == {row["customerid"] for row in rows if row["churn"] == "No"}
 
 
+def test_no_value_is_given_the_effect_of_another(spark):
+    def group(contract: str | None, count: int, leaving: float) -> list[dict]:
+        churns = ["Yes" if number < leaving * count else "No" for number in range(count)]
+        return [subscriber(f"{contract}-{n}", contract=contract, churn=left) for n, left in enumerate(churns)]
+
+    usual = group("Month-to-month", 1200, 0.5) + group("Two year", 800, 0.05)
+    spellings = group("two year", 3, 0) + group("TWO YEAR\t", 3, 0) + group("MONTH-TO-MONTH", 3, 0)
+    rows = usual + spellings + group(None, 4, 0) + group("Trial", 15, 0.9) + group("Weekly", 1, 0)
+    reasons = churn.reason_codes(subscribers_of(spark, rows)).where("attribute = 'contract_type'")
+    effects = dict(values(reasons, "attribute_value", "log_odds_increase"))
+    assert effects.keys() == {"Month-to-month", "MONTH-TO-MONTH", "(Rare value)"}
+    assert effects["Month-to-month"] == effects["MONTH-TO-MONTH"] != effects["(Rare value)"]
+
+
+def test_the_stored_model_scores_each_arriving_file_once_and_like_the_trained_one(spark, warehouse, tmp_path):
+    rows = voucher_users_leave(300)
+    scoring.store_churn_model(warehouse, raw_table(spark, "raw_subscribers", rows))
+    trained = dict(values(churn.score_subscribers(subscribers_of(spark, rows)), "customer_id", "churn_probability"))
+
+    unseen = subscriber("unseen", paymentmethod="Barter", contract="", monthlycharges="n/a", churn="Maybe")
+    for name in ("monday.csv", "tuesday.csv", "tuesday.csv"):
+        land(tmp_path, "subscribers", name, csv_text(SUBSCRIBERS, *rows[:50], subscriber(" "), unseen))
+        scores = scoring.score_new_files(Warehouse(spark, warehouse.location), str(tmp_path))
+
+    assert Counter(values(scores, "file_name")) == {"monday.csv": 51, "tuesday.csv": 51}
+    for name, label, chance in values(scores, "customer_id", "label", "churn_probability"):
+        assert (label is None and 0 < chance < 1) if name == "unseen" else chance == pytest.approx(trained[name])
+    assert values(warehouse.read("reports", "new_scores_quality"), "labelled_rows") == [50, 50]
+
+
 def test_predicted_lifetimes_recover_known_monthly_churn(spark):
     dice, hazards, rows = random.Random(2), {"Month-to-month": 0.05, "Two year": 0.01}, []
     for number in range(8000):
@@ -150,6 +195,17 @@ def test_forecast_repeats_a_steady_season_and_its_backtest_sees_no_later_lines(s
     assert list(rows[rows.region == "New"].forecast_revenue) == [0] * 6 + [100] * 6
 
 
+def test_the_oldest_real_month_counts_and_a_stray_date_does_not(spark):
+    def forecasts(rows: list[dict]) -> list[float]:
+        return values(forecast.forecast_revenue(lines_of(spark, rows)).orderBy("month_start"), "forecast_revenue")
+
+    growing = [line(order_date=f"{n % 12 + 1}/1/{2018 + n // 12}", sales=str(1000 + 10 * n)) for n in range(2, 72)]
+    whole = forecasts(growing)
+    assert whole == pytest.approx([1000 + 10 * n for n in range(66, 78)], rel=0.02)
+    assert forecasts([line(order_date="1/1/1970"), *growing]) == pytest.approx(whole, rel=1e-12)
+    assert all(abs(a - b) > 0.01 for a, b in zip(forecasts([growing[0] | {"sales": "1"}, *growing[1:]]), whole))
+
+
 def test_a_one_off_deal_does_not_become_a_season(spark):
     flat = [line(order_date=f"{month}/1/{year}") for year in range(2020, 2024) for month in range(1, 13)]
     lines = lines_of(spark, [*flat, line(order_date="3/3/2023", sales="1000000")])

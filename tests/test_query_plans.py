@@ -8,7 +8,7 @@ from tallyhouse.operators import star
 from tallyhouse.operators.quality import split_by_quality
 from tallyhouse.plans import inputs
 from tallyhouse.plans.catalog import named_queries
-from tallyhouse.sources.landing import SUBSCRIBERS, read_feed
+from tallyhouse.sources.landing import SUBSCRIBERS, read_regular_files
 from tests.support import land, sample_data
 
 # The JVM interprets a method of more bytes than this.
@@ -43,9 +43,9 @@ def test_cleaning_and_facts_are_one_compiled_stage(spark, explain, clean, fact):
 
 
 def test_loading_and_quarantine_are_compiled(spark, explain, tmp_path):
-    land(tmp_path, "subscribers", "a.csv", "header")
+    path = land(tmp_path, "subscribers", "a.csv", "header")
     raw = inputs.raw_lines(spark, sample_data("sf0.001"))
-    for table in (read_feed(spark, str(tmp_path), SUBSCRIBERS), *split_by_quality(raw)):
+    for table in (read_regular_files(spark, [str(path)], SUBSCRIBERS), *split_by_quality(raw)):
         assert method_size(explain(table, "codegen")) < LARGEST_COMPILED_METHOD
 
 

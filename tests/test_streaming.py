@@ -17,6 +17,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     at,
+    files_under,
     forget_last_commit,
     line,
     lines_of,
@@ -88,6 +89,23 @@ def test_only_exact_copies_are_dropped(spark, run_twice):
     assert_same_rows(run_twice(DistinctLines, first, others).read(), distinct)
 
 
+def test_a_small_batch_does_not_read_the_stored_lines(spark, warehouse, tmp_path):
+    inbox, job = Path(table_path(str(tmp_path), "raw_order_lines")), DistinctLines(warehouse)
+    inbox.mkdir()
+
+    def deliver(name: str, rows: list[dict]):
+        pq.write_table(arrow_table("raw_order_lines", rows), inbox / name)
+        running = job.start(stream_table(spark, str(tmp_path), "raw_order_lines"), state_partitions=2)
+        running.awaitTermination()
+        return running.lastProgress.stateOperators[0]
+
+    deliver("history.parquet", [line(row_id=str(number)) for number in range(2000)])
+    for stored in files_under(job.table.path):
+        stored.write_text("deliberately unreadable")
+    state = deliver("small.parquet", [line(row_id="new"), *[line(row_id="7")] * 500])
+    assert (state.numRowsTotal, state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2001, 1, 1)
+
+
 def test_an_alert_covers_lines_from_before_and_after_it(run_twice):
     first = [line(profit="300"), line(customer_id=None, order_date=None, profit="-2000")]
     others = [

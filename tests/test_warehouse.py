@@ -1,20 +1,27 @@
 """The stored layers: loading each file once, replacing tables in full, and running again after a stop."""
 
 import os
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
-from tallyhouse.jobs import bronze, build, gold, silver
-from tallyhouse.jobs.publish import publish_views
-from tallyhouse.plans import kpis, layers
+from tallyhouse.jobs import audit, bronze, build, gold, joinable, silver
+from tallyhouse.jobs.kpis import KPIS, read_kpis
+from tallyhouse.jobs.publish import publish_views, view_totals
+from tallyhouse.plans import kpis, layers, quality
 from tallyhouse.plans.definitions import sql_definitions
-from tallyhouse.sources.landing import ORDERS, SUBSCRIBERS, Feed
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.landing import ORDERS, SUBSCRIBERS
+from tallyhouse.sources.scratch import materialize, scratch_folder, temporary_results
+from tallyhouse.sources.warehouse import Warehouse
 from tests.support import (
     Stop,
     assert_same_rows,
-    forget_last_commit,
+    at,
+    csv_text,
+    files_under,
     land,
     line,
     raw_table,
@@ -26,11 +33,6 @@ from tests.support import (
 )
 
 
-def csv_text(feed: Feed, *rows: dict) -> str:
-    records = [[row[name] for name in feed.columns] for row in rows]
-    return "\n".join(",".join(fields) for fields in [feed.columns, *records])
-
-
 @pytest.fixture
 def landing(tmp_path):
     folder = tmp_path / "landing"
@@ -69,15 +71,19 @@ def test_a_mistyped_landing_folder_is_an_error(warehouse, tmp_path):
         build.build_warehouse(warehouse, str(tmp_path / "landign"))
 
 
-def test_a_load_stopped_before_its_checkpoint_doubles_nothing(warehouse, landing):
+def test_a_load_stopped_before_its_commit_loses_and_doubles_nothing(warehouse, landing, monkeypatch):
     bronze.append_new_files(warehouse, str(landing), ORDERS)
-    forget_last_commit(warehouse, ORDERS.table)
-    assert bronze.append_new_files(warehouse, str(landing), ORDERS).count() == 2
+    land(landing, "orders", "second.csv", csv_text(ORDERS, line()))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Folder, "rename", stop)
+        bronze.append_new_files(warehouse, str(landing), ORDERS)
+    assert bronze.read_bronze(warehouse, ORDERS).count() == 2
+    assert bronze.append_new_files(warehouse, str(landing), ORDERS).count() == 3
 
 
 def test_a_stopped_build_is_completed_by_the_next(spark, warehouse, landing, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(build, "kpis", stop)
+        patch.setattr(gold, "store_kpis", stop)
         build.build_warehouse(warehouse, str(landing))
     summary = build.build_warehouse(warehouse, str(landing))
 
@@ -87,7 +93,7 @@ def test_a_stopped_build_is_completed_by_the_next(spark, warehouse, landing, mon
     assert sizes["clean_sales"] == sizes["fact_revenue"] == (2, 150.5)
     assert sizes["clean_subscribers"] == sizes["fact_churn"] == (1, 70)
     from_bronze = kpis.monthly_revenue_trend(spark, f"{warehouse.location}/bronze")
-    assert_same_rows(warehouse.read("kpi", "monthly_revenue_trend"), from_bronze)
+    assert_same_rows(read_kpis(warehouse)["monthly_revenue_trend"], from_bronze)
 
 
 def test_refresh_leaves_nothing_of_earlier_contents(spark, warehouse):
@@ -120,10 +126,80 @@ def test_an_incomplete_fact_stops_the_refresh(spark, warehouse, monkeypatch):
 def test_published_views_hold_what_their_definitions_say(spark, warehouse):
     data_dir, definitions = sample_data("sf0.001"), sql_definitions()
     layers.publish_views(spark, data_dir, warehouse.location)
-    names = values(publish_views(spark, silver.read_silver(warehouse), gold.read_gold(warehouse)), "view_name")
+    names = values(publish_views(warehouse), "view_name")
     assert len(names) == 14
     for name in set(names) - set(gold.STARS):
         assert_same_rows(spark.sql(f"SELECT * FROM {name}"), run_sql(definitions[name], data_dir))
+    for name in KPIS:
+        assert values(spark.sql(f"SELECT * FROM {name}")) == values(getattr(kpis, name)(spark, data_dir))
+
+
+def test_views_keep_the_old_rows_through_a_failed_refresh_and_follow_the_next(spark, warehouse):
+    def raw(count: int) -> list:
+        people = raw_table(spark, "raw_subscribers", [subscriber()] * count)
+        return [people, raw_table(spark, "raw_order_lines", [line()] * count)]
+
+    build.refresh_warehouse(warehouse, *raw(1))
+    reader = spark.newSession()
+    publish_views(Warehouse(reader, warehouse.location))
+    before = set(values(view_totals(reader)))
+    assert {("clean_sales", 1, 100), ("dim_date", 1, None), ("ltv_by_segment", 1, 420)} < before
+
+    failing = [rows.where("assert_true(rand() > 1, 'disk full') IS NULL") for rows in raw(9)]
+    with pytest.raises(PySparkException, match="disk full"):
+        build.refresh_warehouse(warehouse, *failing)
+    assert set(values(view_totals(reader))) == before
+
+    stored_files = []
+    for count in (2, 3, 4):
+        gold.build_gold(warehouse, silver.build_silver(warehouse, *(rows.coalesce(1) for rows in raw(count))))
+        amounts = set(values(view_totals(reader), "table_name", "amount_total"))
+        assert amounts == {(name, amount and count * amount) for name, _, amount in before}
+        stored_files.append(len(list(Path(warehouse.location).rglob("*"))))
+    assert stored_files == sorted(stored_files, reverse=True)
+
+
+def test_the_audit_passes_a_sound_warehouse_and_tells_each_kind_of_damage(spark, warehouse, landing):
+    build.build_warehouse(warehouse, str(landing))
+    assert values(audit.audit_warehouse(warehouse), "passed") == [True] * 10
+
+    fact, days = warehouse.read("gold", "fact_churn"), warehouse.read("gold", "dim_date")
+    warehouse.replace("gold", "fact_churn", fact.union(fact))
+    warehouse.replace("gold", "dim_date", days.replace("Weekend", None))
+    Path(warehouse.path("gold", "dim_product")).rename(warehouse.path("gold", "mislaid"))
+    files = files_under(warehouse.location)
+    assert set(values(audit.audit_warehouse(warehouse).where("NOT passed").drop("passed"))) == {
+        ("fact_churn", 2, 0, 1, 0),
+        ("dim_date", 1, 1, 1, None),
+        ("dim_product", 0, 1, 0, None),
+        ("fact_revenue", 2, 0, 0, 2),
+    }
+    assert files_under(warehouse.location) == files
+    assert ("fact_churn", 2) in values(quality.table_row_counts(spark, "", warehouse.location))
+    relationships = quality.check_relationships(spark, "", warehouse.location)
+    assert values(relationships.where("NOT passed"), "dimension", "orphan_rows") == [("dim_product", 2)]
+
+
+def test_facts_keep_their_totals_when_joined_to_the_dimensions_by_key(spark, warehouse):
+    people = [subscriber(), subscriber(contract="Two year", loaded_at=at("2024-01-01"))]
+    people = raw_table(spark, "raw_subscribers", people)
+    sold = [line(), line(subregion=None), line(product="TEAM CHAT", subregion="N-2"), line(product=None, city=None)]
+    build.refresh_warehouse(warehouse, people, raw_table(spark, "raw_order_lines", sold))
+    joinable.build_joinable_dimensions(warehouse, people)
+    assert set(values(joinable.publish_joinable_star(warehouse))) == {
+        ("dim_product", "Team Chat", 1, 3, 300),
+        ("dim_product", None, 0, 1, 100),
+        ("dim_geography", None, 1, 4, 400),
+        ("dim_date", "Q1-2022", 1, 4, 400),
+        ("dim_customer", "Two year", 1, 2, 140),
+    }
+
+    build.refresh_warehouse(warehouse, people, raw_table(spark, "raw_order_lines", [line(product="New")] * 2))
+    joined = "SELECT product_name, sum(sales_amount) FROM fact_revenue JOIN dim_product_by_key USING (product_key)"
+    assert values(spark.sql(f"{joined} GROUP BY ALL")) == [("New", 200)]
+    warehouse.replace("gold", "dim_customer_by_key", warehouse.read("gold", "dim_customer"))
+    with pytest.raises(gold.LayerMismatch, match="dim_customer"):
+        joinable.publish_joinable_star(warehouse)
 
 
 def test_accepted_and_quarantined_lines_are_the_input(spark, warehouse):
@@ -138,10 +214,20 @@ def test_accepted_and_quarantined_lines_are_the_input(spark, warehouse):
 
 
 def test_scratch_space_is_in_the_shared_folder(spark):
-    first, second = scratch_folder(spark, "rows"), scratch_folder(spark, "rows")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://shared/"}, sparkContext=spark.sparkContext)
+    first, second = scratch_folder(session, "rows"), scratch_folder(session, "rows")
     assert first != second
-    assert first.startswith(shared) and second.startswith(shared)
+    assert first.startswith("hdfs://shared/") and second.startswith("hdfs://shared/")
+
+
+def test_only_the_results_made_inside_the_block_are_deleted(spark):
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    earlier = materialize(spark.range(3), "rows")
+    with temporary_results(spark):
+        files = materialize(earlier, "rows").inputFiles()
+    assert earlier.count() == 3
+    assert not any(Folder(spark, path).exists() for path in files)
+    assert spark.sparkContext.getCheckpointDir() == checkpoints
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
