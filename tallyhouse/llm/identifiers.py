@@ -8,7 +8,8 @@ _DIGITS = "regexp_replace(_span.value, '[^0-9]', '')"
 _REST_OF_CARD = r"(?:[0-9]{15,18}|[0-9]{3}(?:[\x20-][0-9]{4}){3})"
 _LUHN_TERM = "if(_at % 2 = 1, int(substr('0246813579', int(_digit) + 1, 1)), int(_digit))"
 _LUHN_TERMS = f"transform(split(reverse({_DIGITS}), ''), (_digit, _at) -> {_LUHN_TERM})"
-_IS_CARD = f"length({_DIGITS}) BETWEEN 16 AND 19 AND aggregate({_LUHN_TERMS}, 0, (_sum, _next) -> _sum + _next) % 10 = 0"
+_LUHN_SUM = f"aggregate({_LUHN_TERMS}, 0, (_sum, _next) -> _sum + _next)"
+_IS_CARD = f"length({_DIGITS}) BETWEEN 16 AND 19 AND {_LUHN_SUM} % 10 = 0"
 
 
 @dataclass(frozen=True)
@@ -42,13 +43,20 @@ IDENTIFIERS = {
     ),
     "card": Identifier(r"[0-9](?:[\x20-]?[0-9])++", _IS_CARD, _DIGITS, "[CARD]"),
     "phone": Identifier(r"\+[0-9][\x20().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 8 AND 15", _DIGITS, "[PHONE]", "+"),
-    # A card number with another number right beside it, which makes the run of digits as a whole fail as a card.
+    # Numbers with another one right beside them, which makes the run of digits as a whole fail the tests above.
     "crowded_card": Identifier(
         rf"[0-9](?:(?<=[0-9][\x20-].){_REST_OF_CARD}(?![0-9])|(?<![0-9].){_REST_OF_CARD}(?=[\x20-][0-9]))",
         _IS_CARD,
         _DIGITS,
         "[CARD]",
     ),
+    "crowded_phone": Identifier(
+        r"\+[0-9]{1,3}\x20?\([0-9]{2,4}\)\x20?[0-9]{3}[\x20.-][0-9]{4}(?=[\x20().-]++[0-9])",
+        "true",
+        _DIGITS,
+        "[PHONE]",
+        "+",
+    ),
 }
 
 

@@ -68,6 +68,7 @@ def test_masks_cover_overlapping_and_crowded_identifiers(spark):
         "😀 ann@example.org\ufeff, +1 (555) 010-0199.": "😀 [EMAIL]\ufeff, [PHONE].",
         "root@10.0.0.1 and 10.0.0.256": "[EMAIL] and 10.0.0.256",
         f"10.0.0.7 {CARD} {CARD}": "[IP] [CARD] [CARD]",
+        "+1 (555) 010-0199. 1234567": "[PHONE]. 1234567",
         "4111111111111112": "4111111111111112",
     }
     assert values(sanitise(table_of(spark, numbered(texts))).orderBy("doc_id"), "text") == list(texts.values())
