@@ -29,7 +29,7 @@ from tallyhouse.operators.frames import extend, project, stack, summarize
 from tallyhouse.sources.scratch import materialize
 
 # What tells documents apart, and orders them: the id, with null last, and then a hash of the text.
-_PLACE = {"rank": f"coalesce(bigint(doc_id), {2**63 - 1})", "variant": "hash(text)"}
+_PLACE = {"rank": f"coalesce(bigint(doc_id), {2**63 - 1})", "variant": "xxhash64(text)"}
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -126,7 +126,7 @@ def _sketches(texts: DataFrame, settings: Repeats) -> DataFrame:
             yield batch["rank"], batch["variant"], lists_of(words.by_text(windows[new]), anchors[new]), paragraphs
 
     paragraph = "struct<word: int, digest: long, buckets: array<long>>"
-    return map_batches(texts, sketch, f"rank long, variant int, anchors array<long>, paragraphs array<{paragraph}>")
+    return map_batches(texts, sketch, f"rank long, variant long, anchors array<long>, paragraphs array<{paragraph}>")
 
 
 def _shared_anchors(sketches: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def _details(texts: DataFrame, settings: Repeats) -> DataFrame:
             )
 
     paragraph = "struct<digest: long, shingles: array<long>>"
-    return map_batches(texts, describe, f"rank long, variant int, windows array<long>, paragraphs array<{paragraph}>")
+    return map_batches(texts, describe, f"rank long, variant long, windows array<long>, paragraphs array<{paragraph}>")
 
 
 def _first_windows(details: DataFrame) -> DataFrame:
@@ -205,7 +205,8 @@ def _spans(words: HashedWords, marked: np.ndarray) -> pa.ListArray:
     joined[words.text_offsets] = False
     firsts, lasts = np.flatnonzero(marked & ~joined[:-1]), np.flatnonzero(marked & ~joined[1:])
     by_text = words.by_text(firsts)
-    positions = np.array([np.repeat(words.byte_offsets[:-1], np.diff(by_text)), words.starts[firsts], words.ends[lasts]])
+    text_starts = np.repeat(words.byte_offsets[:-1], np.diff(by_text))
+    positions = np.array([text_starts, words.starts[firsts], words.ends[lasts]])
     continuation_bytes = np.flatnonzero((words.data & 0xC0) == 0x80)
     origin, start, end = (positions - np.searchsorted(continuation_bytes, positions)).astype(np.int32)
     return lists_of(by_text, pa.record_batch({"start": start - origin, "end": end - origin}).to_struct_array())
