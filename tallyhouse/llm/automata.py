@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 # Stands for the end of a string, and for the beginning in a count of adjacent symbols.
 BOUNDARY = "$"
 # The symbols of credentials, in classes whose members tend to be interchangeable.
-CLASSES = (digits, ascii_lowercase[:6], ascii_lowercase[6:], ascii_uppercase[:6], ascii_uppercase[6:], *"+/_.=-", BOUNDARY)
+CLASSES = (digits, "abcdef", ascii_lowercase[6:], "ABCDEF", ascii_uppercase[6:], *"+/_.=-", BOUNDARY)
 SYMBOLS = "".join(CLASSES)
 # Smoothing: the weight of a class that a state never showed, and of the even spread within a class.
 _UNSEEN_CLASS = 0.05
@@ -91,7 +91,7 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.001) -> Aut
 
 
 def chain_automaton(pair_counts: Mapping[str, int]) -> Automaton:
-    """The automaton whose state is the last symbol. Each count is raised by one, so that it memorises no rare string."""
+    """The automaton whose state is the last symbol. Counts are raised by one, so that it memorises no rare string."""
     states = BOUNDARY + SYMBOLS.removesuffix(BOUNDARY)
 
     def steps(last: str) -> dict[str, tuple[float, int]]:

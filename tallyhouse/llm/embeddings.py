@@ -107,7 +107,7 @@ def close_pairs(left: np.ndarray, right: np.ndarray | None, threshold: float) ->
 
 
 def _tile_pairs(distinct: DataFrame, tile_vectors: int) -> DataFrame:
-    """Each vector once for each ``pair`` that its tile is in; its ``side`` is -1 or 1, or 0 where a tile meets itself."""
+    """Each vector once for each ``pair`` of its tile. Its ``side`` is -1 or 1, or 0 where a tile meets itself."""
     blocks = materialize(summarize(distinct, ["block"], copies="count(*)"), "vector-blocks")
     vectors = salted_join(project(distinct, "block", "node", "embedding", weight="copies"), blocks, "block", "node")
     tiles = f"ceil(copies / {tile_vectors})"

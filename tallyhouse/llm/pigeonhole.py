@@ -30,7 +30,7 @@ _PROBES_PER_BATCH = 1 << 18
 
 
 def near_pairs(fingerprints: DataFrame, distance: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Each pair ``a`` < ``b`` of a stored table of distinct ``fingerprint`` values within the distance, once or more."""
+    """Each pair ``a`` < ``b`` of stored, distinct ``fingerprint`` values within the distance, once or more."""
     blocks = group_bits(_bit_pair_counts(fingerprints))
     layout = choose_layout(blocks, _block_histograms(fingerprints, blocks), distance, bucket_rows)
     return probe_and_verify(fingerprints, layout)

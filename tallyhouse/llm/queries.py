@@ -9,7 +9,7 @@ from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.repeats import cut_repeats
 from tallyhouse.llm.sanitising import sanitise
-from tallyhouse.llm.secrets import PATTERNS, scan_secrets
+from tallyhouse.llm.secret_scan import PATTERNS, scan_secrets
 from tallyhouse.llm.simhash import simhash_groups
 from tallyhouse.llm.spans import span_list, uncovered
 from tallyhouse.llm.token_counts import apply_edits, count_tokens
@@ -86,7 +86,8 @@ def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_manifest(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
-    return project(pieces, "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    checksum = "crc32(ids) AS ids_crc32"
+    return project(pieces, "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def _span_report(found: DataFrame, *pattern_kinds: str) -> DataFrame:

@@ -44,7 +44,9 @@ class Inference:
     least_log_odds: float = 10.0
 
 
-def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, settings: Inference = Inference()) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, labelled: DataFrame | None = None, settings: Inference = Inference()
+) -> DataFrame:
     """One row per row: ``doc_id`` and its ``spans``, each a ``kind``, ``start``, ``end`` and best fitting ``format``.
 
     Spans are in code points, by start and then in the order of ``PATTERNS``; that of an assignment begins with its

@@ -101,8 +101,10 @@ def test_query_packs_every_id_once_with_little_padding(spark):
 def test_odd_documents_are_packed_in_several_pools(spark):
     rows = odd_documents()
     pieces = pack_documents(table_of(spark, rows), capacity=128, pool_pieces=50).collect()
-    found = Counter(
-        (piece.doc_id, *placed) for piece in pieces for placed in enumerate(np.frombuffer(piece.ids, "<u4"), piece.start)
-    )
-    assert found == Counter((row["doc_id"], *placed) for row, own in zip(rows, ids_of(rows)) for placed in enumerate(own))
+    found, expected = Counter(), Counter()
+    for piece in pieces:
+        found.update((piece.doc_id, *placed) for placed in enumerate(np.frombuffer(piece.ids, "<u4"), piece.start))
+    for row, own in zip(rows, ids_of(rows)):
+        expected.update((row["doc_id"], *placed) for placed in enumerate(own))
+    assert found == expected
     assert max(loads_of(pieces)) <= 128

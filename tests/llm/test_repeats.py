@@ -90,7 +90,7 @@ def test_a_large_group_of_near_copies_is_split_into_tiles_without_loss(spark):
 def test_links_between_the_tiles_of_one_bucket_are_all_found(spark):
     chain = {n: set(range(n, n + 10)) for n in range(25)}
     sets = chain | {100 + n: set(range(100 * (n // 2 + 1), 100 * (n // 2 + 1) + 8 + 2 * (n % 2))) for n in range(21)}
-    table = spark.createDataFrame([(name, list(own)) for name, own in sets.items()], "digest long, shingles array<long>")
+    table = spark.createDataFrame(zip(sets, map(list, sets.values())), "digest long, shingles array<long>")
     found = dict(values(clusters(table.selectExpr("digest", "0L AS bucket", f"{len(sets)} AS size"), table, 0.8, 3)))
     expected = smallest_reachable(sets, [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8])
     assert smallest_reachable(sets, found.items()) == expected

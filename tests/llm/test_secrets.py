@@ -11,7 +11,7 @@ import pytest
 
 from tallyhouse.llm.automata import chain_automaton, infer_automaton
 from tallyhouse.llm.queries import secret_spans
-from tallyhouse.llm.secrets import INFERRED, scan_secrets
+from tallyhouse.llm.secret_scan import INFERRED, scan_secrets
 from tests.llm.corpus import numbered, odd_documents, prose, sample_rows, table_of
 from tests.support import sample_data, values
 

@@ -41,7 +41,8 @@ def test_a_hot_key_is_spread_over_tasks_and_joined_as_usual(spark):
 
 
 def test_no_group_is_cut_by_the_end_of_a_batch():
-    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1], [], [1, 2, 3], [3], [4], [4, 5])]
+    keys = [[1, 1], [], [1, 2, 3], [3], [4], [4, 5]]
+    batches = [pa.record_batch({"key": pa.array(own, pa.int64())}) for own in keys]
     groups = [batch["key"][a:b].to_pylist() for batch, ranges in whole_groups(iter(batches), "key") for a, b in ranges]
     assert groups == [[1, 1, 1], [2], [3, 3], [4, 4], [5]]
 

@@ -36,7 +36,7 @@ def fingerprint(text: str | None) -> int:
 
 def grouped(rows: list[dict]) -> list[tuple]:
     prints = [fingerprint(row["text"]) for row in rows]
-    group = smallest_reachable(prints, [pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= 3])
+    group = smallest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 3])
     ids = {name: [] for name in group.values()}
     for row, own in zip(rows, prints):
         ids[group[own]] += [row["doc_id"]] * (row["doc_id"] is not None)
@@ -87,7 +87,8 @@ def test_exactly_the_first_row_of_each_group_stays(spark):
     rows = with_near_copies()
     documents = table_of(spark, rows)
     kept = drop_near_duplicates(documents)
-    assert Counter(values(kept, "doc_id")) == Counter(first for doc_id, _, first in set(grouped(rows)) if doc_id == first)
+    firsts = [first for doc_id, _, first in set(grouped(rows)) if doc_id == first]
+    assert Counter(values(kept, "doc_id")) == Counter(firsts)
     assert kept.columns == documents.columns
     assert kept.exceptAll(documents).isEmpty()
 
