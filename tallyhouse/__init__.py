@@ -1,3 +1,3 @@
 """Revenue and churn warehouse for subscription businesses, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

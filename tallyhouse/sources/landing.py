@@ -9,12 +9,11 @@ from math import ceil
 
 import pyarrow as pa
 import pyarrow.fs as pa_fs
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import first_match
-from tallyhouse.operators.frames import project, stack
+from tallyhouse.operators.frames import project, stack, summarize
 from tallyhouse.session import batched_file_lookup, default_settings
 from tallyhouse.sources import csv_text
 from tallyhouse.sources.folders import Folder
@@ -104,11 +103,11 @@ class LoadedTable:
         if loads:
             ledger = self.spark.read.schema("path string").parquet(f"{self.path}/load=*/_ledger/*.parquet")
             files = files.join(ledger, "path", "left_anti")
-        seen, counts = Observation(), ("count(regular) AS readable", "count(error) AS failed", "min(error) AS error")
-        screened = materialize(_screened(files, source, multi_line).observe(seen, *map(F.expr, counts)), "new-files")
-        if seen.get.get("failed"):
-            log.warning("%(failed)d files could not be read and are left for the next load: %(error)s", seen.get)
-        parts = ceil(seen.get.get("readable", 0) / files_per_load)
+        screened = materialize(_screened(files, source, multi_line), "new-files")
+        found = summarize(screened, readable="count(regular)", failed="count(error)", error="min(error)").first()
+        if found.failed:
+            log.warning("%d files could not be read and are left for the next load: %s", found.failed, found.error)
+        parts = ceil(found.readable / files_per_load)
         return [screened.where(f"error IS NULL AND pmod(hash(path), {parts}) = {part}") for part in range(parts)]
 
 

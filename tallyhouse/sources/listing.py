@@ -6,8 +6,7 @@ from itertools import islice
 
 import pyarrow as pa
 import pyarrow.fs as pa_fs
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import stack
 from tallyhouse.sources.folders import Folder
@@ -34,14 +33,12 @@ def list_tree(spark: SparkSession, folder: str) -> DataFrame:
 
     folders, levels = spark.sql("SELECT '' AS path, bigint(NULL) AS size_bytes"), []
     while True:
-        seen = Observation()
-        entries = folders.mapInArrow(open_folders, "path string, size_bytes long")
-        entries = materialize(entries.observe(seen, F.expr("count_if(size_bytes IS NULL) AS folders")), "listing")
+        entries = materialize(folders.mapInArrow(open_folders, "path string, size_bytes long"), "listing")
         levels.append(entries.where("size_bytes IS NOT NULL"))
-        if not seen.get["folders"]:
+        folders = entries.where("size_bytes IS NULL")
+        if folders.isEmpty():
             return stack(levels)
-        tasks = min(seen.get["folders"], spark.sparkContext.defaultParallelism)
-        folders = entries.where("size_bytes IS NULL").repartition(tasks)
+        folders = folders.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _entries(files: pa_fs.FileSystem, root: str, path: str) -> Iterator[tuple[str, int | None]]:
