@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.llm.chat import format_conversations
 from tallyhouse.llm.embeddings import embedding_groups
 from tallyhouse.llm.encoding import build_lexicon, encode_documents
 from tallyhouse.llm.identifiers import identifier_spans
@@ -38,6 +39,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(groups, "doc_id", fingerprint="format_string('%016x', fingerprint)", component_id="component_id")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans of its loss mask."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
 def token_counts_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens as it stands, and once its personal identifiers are masked."""
     counted = materialize(count_tokens(read_corpus(spark, data_dir)), "token-trees")

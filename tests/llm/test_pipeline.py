@@ -7,9 +7,10 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import queries
-from tallyhouse.llm.chat import format_conversations, read_back_digests
+from tallyhouse.llm.__main__ import QUERIES, main
+from tallyhouse.llm.chat import read_back_digests
 from tallyhouse.sources.scratch import materialize
-from tests.llm.corpus import document, numbered, odd_documents, prose, table_of
+from tests.llm.corpus import document, numbered, odd_documents, prose, sample_rows, table_of
 from tests.support import sample_data, values
 
 
@@ -52,25 +53,15 @@ def test_the_sample_corpus_ends_as_nearly_full_sequences(spark):
     assert 600 < documents < 900 and filled > 0.97
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.quality_verdicts,
-        queries.secret_spans,
-        queries.near_duplicate_groups,
-        queries.token_counts_after_masking,
-        queries.encoding_digests,
-        queries.personal_data_spans,
-        queries.near_duplicate_vectors,
-        queries.packed_sequences,
-        queries.repeated_passage_cuts,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_no_rows_give_no_rows(spark, empty_folder, query):
     assert query(spark, empty_folder).collect() == []
 
 
 def test_no_turns_give_no_conversations(spark, empty_folder):
-    turns = queries.read_corpus(spark, empty_folder, "conversations")
-    assert read_back_digests(format_conversations(turns)).collect() == []
+    assert read_back_digests(queries.formatted_chats(spark, empty_folder)).collect() == []
+
+
+def test_the_command_line_writes_a_whole_result(spark, tmp_path):
+    main(["quality_verdicts", "--data", sample_data("sf0.001"), "--output", str(tmp_path / "verdicts")])
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == len(sample_rows())
