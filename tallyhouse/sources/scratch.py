@@ -14,6 +14,8 @@ from tallyhouse.sources.folders import Folder
 _WHILE_STORING = {
     # Nothing reads a stored step's shuffle again. Left to garbage collection, a job would hold those of all its steps.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # A batch on its way to Python exists several times over, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 _recordings: dict[SparkSession, list[str]] = {}
 
