@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 
 from tallyhouse.llm.pretokens import PreTokenizer
-from tallyhouse.llm.tasks import list_parts, lists_of, offsets_of, ranges, string_parts, strings_of
+from tallyhouse.llm.tasks import list_parts, lists_of, offsets_of, overwritten, ranges, string_parts, strings_of
 from tallyhouse.llm.transducer import Lexicon
 
 # Words of up to these lengths are merged side by side in a matrix; longer ones one at a time.
@@ -55,7 +55,7 @@ class ByteBpe:
         else:
             known, table = lexicon.look_up(coded.dictionary)
             unseen = np.flatnonzero(~known)
-            table = _overwritten(table, unseen, self.merge(coded.dictionary.take(unseen)))
+            table = overwritten(table, unseen, self.merge(coded.dictionary.take(unseen)))
         ids, pretoken_offsets = list_parts(table.take(coded.indices))
         return lists_of(pretoken_offsets[offsets], ids)
 
@@ -85,7 +85,7 @@ class ByteBpe:
         parts.append(pa.array(map(self._merge_long, long), _IDS))
         merged = pa.concat_arrays(parts).take(np.argsort(np.argsort(length_class, kind="stable")))
         special = pc.index_in(words, self._special_words).fill_null(-1).to_numpy()
-        return _overwritten(merged, np.flatnonzero(special >= 0), self._special_ids.take(special[special >= 0]))
+        return overwritten(merged, np.flatnonzero(special >= 0), self._special_ids.take(special[special >= 0]))
 
     def _pair(self, left, right):
         return left * (self._blank + 1) + right
@@ -149,12 +149,6 @@ def shipped_byte_bpe(name: str) -> ByteBpe:
     return ByteBpe(SparkFiles.get(name))
 
 
-def _overwritten(lists: pa.Array, positions: np.ndarray, others: pa.Array) -> pa.Array:
-    sources = np.arange(len(lists))
-    sources[positions] = len(lists) + np.arange(len(others))
-    return pa.concat_arrays([lists, others]).take(sources)
-
-
 def _require_plain_byte_bpe(described: dict) -> None:
     model, splitter = described["model"], described["pre_tokenizer"] or {}
     options = [

@@ -47,6 +47,12 @@ class HashedWords:
         return np.searchsorted(words, self.text_offsets)
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string."""
+    data, offsets = string_parts(strings)
+    return _RollingHash(data + np.uint64(1), _BYTE_BASE).between(offsets[:-1], offsets[1:])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values with every bit made to depend on all others, by the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -58,7 +64,7 @@ class _RollingHash:
     """A polynomial hash modulo 2^64 of any range of the values, from two prefix sums."""
 
     def __init__(self, values: np.ndarray, base: int):
-        self._undo = np.cumprod(np.full(len(values), pow(base, -1, 1 << 64), np.uint64))
+        self._undo = np.cumprod(np.full(len(values) + 1, pow(base, -1, 1 << 64), np.uint64))
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * np.cumprod(np.full(len(values), base, np.uint64)), out=self._sums[1:])
 

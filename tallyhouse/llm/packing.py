@@ -1,7 +1,8 @@
 """Packing tokenised documents into training sequences of a fixed capacity, with little padding."""
 
 from collections.abc import Iterator
-from itertools import count, islice
+from functools import partial
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -9,11 +10,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.differencing import fit
-from tallyhouse.llm.tasks import SLICE_BYTES, Batches, id_and_text, list_parts, map_batches, text_slices
+from tallyhouse.llm.tasks import Batches, id_and_text, list_parts, map_batches, text_slices
 from tallyhouse.llm.vocabulary import WORD_BPE, WordEncoder, ship_tokenizer, shipped_word_encoder
 
 _SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SEQUENCES_PER_TASK = 1 << 32
+_PIECES_PER_BATCH = 256
 
 
 class Piece(NamedTuple):
@@ -51,15 +53,11 @@ def pack_documents(
 
     def pack(batches: Batches) -> Iterator[list]:
         pieces = _pieces(batches, shipped_word_encoder(shipped), capacity, end_id)
-        sequence_ids = count(TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
-        while pool := list(islice(pieces, pool_pieces)):
-            rows = []
-            for sequence, sequence_id in zip(pack_pieces(pool, capacity, max_padding), sequence_ids):
-                offset = 0
-                for doc_id, doc_tokens, start, ids in sequence:
-                    rows.append((doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.tobytes()))
-                    offset += len(ids)
-            yield list(zip(*rows))
+        pools = iter(lambda: list(islice(pieces, pool_pieces)), [])
+        sequences = chain.from_iterable(map(partial(pack_pieces, capacity=capacity, max_padding=max_padding), pools))
+        rows = _placed(sequences, TaskContext.get().partitionId() * _SEQUENCES_PER_TASK)
+        while some := list(islice(rows, _PIECES_PER_BATCH)):
+            yield list(zip(*some))
 
     return map_batches(id_and_text(documents), pack, _SCHEMA)
 
@@ -88,10 +86,18 @@ def pack_pieces(pieces: list[Piece], capacity: int, max_padding: float) -> list[
 
 
 def _pieces(batches: Batches, encoder: WordEncoder, capacity: int, end_id: int) -> Iterator[Piece]:
-    for batch in text_slices(batches, 4 * SLICE_BYTES):
+    for batch in text_slices(batches):
         ids, offsets = list_parts(encoder.encode(batch["text"]))
         ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
         offsets = (offsets + np.arange(len(offsets))).tolist()
         for doc_id, first, end in zip(batch["doc_id"].to_pylist(), offsets, offsets[1:]):
             for start in range(first, end, capacity):
                 yield Piece(doc_id, end - first, start - first, ids[start : min(start + capacity, end)])
+
+
+def _placed(sequences: Iterator[list[Piece]], first_id: int) -> Iterator[tuple]:
+    for sequence_id, sequence in enumerate(sequences, first_id):
+        offset = 0
+        for doc_id, doc_tokens, start, ids in sequence:
+            yield doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.tobytes()
+            offset += len(ids)

@@ -25,7 +25,7 @@ from tallyhouse.llm.hashed_words import HashedWords
 from tallyhouse.llm.joins import salted_join
 from tallyhouse.llm.spans import replaced
 from tallyhouse.llm.tasks import Batches, is_first, list_parts, lists_of, map_batches, offsets_of, ranges, text_slices
-from tallyhouse.operators.frames import extend, project, stack, summarize
+from tallyhouse.operators.frames import computed_once, extend, project, stack, summarize
 from tallyhouse.sources.scratch import materialize
 
 # What tells documents apart, and orders them: the id, with null last, and then a hash of the text.
@@ -102,7 +102,7 @@ def _with_cuts(documents: DataFrame, settings: Repeats) -> DataFrame:
     evidence = "struct(nvl2(anchors, coalesce(carried.text, ''), '') AS text, anchors, own_windows, later_paragraphs)"
     judged = placed.join(verdicts, list(_PLACE), "left").select("carried", find_cuts(F.expr(evidence)).alias("cuts"))
     shortened = replaced("carried.text", "transform(cuts, _cut -> struct(_cut.start, _cut.end, '' AS replacement))")
-    return extend(judged, text=f"if(size(cuts) > 0, {shortened}, carried.text)")
+    return computed_once(extend(judged, text=f"if(size(cuts) > 0, {shortened}, carried.text)"), "text", "cuts")
 
 
 def _sketches(texts: DataFrame, settings: Repeats) -> DataFrame:

@@ -31,6 +31,8 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
                 for column, field in zip(columns, fields, strict=True)
             ]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        # The worker outlives the task, and Arrow's allocator would keep its peak through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, parsed)
 
@@ -98,9 +100,16 @@ def list_parts(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(sizes)
 
 
+def overwritten(values: pa.Array, positions: np.ndarray, others: pa.Array) -> pa.Array:
+    """The values, with the others at these positions."""
+    sources = np.arange(len(values))
+    sources[positions] = len(values) + np.arange(len(others))
+    return pa.concat_arrays([values, others]).take(sources)
+
+
 def strings_of(offsets: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
     """The byte strings between consecutive offsets, without a copy of the bytes."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

@@ -11,12 +11,15 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from tallyhouse.llm.tasks import list_parts, lists_of, offsets_of
+from tallyhouse.llm.hashed_words import hash_strings
+from tallyhouse.llm.tasks import list_parts, lists_of, offsets_of, overwritten, string_parts, strings_of
 from tallyhouse.sources.shipping import ship_file
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
-_REMEMBERED_WORDS = 500_000
+# Words are remembered until they, their bytes or their ids reach these numbers.
+_REMEMBERED_WORDS, _REMEMBERED_BYTES, _REMEMBERED_IDS = 800_000, 10_000_000, 3_500_000
+_SLOTS = 4 * _REMEMBERED_WORDS
 _WORDS_PER_CALL = 1000
 _SEPARATOR = "\n"
 
@@ -32,6 +35,26 @@ def ship_tokenizer(spark: SparkSession, file: str) -> str:
     return ship_file(spark, path.name, path.read_bytes())
 
 
+class _Lists:
+    """Lists of numbers in arrays of a fixed size, beginning with an empty one. Appending copies nothing old."""
+
+    def __init__(self, numbers: int, kind: type):
+        self.values, self._offsets, self.count = np.zeros(numbers, kind), np.zeros(_REMEMBERED_WORDS + 1, np.int32), 1
+
+    @property
+    def offsets(self) -> np.ndarray:
+        return self._offsets[: self.count + 1]
+
+    def has_room(self, values: np.ndarray, offsets: np.ndarray) -> bool:
+        return self.count + len(offsets) <= len(self._offsets) and self.offsets[-1] + len(values) <= len(self.values)
+
+    def append(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        used = self.offsets[-1]
+        self.values[used : used + len(values)] = values
+        self._offsets[self.count : self.count + len(offsets)] = used + offsets
+        self.count += len(offsets) - 1
+
+
 class WordEncoder:
     """The ids that the library gives, without special tokens added, truncation or padding.
 
@@ -47,21 +70,35 @@ class WordEncoder:
         self._by_word = self._ids(probe) == [id_ for word in probe.split() for id_ in self._ids(word)]
         if self._by_word:
             self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._known_words, self._known_ids = _Lists(_REMEMBERED_BYTES, np.uint8), _Lists(_REMEMBERED_IDS, np.int32)
+        self._word_in_slot = np.zeros(_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
             return pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._known_words)
-        coded = pa.concat_arrays([self._known_words, words.flatten()]).dictionary_encode()
-        unseen = range(known, len(coded.dictionary), _WORDS_PER_CALL)
-        fresh = [self._encode_words(coded.dictionary.slice(first, _WORDS_PER_CALL).to_pylist()) for first in unseen]
-        table = pa.concat_arrays([self._known_ids, *fresh])
-        self._known_words, self._known_ids = coded.dictionary[:_REMEMBERED_WORDS], table[:_REMEMBERED_WORDS]
-        ids, word_offsets = list_parts(table.take(coded.indices[known:]))
+        coded = words.flatten().dictionary_encode()
+        ids, word_offsets = list_parts(self._look_up(coded.dictionary).take(coded.indices))
         return lists_of(word_offsets[words.offsets.to_numpy()], ids)
 
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A word's hash names the one slot in which it can be remembered."""
+        slots = hash_strings(words) % _SLOTS
+        found = self._word_in_slot[slots]
+        in_slots = strings_of(self._known_words.offsets, self._known_words.values).take(found)
+        unseen = np.flatnonzero(pc.not_equal(in_slots, words).to_numpy(zero_copy_only=False))
+        calls = np.array_split(unseen, len(unseen) // _WORDS_PER_CALL + 1)
+        fresh = pa.concat_arrays([self._encode_words(words.take(some).to_pylist()) for some in calls])
+        ids = overwritten(lists_of(self._known_ids.offsets, self._known_ids.values).take(found), unseen, fresh)
+
+        new = unseen[found[unseen] == 0]
+        new_words, new_ids = string_parts(words.take(new)), list_parts(ids.take(new))
+        if self._known_words.has_room(*new_words) and self._known_ids.has_room(*new_ids):
+            self._word_in_slot[slots[new]] = self._known_words.count + np.arange(len(new))
+            self._known_words.append(*new_words)
+            self._known_ids.append(*new_ids)
+        return ids
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
