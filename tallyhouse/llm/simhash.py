@@ -41,14 +41,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``simhash_groups``, with all its columns: the smallest id, nulls last.
 
-    Among rows of one id, the smallest fingerprint stays, and then any one. Columns may have any names.
+    Among rows of one id, a hash of the text decides, and among those with one text as well, any one stays.
+    Columns may have any names. Texts are not stored, and are shuffled only if the rows to drop are many.
     """
-    rows = _fingerprinted(documents, shingle_words, "struct(*) AS carried")
-    rows = materialize(rows.withColumn("row_key", F.monotonically_increasing_id()), "fingerprinted-documents")
-    keys = project(rows, "row_key", "fingerprint", doc_id="carried.doc_id")
-    groups = _first_of_groups(keys, "struct(doc_id IS NULL AS unnamed, doc_id, fingerprint, row_key)", distance)
-    later = salted_join(keys, groups, "fingerprint", "row_key").where("row_key != first.row_key").select("row_key")
-    return rows.join(broadcast_if_small(materialize(later, "later-copies")), "row_key", "left_anti").select("carried.*")
+    place = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS variant) AS place"
+    rows = materialize(_fingerprinted(documents, shingle_words, place), "fingerprints")
+    grouped = salted_join(rows, _first_of_groups(rows, "place", distance), "fingerprint", "place")
+    places = summarize(grouped, ["place"], is_first="every(place = first)", copies="count(*)")
+    surplus = materialize(places.where("NOT is_first OR copies > 1"), "later-copies")
+
+    placed = project(documents, place, carried="struct(*)")
+    kept, repeated = placed.join(broadcast_if_small(surplus), "place", "left_anti"), surplus.where("is_first")
+    if not repeated.isEmpty():
+        kept = kept.union(placed.join(broadcast_if_small(repeated), "place", "left_semi").dropDuplicates(["place"]))
+    return kept.select("carried.*")
 
 
 def majority_bits(hashes: pa.Array) -> pa.Array:

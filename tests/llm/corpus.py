@@ -16,7 +16,7 @@ DOCUMENTS = pa.schema(
 )
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
-    *("carried", "copies", "spans", "cuts", "edits", "terms", "text_key", "hashes", "fingerprint", "row_key"),
+    *("carried", "copies", "spans", "cuts", "edits", "terms", "text_key", "hashes", "fingerprint", "place"),
     *("rank", "variant", "anchors", "salt", "_salt", "kept", "n_words", "n_tokens", "ids", "start", "node", "segment"),
 )
 _SYLLABLES = [consonant + vowel for consonant in "bdgklmnprst" for vowel in "aeioué"]
