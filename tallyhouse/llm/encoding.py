@@ -11,7 +11,8 @@ from tallyhouse.llm.byte_bpe import ROW_BYTES, ByteBpe, shipped_byte_bpe
 from tallyhouse.llm.tasks import SLICE_BYTES, Batches, id_and_text, map_batches, runs_of, text_slices
 from tallyhouse.llm.transducer import Lexicon, compile_lexicon
 from tallyhouse.llm.vocabulary import BYTE_BPE, ship_tokenizer, tokenizer_path
-from tallyhouse.operators.frames import summarize
+from tallyhouse.operators.frames import extend, summarize
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.shipping import ship_file
 
 # Equal words within a slice are encoded once, so larger slices pay.
@@ -33,8 +34,8 @@ def build_lexicon(documents: DataFrame, tokenizer_file: str = BYTE_BPE, words: i
 
     counts = map_batches(id_and_text(documents), count, "word binary, uses long")
     totals = summarize(counts.where(f"length(word) <= {ROW_BYTES[-1]}"), ["word"], uses="sum(uses)")
-    frequent = [row.word for row in totals.orderBy(F.desc("uses"), "word").select("word").take(words)]
-    return compile_lexicon(dict(zip(map(bytes, frequent), codec.merge(pa.array(frequent, pa.binary())).to_pylist())))
+    frequent = _most_used(materialize(totals, "word-counts"), words)
+    return compile_lexicon(dict(zip(frequent, codec.merge(pa.array(frequent, pa.binary())).to_pylist())))
 
 
 def encode_documents(
@@ -60,7 +61,7 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str = BYTE_BPE) -> DataFrame:
-    """``doc_id`` and ``text`` from ``doc_id`` and ``ids``. Null lists, null ids and unknown ids add nothing to a text."""
+    """``doc_id`` and ``text`` from ``doc_id`` and ``ids``. Null lists, null ids and unknown ids add no text."""
     shipped = ship_tokenizer(encoded.sparkSession, tokenizer_file)
 
     def decode(batches: Batches) -> Iterator[tuple]:
@@ -69,3 +70,11 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str = BYTE_BPE) -> Data
                 yield batch["doc_id"][first:end], shipped_byte_bpe(shipped).decode(batch["ids"][first:end])
 
     return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, text string")
+
+
+def _most_used(totals: DataFrame, count: int) -> list[bytes]:
+    """A histogram of the counts gives the lowest one needed. Without it, every task would offer ``count`` words."""
+    histogram = summarize(totals, ["uses"], words="count(*)")
+    ranked = extend(histogram, more_used="sum(words) OVER (ORDER BY uses DESC) - words")
+    least = summarize(ranked.where(f"more_used < {count}"), uses="coalesce(min(uses), 0)").first().uses
+    return [bytes(row.word) for row in totals.where(f"uses >= {least}").orderBy(F.desc("uses"), "word").take(count)]
