@@ -6,9 +6,11 @@ threshold with that added are computed again in double precision, so no link is
 """
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.components import components, first_of_components, label_nodes
@@ -17,6 +19,11 @@ from tallyhouse.llm.tasks import Batches, list_parts, map_batches, whole_groups
 from tallyhouse.operators.frames import extend, project, summarize
 from tallyhouse.sources.scratch import materialize
 
+# A tile is what a task is sent, and a block what it multiplies at a time. Large tiles mean fewer copies of each vector
+# in the shuffle; a label of several blocks is still cut into a few, so that it spreads over tasks.
+TILE_NUMBERS = 1 << 21
+BLOCK_VECTORS = 2000
+_FEW_TILES = 4
 _LARGEST_CODE = 127
 # Covers the rounding of the single-precision screening arithmetic many times over.
 _ROUNDING = 1e-5
@@ -54,7 +61,9 @@ class Quantised(NamedTuple):
         return bounds
 
 
-def embedding_groups(embeddings: DataFrame, threshold: float = 0.98, tile_vectors: int = 2000) -> DataFrame:
+def embedding_groups(
+    embeddings: DataFrame, threshold: float = 0.98, tile_numbers: int = TILE_NUMBERS, block_vectors: int = BLOCK_VECTORS
+) -> DataFrame:
     """One row per row of ``vec_id``, ``embedding`` and ``label``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
     Vectors of the same label and length are linked at a cosine of ``threshold`` or more, a tie included. A group is
@@ -71,15 +80,16 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.98, tile_vector
     distinct = summarize(
         comparable,
         ["digest"],
-        block="first(xxhash64(label, size(embedding)))",
+        space="first(xxhash64(label, size(embedding)))",
         embedding="first(embedding)",
         first="min(vec_id)",
         copies="count(*)",
     )
     distinct = materialize(extend(distinct, node="monotonically_increasing_id()"), "distinct-vectors")
-    found = materialize(_links_by_tile(_tile_pairs(distinct, tile_vectors), threshold), "vector-links")
+    pairs = _tile_pairs(distinct, tile_numbers, block_vectors)
+    found = materialize(_links_by_tile(pairs, threshold, block_vectors), "vector-links")
 
-    groups = first_of_components(distinct.drop("block", "embedding"), components(project(found, a="node", b="leader")))
+    groups = first_of_components(distinct.drop("space", "embedding"), components(project(found, a="node", b="leader")))
     linked = groups.join(summarize(found, ["node"], neighbours="sum(neighbours)"), "node", "left")
     joined = salted_join(comparable, materialize(linked, "vector-groups"), "digest", "vec_id", "left")
     compared = project(
@@ -106,39 +116,43 @@ def close_pairs(left: np.ndarray, right: np.ndarray | None, threshold: float) ->
     return a[close], b[close]
 
 
-def _tile_pairs(distinct: DataFrame, tile_vectors: int) -> DataFrame:
+def _tile_pairs(distinct: DataFrame, tile_numbers: int, block_vectors: int) -> DataFrame:
     """Each vector once for each ``pair`` of its tile. Its ``side`` is -1 or 1, or 0 where a tile meets itself."""
-    blocks = materialize(summarize(distinct, ["block"], copies="count(*)"), "vector-blocks")
-    vectors = salted_join(project(distinct, "block", "node", "embedding", weight="copies"), blocks, "block", "node")
-    tiles = f"ceil(copies / {tile_vectors})"
+    spaces = materialize(summarize(distinct, ["space"], copies="count(*)"), "vector-spaces")
+    vectors = salted_join(project(distinct, "space", "node", "embedding", weight="copies"), spaces, "space", "node")
+    to_spread = f"least(ceil(copies / {block_vectors}), {_FEW_TILES})"
+    tiles = f"greatest(ceil(copies * size(embedding) / {tile_numbers}), {to_spread})"
     met = extend(vectors, own=f"pmod(xxhash64(node), {tiles})", other=f"explode(sequence(0, {tiles} - 1))")
-    pair = "xxhash64(block, least(own, other), greatest(own, other))"
+    pair = "xxhash64(space, least(own, other), greatest(own, other))"
     return project(met, "node", "weight", "embedding", pair=pair, side="int(sign(own - other))")
 
 
-def _links_by_tile(pairs: DataFrame, threshold: float) -> DataFrame:
+def _links_by_tile(pairs: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
     """For each pair of tiles and each ``node`` linked there, its ``neighbours`` with their copies, and a ``leader``."""
 
-    def compare(batches: Batches) -> Iterator[tuple]:
-        for batch, groups in whole_groups(batches, "pair"):
-            for first, end in groups:
-                tile = batch.slice(first, end - first)
-                sides, nodes, weights = (tile[name].to_numpy() for name in ("side", "node", "weight"))
-                vectors = _near_unit_size(list_parts(tile["embedding"])[0].reshape(len(tile), -1))
-                middle = int(np.searchsorted(sides, 0))
-                if sides[0] == 0:
-                    a, b = close_pairs(vectors, None, threshold)
-                elif 0 < middle < len(tile):
-                    a, b = close_pairs(vectors[:middle], vectors[middle:], threshold)
-                else:
-                    continue
-                b += middle
-                linked, leaders = label_nodes(a, b)
-                neighbours = np.bincount(a, weights[b], len(tile)) + np.bincount(b, weights[a], len(tile))
-                yield nodes[linked], neighbours[linked].astype(np.int64), nodes[leaders]
-
-    gathered = pairs.repartition("pair").sortWithinPartitions("pair", "side")
-    return map_batches(gathered, compare, "node long, neighbours long, leader long")
+    def compare(tiles: pa.RecordBatch) -> tuple:
+        sides, nodes, weights = (tiles[name].to_numpy() for name in ("side", "node", "weight"))
+        vectors = list_parts(tiles["embedding"])[0].reshape(len(tiles), -1)
+
+        def blocks(side: int) -> list[np.ndarray]:
+            own = np.flatnonzero(sides == side)
+            return [own[first : first + block_vectors] for first in range(0, len(own), block_vectors)]
+
+        neighbours = np.zeros(len(tiles), np.int64)
+        linked = leaders = np.zeros(0, np.int64)
+        for one, other in (*combinations_with_replacement(blocks(0), 2), *product(blocks(-1), blocks(1))):
+            others = None if one is other else _near_unit_size(vectors[other])
+            a, b = close_pairs(_near_unit_size(vectors[one]), others, threshold)
+            np.add.at(neighbours, one[a], weights[other[b]])
+            np.add.at(neighbours, other[b], weights[one[a]])
+            linked, leaders = label_nodes(np.concatenate([linked, one[a]]), np.concatenate([leaders, other[b]]))
+        return nodes[linked], neighbours[linked], nodes[leaders]
+
+    def compare_all(batches: Batches) -> Iterator[tuple]:
+        return (compare(batch[first:end]) for batch, groups in whole_groups(batches, "pair") for first, end in groups)
+
+    gathered = pairs.repartition("pair").sortWithinPartitions("pair")
+    return map_batches(gathered, compare_all, "node long, neighbours long, leader long")
 
 
 def _near_unit_size(vectors: np.ndarray) -> np.ndarray:

@@ -29,15 +29,15 @@ def grouped(vectors: np.ndarray, labels: np.ndarray) -> set[tuple]:
     return {(vec_id, linked[vec_id].sum(), first[vec_id], first[vec_id] == vec_id) for vec_id in first}
 
 
-@pytest.mark.parametrize("tile_vectors", [2000, 23])
-def test_groups_equal_those_of_all_cosines(spark, tile_vectors):
+@pytest.mark.parametrize("sizes", [{}, {"tile_numbers": 23 * 32, "block_vectors": 10}], ids=["whole", "in tiles"])
+def test_groups_equal_those_of_all_cosines(spark, sizes):
     """The noise puts many pairs just either side of the threshold, and a third of the rows are one vector."""
     dice = np.random.default_rng(14)
     vectors = (dice.normal(size=(25, 32))[dice.integers(0, 25, 600)] + dice.normal(0, 0.17, (600, 32))).astype("f4")
     vectors[::3] = vectors[1]
     labels = dice.choice(3, 600, p=[0.7, 0.2, 0.1])
     table = vectors_table(spark, list(zip(range(600), vectors.tolist(), labels.tolist())))
-    assert set(values(embedding_groups(table, tile_vectors=tile_vectors))) == grouped(vectors, labels)
+    assert set(values(embedding_groups(table, **sizes))) == grouped(vectors, labels)
 
 
 def test_query_equals_all_cosines(spark):
