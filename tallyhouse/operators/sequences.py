@@ -6,12 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import is_one_of
 from tallyhouse.operators.frames import extend, project, stack, summarize
 from tallyhouse.sources.scratch import materialize
 
 HEAVY_KEY_ROWS = 50_000
-MAX_HEAVY_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -104,17 +102,17 @@ def _handovers(blocked: DataFrame, walk: Walk) -> DataFrame:
     ).where("_is_split")
 
 
-def heavy_keys(rows: DataFrame, key: str, min_rows: int = HEAVY_KEY_ROWS) -> list[str]:
-    """The keys on at least ``min_rows`` rows. One that misses the list for its length holds under 0.01% of the rows."""
+def heavy_keys(rows: DataFrame, key: str, min_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
+    """The keys on at least ``min_rows`` rows. They are stored, so that Spark broadcasts them on their measured size."""
     sizes = summarize(rows, [key], size="count(*)").where(f"size >= {min_rows} AND {key} IS NOT NULL")
-    return [row[key] for row in sizes.orderBy(F.desc("size")).limit(MAX_HEAVY_KEYS).collect()]
+    return materialize(sizes.select(key), "heavy-keys")
 
 
 def by_key_weight(
-    rows: DataFrame, key: str, heavy: Sequence[str], build: Callable[[DataFrame, Walker], DataFrame]
+    rows: DataFrame, key: str, heavy: DataFrame, build: Callable[[DataFrame, Walker], DataFrame]
 ) -> DataFrame:
     """Apply ``build`` to all rows: with plain windows for ordinary keys, and in blocks for the ``heavy`` ones."""
-    if not heavy:
+    if heavy.isEmpty():
         return build(rows, walk_whole)
-    is_heavy = is_one_of(key, heavy)
-    return stack([build(rows.where(f"NOT {is_heavy}"), walk_whole), build(rows.where(is_heavy), walk_in_blocks)])
+    light_rows, heavy_rows = (rows.join(heavy.toDF(key), key, how) for how in ("left_anti", "left_semi"))
+    return stack([build(light_rows, walk_whole), build(heavy_rows, walk_in_blocks)])

@@ -36,7 +36,8 @@ def test_walking_in_blocks_equals_one_window(spark, keys):
 
 
 def test_heavy_keys_are_those_on_many_rows(spark):
-    assert heavy_keys(lines_of(spark, TABLES["raw_order_lines"]), "customer_id", min_rows=100) == ["1000"]
+    heavy = heavy_keys(lines_of(spark, TABLES["raw_order_lines"]), "customer_id", min_rows=100)
+    assert values(heavy, "customer_id") == ["1000"]
 
 
 @pytest.mark.parametrize("heavy_key_rows", [1, 100])
