@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.concurrency import replace_tables, store_reports
 from tallyhouse.jobs.kpis import KPIS, store_kpis
@@ -90,7 +92,7 @@ def verify_conserved(measures: DataFrame, sources: Mapping[str, str]) -> None:
 
 def check_relationships(gold: Mapping[str, DataFrame]) -> DataFrame:
     """One row of findings for each dimension and the fact that refers to it."""
-    return stack(
+    findings = stack(
         project(
             check_foreign_keys(gold[fact], {name: (gold[name], GOLD_TABLES[name].key) for name in dimensions}),
             "dimension",
@@ -99,3 +101,4 @@ def check_relationships(gold: Mapping[str, DataFrame]) -> DataFrame:
         )
         for fact, dimensions in STARS.items()
     )
+    return findings.orderBy(F.array_position(F.lit(list(chain(*STARS.values()))), F.col("dimension")))

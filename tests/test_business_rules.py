@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.functions import rules
 from tallyhouse.jobs.gold import check_relationships, derive_gold
 from tallyhouse.operators import churn, products, revenue, star
-from tallyhouse.operators.quality import check_relationship
+from tallyhouse.operators.quality import check_foreign_keys
 from tests.support import line, lines_of, subscriber, subscribers_of, values
 
 
@@ -130,5 +130,5 @@ def test_shared_dimension_keys_multiply_nothing_and_are_reported(spark):
 
 def test_orphaned_keys_fail_the_check(lines):
     incomplete = star.dim_product(lines.where("product_tier = 'Standard'"))
-    findings = check_relationship(star.fact_revenue(lines), incomplete, "product_key")
+    findings = check_foreign_keys(star.fact_revenue(lines), {"dim_product": (incomplete, "product_key")})
     assert values(findings, "orphan_rows", "passed") == [(1, False)]

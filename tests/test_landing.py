@@ -95,9 +95,10 @@ def test_files_that_trip_spark_s_reader_load_whole(warehouse, tmp_path):
 
 def test_ordinary_files_stay_on_spark_s_reader(warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "_parse_in_tasks", stop)
-    for number, text in enumerate(["h", '\ufeff"h",i\r\n1,"a\r\n""b"""\r\n\r\n', 'h\n2,5" disk\n,,\n' * 100_000]):
+    several_chunks = 'h\n2,5" disk\n,,\n' + (",".join(["value"] * WIDTH) + "\n") * 30_000
+    for number, text in enumerate(["h", '\ufeff"h",i\r\n1,"a\r\n""b"""\r\n\r\n', several_chunks]):
         land(tmp_path, "orders", f"Orders (copy {number}).CSV", text)
-    assert append_new_files(warehouse, str(tmp_path), ORDERS).count() == 300_000
+    assert append_new_files(warehouse, str(tmp_path), ORDERS).count() == 30_003
 
 
 @pytest.mark.parametrize("step", [1, 2, 7])
