@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ _WHILE_STORING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 _recordings: dict[SparkSession, list[str]] = {}
+_stored_by_stage: ContextVar[list[str]] = ContextVar("stored_by_stage")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,11 +46,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     if spark in _recordings:
         _recordings[spark].append(path)
+    _stored_by_stage.get([]).append(path)
     with default_settings(spark, _WHILE_STORING):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_stage(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the rows that ``build`` returns, and then delete what it stored in this thread on the way to them.
+
+    A job of several stages so needs working space for its largest stage, and not for all together.
+    """
+    on_the_way: list[str] = []
+    outer = _stored_by_stage.set(on_the_way)
+    try:
+        rows = build()
+    finally:
+        _stored_by_stage.reset(outer)
+    stored = materialize(rows, purpose)
+    _delete(rows.sparkSession, on_the_way)
+    return stored
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """Delete what ``materialize`` stores for this session inside the block as it ends. Use the results before that."""
@@ -58,9 +77,7 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        for path in _recordings.pop(spark):
-            parent, name = path.rsplit("/", 1)
-            Folder(spark, parent).remove(name)
+        _delete(spark, _recordings.pop(spark))
 
 
 @contextmanager
@@ -73,6 +90,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _delete(spark: SparkSession, stored: Iterable[str]) -> None:
+    for path in stored:
+        parent, name = path.rsplit("/", 1)
+        Folder(spark, parent).remove(name)
+
+
 @cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="tallyhouse-")
