@@ -1,24 +1,32 @@
 """Sets of products that are often ordered together, counted level by level over folded baskets."""
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import all_filled
 from tallyhouse.operators.frames import extend, project, stack, summarize
 from tallyhouse.sources.scratch import materialize
 
+# The true number of orders is almost never below this share of its estimate.
+SURE_SHARE = 0.75
+
 
 def frequent_product_bundles(lines: DataFrame, min_support: float = 0.005, min_orders: int = 5) -> DataFrame:
     """Each set of two or more products that is on at least ``min_support`` of all orders, and on ``min_orders``.
 
     ``lift`` says how much more often the set occurs than if its members were bought independently.
     """
+
+    def needed(orders: int) -> int:
+        return max(math.ceil(Fraction(str(min_support)) * orders), min_orders)
+
     items = project(lines.where(all_filled("order_id", "product_name")), "order_id", "product_name")
-    orders = summarize(items, orders="count(DISTINCT order_id)").first()["orders"]
-    needed = max(math.ceil(Fraction(str(min_support)) * orders), min_orders)
-    sets = _frequent_sets(_baskets(items, needed), needed)
+    baskets, orders = _counted_baskets(items, needed)
+    sets = _frequent_sets(baskets, needed(orders))
 
     singles = project(sets.where("size(products) = 1"), member="products[0]", own_count="order_count")
     members = extend(sets.where("size(products) > 1"), member="explode(products)").join(singles, "member")
@@ -34,13 +42,28 @@ def frequent_product_bundles(lines: DataFrame, min_support: float = 0.005, min_o
     )
 
 
-def _baskets(items: DataFrame, needed: int) -> DataFrame:
-    """Each sorted ``basket`` with the number of ``orders`` that have it.
+def _counted_baskets(items: DataFrame, needed: Callable[[int], int]) -> tuple[DataFrame, int]:
+    """The baskets and the exact number of orders, from one shuffle of the order ids.
 
-    A product on too few lines cannot be in any frequent set. Leaving those out bounds the largest basket
-    by the mean lines per order over the least support, whatever the catalogue's size.
+    A product on too few lines cannot be in any frequent set. Leaving those out bounds the largest basket by about
+    the mean lines per order over the least support, whatever the catalogue's size. They are told by a low estimate
+    of the orders; should that prove too high after all, the baskets are built again.
     """
-    common = summarize(items, ["product_name"], lines="count(*)").where(f"lines >= {needed}")
+    measures = F.expr("count(*) AS lines"), F.expr("approx_count_distinct(order_id) AS orders")
+    counts = materialize(items.rollup("product_name").agg(*measures), "product-counts")
+    assumed = int(SURE_SHARE * _total_orders(counts.where("product_name IS NULL")))
+    baskets = _baskets(items, counts, needed(assumed))
+    orders = _total_orders(baskets)
+    return baskets if assumed <= orders else _baskets(items, counts, needed(orders)), orders
+
+
+def _total_orders(rows: DataFrame) -> int:
+    return summarize(rows, total="coalesce(sum(orders), 0)").first()["total"]
+
+
+def _baskets(items: DataFrame, counts: DataFrame, least_lines: int) -> DataFrame:
+    """Each sorted ``basket`` of the products on that many lines, with the number of ``orders`` that have it."""
+    common = counts.where(f"lines >= {least_lines}").select("product_name", "lines")
     marked = items.join(materialize(common, "products"), "product_name", "left")
     baskets = summarize(marked, ["order_id"], basket="sort_array(collect_set(if(lines IS NULL, NULL, product_name)))")
     return materialize(summarize(baskets, ["basket"], orders="count(*)"), "baskets")
