@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences. Each stage is stored, and the next one reads it back."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallyhouse.llm.queries import piece_manifest, read_corpus
 from tallyhouse.llm.repeats import with_repeats_cut
 from tallyhouse.llm.sanitising import with_sanitised_text
 from tallyhouse.llm.simhash import drop_near_duplicates
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_stage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,14 +50,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages on the ``documents`` table of a folder.
+    """All stages on the ``documents`` table of a folder. A stage's working tables go once its result is stored.
 
     Null, empty and short texts go in the first stage, and all but one of repeated rows in the second. Other
     columns are carried up to the packing, a null id is passed on, and an empty table gives no pieces.
     """
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_stage(partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
