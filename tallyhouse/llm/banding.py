@@ -7,15 +7,18 @@ from math import ceil, log
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.components import components, label_nodes
+from tallyhouse.llm.components import components, first_of_components, label_nodes
 from tallyhouse.llm.hashed_words import scramble
 from tallyhouse.llm.joins import salted_join
+from tallyhouse.llm.prefix_filter import split_by_rarity
 from tallyhouse.llm.tasks import Batches, list_parts, map_batches, whole_groups
 from tallyhouse.operators.frames import extend, project, summarize
 from tallyhouse.sources.scratch import materialize
 
 # About so many sets are compared with each other at a time.
 TILE_SETS = 500
+# A bucket is crowded if the members outside its largest component fill more tiles than this.
+CROWD_TILES = 2
 _SHINGLES_PER_PRODUCT = 4096
 
 
@@ -63,23 +66,69 @@ def clusters(colliding: DataFrame, sets: DataFrame, similarity: float, tile_sets
     """The ``component`` of each ``node``, a digest that collides with a set of at least this Jaccard similarity.
 
     ``sets`` has the ``digest`` and the distinct ``shingles`` of all that collide. A large bucket is first compared
-    within random tiles, which connects nearly all of a group of near copies in linear time. Only members left outside
-    the bucket's largest component are then compared with the whole bucket, so no link between components is lost.
+    within random tiles, which connects nearly all of a group of near copies in linear time. A few members left outside
+    the bucket's largest component are then compared with the whole bucket. If they are many, the bucket goes through
+    an exact prefix filter instead, which may also link members of two such buckets. No link is false, and none between
+    colliding sets is lost.
+    """
+    sets = extend(sets, total="size(shingles)")
+    links, found, unsettled = _within_tiles(colliding, sets, similarity, tile_sets)
+    if unsettled is None:
+        return found
+    visited, crowded = unsettled.where(f"visits <= {CROWD_TILES}"), unsettled.where(f"visits > {CROWD_TILES}")
+    links = links.union(_verified_links(_meetings(visited), sets, similarity))
+    if not crowded.isEmpty():
+        links = links.union(_links_in_crowds(crowded, sets, similarity, tile_sets))
+    return components(links)
+
+
+def similar_pairs(
+    shingles: np.ndarray, sizes: np.ndarray, totals: np.ndarray, similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of consecutive sets with this Jaccard similarity or more, by products of their incidence matrix.
+
+    Of a set's ``totals`` shingles, ``sizes`` are given. The others count as its own.
+    """
+    _, column, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    shared = holders[column] > 1
+    row, column = np.repeat(np.arange(len(sizes)), sizes)[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
+    common, width = np.zeros((len(sizes), len(sizes))), int(column.max(initial=-1)) + 1
+    for first in range(0, width, _SHINGLES_PER_PRODUCT):
+        incidence = np.zeros((len(sizes), min(width - first, _SHINGLES_PER_PRODUCT)), np.float32)
+        inside = (column >= first) & (column < first + _SHINGLES_PER_PRODUCT)
+        incidence[row[inside], column[inside] - first] = 1
+        common += incidence @ incidence.T
+    a, b = np.nonzero(common / (totals[:, None] + totals - common) >= similarity)
+    return a[a < b], b[a < b]
+
+
+def _within_tiles(
+    colliding: DataFrame, sets: DataFrame, similarity: float, tile_sets: int
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The links within random tiles of each bucket, their components, and the members of split buckets left in parts.
+
+    A bucket's ``visits`` are the tiles that the members outside its largest component fill.
     """
     tiled = extend(colliding, tiles=f"ceil(size / {tile_sets})")
     tiled = extend(tiled, own="pmod(xxhash64(bucket, digest), tiles)")
     links = _verified_links(project(tiled, "digest", tile="xxhash64(bucket, own)"), sets, similarity)
     found, split = components(links), tiled.where("tiles > 1")
     if split.isEmpty():
-        return found
+        return links, found, None
 
     labelled = split.join(project(found, digest="node", label="component"), "digest", "left")
     labelled = materialize(extend(labelled, component="coalesce(label, digest)"), "split-buckets")
     sizes = summarize(labelled, ["bucket", "component"], members="count(*)")
     largest = summarize(sizes, ["bucket"], copies="sum(members)", main="max(struct(members, component))")
     unsettled = materialize(largest.where("main.members < copies"), "unsettled-buckets")
+    if unsettled.isEmpty():
+        return links, found, None
     members = salted_join(labelled, unsettled, "bucket", "digest")
-    members = extend(members, visits=f"ceil((copies - main.members) / {tile_sets})")
+    return links, found, extend(members, visits=f"ceil((copies - main.members) / {tile_sets})")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Tiles in which each member outside a bucket's largest component meets every other member."""
     hosts = project(members, "digest", "bucket", "own", visit="explode(sequence(0, visits - 1))")
     visitors = project(
         members.where("component != main.component"),
@@ -88,23 +137,32 @@ def clusters(colliding: DataFrame, sets: DataFrame, similarity: float, tile_sets
         own="explode(sequence(0, tiles - 1))",
         visit="pmod(digest, visits)",
     )
-    meetings = project(hosts.union(visitors), "digest", tile="xxhash64(bucket, own, visit)")
-    return components(links.union(_verified_links(meetings, sets, similarity)))
+    return project(hosts.union(visitors), "digest", tile="xxhash64(bucket, own, visit)")
 
 
-def similar_pairs(shingles: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of consecutive sets with this Jaccard similarity or more, by products of their incidence matrix."""
-    _, column, holders = np.unique(shingles, return_inverse=True, return_counts=True)
-    shared = holders[column] > 1
-    row, column = np.repeat(np.arange(len(sizes)), sizes)[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
-    common, width = np.zeros((len(sizes), len(sizes))), int(column.max(initial=-1)) + 1
-    for first in range(0, width, _SHINGLES_PER_PRODUCT):
-        incidence = np.zeros((len(sizes), min(width - first, _SHINGLES_PER_PRODUCT)), np.float32)
-        inside = (column >= first) & (column < first + _SHINGLES_PER_PRODUCT)
-        incidence[row[inside], column[inside] - first] = 1
-        common += incidence @ incidence.T
-    a, b = np.nonzero(common / (sizes[:, None] + sizes - common) >= similarity)
-    return a[a < b], b[a < b]
+def _links_in_crowds(crowded: DataFrame, sets: DataFrame, similarity: float, tile_sets: int) -> DataFrame:
+    """Links between sets that share a rare shingle, and between those whose skeletons alone make them similar."""
+    members = materialize(sets.join(crowded, "digest", "left_semi"), "crowded-sets")
+    described = split_by_rarity(members, similarity, tile_sets)
+    by_rare_shingles = _verified_links(project(described, "digest", tile="explode(tiles)"), members, similarity)
+    folded = extend(described.where(f"size(skeleton) / total >= {similarity}D"), node="xxhash64(total, skeleton)")
+    return by_rare_shingles.union(_skeleton_links(folded, crowded, similarity, tile_sets))
+
+
+def _skeleton_links(folded: DataFrame, crowded: DataFrame, similarity: float, tile_sets: int) -> DataFrame:
+    """Sets of one skeleton and size are one ``node``. It holds together if it is similar to itself or to another."""
+    nodes = summarize(folded, ["node", "total"], first="min(digest)", members="count(*)", shingles="first(skeleton)")
+    nodes = materialize(nodes, "distinct-skeletons")
+    placed = project(crowded.join(folded, "digest"), digest="node", buckets="array(bucket)").distinct()
+    colliding, sets = collisions(materialize(placed, "skeleton-buckets")), nodes.withColumnRenamed("node", "digest")
+    links, found, unsettled = _within_tiles(colliding, sets, similarity, tile_sets)
+    if unsettled is not None:
+        found = components(links.union(_verified_links(_meetings(unsettled), sets, similarity)))
+
+    alike = f"size(shingles) / (2 * total - size(shingles)) >= {similarity}D"
+    linked = first_of_components(project(nodes, "node", "first", "members", copies=f"if({alike}, members, 1)"), found)
+    firsts = materialize(project(linked, "node", "first", copies="members"), "linked-skeletons")
+    return project(salted_join(folded.select("digest", "node"), firsts, "node", "digest"), a="digest", b="first")
 
 
 def _verified_links(tiles: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -113,11 +171,13 @@ def _verified_links(tiles: DataFrame, sets: DataFrame, similarity: float) -> Dat
     def verify(batches: Batches) -> Iterator[np.ndarray]:
         for batch, groups in whole_groups(batches, "tile"):
             digests, (shingles, offsets) = batch["digest"].to_numpy(), list_parts(batch["shingles"])
-            sizes, forests = np.diff(offsets), []
+            sizes, totals, forests = np.diff(offsets), batch["total"].to_numpy(), []
             for first, end in groups:
-                a, b = similar_pairs(shingles[offsets[first] : offsets[end]], sizes[first:end], similarity)
+                own = shingles[offsets[first] : offsets[end]]
+                a, b = similar_pairs(own, sizes[first:end], totals[first:end], similarity)
                 forests.append(digests[first + np.array(label_nodes(a, b) if len(a) >= end - first else (a, b))])
             yield np.concatenate(forests, axis=1)
 
-    gathered = tiles.join(sets, "digest").repartition("tile").sortWithinPartitions("tile")
-    return materialize(map_batches(gathered, verify, "a long, b long"), "verified-links")
+    gathered = tiles.join(sets.select("digest", "shingles", "total"), "digest")
+    ordered = gathered.repartition("tile").sortWithinPartitions("tile")
+    return materialize(map_batches(ordered, verify, "a long, b long"), "verified-links")

@@ -39,7 +39,7 @@ class Repeats:
 
     Paragraphs are compared by their shingles of ``shingle_words``. The bands use at most ``max_hashes`` to find
     ``recall`` of the pairs at exactly ``similarity``, and more of the closer ones. ``anchor_words`` is the shingle
-    length of a window's MinHash and ``tile_sets`` the paragraphs compared at a time; neither changes the result.
+    length of a window's MinHash and ``tile_sets`` the paragraphs compared at a time; neither loses a repeat.
     """
 
     least_words: int = 50

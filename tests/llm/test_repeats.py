@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.banding import Banding, clusters
+from tallyhouse.llm.prefix_filter import split_by_rarity
 from tallyhouse.llm.queries import repeated_passage_cuts
 from tallyhouse.llm.repeats import Repeats, cut_repeats, with_repeats_cut
 from tests.llm.corpus import (
@@ -30,6 +31,32 @@ def jaccard(one: set, other: set) -> float:
     return len(one & other) / len(one | other)
 
 
+def similar_sets(sets: dict[int, set]) -> list[tuple[int, int]]:
+    return [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8]
+
+
+def around_boilerplate(count: int) -> dict[int, set]:
+    """Three boilerplates, two of them alike, with tails on either side of the threshold. Some sets share a tail."""
+    dice, sets = random.Random(8), {}
+    for n in range(1, count + 1):
+        if n % 10:
+            boilerplate, least = dice.choice([(range(40), 4), (range(2, 42), 3), (range(100, 140), 6)])
+            sets[n] = {*boilerplate, *range(1000 * n, 1000 * n + dice.randint(least, 16))}
+        else:
+            sets[n] = sets[n - 1] | set(range(1000 * n, 1000 * n + dice.randint(9, 15)))
+    return sets
+
+
+def sets_table(spark, sets: dict[int, set]):
+    return spark.createDataFrame(zip(sets, map(list, sets.values())), "digest long, shingles array<long>")
+
+
+def clustered_in_one_bucket(spark, sets: dict[int, set], tile_sets: int) -> dict[int, int]:
+    table = sets_table(spark, sets)
+    bucket = table.selectExpr("digest", "0L AS bucket", f"{len(sets)} AS size")
+    return smallest_reachable(sets, values(clusters(bucket, table, 0.8, tile_sets)))
+
+
 def without_repeats(texts: list[str]) -> list[str]:
     """The texts, which are in order, after every comparison."""
     words = [list(WORD.finditer(text)) for text in texts]
@@ -90,10 +117,31 @@ def test_a_large_group_of_near_copies_is_split_into_tiles_without_loss(spark):
 def test_links_between_the_tiles_of_one_bucket_are_all_found(spark):
     chain = {n: set(range(n, n + 10)) for n in range(25)}
     sets = chain | {100 + n: set(range(100 * (n // 2 + 1), 100 * (n // 2 + 1) + 8 + 2 * (n % 2))) for n in range(21)}
-    table = spark.createDataFrame(zip(sets, map(list, sets.values())), "digest long, shingles array<long>")
-    found = dict(values(clusters(table.selectExpr("digest", "0L AS bucket", f"{len(sets)} AS size"), table, 0.8, 3)))
-    expected = smallest_reachable(sets, [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8])
-    assert smallest_reachable(sets, found.items()) == expected
+    assert clustered_in_one_bucket(spark, sets, tile_sets=3) == smallest_reachable(sets, similar_sets(sets))
+
+
+def test_a_few_outsiders_meet_their_whole_bucket(spark):
+    """Each outsider is similar to one member of the large group only."""
+    group = {n: {*range(100), *range(1000 * n, 1000 * n + 10)} for n in range(1, 61)}
+    sets = group | {100 + n: group[n] | set(range(-1000 * n, -1000 * n + 20)) for n in range(1, 6)}
+    assert set(clustered_in_one_bucket(spark, sets, tile_sets=30).values()) == {1}
+
+
+def test_sets_around_shared_boilerplate_are_clustered_as_by_all_comparisons(spark):
+    sets = around_boilerplate(300)
+    expected = smallest_reachable(sets, similar_sets(sets))
+    assert clustered_in_one_bucket(spark, sets, tile_sets=6) == expected
+    assert 50 < len(set(expected.values())) < 250
+
+
+def test_the_prefix_filter_keeps_every_similar_pair_in_a_small_tile_or_a_skeleton(spark):
+    sets = around_boilerplate(600)
+    table = sets_table(spark, sets).selectExpr("*", "size(shingles) AS total")
+    found = {row.digest: row for row in split_by_rarity(table, 0.8, rare_holders=6).collect()}
+    for a, b in similar_sets(sets):
+        assert set(found[a].tiles) & set(found[b].tiles) or sets[a] & sets[b] <= set(found[a].skeleton)
+    assert max(Counter(tile for row in found.values() for tile in row.tiles).values()) <= 6
+    assert len({(row.total, *row.skeleton) for row in found.values()}) < len(sets) / 4
 
 
 def test_odd_rows_keep_their_columns_and_a_row_without_an_id_comes_last(spark):
