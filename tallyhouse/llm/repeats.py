@@ -1,9 +1,10 @@
 """Substring de-duplication: later copies of paragraphs and passages are cut out of the documents.
 
 A paragraph is a line. Similar paragraphs are found by MinHash banding, verified by exact Jaccard similarity and
-clustered, and only the first of a cluster stays.
+clustered, however short they are. All but the first of a cluster are repeats. Adjacent repeats are cut if they are
+long enough together, so an edited passage of short paragraphs goes and a lone common line stays.
 
-A passage that was pasted into the middle of a paragraph, or that runs over several short ones, makes no two
+A passage that was pasted into the middle of a paragraph, or whose lines were broken elsewhere, makes no two
 paragraphs similar. Every window of words is therefore hashed too, with a single MinHash that neighbouring windows
 mostly share, so there are few of them. Windows that collide in it are verified to be equal.
 
@@ -35,11 +36,12 @@ _SPANS = "array<struct<start: int, end: int>>"
 
 @dataclass(frozen=True)
 class Repeats:
-    """Paragraphs and passages of ``least_words`` or more can be repeats.
+    """Repeated paragraphs and passages are cut where they make up ``least_words`` or more in a row.
 
-    Paragraphs are compared by their shingles of ``shingle_words``. The bands use at most ``max_hashes`` to find
-    ``recall`` of the pairs at exactly ``similarity``, and more of the closer ones. ``anchor_words`` is the shingle
-    length of a window's MinHash and ``tile_sets`` the paragraphs compared at a time; neither loses a repeat.
+    Paragraphs are compared by their shingles of ``shingle_words``, and those too short for one by equality. The bands
+    use at most ``max_hashes`` to find ``recall`` of the pairs at exactly ``similarity``, and more of the closer ones.
+    ``anchor_words`` is the shingle length of a window's MinHash and ``tile_sets`` the paragraphs compared at a time;
+    neither loses a repeat.
     """
 
     least_words: int = 50
@@ -58,9 +60,10 @@ class Repeats:
 def cut_repeats(documents: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
     """One row per row: ``doc_id``, the ``text`` that is left, and the ``cuts`` as ``start`` and ``end`` code points.
 
-    A paragraph goes if an earlier one, in any document, is in its cluster. A passage goes if an earlier document has
-    the same words, whatever white space lies between them. Earlier means a smaller id, with null last, and a hash
-    of the text breaks ties. The white space around a cut stays.
+    A paragraph is a repeat if an earlier one, in any document, is in its cluster. A passage is one if an earlier
+    document has the same words, whatever white space lies between them. Earlier means a smaller id, with null last,
+    and a hash of the text breaks ties. Each run of repeats of ``least_words`` or more goes, and the white space
+    around it stays.
 
     A null or empty text stays as it is, and texts are read whole. Rows with the same id and text are one document,
     and each gets its result. Other columns are ignored, and no rows give no rows.
@@ -114,13 +117,13 @@ def _sketches(texts: DataFrame, settings: Repeats) -> DataFrame:
             words = HashedWords(batch["text"])
             windows, anchors = _anchored_windows(words, settings)
             new = is_first(anchors) | is_first(windows - np.arange(len(windows)))
-            firsts, lengths = _paragraphs(words, settings)
-            by_text = words.by_text(firsts)
-            buckets = banding.buckets(*_shingles(words, firsts, lengths, settings))
+            firsts, lengths = words.lines()
+            by_text, shingled = words.by_text(firsts), lengths >= settings.shingle_words
+            buckets = banding.buckets(*_shingles(words, firsts[shingled], lengths[shingled], settings))
             fields = {
                 "word": firsts - np.repeat(words.text_offsets[:-1], np.diff(by_text)),
                 "digest": words.phrases(firsts, lengths),
-                "buckets": lists_of(np.arange(len(firsts) + 1) * banding.bands, buckets.ravel()),
+                "buckets": lists_of(offsets_of(shingled) * banding.bands, buckets.ravel()),
             }
             paragraphs = lists_of(by_text, pa.record_batch(fields).to_struct_array())
             yield batch["rank"], batch["variant"], lists_of(words.by_text(windows[new]), anchors[new]), paragraphs
@@ -142,7 +145,7 @@ def _details(texts: DataFrame, settings: Repeats) -> DataFrame:
         for batch in text_slices(batches):
             words = HashedWords(batch["text"])
             suspects = _suspect_windows(words, batch["anchors"], settings)
-            firsts, lengths = _paragraphs(words, settings)
+            firsts, lengths = words.lines()
             digests = words.phrases(firsts, lengths)
             wanted = _in_own_list(digests, words.by_text(firsts), batch["digests"])
             shingles, offsets = _shingles(words, firsts[wanted], lengths[wanted], settings)
@@ -180,30 +183,32 @@ def _per_document(**parts: DataFrame) -> DataFrame:
 
 
 def _find_cuts(evidence: pa.StructArray, settings: Repeats) -> pa.Array:
-    """For each text, the spans of its later paragraphs and of the colliding windows that are not its own."""
+    """For each text, the long runs of its later paragraphs and of the colliding windows that are not its own."""
     found = []
     for batch in text_slices([pa.RecordBatch.from_struct_array(evidence)]):
         words = HashedWords(batch["text"])
         suspects = _suspect_windows(words, batch["anchors"], settings)
         hashes = words.phrases(suspects, settings.least_words)
         repeated = suspects[~_in_own_list(hashes, words.by_text(suspects), batch["own_windows"])]
-        firsts, lengths = _paragraphs(words, settings)
+        firsts, lengths = words.lines()
         later, offsets = list_parts(batch["later_paragraphs"])
         later = later + np.repeat(words.text_offsets[:-1], np.diff(offsets))
 
         reach = np.zeros(len(words.starts), np.int64)
         reach[repeated] = repeated + settings.least_words
-        reach[later] = later + lengths[np.searchsorted(firsts, later)]
-        found.append(_spans(words, np.maximum.accumulate(reach) > np.arange(len(reach))))
+        reach[later] = np.maximum(reach[later], later + lengths[np.searchsorted(firsts, later)])
+        found.append(_spans(words, np.maximum.accumulate(reach) > np.arange(len(reach)), settings.least_words))
     return pa.concat_arrays(found)
 
 
-def _spans(words: HashedWords, marked: np.ndarray) -> pa.ListArray:
-    """For each text, its runs of marked words in code points."""
+def _spans(words: HashedWords, marked: np.ndarray, least_words: int) -> pa.ListArray:
+    """For each text, its runs of at least so many marked words, in code points."""
     joined = np.zeros(len(marked) + 1, bool)
     joined[1:-1] = marked[1:] & marked[:-1]
     joined[words.text_offsets] = False
     firsts, lasts = np.flatnonzero(marked & ~joined[:-1]), np.flatnonzero(marked & ~joined[1:])
+    long_enough = lasts - firsts + 1 >= least_words
+    firsts, lasts = firsts[long_enough], lasts[long_enough]
     by_text = words.by_text(firsts)
     text_starts = np.repeat(words.byte_offsets[:-1], np.diff(by_text))
     positions = np.array([text_starts, words.starts[firsts], words.ends[lasts]])
@@ -212,11 +217,6 @@ def _spans(words: HashedWords, marked: np.ndarray) -> pa.ListArray:
     return lists_of(by_text, pa.record_batch({"start": start - origin, "end": end - origin}).to_struct_array())
 
 
-def _paragraphs(words: HashedWords, settings: Repeats) -> tuple[np.ndarray, np.ndarray]:
-    firsts, lengths = words.lines()
-    return firsts[lengths >= settings.least_words], lengths[lengths >= settings.least_words]
-
-
 def _shingles(words: HashedWords, firsts: np.ndarray, lengths: np.ndarray, settings: Repeats) -> tuple[np.ndarray, ...]:
     counts = lengths - settings.shingle_words + 1
     return words.phrases(ranges(firsts, counts), settings.shingle_words), offsets_of(counts)

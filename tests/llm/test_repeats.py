@@ -67,8 +67,9 @@ def without_repeats(texts: list[str]) -> list[str]:
             if first_holder.setdefault(tuple(spelled[at : at + 50]), number) != number:
                 gone[number].update(range(at, at + 50))
         for _, line in groupby(range(len(own)), key=lambda at: text.rfind("\n", 0, own[at].start())):
-            if len(line := list(line)) >= 50:
-                paragraphs.append((number, line, {tuple(spelled[at : at + 5]) for at in line[:-4]}))
+            line = list(line)
+            shingles = {tuple(spelled[at : at + 5]) for at in line[:-4]}
+            paragraphs.append((number, line, shingles or {tuple(spelled[at] for at in line)}))
 
     pairs = combinations(range(len(paragraphs)), 2)
     similar = [(a, b) for a, b in pairs if jaccard(paragraphs[a][2], paragraphs[b][2]) >= 0.8]
@@ -80,7 +81,8 @@ def without_repeats(texts: list[str]) -> list[str]:
     for text, own, cut in zip(texts, words, gone):
         runs = [list(run) for is_cut, run in groupby(range(len(own)), key=cut.__contains__) if is_cut]
         for run in reversed(runs):
-            text = text[: own[run[0]].start()] + text[own[run[-1]].end() :]
+            if len(run) >= 50:
+                text = text[: own[run[0]].start()] + text[own[run[-1]].end() :]
         shortened.append(text)
     return shortened
 
@@ -93,12 +95,23 @@ def test_each_kind_of_repeat_is_cut_and_nothing_else(spark):
         reworded(paragraph, 20, 45, 70, mark="other"): reworded(paragraph, 20, 45, 70, mark="other"),
         f"😀 {prose(1, 70)}. {passage} \ufeff{prose(2, 70)}": f"😀 {prose(1, 70)}.  \ufeff{prose(2, 70)}",
         passage.replace(" ", "\n"): "",
-        f"only {short}": f"only {short}",
+        short: short,
+        f"{prose(4, 30)} {short}": f"{prose(4, 30)} {short}",
+        f"only {short}": "",
         f"{prose(3, 60)}\nand\n{prose(3, 60)}": f"{prose(3, 60)}\nand\n",
     }
     assert values(cut_repeats(table_of(spark, numbered(texts))).orderBy("doc_id"), "text") == list(texts.values())
 
 
+def test_short_paragraphs_are_cut_where_they_add_up_to_a_passage(spark):
+    # The texts and their edits are made up for the test.
+    first, heading, last, rest = prose("first", 30), prose("heading", 2), prose("last", 18), prose("rest", 48)
+    edited = f"{reworded(first, 29)}\n{heading}\n{reworded(last, 0)}"
+    whole = [f"{first}\n{heading}\n{last}", f"{heading} {rest}", f"{first}\n{last}", f"{first}\nown\n{heading}\n{last}"]
+    texts = {text: text for text in whole} | {f"top\n{edited}\nend": "top\n\nend", f"{heading}\n{rest}": ""}
+    assert values(cut_repeats(table_of(spark, numbered(texts))).orderBy("doc_id"), "text") == list(texts.values())
+
+
 def test_query_equals_comparing_everything(spark):
     texts = [row["text"] for row in sorted(sample_rows(), key=lambda row: row["doc_id"])]
     found = repeated_passage_cuts(spark, sample_data("sf0.001")).orderBy("doc_id")
