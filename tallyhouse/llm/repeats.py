@@ -60,10 +60,10 @@ class Repeats:
 def cut_repeats(documents: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
     """One row per row: ``doc_id``, the ``text`` that is left, and the ``cuts`` as ``start`` and ``end`` code points.
 
-    A paragraph is a repeat if an earlier one, in any document, is in its cluster. A passage is one if an earlier
-    document has the same words, whatever white space lies between them. Earlier means a smaller id, with null last,
-    and a hash of the text breaks ties. Each run of repeats of ``least_words`` or more goes, and the white space
-    around it stays.
+    A paragraph is a repeat if an earlier one, in any document, is in its cluster. A passage is one if the same
+    words begin earlier, in its own document or another, whatever white space lies between them. Earlier means a
+    smaller id, with null last, and a hash of the text and then the position break ties. Each run of repeats of
+    ``least_words`` or more goes, and the white space around it stays. Of a phrase said over and over, one copy is left.
 
     A null or empty text stays as it is, and texts are read whole. Rows with the same id and text are one document,
     and each gets its result. Other columns are ignored, and no rows give no rows.
@@ -117,6 +117,9 @@ def _sketches(texts: DataFrame, settings: Repeats) -> DataFrame:
             words = HashedWords(batch["text"])
             windows, anchors = _anchored_windows(words, settings)
             new = is_first(anchors) | is_first(windows - np.arange(len(windows)))
+            again = _seen_in_own_row(words.phrases(windows, settings.least_words), words.by_text(windows))
+            # A phrase said over and over never changes its anchor, so the start of a repeat is an occurrence too.
+            new |= again & is_first(again)
             firsts, lengths = words.lines()
             by_text, shingled = words.by_text(firsts), lengths >= settings.shingle_words
             buckets = banding.buckets(*_shingles(words, firsts[shingled], lengths[shingled], settings))
@@ -133,7 +136,7 @@ def _sketches(texts: DataFrame, settings: Repeats) -> DataFrame:
 
 
 def _shared_anchors(sketches: DataFrame) -> DataFrame:
-    anchors = project(sketches, *_PLACE, item="explode(array_distinct(anchors))")
+    anchors = project(sketches, *_PLACE, item="explode(anchors)")
     shared = materialize(summarize(anchors, ["item"], copies="count(*)").where("copies > 1"), "shared-anchors")
     return salted_join(anchors, shared, "item", "rank, variant")
 
@@ -183,13 +186,13 @@ def _per_document(**parts: DataFrame) -> DataFrame:
 
 
 def _find_cuts(evidence: pa.StructArray, settings: Repeats) -> pa.Array:
-    """For each text, the long runs of its later paragraphs and of the colliding windows that are not its own."""
+    """For each text, the long runs of its later paragraphs and of the colliding windows that occurred before."""
     found = []
     for batch in text_slices([pa.RecordBatch.from_struct_array(evidence)]):
         words = HashedWords(batch["text"])
         suspects = _suspect_windows(words, batch["anchors"], settings)
-        hashes = words.phrases(suspects, settings.least_words)
-        repeated = suspects[~_in_own_list(hashes, words.by_text(suspects), batch["own_windows"])]
+        hashes, by_text = words.phrases(suspects, settings.least_words), words.by_text(suspects)
+        repeated = suspects[~_in_own_list(hashes, by_text, batch["own_windows"]) | _seen_in_own_row(hashes, by_text)]
         firsts, lengths = words.lines()
         later, offsets = list_parts(batch["later_paragraphs"])
         later = later + np.repeat(words.text_offsets[:-1], np.diff(offsets))
@@ -237,6 +240,14 @@ def _suspect_windows(words: HashedWords, shared_anchors: pa.Array, settings: Rep
     return windows[_in_own_list(anchors, words.by_text(windows), shared_anchors)]
 
 
+def _seen_in_own_row(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each hash occurs earlier in its row."""
+    keyed = hashes + np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    seen = np.ones(len(hashes), bool)
+    seen[np.unique(keyed, return_index=True)[1]] = False
+    return seen
+
+
 def _in_own_list(hashes: np.ndarray, offsets: np.ndarray, lists: pa.Array) -> np.ndarray:
     """Whether each hash is in the list of its row. Adding the row's number keeps equal hashes of two rows apart."""
 

@@ -64,7 +64,7 @@ def without_repeats(texts: list[str]) -> list[str]:
     for number, (text, own) in enumerate(zip(texts, words)):
         spelled = [word[0] for word in own]
         for at in range(len(own) - 49):
-            if first_holder.setdefault(tuple(spelled[at : at + 50]), number) != number:
+            if first_holder.setdefault(tuple(spelled[at : at + 50]), (number, at)) != (number, at):
                 gone[number].update(range(at, at + 50))
         for _, line in groupby(range(len(own)), key=lambda at: text.rfind("\n", 0, own[at].start())):
             line = list(line)
@@ -112,6 +112,16 @@ def test_short_paragraphs_are_cut_where_they_add_up_to_a_passage(spark):
     assert values(cut_repeats(table_of(spark, numbered(texts))).orderBy("doc_id"), "text") == list(texts.values())
 
 
+def test_a_passage_repeated_inside_its_first_holder_stays_once(spark):
+    passage, short, phrase = prose("inner", 50), prose("too short", 49), prose("refrain", 7)
+    texts = {
+        f"one {passage} two {passage} three": f"one {passage} two  three",
+        f"one {short} two {short} three": f"one {short} two {short} three",
+        " ".join([phrase] * 20): f"{phrase} ",
+    }
+    assert values(cut_repeats(table_of(spark, numbered(texts))).orderBy("doc_id"), "text") == list(texts.values())
+
+
 def test_query_equals_comparing_everything(spark):
     texts = [row["text"] for row in sorted(sample_rows(), key=lambda row: row["doc_id"])]
     found = repeated_passage_cuts(spark, sample_data("sf0.001")).orderBy("doc_id")
