@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.llm.expressions import let
 from tallyhouse.llm.identifiers import identifier_spans
-from tallyhouse.llm.joins import salted_join
+from tallyhouse.llm.joins import ROWS_PER_SALT, salted_join
 from tallyhouse.llm.spans import matches, replaced, uncovered
 from tallyhouse.operators.frames import computed_once, extend, project, summarize
 from tallyhouse.sources.scratch import materialize
@@ -25,13 +25,16 @@ _TERM = r"[\p{L}\p{M}\p{N}]+"
 class Disclosure:
     """A term may reveal less than ``max_share`` of an entity's information.
 
-    It counts only once it was seen with the entity in ``least_texts`` different texts, or every word that occurs
-    once would reveal everything. A generalised term keeps ``stem_length`` characters.
+    Every entity is scored against every term beside it. A pair seen in ``least_texts`` different texts is taken as
+    counted. One seen in fewer counts if the chance that any term of the corpus meets the entity so often by accident
+    is at most ``significance``; without that test, every word that occurs once would reveal everything.
+    A generalised term keeps ``stem_length`` characters.
     """
 
     max_share: float = 0.9
     least_texts: int = 3
     stem_length: int = 3
+    significance: float = 0.05
 
 
 def sanitise(documents: DataFrame, limits: Disclosure = Disclosure()) -> DataFrame:
@@ -55,7 +58,7 @@ def _sanitised(documents: DataFrame, limits: Disclosure) -> DataFrame:
     """Only documents with an identifier are stored and shuffled. The others pass straight from the scan."""
     scanned = computed_once(project(documents, carried="struct(*)", spans=identifier_spans("text")), "spans")
     holders = materialize(extend(scanned.where("size(spans) > 0"), text_key="xxhash64(carried.text)"), "holders")
-    texts = _texts_with_recurring_entities(holders, limits)
+    texts = _texts_with_entities(holders)
     additions = _term_spans(texts, _revealing_features(texts, documents, limits), limits)
 
     joined = salted_join(holders, additions, "text_key", "carried.doc_id", "left")
@@ -70,7 +73,7 @@ def _sanitised(documents: DataFrame, limits: Disclosure) -> DataFrame:
     return changed.union(project(scanned.where("size(spans) = 0"), "carried", "carried.text", _positions("spans")))
 
 
-def _texts_with_recurring_entities(holders: DataFrame, limits: Disclosure) -> DataFrame:
+def _texts_with_entities(holders: DataFrame) -> DataFrame:
     """Each such text once, with its ``copies`` and its ``entities``.
 
     Entities that occur in exactly the same texts have the same statistics and count as one. A directory of
@@ -79,12 +82,12 @@ def _texts_with_recurring_entities(holders: DataFrame, limits: Disclosure) -> Da
     named = project(holders, "text_key", entity="explode(array_distinct(spans.entity))")
     mentions = summarize(named, ["text_key", "entity"], text_rows="count(*)")
     entities = summarize(mentions, ["entity"], copies="count(*)", entity_rows="sum(text_rows)", key="bit_xor(text_key)")
-    entities = materialize(entities.where(f"copies >= {limits.least_texts}"), "recurring-entities")
+    entities = materialize(entities, "entities")
     by_text = summarize(
         salted_join(mentions, entities, "entity", "text_key"),
         ["text_key"],
         copies="max(text_rows)",
-        entities="collect_set(struct(key AS entity, entity_rows))",
+        entities="collect_set(struct(key AS entity, entity_rows, copies AS entity_texts))",
     )
     distinct_texts = project(holders, "text_key", "carried.text").dropDuplicates(["text_key"])
     return materialize(distinct_texts.join(by_text, "text_key"), "texts-with-entities")
@@ -94,21 +97,37 @@ def _revealing_features(texts: DataFrame, documents: DataFrame, limits: Disclosu
     """Each ``text_key`` with each ``feature``, a term or a generalised one, that reveals one of its entities."""
     corpus_rows = documents.count()
     everywhere = project(documents, feature=f"explode({_features('text', limits)})")
-    frequencies = summarize(everywhere, ["feature"], copies="count(*)").where(f"copies >= {limits.least_texts}")
-    frequencies = materialize(frequencies, "term-frequencies")
+    frequencies = materialize(summarize(everywhere, ["feature"], copies="count(*)"), "term-frequencies")
 
     described = project(texts, "text_key", "entities", text_rows="copies", features=_features("text", limits))
     beside = project(described, "text_key", "text_rows", "features", "inline(entities)")
     beside = extend(extend(beside, feature="explode(features)"), pair="xxhash64(entity, feature)")
-    pairs = summarize(beside, ["pair", "feature", "entity_rows"], together="sum(text_rows)", texts="count(*)")
-    pairs = salted_join(pairs.where(f"texts >= {limits.least_texts}"), frequencies, "feature", "pair")
+    keys = ["pair", "feature", "entity_rows", "entity_texts"]
+    pairs = summarize(beside, keys, together="sum(text_rows)", texts="count(*)")
+    pairs = salted_join(pairs, frequencies, "feature", "pair")
     information = f"ln({corpus_rows} / entity_rows)"
     revealed = f"try_divide({information} + ln(together / copies), {information})"
-    judged = project(pairs, "pair", "feature", copies="texts", reveals=f"{revealed} >= {limits.max_share}D")
+    by_chance = f"ln({frequencies.count()}) + {_log_chance_of_meeting(corpus_rows)}"
+    credible = f"(texts >= {limits.least_texts} OR {by_chance} <= ln({limits.significance}D))"
+    reveals = f"{revealed} >= {limits.max_share}D AND {credible}"
+    judged = project(pairs, "pair", "feature", copies="texts", reveals=reveals)
+    # Harmless pairs are stored only where the join needs their count to spread them.
+    judged = judged.where(f"reveals OR copies > {ROWS_PER_SALT}")
     found = salted_join(beside.select("text_key", "pair"), materialize(judged, "disclosures"), "pair", "text_key")
     return materialize(found.where("reveals").select("text_key", "feature").distinct(), "revealing-terms")
 
 
+def _log_chance_of_meeting(corpus_rows: int) -> str:
+    """The logarithm of a bound on the chance that a term dealt out at random falls into ``texts`` of an entity's.
+
+    With the term in k of N texts and the entity in n, that is C(k, t) C(n, t) / C(N, t) for t meetings. Copies of the
+    entity's texts are no evidence and count once.
+    """
+    term_texts, all_texts = "copies - together + texts", f"{corpus_rows} - entity_rows + entity_texts"
+    factor = f"({term_texts} - _met) / (_met + 1) * (entity_texts - _met) / ({all_texts} - _met)"
+    return f"aggregate(sequence(0, texts - 1), 0D, (_sum, _met) -> _sum + ln({factor}))"
+
+
 def _term_spans(texts: DataFrame, revealing: DataFrame, limits: Disclosure) -> DataFrame:
     """For each ``text_key`` with a revealing term, its ``copies`` and the spans of those ``terms``."""
     occurrences = project(texts, "text_key", "copies", f"inline({matches('text', 'term', _TERM)})")

@@ -84,6 +84,18 @@ def test_a_revealing_term_is_generalised_or_else_removed(spark):
     assert [row.text for row in found[3:]] == ["[EMAIL] the glassblower wrote"] * 4 + others
 
 
+def test_people_named_once_or_twice_are_protected_where_chance_cannot_explain_a_term(spark):
+    # The people and their addresses are made up for the test.
+    texts = {
+        "ann@example.org the harpist wrote": "[EMAIL] the har* wrote",
+        "the harpist wrote ann@example.org": "the har* wrote [EMAIL]",
+        "bob@example.org the glassblower wrote": "[EMAIL] the [REMOVED] wrote",
+    }
+    others = ["the harbour wrote"] * 1000
+    found = sanitise(table_of(spark, numbered([*texts, *others]))).orderBy("doc_id")
+    assert values(found, "text") == [*texts.values(), *others]
+
+
 def test_terms_are_changed_exactly_where_plain_counts_say(spark):
     dice = random.Random(8)
     vocabulary = [first + last for first in ("alp", "bet", "gam", "del", "ome", "sig") for last in "abcdefghij"]
