@@ -33,8 +33,9 @@ _CREDENTIAL = f"if(_span.kind = 'assign', regexp_extract(_span.value, r'{_ASSIGN
 class Inference:
     """Each format is learned from at most ``max_examples`` distinct credentials of up to ``max_example_length``.
 
-    Every run of ``least_length`` or more credential symbols is a candidate. It is reported if the logarithm of its
-    likelihood under some format exceeds that under the corpus's other candidates by ``least_log_odds``.
+    A run of credential symbols is a candidate if it is as long as the shortest labelled credential, and from
+    ``least_length`` on in any case. It is reported if the logarithm of its likelihood under some format exceeds that
+    under the corpus's other candidates by ``least_log_odds``.
     """
 
     max_examples: int = 1000
@@ -58,12 +59,17 @@ def scan_secrets(
     therefore needs the same protection as the corpus.
     """
     ship_library(documents.sparkSession)
-    found = materialize(_patterns_and_candidates(documents, settings), "secret-candidates")
+    found = materialize(_patterns_and_candidates(documents, settings.least_length), "secret-candidates")
     examples = project(project(found, _span="explode(spans)"), format="_span.kind", credential=_CREDENTIAL)
     if labelled is not None:
         examples = examples.union(labelled.select("format", "credential"))
     formats = learn_formats(examples, settings)
 
+    # How short a credential can be is known only now. Short runs are many, so they are fetched only if one could match.
+    shortest = _usable(examples, settings).agg(F.min(F.length("credential"))).first()[0]
+    if shortest is not None and shortest < settings.least_length:
+        found = materialize(_patterns_and_candidates(documents, shortest), "secret-candidates")
+
     # Credentials among the candidates would make their like look ordinary, so a first scoring takes them out.
     candidates = project(found, "candidates.value")
     all_pairs = _adjacent_symbols(candidates)
@@ -82,8 +88,7 @@ def scan_secrets(
 
 def learn_formats(examples: DataFrame, settings: Inference = Inference()) -> dict[str, Format]:
     """A model for each of the few values of ``format``, from those of its credentials that hash lowest."""
-    spelled = rf"credential RLIKE r'\A{_SYMBOL}{{1,{settings.max_example_length}}}\z'"
-    usable = materialize(examples.where(f"format IS NOT NULL AND {spelled}").distinct(), "labelled-credentials")
+    usable = materialize(_usable(examples, settings).distinct(), "labelled-credentials")
 
     def learn(name: str) -> Format:
         own = usable.where(f"format = {literal(name)}").orderBy(F.xxhash64("credential"))
@@ -92,11 +97,16 @@ def learn_formats(examples: DataFrame, settings: Inference = Inference()) -> dic
     return {name: learn(name) for name in sorted(row.format for row in usable.select("format").distinct().collect())}
 
 
-def _patterns_and_candidates(documents: DataFrame, settings: Inference) -> DataFrame:
+def _usable(examples: DataFrame, settings: Inference) -> DataFrame:
+    spelled = rf"credential RLIKE r'\A{_SYMBOL}{{1,{settings.max_example_length}}}\z'"
+    return examples.where(f"format IS NOT NULL AND {spelled}")
+
+
+def _patterns_and_candidates(documents: DataFrame, least_length: int) -> DataFrame:
     """The ``spans`` that the patterns find, and the ``candidates`` that lie in none of these."""
     text = "coalesce(text, '')"
     matched = f"concat({', '.join(matches(text, kind, pattern) for kind, pattern in PATTERNS.items())})"
-    runs = matches(text, INFERRED, f"{_OUTER_SYMBOL}{_SYMBOL}{{{settings.least_length - 2},}}{_OUTER_SYMBOL}")
+    runs = matches(text, INFERRED, f"{_OUTER_SYMBOL}{_SYMBOL}{{{least_length - 1},}}(?<={_OUTER_SYMBOL})")
     spans = f"filter({matched}, _span -> length({_CREDENTIAL}) >= {_SHORTEST_ASSIGNED})"
     found = computed_once(project(documents, "doc_id", spans=spans, runs=runs), "spans", "runs")
     outside = f"filter({uncovered('concat(spans, runs)')}, _span -> _span.kind = '{INFERRED}')"

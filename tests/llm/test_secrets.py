@@ -71,6 +71,16 @@ def test_held_out_keys_are_found_by_their_format_and_long_words_are_not(spark):
     assert formats == dict.fromkeys(assigned[100:], "assign") | dict.fromkeys(labelled[100:], "vendor")
 
 
+def test_short_keys_are_found_where_they_stand_alone_and_words_of_their_length_are_not(spark):
+    # The keys are made up for the test.
+    short = keys(6, "k_", ascii_uppercase + digits, 8, 120)
+    texts = [*(f"token={key}" for key in short[:100]), *(f"see {key}." for key in short[100:])]
+    texts += [prose(n, 50, (3, 7)).replace("é", "y") for n in range(100)]
+    spans = scan_secrets(table_of(spark, numbered(texts))).selectExpr("doc_id", "inline(spans)")
+    inferred = spans.where(f"kind = '{INFERRED}'").collect()
+    assert sorted(texts[row.doc_id][row.start : row.end] for row in inferred) == sorted(short[100:])
+
+
 def test_without_examples_nothing_is_inferred(spark):
     assert values(scan_secrets(table_of(spark, numbered(keys(3, "", ascii_letters, 30, 3)))), "spans") == [[]] * 3
 
