@@ -21,11 +21,12 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 _REPEAT_WINDOW = 3
 _POSITION_BITS = 31
 _SALTS = 32
+_RANKS = {"bottom": 0.1, "lower": 0.25, "middle": 0.5, "upper": 0.75, "top": 0.9}
 
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of a document's measures. Quartiles closer than ``least_spread`` count as that far apart."""
+    """A ratio of a document's measures. ``least_spread`` applies only where its median equals an outer decile."""
 
     ratio: str
     least_spread: float
@@ -46,8 +47,9 @@ SIGNALS = {
 class Rules:
     """The two fixed rules, and how the adaptive ones are drawn.
 
-    A threshold lies ``reach`` interquartile ranges beyond a quartile. A source with fewer than ``least_documents``
-    in a language takes the language's thresholds, and so small a language takes those of the whole corpus.
+    A threshold lies ``reach`` spreads beyond a quartile. The spread is twice the distance from the median to the nearer
+    outer decile, as junk may fill the other tail, and at least the interquartile range. A source with fewer than
+    ``least_documents`` in a language takes the language's thresholds, and so small a language those of the corpus.
     """
 
     least_words: int = 50
@@ -79,8 +81,9 @@ def thresholds(measured: DataFrame, rules: Rules) -> DataFrame:
     sketches = materialize(quantile_sketch.sketch(values, ["lang", "source", "signal"], "value"), "quality-sketches")
 
     def quartiles(name: str, *keys: str) -> DataFrame:
-        found = quantile_sketch.quantiles(quantile_sketch.merge(sketches, keys), keys, lower=0.25, upper=0.75)
-        return project(found, *keys, **{name: "struct(weight, lower, upper)"})
+        found = quantile_sketch.quantiles(quantile_sketch.merge(sketches, keys), keys, **_RANKS)
+        spread = "2 * least(middle - bottom, top - middle)"
+        return project(found, *keys, **{name: f"struct(weight, lower, upper, {spread} AS spread)"})
 
     by_language = _renamed(quartiles("language", "lang", "signal"), "lang", "signal")
     levels = quartiles("own", "lang", "source", "signal").join(by_language, _same("lang", "signal"))
@@ -91,7 +94,8 @@ def thresholds(measured: DataFrame, rules: Rules) -> DataFrame:
     )
     least_spread = _map({name: literal(float(signal.least_spread)) for name, signal in rules.signals.items()})
     two_sided = _map({name: str(signal.two_sided) for name, signal in rules.signals.items()})
-    margin = f"{rules.reach} * greatest(basis.upper - basis.lower, {least_spread}[signal])"
+    spread = f"if(basis.spread > 0, basis.spread, {least_spread}[signal])"
+    margin = f"{rules.reach} * greatest(basis.upper - basis.lower, {spread})"
     bounds = f"struct(if({two_sided}[signal], basis.lower - {margin}, 0) AS low, basis.upper + {margin} AS high)"
     return summarize(chosen, ["lang", "source"], bounds=f"map_from_entries(collect_list(struct(signal, {bounds})))")
 

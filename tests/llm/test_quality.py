@@ -62,6 +62,18 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_where_it_is_not(spark)
     }
 
 
+def test_a_margin_follows_the_spread_of_its_source(spark):
+    def capitalised(seed, count: int) -> str:
+        return " ".join(word.title() if at < count else word for at, word in enumerate(prose(seed, 80).split()))
+
+    even = [document(n, capitalised(n, 19 + n % 3), source="even") for n in range(120)]
+    varied = [document(200 + n, capitalised(n, 5 + n % 31), source="varied") for n in range(120)]
+    stray = capitalised("stray", 50)
+    strays = [document(-1, stray, source="even"), document(-2, stray, source="varied")]
+    judged = judge_quality(table_of(spark, even + varied + strays))
+    assert dict(values(judged.where("NOT kept"), "doc_id", "failed_signals")) == {-1: ["capitals"]}
+
+
 def test_verdicts_agree_with_labels_that_they_never_saw(spark):
     kept = dict(values(quality_verdicts(spark, sample_data("sf0.01")).where("NOT base_failed"), "doc_id", "kept"))
     labelled = [row for row in sample_rows("labels", "sf0.01") if row["doc_id"] in kept]
