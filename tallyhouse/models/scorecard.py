@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import literal
 from tallyhouse.operators.frames import computed_once, extend, project, summarize
 from tallyhouse.operators.profiling import distinct_values, per_column
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import materialized
 
 # A value needs so many examples for a weight of its own.
 LEAST_EXAMPLES = 20
@@ -147,7 +147,8 @@ def fit_scorecard(examples: DataFrame, labels: Labels, more_terms: Sequence[Term
     """
     examples, terms = labels.coded(examples), [*labels.terms(), *more_terms]
     inputs = f"CAST(array({', '.join(term.sql for term in terms)}) AS ARRAY<DOUBLE>)"
-    with cached(examples.select("label", "weight", array_to_vector(F.expr(inputs)).alias("features"))) as vectors:
+    features = array_to_vector(F.expr(inputs)).alias("features")
+    with materialized(examples.select("label", "weight", features), "vectors") as vectors:
         totals = summarize(vectors, seen="coalesce(sum(weight), 0D)", events="coalesce(sum(weight * label), 0D)")
         seen, events = totals.first()
         if not terms or not 0 < events < seen:

@@ -47,9 +47,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     if spark in _recordings:
         _recordings[spark].append(path)
     _stored_by_stage.get([]).append(path)
-    with default_settings(spark, _WHILE_STORING):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, path)
 
 
 def materialize_stage(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
@@ -80,6 +78,20 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
         _delete(spark, _recordings.pop(spark))
 
 
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Keep rows in scratch space for the actions inside the block.
+
+    A cache keeps the partitions of its source, however much the rows have grown since. Files are compressed, and
+    are split into tasks by their own size.
+    """
+    path = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _store(rows, path)
+    finally:
+        _delete(rows.sparkSession, [path])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the actions inside the block; lost parts are computed again."""
@@ -90,6 +102,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with default_settings(rows.sparkSession, _WHILE_STORING):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _delete(spark: SparkSession, stored: Iterable[str]) -> None:
     for path in stored:
         parent, name = path.rsplit("/", 1)

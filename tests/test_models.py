@@ -2,10 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GeneralizedLinearRegression
 
 from tallyhouse.jobs import scoring
 from tallyhouse.models import churn, forecast, lifetime, recommendations, segments
@@ -146,6 +149,40 @@ def test_predicted_lifetimes_recover_known_monthly_churn(spark):
         assert float(group.expected_future_revenue.mean()) == pytest.approx(70 * months, rel=0.08)
 
 
+@pytest.fixture
+def training_set(monkeypatch) -> dict:
+    """What the regression was given: its rows, their size as dense vectors, and the sizes of the files behind them."""
+    seen, fit = {}, GeneralizedLinearRegression.fit
+
+    def watched(regression, vectors):
+        paths, rows = [Path(urlparse(uri).path) for uri in vectors.inputFiles()], vectors.count()
+        seen.update(rows=rows, dense_bytes=8 * rows * len(vectors.first().features), is_cached=vectors.is_cached)
+        seen.update(files={path: path.stat().st_size for path in paths})
+        return fit(regression, vectors)
+
+    monkeypatch.setattr(GeneralizedLinearRegression, "fit", watched)
+    return seen
+
+
+def assert_compact_and_temporary(training_set: dict) -> None:
+    assert not training_set["is_cached"]
+    assert 0 < sum(training_set["files"].values()) < training_set["dense_bytes"] / 4
+    assert not any(path.exists() for path in training_set["files"])
+
+
+def long_standing(count: int) -> list[dict]:
+    return [
+        subscriber(f"s{n}", tenuremonths="50", paymentmethod=f"Bank {n % 10}", churn="No" if n % 3 else "Yes")
+        for n in range(count)
+    ]
+
+
+def test_lifetimes_are_learned_from_compact_files_of_every_stage_reached(spark, training_set):
+    predicted = lifetime.predict_lifetime_value(subscribers_of(spark, long_standing(3000)))
+    assert (training_set["rows"], predicted.count()) == (6 * 3000, 2000)
+    assert_compact_and_temporary(training_set)
+
+
 @pytest.mark.parametrize("kind", ["sample", "awkward"])
 def test_segments_are_settled_and_tighter_than_the_tenure_bands(spark, tmp_path, kind):
     folder = sample_data("sf0.01") if kind == "sample" else write_data(tmp_path, awkward_tables())
