@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.text import is_blank
 from tallyhouse.jobs.concurrency import run_together
 from tallyhouse.operators.cleaning import clean_sales
-from tallyhouse.operators.dedup import deduplicate, latest_lines
+from tallyhouse.operators.dedup import latest_lines, latest_versions
 from tallyhouse.operators.frames import extend, project, summarize
 from tallyhouse.operators.subscriptions import RECENCY, base_records, latest, update_records
+from tallyhouse.session import default_settings
 from tallyhouse.sources.incremental import BatchTable, KeyedTable
 from tallyhouse.sources.tables import ORDER_LINE_COLUMNS, SCHEMAS, empty_table
 from tallyhouse.sources.warehouse import Warehouse
 
+# A task sorts its raw lines, which take over twenty times their stored size in memory. Larger splits would spill.
+_WHILE_MERGING = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 def split_by_arrival(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
     """A backlog as consecutive batches of about equal size, by a non-null number or time; equal ones stay together."""
@@ -93,7 +97,8 @@ class CurrentSales:
             "lines": lambda: self.table.upsert(self._versions(raw_lines)),
             "rejects": lambda: self.rejects.append(self._batch_id(raw_lines), raw_lines.where(is_blank("row_id"))),
         }
-        run_together(raw_lines.sparkSession, steps)
+        with default_settings(raw_lines.sparkSession, _WHILE_MERGING):
+            run_together(raw_lines.sparkSession, steps)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("raw")
@@ -105,7 +110,7 @@ class CurrentSales:
 
     @staticmethod
     def _latest(versions: DataFrame) -> DataFrame:
-        return deduplicate(versions, ["row_id"], ["loaded_at", "raw"])
+        return latest_versions(versions, ["row_id"], "loaded_at", tie_break="raw")
 
     @staticmethod
     def _batch_id(raw_lines: DataFrame) -> str:

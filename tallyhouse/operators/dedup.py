@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.text import is_blank, quoted
 from tallyhouse.operators.cleaning import require_key
-from tallyhouse.operators.frames import project, stack, summarize
+from tallyhouse.operators.frames import extend, project, stack, summarize
 from tallyhouse.sources.tables import ORDER_LINE_COLUMNS, SUBSCRIBER_COLUMNS
 
 
@@ -28,6 +28,21 @@ def deduplicate(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     return project(winners, *columns, "appearance_count")
 
 
+def latest_versions(rows: DataFrame, keys: Sequence[str], time: str, tie_break: str) -> DataFrame:
+    """The row of each key with the greatest ``time`` and then ``tie_break``, for wide rows with few versions per key.
+
+    Unlike ``deduplicate``, this ranks the rows, so only the columns that the reader uses are shuffled. The tie-break
+    goes along only in the span of time in which a first, narrow pass has found ties.
+    """
+    tied = summarize(rows, [*keys, time], _versions="count(*)").where("_versions > 1")
+    at = quoted(time)
+    span = summarize(tied, span=f"struct(min({at}) AS earliest, max({at}) AS latest)").scalar()
+    needed = f"if({at} IS NULL OR {at} BETWEEN _ties.earliest AND _ties.latest, {quoted(tie_break)}, NULL)"
+    rivals = extend(rows.withColumn("_ties", span), _tie_break=needed)
+    place = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {at} DESC, _tie_break DESC)"
+    return project(extend(rivals, _place=place).where("_place = 1"), *map(quoted, rows.columns))
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each key that the stream has not had before, however long ago.
 

@@ -1,5 +1,6 @@
 """Merging batches into stored tables: in any order, any number of times, and after a stop."""
 
+import re
 from functools import partial
 from itertools import permutations
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.jobs.merges import CurrentSales, CurrentSubscribers, split_by_arrival
-from tallyhouse.operators.dedup import deduplicate
+from tallyhouse.operators.dedup import deduplicate, latest_versions
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.incremental import KeyedTable
 from tests.support import Stop, at, files_under, line, raw_table, stop, subscriber, update, values
@@ -74,6 +75,27 @@ def test_one_load_in_two_batches_has_one_winner_and_keeps_all_rejects(spark, war
     assert current.rejects.read().count() == 2
 
 
+def test_resolving_versions_reads_only_the_clean_columns_in_use(spark, warehouse, capsys):
+    current = CurrentSales(warehouse)
+    for batch in (JANUARY, CORRECTION):
+        current.merge(raw_table(spark, "raw_order_lines", batch))
+    current.read().select("row_id", "sales_amount").explain("formatted")
+    scanned = "".join(re.findall("ReadSchema: .*", capsys.readouterr().out))
+    assert "sales_amount" in scanned
+    assert "customer_name" not in scanned
+
+
+@pytest.mark.parametrize(
+    "tied", [[], [("d", 2, "x"), ("d", 2, "y"), ("e", 4, "y"), ("e", 4, None)]], ids=["no tied time", "tied times"]
+)
+def test_ranked_versions_have_the_same_winners_as_aggregated_ones(spark, tied):
+    untimed = [("a", None, "x"), ("a", None, "y"), ("b", None, "z")]
+    timed = [("b", 1, "x"), ("c", 3, "z"), ("c", 5, "x"), (None, 1, "z"), (None, 3, None)]
+    rows = spark.createDataFrame(untimed + timed + tied, "key string, time int, text string")
+    expected = deduplicate(rows, ["key"], ["time"]).drop("appearance_count").orderBy("key")
+    assert values(latest_versions(rows, ["key"], "time", "text").orderBy("key")) == values(expected)
+
+
 def test_changes_are_merged_into_runs_and_then_the_base_and_do_not_pile_up(spark, tmp_path):
     def versions(keys: int, batch: int):
         return spark.range(0, keys, 1, 1).selectExpr("xxhash64(id) AS key", f"{batch} AS batch")
