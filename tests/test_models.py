@@ -183,6 +183,12 @@ def test_lifetimes_are_learned_from_compact_files_of_every_stage_reached(spark,
     assert_compact_and_temporary(training_set)
 
 
+def test_reasons_are_learned_from_compact_files_of_every_subscriber(spark, training_set):
+    reasons = churn.reason_codes(subscribers_of(spark, long_standing(3000)))
+    assert (training_set["rows"], reasons.where("reason_rank = 1").count()) == (3000, 2000)
+    assert_compact_and_temporary(training_set)
+
+
 @pytest.mark.parametrize("kind", ["sample", "awkward"])
 def test_segments_are_settled_and_tighter_than_the_tenure_bands(spark, tmp_path, kind):
     folder = sample_data("sf0.01") if kind == "sample" else write_data(tmp_path, awkward_tables())
