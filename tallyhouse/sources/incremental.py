@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import quoted
+from tallyhouse.session import default_settings
 from tallyhouse.sources.folders import Folder
 
 # So many runs of changes are merged into one longer run.
 _RUNS_PER_MERGE = 8
+# A task streams its rows into one open file per partition. It sorts only those that are left once so many are open.
+_WHILE_PARTITIONING = {"spark.sql.maxConcurrentOutputFileWriters": 64}
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    with default_settings(rows.sparkSession, _WHILE_PARTITIONING if partition_by else {}):
+        writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
 @dataclass(frozen=True)
