@@ -10,6 +10,7 @@ from tallyhouse.operators.cleaning import clean_sales, clean_subscribers
 from tallyhouse.operators.frames import project, side_by_side, summarize
 from tallyhouse.operators.products import tier_category_sales
 from tallyhouse.operators.quality import record_flag_counts, split_by_quality
+from tallyhouse.session import default_settings, short_tasks
 from tallyhouse.sources.warehouse import Warehouse
 
 SILVER_TABLES = ("clean_subscribers", "clean_sales")
@@ -48,8 +49,13 @@ def derive_silver(raw_subscribers: DataFrame, raw_lines: DataFrame) -> dict[str,
 
 
 def build_silver(warehouse: Warehouse, raw_subscribers: DataFrame, raw_lines: DataFrame) -> dict[str, DataFrame]:
-    """Replace both clean tables and return them as stored, by name."""
-    return replace_tables(warehouse, "silver", derive_silver(raw_subscribers, raw_lines))
+    """Replace both clean tables and return them as stored, by name.
+
+    They are written in turn, so a failure ends the run at once and does not wait for the other table's write.
+    """
+    tables = derive_silver(raw_subscribers, raw_lines)
+    with default_settings(warehouse.spark, short_tasks(warehouse.spark)):
+        return {name: warehouse.replace("silver", name, rows) for name, rows in tables.items()}
 
 
 def refresh_silver(warehouse: Warehouse, raw_subscribers: DataFrame, raw_lines: DataFrame) -> DataFrame:

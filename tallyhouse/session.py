@@ -11,6 +11,7 @@ _STARTING_A_STREAM = threading.Lock()
 _CHANGING_DEFAULTS = threading.Lock()
 _blocks_using: Counter[tuple[SparkSession, str]] = Counter()
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_TASKS_PER_CORE = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -52,6 +53,11 @@ def batched_file_lookup(spark: SparkSession) -> dict[str, int]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
 
 
+def short_tasks(spark: SparkSession) -> dict[str, int]:
+    """A default without which a scan is one task per core, so that each retry takes as long as the whole stage."""
+    return {"spark.sql.files.minPartitionNum": _TASKS_PER_CORE * spark.sparkContext.defaultParallelism}
+
+
 @contextmanager
 def stream_settings(spark: SparkSession, state_partitions: int | None = None) -> Iterator[None]:
     """Settings for a stream that starts inside the block and keeps its own copy of them."""
