@@ -7,7 +7,7 @@ from tallyhouse.functions.text import literal
 from tallyhouse.models.scorecard import Labels, Scorecard, fit_scorecard, number_terms, probability
 from tallyhouse.operators.frames import extend, project, summarize
 from tallyhouse.operators.star import SUBSCRIBER_ATTRIBUTES
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_shuffled
 
 NUMBERS = ("tenure_months", "monthly_charges", "total_charges")
 CHURN_LABEL = "CASE churn_flag WHEN 'YES' THEN 1 WHEN 'NO' THEN 0 END"
@@ -28,7 +28,8 @@ def score_subscribers(subscribers: DataFrame) -> DataFrame:
 def train_and_score(subscribers: DataFrame) -> tuple[Scorecard, DataFrame]:
     """The model behind ``score_subscribers``, and that result."""
     marks = {"label": CHURN_LABEL, "risk_score": rules.risk_score(), "is_holdout": _HELD_OUT}
-    examples = materialize(project(subscribers, "customer_id", *SUBSCRIBER_ATTRIBUTES, *NUMBERS, **marks), "examples")
+    examples = project(subscribers, "customer_id", *SUBSCRIBER_ATTRIBUTES, *NUMBERS, **marks)
+    examples = materialize_shuffled(examples, "examples")
     model = fit_churn(examples.where("NOT is_holdout"))
     chance = probability(model.log_odds())
     return model, project(model.labels.coded(examples), "customer_id", *marks, churn_probability=chance)
@@ -64,7 +65,7 @@ def reason_codes(subscribers: DataFrame, count: int = 3, min_effect: float = 0.0
     """
     numbers = ("tenure_months", "monthly_charges")
     examples = project(subscribers, "customer_id", "is_churned", *SUBSCRIBER_ATTRIBUTES, *numbers, label=CHURN_LABEL)
-    examples = materialize(examples, "examples")
+    examples = materialize_shuffled(examples, "examples")
     model = fit_churn(examples, numbers)
 
     effects = dict.fromkeys([*SUBSCRIBER_ATTRIBUTES, *numbers], "0D") | model.contributions()

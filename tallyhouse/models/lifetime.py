@@ -13,7 +13,7 @@ from tallyhouse.models.churn import CHURN_LABEL
 from tallyhouse.models.scorecard import Labels, Scorecard, Term, fit_scorecard, number_terms
 from tallyhouse.operators.frames import computed_once, extend, project
 from tallyhouse.operators.star import SUBSCRIBER_ATTRIBUTES, with_churn_measures
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_shuffled
 
 # Stages of tenure within which the monthly chance of leaving is taken as constant: first month, and end.
 _STAGE_STARTS = (0, 3, 6, 12, 24, 48)
@@ -50,7 +50,7 @@ def predict_lifetime_value(subscribers: DataFrame, horizon_months: int = 60) ->
         label=CHURN_LABEL,
         tenure=_PLAUSIBLE_TENURE,
     )
-    examples = materialize(examples, "examples")
+    examples = materialize_shuffled(examples, "examples")
     model = fit_hazard(examples)
 
     active = extend(model.labels.coded(examples.where("is_churned = 0")), log_odds=model.log_odds(without="stage"))

@@ -11,7 +11,7 @@ from tallyhouse.functions import rules
 from tallyhouse.functions.text import literal
 from tallyhouse.operators.frames import extend, project, summarize
 from tallyhouse.operators.profiling import per_column
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_shuffled
 
 SEGMENTS = 4
 _AXES = {"tenure": "tenure_months", "price": "monthly_charges", "billed": "total_charges"}
@@ -25,7 +25,7 @@ def subscriber_segments(subscribers: DataFrame, settled: float = 0.99) -> DataFr
 
     The steps end when the share ``settled`` of the points is nearest to the mean of its own segment.
     """
-    numbers = materialize(project(subscribers, "customer_id", *_AXES.values()), "points")
+    numbers = materialize_shuffled(project(subscribers, "customer_id", *_AXES.values()), "points")
     scaled = extend(numbers, **_standardised(numbers.where(_IS_POINT)))
     label, groups = _cluster(scaled.where(_IS_POINT), settled)
     by_price = ", ".join(str(group.label) for group in sorted(groups, key=lambda group: (group.mean.price, group.mean)))

@@ -12,6 +12,8 @@ _CHANGING_DEFAULTS = threading.Lock()
 _blocks_using: Counter[tuple[SparkSession, str]] = Counter()
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _TASKS_PER_CORE = 8
+# Short labels take five to eight times as much room in a shuffle as in Parquet.
+_FILE_BYTES_PER_PARTITION = 8 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,6 +60,15 @@ def short_tasks(spark: SparkSession) -> dict[str, int]:
     return {"spark.sql.files.minPartitionNum": _TASKS_PER_CORE * spark.sparkContext.defaultParallelism}
 
 
+def bounded_tasks(spark: SparkSession, file_bytes: int) -> dict[str, str | int]:
+    """Defaults without which each task of a shuffle gets a fixed share of these files, however large they are."""
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), file_bytes // _FILE_BYTES_PER_PARTITION + 1)
+    return {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.files.maxPartitionBytes": "32m",
+    }
+
+
 @contextmanager
 def stream_settings(spark: SparkSession, state_partitions: int | None = None) -> Iterator[None]:
     """Settings for a stream that starts inside the block and keeps its own copy of them."""

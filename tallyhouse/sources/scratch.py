@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import default_settings
+from tallyhouse.session import bounded_tasks, default_settings
 from tallyhouse.sources.folders import Folder
 
 _WHILE_STORING = {
@@ -18,6 +19,7 @@ _WHILE_STORING = {
     # A batch on its way to Python exists several times over, all outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+_MOST_SIZE_LOOKUPS = 100
 _recordings: dict[SparkSession, list[str]] = {}
 _stored_by_stage: ContextVar[list[str]] = ContextVar("stored_by_stage")
 
@@ -50,6 +52,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _store(rows, path)
 
 
+def materialize_shuffled(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` for rows that are shuffled whole on the way: larger files get more tasks, not larger ones."""
+    with default_settings(rows.sparkSession, bounded_tasks(rows.sparkSession, _file_bytes(rows))):
+        return materialize(rows, purpose)
+
+
 def materialize_stage(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """Store the rows that ``build`` returns, and then delete what it stored in this thread on the way to them.
 
@@ -102,6 +110,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the files behind the rows. Each lookup is a request, so with many files it is an estimate."""
+    uris = sorted(rows.inputFiles())
+    step = len(uris) // _MOST_SIZE_LOOKUPS + 1
+    files = [Folder(rows.sparkSession, unquote(uri)) for uri in uris[::step]]
+    return step * sum(file.size() for file in files if file.exists())
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     with default_settings(rows.sparkSession, _WHILE_STORING):
         rows.write.parquet(path)

@@ -189,6 +189,29 @@ def test_reasons_are_learned_from_compact_files_of_every_subscriber(spark, train
     assert_compact_and_temporary(training_set)
 
 
+@pytest.mark.parametrize(
+    ("query", "scored"),
+    [
+        (predictions.churn_reason_codes, 200),
+        (predictions.predicted_lifetime_value, 200),
+        (predictions.churn_model, 300),
+        (predictions.subscriber_segments, 300),
+    ],
+)
+def test_a_large_table_is_deduplicated_by_more_tasks_than_the_session_asks_for(spark, tmp_path, query, scored):
+    # Made-up ids, so long and random that a few rows fill 20 MB.
+    dice, folder = random.Random(3), tmp_path / "100% raw"
+    rows = [row | {"customerid": dice.randbytes(33_000).hex()} for row in long_standing(300)]
+    folder.mkdir()
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+
+    result = query(session, write_data(folder, {"raw_subscribers": rows}))
+    assert len(result.inputFiles()) == 3
+    assert values(result, "count(DISTINCT customer_id)") == [scored]
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
 @pytest.mark.parametrize("kind", ["sample", "awkward"])
 def test_segments_are_settled_and_tighter_than_the_tenure_bands(spark, tmp_path, kind):
     folder = sample_data("sf0.01") if kind == "sample" else write_data(tmp_path, awkward_tables())
